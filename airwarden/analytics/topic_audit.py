@@ -5,15 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airwarden.functions.json_fields import field_kind, field_name, tagged_fields
+from airwarden.functions.json_fields import names_and_kinds, parse_tagged, whole_object
 from airwarden.functions.times import MICROS_PER_SECOND, floor_time, micros_between, seconds
 from airwarden.operators.joins import lookup
 from airwarden.operators.ordered import with_running
 from airwarden.operators.windows import STANDARD_WINDOWS
-from airwarden.operators.wire import decode_readings, payload_text
+from airwarden.operators.wire import decode_readings, is_plain_reading, payload_text
 from airwarden.sources.storage import snapshot
 
-DECLARED_FIELDS = ("sensor_id", "timestamp", "temperature", "humidity")
+# The fields of reading JSON, with the JSON type that each has in a plain payload.
+DECLARED_FIELDS = {
+    "sensor_id": "number",
+    "timestamp": "string",
+    "temperature": "number",
+    "humidity": "number",
+}
 
 CANDIDATE_DELAYS_S = (0, 10, 30, 60, 300, 3600)
 
@@ -27,25 +33,39 @@ def field_census(records: DataFrame) -> DataFrame:
     This shows schema drift, such as a renamed or quoted metric, that decoding turns into
     silent nulls. Of a name that stands twice in one object the last value counts.
     """
-    objects = records.select(
-        "appended_at", F.explode_outer(F.array(tagged_fields(payload_text()))).alias("fields")
+    # Plain payloads all have the same fields, so they are counted without being parsed.
+    is_plain = F.col("is_plain")
+    parsed = (
+        records.withColumn("is_plain", is_plain_reading())
+        .withColumn("items", parse_tagged(F.when(~is_plain, payload_text())))
+        .withColumn("fields", names_and_kinds(whole_object(F.col("items"))))
     )
-    fields, names = F.col("fields"), F.col("fields.key")
+    shapes = parsed.groupBy("is_plain", "fields").agg(
+        F.count("*").alias("n_records"),
+        F.min("appended_at").alias("first_seen"),
+        F.max("appended_at").alias("last_seen"),
+    )
+    plain_fields = F.array(
+        *[
+            F.struct(F.lit(name).alias("field_name"), F.lit(kind).alias("json_kind"))
+            for name, kind in DECLARED_FIELDS.items()
+        ]
+    )
+    names = F.col("fields.field_name")
     last_of_each_name = F.filter(
-        fields,
-        lambda field, at: F.array_position(F.reverse(names), field["key"]) == F.size(names) - at,
+        "fields",
+        lambda field, at: F.array_position(F.reverse(names), field.field_name) == F.size(names) - at,
     )
     has_repeats = F.size(F.array_distinct(names)) < F.size(names)
-    counted = F.when(has_repeats, last_of_each_name).otherwise(fields)
-    field = F.col("field")
+    counted = F.when(is_plain, plain_fields).when(has_repeats, last_of_each_name).otherwise(F.col("fields"))
     return (
-        objects.select("appended_at", F.explode(counted).alias("field"))
-        .groupBy(field_name(field).alias("field_name"), field_kind(field).alias("json_kind"))
+        shapes.select("*", F.inline(counted))
+        .groupBy("field_name", "json_kind")
         .agg(
-            field_name(field).isin(*DECLARED_FIELDS).alias("declared"),
-            F.count("*").alias("n_records"),
-            F.min("appended_at").alias("first_seen"),
-            F.max("appended_at").alias("last_seen"),
+            F.col("field_name").isin(*DECLARED_FIELDS).alias("declared"),
+            F.sum("n_records").alias("n_records"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
         )
     )
 

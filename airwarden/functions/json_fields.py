@@ -17,7 +17,8 @@ _NON_FINITE_WORDS = ("NaN", "Infinity", "-Infinity")
 
 _DATE = r"\d{4}-\d\d-\d\d"
 _CLOCK = r"\d\d:\d\d:\d\d"
-_UTC_TIME = rf"\A{_DATE}(?: {_CLOCK}|T{_CLOCK}(?:\.\d+)?Z?)\z"
+UTC_TIME_PATTERN = rf"{_DATE}(?: {_CLOCK}|T{_CLOCK}(?:\.\d+)?Z?)"
+_UTC_TIME = rf"\A{UTC_TIME_PATTERN}\z"
 _OFFSET_TIME = rf"\A{_DATE}T{_CLOCK}(?:\.\d+)?[+-]\d\d(?::?\d\d)?\z"
 
 # Epoch seconds beyond this overflow a timestamp's 64 bits of microseconds.
@@ -26,14 +27,19 @@ _MAX_EPOCH_SECONDS = 9_000_000_000_000
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
 
 
-def whole_object(text: Column, layout: str) -> Column:
-    """Parse `text` as `layout`, a struct or map type; null unless it is one whole object.
+def parse_framed(text: Column, layout: str) -> Column:
+    """A generator of exactly one row: `text` parsed as `layout`, for `whole_object` to read.
 
     The text is parsed as the first item of a two-item array. The parser reaches the second
-    item only if the object is complete and nothing follows it.
+    item only if the object is complete and nothing follows it. Being a generator keeps the
+    optimiser from copying the parse into every later filter and field.
     """
-    framed = F.when(F.is_valid_utf8(text), F.concat(F.lit("["), text, F.lit(",null]")))
-    items = F.from_json(framed, f"array<{layout}>", _STANDARD_JSON)
+    framed = F.concat(F.lit("["), F.try_validate_utf8(text), F.lit(",null]"))
+    return F.explode_outer(F.array(F.from_json(framed, f"array<{layout}>", _STANDARD_JSON)))
+
+
+def whole_object(items: Column) -> Column:
+    """The struct or map that `parse_framed` found; null unless the text was one whole object."""
     return F.when((F.size(items) == 2) & F.get(items, 1).isNull(), F.get(items, 0))
 
 
@@ -69,29 +75,30 @@ def time_field(field: Column) -> Column:
     )
 
 
-def tagged_fields(text: Column) -> Column:
-    """A whole object's top-level fields in order, as `key` and `value` texts; else null.
+def parse_tagged(text: Column) -> Column:
+    """`parse_framed` for an object of unknown fields: a map of texts that keeps repeated names.
 
     Parsing into strings makes `41` and `"41"` look alike, so every JSON string is first given
-    a leading `s`. `field_name` and `field_kind` read the result.
+    a leading `s`, which `names_and_kinds` takes into account.
     """
-    tagged = F.when(F.is_valid_utf8(text), F.regexp_replace(text, _STRING_TOKEN, '"s$1"'))
-    return F.map_entries(whole_object(tagged, "map<string, string>"))
-
-
-def field_name(tagged_field: Column) -> Column:
-    """The name of one of the `tagged_fields`, with escapes resolved."""
-    return F.substr(tagged_field["key"], F.lit(2))
-
-
-def field_kind(tagged_field: Column) -> Column:
-    """The JSON type of one of the `tagged_fields`."""
-    initial = F.left(tagged_field["value"], F.lit(1))
-    return (
-        F.when(initial.isNull(), "null")
-        .when(initial == "s", "string")
-        .when(initial == "{", "object")
-        .when(initial == "[", "array")
-        .when(initial.isin("t", "f"), "boolean")
-        .otherwise("number")
-    )
+    tagged = F.regexp_replace(F.try_validate_utf8(text), _STRING_TOKEN, '"s$1"')
+    return parse_framed(tagged, "map<string, string>")
+
+
+def names_and_kinds(tagged_object: Column) -> Column:
+    """The `field_name` and `json_kind` of each field of an object from `parse_tagged`, in order."""
+
+    def describe(entry: Column) -> Column:
+        initial = F.left(entry["value"], F.lit(1))
+        kind = (
+            F.when(initial.isNull(), "null")
+            .when(initial == "s", "string")
+            .when(initial == "{", "object")
+            .when(initial == "[", "array")
+            .when(initial.isin("t", "f"), "boolean")
+            .otherwise("number")
+        )
+        name = F.substr(entry["key"], F.lit(2))
+        return F.struct(name.alias("field_name"), kind.alias("json_kind"))
+
+    return F.transform(F.map_entries(tagged_object), describe)

@@ -7,12 +7,28 @@ record's own columns, and Spark prunes those that are not used.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airwarden.functions.json_fields import non_finite_field, text_field, time_field, whole_object
+from airwarden.functions.json_fields import (
+    UTC_TIME_PATTERN,
+    non_finite_field,
+    parse_framed,
+    text_field,
+    time_field,
+    whole_object,
+)
 from airwarden.functions.times import second_text, to_instant
 
 READINGS_TOPIC = "climate_readings"
 
-_READING_LAYOUT = "struct<sensor_id: int, timestamp: variant, temperature: double, humidity: double>"
+_READING_LAYOUT = """struct<
+    sensor_id: int, timestamp: variant, temperature: double, humidity: double
+>"""
+
+# A reading as healthy senders write it: the four fields in order, and nothing else.
+_PLAIN_NUMBER = r"-?(?:0|[1-9]\d{0,17})(?:\.\d{1,20})?"
+_PLAIN_READING = (
+    rf'\A\{{"sensor_id": ?[1-9]\d{{0,8}}, ?"timestamp": ?"{UTC_TIME_PATTERN}", ?'
+    rf'"temperature": ?{_PLAIN_NUMBER}, ?"humidity": ?{_PLAIN_NUMBER}\}}\z'
+)
 
 _ALERT_LAYOUT = """struct<
     window: struct<start: variant, end: variant>, t_avg: double, h_avg: double,
@@ -33,12 +49,24 @@ def payload_text() -> Column:
     return F.col("payload").cast("string")
 
 
-def _with_body(records: DataFrame, layout: str) -> DataFrame:
-    """Parse each payload once into `body`.
+def _with_body(records: DataFrame, text: Column, layout: str) -> DataFrame:
+    parsed = records.withColumn("body", parse_framed(text, layout))
+    return parsed.withColumn("body", whole_object(F.col("body")))
 
-    Exploding a one-item array keeps the optimiser from copying the parse into later filters.
-    """
-    return records.withColumn("body", F.explode_outer(F.array(whole_object(payload_text(), layout))))
+
+def _computed_once(rows: DataFrame, name: str) -> DataFrame:
+    """Pass a column through a generator, so that a later filter does not compute it again."""
+    return rows.withColumn(name, F.explode_outer(F.array(name)))
+
+
+def is_plain_reading() -> Column:
+    """Whether a record's payload has the layout that healthy senders use."""
+    return payload_text().rlike(_PLAIN_READING)
+
+
+def _cut(text: Column, before: str, occurrence: int, after: str) -> Column:
+    """The piece of `text` that ends at an `occurrence` of `before` and follows the last `after`."""
+    return F.substring_index(F.substring_index(text, before, occurrence), after, -1)
 
 
 def _number(name: str) -> Column:
@@ -51,15 +79,29 @@ def decode_readings(records: DataFrame) -> DataFrame:
 
     No payload fails the job or loses its row. A missing or mistyped field is null on its own;
     a payload that is not a whole JSON object has `is_json` false and four nulls.
+
+    Decoding is most of what the alert job costs. A payload that matches the plain layout is
+    therefore cut apart directly, at a third of the price, and only the rest are parsed.
     """
-    fields = {
+    text, is_plain = payload_text(), F.col("is_plain")
+    plain = {
+        "sensor_id": _cut(text, ",", 1, ":").try_cast("int"),
+        "ts": _cut(text, '"', 6, '"').try_cast("timestamp_ntz"),
+        "temperature": _cut(text, ",", 3, ":").try_cast("double"),
+        "humidity": _cut(text, "}", 1, ":").try_cast("double"),
+        "is_json": F.lit(True),
+    }
+    parsed = {
         "sensor_id": F.col("body.sensor_id"),
         "ts": time_field(F.col("body.timestamp")),
         "temperature": _number("temperature"),
         "humidity": _number("humidity"),
         "is_json": F.col("body").isNotNull(),
     }
-    return _with_body(records, _READING_LAYOUT).withColumns(fields).drop("body")
+    fields = {name: F.when(is_plain, plain[name]).otherwise(parsed[name]) for name in parsed}
+    sorted_out = records.withColumn("is_plain", is_plain_reading())
+    with_body = _with_body(sorted_out, F.when(~is_plain, text), _READING_LAYOUT)
+    return _computed_once(with_body.withColumns(fields).drop("is_plain", "body"), "ts")
 
 
 def encode_readings(readings: DataFrame, topic: str = READINGS_TOPIC) -> DataFrame:
@@ -91,7 +133,8 @@ def decode_alerts(records: DataFrame) -> DataFrame:
         "message": text_field(F.col("body.message")),
         "emitted_at": time_field(F.col("body.timestamp")),
     }
-    return _with_body(records, _ALERT_LAYOUT).withColumns(fields).drop("body")
+    with_body = _with_body(records, payload_text(), _ALERT_LAYOUT)
+    return _computed_once(with_body.withColumns(fields).drop("body"), "window_start")
 
 
 def encode_alerts(
