@@ -8,6 +8,7 @@ from airwarden.functions.times import millis_between, seconds
 from airwarden.operators.ordered import collapse_runs
 from airwarden.operators.ranks import percentile_rank, values_at_ranks
 from airwarden.operators.windows import STANDARD_WINDOWS, Windowing
+from airwarden.sources.storage import snapshot
 
 _LATENCY_BUCKET_MS = 4096
 
@@ -45,7 +46,7 @@ def latency_by_topic(alerts: DataFrame, slow_ms: int = 60_000) -> DataFrame:
         .agg(millis_between(F.col("window_end"), F.min("emitted_at")).alias("value"))
     )
     summary = values_at_ranks(
-        first_emissions.withColumn("n", F.lit(1)),
+        snapshot(first_emissions.select("topic", "value")).withColumn("n", F.lit(1)),
         ["topic"],
         _LATENCY_BUCKET_MS,
         ranks={"p50_ms": percentile_rank(50), "p95_ms": percentile_rank(95)},

@@ -87,7 +87,7 @@ def cofiring_codes(means: DataFrame, rules: DataFrame) -> DataFrame:
     """
     per_window = firing_codes(means, rules).groupBy("window_start")
     code_sets = per_window.agg(F.sort_array(F.collect_list("code")).alias("codes"))
-    members = code_sets.groupBy("codes").count().withColumn("code", F.explode("codes"))
+    members = snapshot(code_sets.groupBy("codes").count()).withColumn("code", F.explode("codes"))
     totals = members.groupBy("code").agg(F.sum("count"))
     later_codes = F.filter("codes", lambda other: other > F.col("code"))
     pairs = (

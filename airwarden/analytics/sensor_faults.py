@@ -9,7 +9,7 @@ from airwarden.operators.ordered import collapse_runs, in_overlapping_blocks, re
 from airwarden.operators.ranks import percentile_rank, values_at_ranks
 from airwarden.operators.windows import STANDARD_WINDOWS
 
-_LAG_BUCKET_MS = 4096
+_LAG_BUCKET_MS = 256
 
 
 def health_report(readings: DataFrame, sensors: DataFrame) -> DataFrame:
@@ -54,10 +54,9 @@ def clock_skew(readings: DataFrame, tolerance_s: int = STANDARD_WINDOWS.lateness
     others lose theirs. A lag of whole hours points to local time being sent as UTC.
     """
     lag = millis_between(F.col("ts"), F.col("received_at")).alias("value")
-    lags = readings.where(has("sensor_id", "ts")).groupBy("sensor_id", lag)
     limit_ms = tolerance_s * 1000
     summary = values_at_ranks(
-        lags.agg(F.count("*").alias("n")),
+        readings.where(has("sensor_id", "ts")).select("sensor_id", lag, F.lit(1).alias("n")),
         ["sensor_id"],
         _LAG_BUCKET_MS,
         ranks={"median_lag_ms": percentile_rank(50)},

@@ -9,13 +9,11 @@ from airwarden.functions.metrics import MEAN_OF, METRICS, has, is_valid, valid
 from airwarden.functions.times import (
     DAY,
     MICROS_PER_SECOND,
-    epoch_micros,
-    floor_quotient,
-    floor_time,
     from_epoch_micros,
+    period_number,
     whole_quotient,
 )
-from airwarden.operators.ordered import BLOCK_S, in_overlapping_blocks, with_running
+from airwarden.operators.ordered import in_overlapping_blocks
 from airwarden.operators.rules import firing_codes
 from airwarden.sources.storage import snapshot
 
@@ -89,7 +87,9 @@ def smooth_temperature(readings: DataFrame, weight: float = 0.2) -> DataFrame:
         readings.where(has("sensor_id", "ts") & is_valid("temperature"))
         .groupBy("sensor_id", "ts")
         .agg(F.avg("temperature").alias("temperature"))
-        .withColumn("block", floor_time("ts", DAY))
+        .withColumn("block", period_number("ts", DAY))
+        # The join below would infer this for one side only, and the sides would share no shuffle.
+        .where(has("block"))
     )
     stretch = ["sensor_id", "block", "stretch"]
     index = F.row_number().over(Window.partitionBy("sensor_id", "block").orderBy("ts")) - 1
@@ -121,8 +121,13 @@ def smooth_temperature(readings: DataFrame, weight: float = 0.2) -> DataFrame:
     levels = placed.withColumn("remembered", remembered).select(
         *stretch, F.coalesce(F.lag(level_after).over(by_position), F.col("seed")).alias("level")
     )
-    smoothed = F.col("from_zero") + F.col("level") * faded
-    return local.join(levels, stretch).select("sensor_id", "ts", "temperature", smoothed.alias("smoothed"))
+    # Joining on the block alone lets the points stay where the first window has put them.
+    levels_by_block = levels.groupBy("sensor_id", "block").agg(
+        F.sort_array(F.collect_list(F.struct("stretch", "level")))["level"].alias("levels")
+    )
+    smoothed = F.col("from_zero") + F.get("levels", F.col("stretch").cast("int")) * faded
+    joined = local.join(levels_by_block, ["sensor_id", "block"])
+    return joined.select("sensor_id", "ts", "temperature", smoothed.alias("smoothed"))
 
 
 def time_in_range(readings: DataFrame, rules: DataFrame, max_hold_s: int = 900) -> DataFrame:
@@ -136,21 +141,30 @@ def time_in_range(readings: DataFrame, rules: DataFrame, max_hold_s: int = 900)
         readings.where(has("sensor_id", "ts"))
         .groupBy("sensor_id", "ts")
         .agg(*[F.avg(metric).alias(mean) for metric, mean in MEAN_OF.items()])
-        .withColumn("age", -epoch_micros(F.col("ts")))
     )
-    # Going back in time, the greatest age so far is that of the sensor's next point.
-    age = F.col("age")
-    block = floor_quotient(age, BLOCK_S * MICROS_PER_SECOND)
-    traced = with_running(points, ["sensor_id"], "age", block, F.max, next_age=age)
-    held = F.least(F.coalesce(age - F.col("next_age"), F.lit(0)), F.lit(max_hold))
+    in_order = Window.partitionBy("sensor_id", "block").orderBy("micros")
+    until_next = F.lead("micros").over(in_order) - F.col("micros")
+    measures = [F.sum("n").alias("n"), F.sum("held").alias("held"), F.max("ts").alias("ts")]
     values = snapshot(
-        traced.groupBy("sensor_id", *MEAN_OF.values()).agg(
-            F.count("*").alias("n_points"), F.sum(held).alias("held")
-        )
+        in_overlapping_blocks(points, "ts", ahead_s=max_hold_s)
+        .withColumns({"n": F.lit(1), "held": F.least(until_next, F.lit(max_hold))})
+        .where("owned")
+        .groupBy("sensor_id", *MEAN_OF.values())
+        .agg(*measures)
     )
-    total_s = F.sum("held") / MICROS_PER_SECOND
-    in_range = firing_codes(values, rules).groupBy("sensor_id", "code").agg(
-        F.sum("n_points").alias("n_points"), total_s.alias("seconds_in_range")
+    totals = F.struct(*measures)
+    in_range = firing_codes(values, rules).groupBy("sensor_id", "code").agg(totals.alias("in_range"))
+    observed = values.groupBy("sensor_id").agg(totals.alias("observed"))
+
+    def standing_s(part: str) -> Column:
+        # A sensor's last point was given the longest hold, like any point before a long gap.
+        excess = F.when(F.col(f"{part}.ts") == F.col("observed.ts"), max_hold).otherwise(0)
+        return (F.col(f"{part}.held") - excess) / MICROS_PER_SECOND
+
+    return in_range.join(observed, "sensor_id").select(
+        "sensor_id",
+        "code",
+        F.col("in_range.n").alias("n_points"),
+        standing_s("in_range").alias("seconds_in_range"),
+        standing_s("observed").alias("seconds_observed"),
     )
-    observed = values.groupBy("sensor_id").agg(total_s.alias("seconds_observed"))
-    return in_range.join(observed, "sensor_id")

@@ -102,7 +102,7 @@ def blind_stretches(readings: DataFrame, windowing: Windowing = STANDARD_WINDOWS
     )
     start, usable = F.col("window_start"), F.col("value").eqNullSafe(True)
     traced = with_running(
-        windows.select("window_start", per_metric(F.col("temperature"), F.col("humidity"))),
+        snapshot(windows).select("window_start", per_metric(*map(F.col, METRICS))),
         ["metric"],
         "window_start",
         floor_time("window_start", DAY),

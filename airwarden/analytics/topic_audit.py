@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airwarden.functions.json_fields import names_and_kinds, parse_tagged, whole_object
+from airwarden.functions.json_fields import names_and_kinds
 from airwarden.functions.times import MICROS_PER_SECOND, floor_time, micros_between, seconds
 from airwarden.operators.joins import lookup
 from airwarden.operators.ordered import with_running
@@ -35,10 +35,8 @@ def field_census(records: DataFrame) -> DataFrame:
     """
     # Plain payloads all have the same fields, so they are counted without being parsed.
     is_plain = F.col("is_plain")
-    parsed = (
-        records.withColumn("is_plain", is_plain_reading())
-        .withColumn("items", parse_tagged(F.when(~is_plain, payload_text())))
-        .withColumn("fields", names_and_kinds(whole_object(F.col("items"))))
+    parsed = records.withColumn("is_plain", is_plain_reading()).withColumn(
+        "fields", F.when(~is_plain, names_and_kinds(payload_text()))
     )
     shapes = parsed.groupBy("is_plain", "fields").agg(
         F.count("*").alias("n_records"),

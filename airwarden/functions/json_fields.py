@@ -5,6 +5,8 @@ keeps the leading fields of a payload that was cut off. Here a payload is either
 UTF-8 JSON object or nothing, and within a whole object each bad field is null on its own.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,29 +29,34 @@ _MAX_EPOCH_SECONDS = 9_000_000_000_000
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
 
 
-def parse_framed(text: Column, layout: str) -> Column:
-    """A generator of exactly one row: `text` parsed as `layout`, for `whole_object` to read.
+def read_object(text: Column, layout: str, read: Callable[[Column], Column]) -> Column:
+    """Parse `text` once as `layout`, and `read` the result: null unless it is one whole object.
 
     The text is parsed as the first item of a two-item array. The parser reaches the second
-    item only if the object is complete and nothing follows it. Being a generator keeps the
-    optimiser from copying the parse into every later filter and field.
+    item only if the object is complete and nothing follows it.
     """
+
+    def first_if_whole(items: Column) -> Column:
+        return F.when((F.size(items) == 2) & F.get(items, 1).isNull(), F.get(items, 0))
+
     framed = F.concat(F.lit("["), F.try_validate_utf8(text), F.lit(",null]"))
-    return F.explode_outer(F.array(F.from_json(framed, f"array<{layout}>", _STANDARD_JSON)))
+    parsed = F.array(F.from_json(framed, f"array<{layout}>", _STANDARD_JSON))
+    return F.transform(F.transform(parsed, first_if_whole), read)[0]
 
 
-def whole_object(items: Column) -> Column:
-    """The struct or map that `parse_framed` found; null unless the text was one whole object."""
-    return F.when((F.size(items) == 2) & F.get(items, 1).isNull(), F.get(items, 0))
+def cut_field(text: Column, opener: str, closer: str) -> Column:
+    """What stands between `opener` and the next `closer`, in a text whose layout is known."""
+    return F.substring_index(F.substring_index(text, opener, -1), closer, 1)
 
 
-def non_finite_field(text: Column, name: str) -> Column:
-    """The top-level field `name` if it is one of the strings for NaN or an infinity.
+def number_field(body: Column, text: Column, name: str) -> Column:
+    """The double `name` of `body`, or what the string for NaN or an infinity stands for.
 
-    This parses the text again, so use it only where the field was not a plain number.
+    Those strings are rare, and are found by parsing the `text` of `body` again.
     """
     word = F.from_json(text, f"{name} string", _STANDARD_JSON)[name]
-    return F.when(word.isin(*_NON_FINITE_WORDS), word.cast("double"))
+    non_finite = F.when(word.isin(*_NON_FINITE_WORDS), word.cast("double"))
+    return F.when(body.isNotNull(), F.coalesce(body[name], non_finite))
 
 
 def text_field(field: Column) -> Column:
@@ -75,18 +82,12 @@ def time_field(field: Column) -> Column:
     )
 
 
-def parse_tagged(text: Column) -> Column:
-    """`parse_framed` for an object of unknown fields: a map of texts that keeps repeated names.
+def names_and_kinds(text: Column) -> Column:
+    """The `field_name` and `json_kind` of each top-level field, in order and with repeats.
 
     Parsing into strings makes `41` and `"41"` look alike, so every JSON string is first given
-    a leading `s`, which `names_and_kinds` takes into account.
+    a leading `s`. The result is null unless `text` is one whole object.
     """
-    tagged = F.regexp_replace(F.try_validate_utf8(text), _STRING_TOKEN, '"s$1"')
-    return parse_framed(tagged, "map<string, string>")
-
-
-def names_and_kinds(tagged_object: Column) -> Column:
-    """The `field_name` and `json_kind` of each field of an object from `parse_tagged`, in order."""
 
     def describe(entry: Column) -> Column:
         initial = F.left(entry["value"], F.lit(1))
@@ -101,4 +102,7 @@ def names_and_kinds(tagged_object: Column) -> Column:
         name = F.substr(entry["key"], F.lit(2))
         return F.struct(name.alias("field_name"), kind.alias("json_kind"))
 
-    return F.transform(F.map_entries(tagged_object), describe)
+    tagged = F.regexp_replace(F.try_validate_utf8(text), _STRING_TOKEN, '"s$1"')
+    return read_object(
+        tagged, "map<string, string>", lambda body: F.transform(F.map_entries(body), describe)
+    )

@@ -81,6 +81,11 @@ def floor_time(time: Column | str, step_s: int) -> Column:
     return F.window(time, f"{step_s} seconds")["start"]
 
 
+def period_number(time: str, period_s: int) -> Column:
+    """The number of the period of `period_s` seconds, counted from the epoch, that holds `time`."""
+    return floor_quotient(epoch_micros(F.col(time)), period_s * MICROS_PER_SECOND)
+
+
 def second_text(time: Column) -> Column:
     """Spell a time as `yyyy-MM-dd HH:mm:ss`, cutting off any fraction."""
     return F.substring_index(time.cast("string"), ".", 1)

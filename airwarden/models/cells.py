@@ -8,14 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airwarden.functions.metrics import has, is_valid
-from airwarden.functions.times import (
-    HOUR,
-    MICROS_PER_SECOND,
-    epoch_micros,
-    floor_time,
-    seconds,
-    whole_quotient,
-)
+from airwarden.functions.times import HOUR, floor_time, period_number, seconds
 
 
 def with_plausible_clock(readings: DataFrame, tolerance_s: int = HOUR) -> DataFrame:
@@ -39,4 +32,4 @@ def housed_sensors(sensors: DataFrame) -> DataFrame:
 
 def hour_number() -> Column:
     """A cell's hour, counted from the epoch."""
-    return whole_quotient(epoch_micros(F.col("hour_start")), HOUR * MICROS_PER_SECOND)
+    return period_number("hour_start", HOUR)

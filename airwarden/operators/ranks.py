@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airwarden.functions.times import whole_quotient
+from airwarden.operators.joins import lookup
+from airwarden.sources.storage import snapshot
 
 # A position in rising order, counting from 1, as a function of the group's size.
 Rank = Callable[[Column], Column]
@@ -24,22 +26,22 @@ def upper_middle_rank(size: Column) -> Column:
 
 
 def values_at_ranks(
-    histogram: DataFrame,
+    values: DataFrame,
     keys: Sequence[str],
     bucket_width: float,
     ranks: Mapping[str, Rank],
     tallies: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Summarise each group of a histogram, whose rows say that a `value` occurs `n` times.
+    """Summarise each group of `values`, whose rows each stand for `n` copies of a `value`.
 
     The result has `keys`, `n_values`, `min_value`, `max_value`, the value at each of `ranks`,
     and for each of `tallies` the number of values that meet its condition.
 
-    The values are first counted in buckets of `bucket_width`, which tells in which bucket each
-    rank falls. Only those few buckets are then sorted.
+    A first pass counts the values in buckets of `bucket_width`, which tells in which bucket
+    each rank falls. A second pass shuffles and sorts the distinct values of only those buckets.
     """
     tallies = tallies or {}
-    bucketed = histogram.withColumn("bucket", F.floor(F.col("value") / bucket_width))
+    bucketed = values.withColumn("bucket", F.floor(F.col("value") / bucket_width))
     buckets = bucketed.groupBy(*keys, "bucket").agg(
         F.sum("n").alias("n_inside"),
         F.min("value").alias("min_value"),
@@ -55,14 +57,18 @@ def values_at_ranks(
         "max_value": F.max("max_value").over(group),
         **{name: F.sum(name).over(group) for name in tallies},
     }
-    n_below = F.col("n_below")
+    n_below, n_inside = F.col("n_below"), F.col("n_inside")
     positions = {name: rank(F.col("n_values")) for name, rank in ranks.items()}
-    holds_rank = [at.between(n_below + 1, n_below + F.col("n_inside")) for at in positions.values()]
-    placed = buckets.withColumns(
-        {"n_below": F.sum("n_inside").over(so_far) - F.col("n_inside"), **totals}
-    )
+    holds_rank = [at.between(n_below + 1, n_below + n_inside) for at in positions.values()]
+    placed = buckets.withColumns({"n_below": F.sum(n_inside).over(so_far) - n_inside, **totals})
+    wanted = snapshot(placed.where(reduce(or_, holds_rank)))
 
-    near = bucketed.join(placed.where(reduce(or_, holds_rank)), [*keys, "bucket"])
+    near = (
+        lookup(bucketed, wanted.select(*keys, "bucket"), [*keys, "bucket"], "left_semi")
+        .groupBy(*keys, "bucket", "value")
+        .agg(F.sum("n").alias("n"))
+        .join(wanted, [*keys, "bucket"])
+    )
     within = Window.partitionBy(*keys, "bucket").orderBy("value")
     ranked = near.withColumn("n_up_to", n_below + F.sum("n").over(within))
     picks = [

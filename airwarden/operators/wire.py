@@ -2,18 +2,24 @@
 
 Everything here is a projection, and works alike on tables and streams. Decoders keep the
 record's own columns, and Spark prunes those that are not used.
+
+Decoding is most of what the alert job costs. A payload in the plain layout that healthy
+senders use is therefore cut apart in generated code, and only the others are parsed.
 """
 
+from collections.abc import Callable, Mapping
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airwarden.functions.json_fields import (
     UTC_TIME_PATTERN,
-    non_finite_field,
-    parse_framed,
+    cut_field,
+    number_field,
+    read_object,
     text_field,
     time_field,
-    whole_object,
 )
 from airwarden.functions.times import second_text, to_instant
 
@@ -23,18 +29,24 @@ _READING_LAYOUT = """struct<
     sensor_id: int, timestamp: variant, temperature: double, humidity: double
 >"""
 
-# A reading as healthy senders write it: the four fields in order, and nothing else.
-_PLAIN_NUMBER = r"-?(?:0|[1-9]\d{0,17})(?:\.\d{1,20})?"
-_PLAIN_READING = (
-    rf'\A\{{"sensor_id": ?[1-9]\d{{0,8}}, ?"timestamp": ?"{UTC_TIME_PATTERN}", ?'
-    rf'"temperature": ?{_PLAIN_NUMBER}, ?"humidity": ?{_PLAIN_NUMBER}\}}\z'
-)
-
 _ALERT_LAYOUT = """struct<
     window: struct<start: variant, end: variant>, t_avg: double, h_avg: double,
     code: variant, message: variant, timestamp: variant
 >"""
 
+# The plain layouts: just the declared fields, in order and rightly typed, in unescaped ASCII.
+_NUMBER = r"-?(?:0|[1-9]\d{0,17})(?:\.\d{1,20})?"
+_TIME = f'"{UTC_TIME_PATTERN}"'
+_TEXT = r'"[ !#-\[\]-~]*+"'
+_PLAIN_READING = (
+    rf'\A\{{"sensor_id": ?[1-9]\d{{0,8}}, ?"timestamp": ?{_TIME}, ?'
+    rf'"temperature": ?{_NUMBER}, ?"humidity": ?{_NUMBER}\}}\z'
+)
+_PLAIN_ALERT = (
+    rf'\A\{{"window":\{{"start":{_TIME},"end":{_TIME}\}},"t_avg":{_NUMBER},"h_avg":{_NUMBER},'
+    rf'"code":{_TEXT},(?:"message":{_TEXT},)?"timestamp":{_TIME}\}}\z'
+)
+
 # An alert spells its window bounds without a zone, and its emission time with milliseconds and Z.
 _ALERT_SPELLING = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss",
@@ -43,65 +55,27 @@ _ALERT_SPELLING = {
     "ignoreNullFields": "true",
 }
 
+_Fields = Mapping[str, Column]
+_Decoder = Callable[[DataFrame], DataFrame]
+
 
 def payload_text() -> Column:
     """A record's payload as text."""
     return F.col("payload").cast("string")
 
 
-def _with_body(records: DataFrame, text: Column, layout: str) -> DataFrame:
-    parsed = records.withColumn("body", parse_framed(text, layout))
-    return parsed.withColumn("body", whole_object(F.col("body")))
-
-
-def _computed_once(rows: DataFrame, name: str) -> DataFrame:
-    """Pass a column through a generator, so that a later filter does not compute it again."""
-    return rows.withColumn(name, F.explode_outer(F.array(name)))
-
-
 def is_plain_reading() -> Column:
-    """Whether a record's payload has the layout that healthy senders use."""
+    """Whether a record's payload is a reading in the layout that healthy senders use."""
     return payload_text().rlike(_PLAIN_READING)
 
 
-def _cut(text: Column, before: str, occurrence: int, after: str) -> Column:
-    """The piece of `text` that ends at an `occurrence` of `before` and follows the last `after`."""
-    return F.substring_index(F.substring_index(text, before, occurrence), after, -1)
-
-
-def _number(name: str) -> Column:
-    body = F.col("body")
-    return F.when(body.isNotNull(), F.coalesce(body[name], non_finite_field(payload_text(), name)))
-
-
 def decode_readings(records: DataFrame) -> DataFrame:
     """Add `sensor_id`, `ts`, `temperature`, `humidity` and `is_json` to reading records.
 
     No payload fails the job or loses its row. A missing or mistyped field is null on its own;
     a payload that is not a whole JSON object has `is_json` false and four nulls.
-
-    Decoding is most of what the alert job costs. A payload that matches the plain layout is
-    therefore cut apart directly, at a third of the price, and only the rest are parsed.
     """
-    text, is_plain = payload_text(), F.col("is_plain")
-    plain = {
-        "sensor_id": _cut(text, ",", 1, ":").try_cast("int"),
-        "ts": _cut(text, '"', 6, '"').try_cast("timestamp_ntz"),
-        "temperature": _cut(text, ",", 3, ":").try_cast("double"),
-        "humidity": _cut(text, "}", 1, ":").try_cast("double"),
-        "is_json": F.lit(True),
-    }
-    parsed = {
-        "sensor_id": F.col("body.sensor_id"),
-        "ts": time_field(F.col("body.timestamp")),
-        "temperature": _number("temperature"),
-        "humidity": _number("humidity"),
-        "is_json": F.col("body").isNotNull(),
-    }
-    fields = {name: F.when(is_plain, plain[name]).otherwise(parsed[name]) for name in parsed}
-    sorted_out = records.withColumn("is_plain", is_plain_reading())
-    with_body = _with_body(sorted_out, F.when(~is_plain, text), _READING_LAYOUT)
-    return _computed_once(with_body.withColumns(fields).drop("is_plain", "body"), "ts")
+    return _computed_once(records.transform(_reading_decoder()), "ts")
 
 
 def encode_readings(readings: DataFrame, topic: str = READINGS_TOPIC) -> DataFrame:
@@ -124,17 +98,7 @@ def decode_alerts(records: DataFrame) -> DataFrame:
 
     They are `window_start`, `window_end`, `t_avg`, `h_avg`, `code`, `message`, `emitted_at`.
     """
-    fields = {
-        "window_start": time_field(F.col("body.window.start")),
-        "window_end": time_field(F.col("body.window.end")),
-        "t_avg": _number("t_avg"),
-        "h_avg": _number("h_avg"),
-        "code": text_field(F.col("body.code")),
-        "message": text_field(F.col("body.message")),
-        "emitted_at": time_field(F.col("body.timestamp")),
-    }
-    with_body = _with_body(records, payload_text(), _ALERT_LAYOUT)
-    return _computed_once(with_body.withColumns(fields).drop("body"), "window_start")
+    return _computed_once(records.transform(_alert_decoder()), "window_start")
 
 
 def encode_alerts(
@@ -167,3 +131,82 @@ def encode_alerts(
 def header(key: str) -> Column:
     """The text of a record's header, or null if it has none of that name."""
     return F.get(F.filter("headers", lambda entry: entry["key"] == key), 0)["value"].cast("string")
+
+
+@cache
+def _reading_decoder() -> _Decoder:
+    text = payload_text()
+    up_to_time = F.substring_index(text, '",', 1)
+    plain = {
+        "sensor_id": cut_field(up_to_time, '"sensor_id":', ",").try_cast("int"),
+        "ts": F.substring_index(up_to_time, '"', -1).try_cast("timestamp_ntz"),
+        "temperature": cut_field(text, '"temperature":', ",").try_cast("double"),
+        "humidity": cut_field(text, '"humidity":', "}").try_cast("double"),
+        "is_json": F.lit(True),
+    }
+
+    def parsed(body: Column) -> _Fields:
+        return {
+            "sensor_id": body["sensor_id"],
+            "ts": time_field(body["timestamp"]),
+            "temperature": number_field(body, text, "temperature"),
+            "humidity": number_field(body, text, "humidity"),
+            "is_json": body.isNotNull(),
+        }
+
+    return _decoder(is_plain_reading(), plain, _READING_LAYOUT, parsed)
+
+
+@cache
+def _alert_decoder() -> _Decoder:
+    text = payload_text()
+    bounds = F.substring_index(text, "}", 1)
+    plain = {
+        "window_start": cut_field(bounds, '"start":"', '"').try_cast("timestamp_ntz"),
+        "window_end": cut_field(bounds, '"end":"', '"').try_cast("timestamp_ntz"),
+        "t_avg": cut_field(text, '"t_avg":', ",").try_cast("double"),
+        "h_avg": cut_field(text, '"h_avg":', ",").try_cast("double"),
+        "code": cut_field(text, '"code":"', '"'),
+        "message": F.when(text.contains('"message":'), cut_field(text, '"message":"', '"')),
+        "emitted_at": cut_field(text, '"timestamp":"', '"').try_cast("timestamp_ntz"),
+    }
+
+    def parsed(body: Column) -> _Fields:
+        return {
+            "window_start": time_field(body["window"]["start"]),
+            "window_end": time_field(body["window"]["end"]),
+            "t_avg": number_field(body, text, "t_avg"),
+            "h_avg": number_field(body, text, "h_avg"),
+            "code": text_field(body["code"]),
+            "message": text_field(body["message"]),
+            "emitted_at": time_field(body["timestamp"]),
+        }
+
+    return _decoder(text.rlike(_PLAIN_ALERT), plain, _ALERT_LAYOUT, parsed)
+
+
+def _decoder(
+    is_plain: Column, plain: _Fields, layout: str, parsed: Callable[[Column], _Fields]
+) -> _Decoder:
+    """Adds the `plain` fields where `is_plain` holds, and elsewhere the `parsed` ones."""
+
+    def as_struct(body: Column) -> Column:
+        return F.struct(*[field.alias(name) for name, field in parsed(body).items()])
+
+    if_needed = F.when(is_plain, None).otherwise(read_object(payload_text(), layout, as_struct))
+    result = F.col("parsed")
+    fields = {
+        name: F.when(result.isNull(), field).otherwise(result[name])
+        for name, field in plain.items()
+    }
+
+    def decode(records: DataFrame) -> DataFrame:
+        tried = _computed_once(records.withColumn("parsed", if_needed), "parsed")
+        return tried.withColumns(fields).drop("parsed")
+
+    return decode
+
+
+def _computed_once(rows: DataFrame, name: str) -> DataFrame:
+    """Pass a column through a generator, so that later filters do not each compute it again."""
+    return rows.withColumn(name, F.explode_outer(F.array(name)))

@@ -8,13 +8,14 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from airwarden.analytics.rule_tuning import explain_matches
+from airwarden.functions.metrics import METRICS
 from airwarden.functions.times import utc_literal
 from airwarden.jobs import publishing
 from airwarden.operators.revisions import newest_revisions
 from airwarden.operators.rules import STANDARD_ROUTES, default_rules, routed_alerts
 from airwarden.operators.windows import window_means
 from airwarden.operators.wire import decode_alerts, decode_readings, header
-from airwarden.plans.delivery import Workspace, in_two_halves
+from airwarden.plans.delivery import Workspace, topic_readings_in_halves
 from airwarden.sources import storage
 from airwarden.sources.rule_files import RuleFileError, revision_of, write_rule_files
 from airwarden.sources.tables import read_table, stream_table, table_path
@@ -177,11 +178,9 @@ def stream_building_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sustained_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert once per streak of four firing windows, with a restart half way."""
     space = Workspace(spark, "sustained-alerts")
-    records = read_table(spark, data_dir, "reading_records")
     rules = read_table(spark, data_dir, "alert_rules")
-    with in_two_halves(records, "ts", decode=decode_readings) as replay:
-        readings = decode_readings(replay.stream())
-        start = partial(alerts.start_sustained_alerts, readings, rules, space.output)
+    with topic_readings_in_halves(spark, data_dir, *METRICS) as replay:
+        start = partial(alerts.start_sustained_alerts, replay.stream(), rules, space.output)
         replay.as_runs(start, space.checkpoint)
     return space.read_output(alerts.SUSTAINED_ALERT)
 

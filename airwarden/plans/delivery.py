@@ -1,13 +1,14 @@
 """How the ready-made queries hand a stored table to a streaming job."""
 
-from collections.abc import Callable
 from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airwarden.functions.times import MICROS_PER_SECOND, epoch_micros, floor_quotient
+from airwarden.functions.times import epoch_micros, from_epoch_micros
+from airwarden.operators.wire import decode_readings
 from airwarden.sources.storage import run_folder
+from airwarden.sources.tables import read_table
 from airwarden.streaming.replay import Replay, replaying
 from airwarden.streaming.runs import StreamRun
 
@@ -34,22 +35,27 @@ class Workspace:
         return self.spark.read.schema(schema).parquet(self.output)
 
 
+def mean_time(rows: DataFrame, time: str) -> Column:
+    """The mean of the column `time` over all `rows`, as a subquery."""
+    mean_micros = F.avg(epoch_micros(F.col(time))).cast("bigint")
+    return rows.agg(from_epoch_micros(mean_micros)).scalar()
+
+
 def in_two_halves(
-    rows: DataFrame,
-    time: str,
-    arrival: str = "appended_at",
-    decode: Callable[[DataFrame], DataFrame] | None = None,
+    rows: DataFrame, time: str, middle: Column | None = None
 ) -> AbstractContextManager[Replay]:
-    """Stage `rows` for a job that is stopped and resumed in the middle.
+    """Stage `rows` for a job that is stopped and resumed half way.
 
-    The second half is the rows whose `time` lies after the mean `arrival`. Give `decode` if
-    `time` is inside the payload; the job still receives the undecoded rows.
+    The second half is the rows whose `time` lies after `middle`, by default its own mean.
     """
-    middle = rows.agg(F.avg(epoch_micros(F.col(arrival)))).scalar()
-    half = F.when(epoch_micros(F.col(time)) > middle, 2).otherwise(1)
-    return replaying(decode(rows) if decode else rows, half, rows.columns)
+    is_later = F.col(time) > (mean_time(rows, time) if middle is None else middle)
+    return replaying(rows, F.when(is_later, 2).otherwise(1))
 
 
-def period_of(time: str, period_s: int) -> Column:
-    """The number of the period of `period_s` seconds, counted from the epoch, that holds `time`."""
-    return floor_quotient(epoch_micros(F.col(time)), period_s * MICROS_PER_SECOND)
+def topic_readings_in_halves(
+    spark: SparkSession, data_dir: str, *columns: str
+) -> AbstractContextManager[Replay]:
+    """`ts` and `columns` of the decoded readings topic, halved by `ts` so that none is late."""
+    records = read_table(spark, data_dir, "reading_records")
+    readings = decode_readings(records).select("ts", *columns)
+    return in_two_halves(readings, "ts", mean_time(records, "appended_at"))

@@ -10,7 +10,7 @@ from airwarden.functions.times import epoch_micros
 from airwarden.jobs.alert_table import AlertTable
 from airwarden.jobs.publishing import forward_alerts
 from airwarden.operators.wire import decode_alerts, header, payload_text
-from airwarden.plans.delivery import Workspace, in_two_halves
+from airwarden.plans.delivery import Workspace, in_two_halves, mean_time
 from airwarden.sources.tables import read_table, stream_table
 from airwarden.sources.topics import FileTopics
 from airwarden.streaming import feed
@@ -68,8 +68,9 @@ def stream_alert_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """At most one notification per topic and code every five minutes, with a restart half way."""
     space = Workspace(spark, "cooldown")
     records = read_table(spark, data_dir, "alert_records")
-    with in_two_halves(records, "window_start", decode=decode_alerts) as replay:
-        start = partial(feed.start_notifications, decode_alerts(replay.stream()), space.output)
+    alerts = decode_alerts(records).select("topic", "code", "window_start")
+    with in_two_halves(alerts, "window_start", mean_time(records, "appended_at")) as replay:
+        start = partial(feed.start_notifications, replay.stream(), space.output)
         replay.as_runs(start, space.checkpoint)
     return space.read_output(feed.NOTIFICATION)
 

@@ -5,8 +5,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from airwarden.analytics import fleet, sensor_faults, series
+from airwarden.functions.metrics import METRICS
 from airwarden.operators.wire import decode_readings
-from airwarden.plans.delivery import Workspace, in_two_halves
+from airwarden.plans.delivery import Workspace, in_two_halves, mean_time, topic_readings_in_halves
 from airwarden.sources.tables import read_table
 from airwarden.streaming import heat_alarms, sensors, silences
 
@@ -15,7 +16,8 @@ def stream_latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's current temperature and humidity, with a restart half way through the topic."""
     space = Workspace(spark, "latest-readings")
     table = sensors.latest_readings_table(spark, space.output)
-    with in_two_halves(_payloads(spark, data_dir), "appended_at") as replay:
+    records = read_table(spark, data_dir, "reading_records").select("appended_at", "payload")
+    with in_two_halves(records, "appended_at") as replay:
         start = partial(sensors.start_latest_readings, decode_readings(replay.stream()), table)
         replay.as_runs(start, space.checkpoint)
     return table.read()
@@ -25,7 +27,9 @@ def stream_hysteresis_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heat alarms, raised above 40 degrees and cleared below 38, with a restart half way."""
     space = Workspace(spark, "heat-alarms")
     table = heat_alarms.heat_alarm_table(spark, space.output)
-    with in_two_halves(read_table(spark, data_dir, "readings"), "ts", "received_at") as replay:
+    readings = read_table(spark, data_dir, "readings")
+    temperatures = readings.select("sensor_id", "ts", "temperature")
+    with in_two_halves(temperatures, "ts", mean_time(readings, "received_at")) as replay:
         start = partial(heat_alarms.start_heat_alarms, replay.stream(), table)
         replay.as_runs(start, space.checkpoint)
     return heat_alarms.read_heat_alarms(table)
@@ -35,8 +39,8 @@ def stream_silent_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silences of more than 30 minutes on the topic, with a restart half way."""
     space = Workspace(spark, "silences")
     table = silences.silence_table(spark, space.output)
-    with in_two_halves(_payloads(spark, data_dir), "ts", decode=decode_readings) as replay:
-        start = partial(silences.start_silence_watch, decode_readings(replay.stream()), table)
+    with topic_readings_in_halves(spark, data_dir, "sensor_id") as replay:
+        start = partial(silences.start_silence_watch, replay.stream(), table)
         replay.as_runs(start, space.checkpoint)
     return silences.read_silences(table)
 
@@ -44,8 +48,8 @@ def stream_silent_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's finished runs of continuous sending, from the topic taken in two batches."""
     space = Workspace(spark, "sensor-runs")
-    with in_two_halves(_payloads(spark, data_dir), "ts", decode=decode_readings) as replay:
-        start = partial(sensors.start_sensor_runs, decode_readings(replay.stream()), space.output)
+    with topic_readings_in_halves(spark, data_dir, "sensor_id", *METRICS) as replay:
+        start = partial(sensors.start_sensor_runs, replay.stream(), space.output)
         replay.as_batches(start, space.checkpoint)
     return space.read_output(sensors.SENSOR_RUN)
 
@@ -101,7 +105,3 @@ def approx_metric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_chatty_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour, the sensors that send so much that they dominate the shared means."""
     return fleet.chatty_sensors(read_table(spark, data_dir, "readings"))
-
-
-def _payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "reading_records").select("appended_at", "payload")

@@ -5,10 +5,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from airwarden.analytics import shared_means
-from airwarden.functions.times import HOUR
+from airwarden.functions.times import HOUR, period_number
 from airwarden.operators import windows
 from airwarden.operators.wire import decode_readings
-from airwarden.plans.delivery import Workspace, period_of
+from airwarden.plans.delivery import Workspace
 from airwarden.sources.tables import read_table, stream_table
 from airwarden.streaming import means
 from airwarden.streaming.replay import replaying
@@ -32,7 +32,7 @@ def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closed windows of the topic when it is taken hour by hour, so late readings are lost."""
     space = Workspace(spark, "late-data")
     records = read_table(spark, data_dir, "reading_records")
-    with replaying(records, period_of("appended_at", HOUR), ["payload"]) as replay:
+    with replaying(records, period_number("appended_at", HOUR), ["payload"]) as replay:
         start = partial(means.start_final_means, decode_readings(replay.stream()), space.output)
         replay.as_batches(start, space.checkpoint)
     return space.read_output(means.WINDOW_MEAN)
@@ -42,7 +42,7 @@ def stream_guarded_window_means(spark: SparkSession, data_dir: str) -> DataFrame
     """The archive streamed in six-hour batches, with clocks that run ahead quarantined."""
     space = Workspace(spark, "guarded-means")
     archive = read_table(spark, data_dir, "readings")
-    with replaying(archive, period_of("received_at", 6 * HOUR)) as replay:
+    with replaying(archive, period_number("received_at", 6 * HOUR)) as replay:
         readings = replay.stream()
         replay.as_batches(partial(means.start_guarded_means, readings, space.output), space.checkpoint)
         run = space.catch_up("quarantine-checkpoint")
@@ -55,7 +55,7 @@ def stream_upsert_window_means(spark: SparkSession, data_dir: str) -> DataFrame:
     space = Workspace(spark, "current-means")
     table = means.current_means_table(spark, space.output)
     records = read_table(spark, data_dir, "reading_records")
-    with replaying(records, period_of("appended_at", 6 * HOUR), ["appended_at", "payload"]) as replay:
+    with replaying(records, period_number("appended_at", 6 * HOUR), ["appended_at", "payload"]) as replay:
         start = partial(means.start_current_means, decode_readings(replay.stream()), table)
         replay.as_batches(start, space.checkpoint)
     return table.read()

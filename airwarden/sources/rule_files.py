@@ -34,15 +34,20 @@ def load_rules(spark: SparkSession, path: str | None = None, strict: bool = Fals
     files = read_rule_files(spark, path)
     if strict:
         files = storage.snapshot(files)
-        worst = check_rule_files(files).orderBy("accepted").first()
-        if worst is None:
-            raise RuleFileError(f"{path} is empty")
-        if not worst.accepted:
-            problem = f"{worst.n_bad_lines} bad line(s)" if worst.header_ok else "a wrong header"
-            raise RuleFileError(f"{worst.rule_file} has {problem}")
+        require_accepted(files, path)
     return storage.snapshot(decode_rules(files.select("csv_text")))
 
 
+def require_accepted(files: DataFrame, path: str) -> None:
+    """Raise `RuleFileError` unless `files`, read from `path`, are there and all accepted."""
+    worst = check_rule_files(files).orderBy("accepted").first()
+    if worst is None:
+        raise RuleFileError(f"{path} is empty")
+    if not worst.accepted:
+        problem = f"{worst.n_bad_lines} bad line(s)" if worst.header_ok else "a wrong header"
+        raise RuleFileError(f"{worst.rule_file} has {problem}")
+
+
 def write_rule_files(revisions: DataFrame, folder: str, keep: Column | None = None) -> None:
     """Save revisions as CSV files under `folder`, with paths that sort from oldest to newest.
 

@@ -127,38 +127,40 @@ class KafkaTopics:
 
     def read(self, spark: SparkSession, names: Sequence[str]) -> DataFrame:
         options = self.reader_options(names, streaming=False)
-        return self._from_connector(spark.read.load(format="kafka", **options))
+        return from_kafka_columns(spark.read.load(format="kafka", **options))
 
     def stream(self, spark: SparkSession, names: Sequence[str]) -> DataFrame:
         options = self.reader_options(names, streaming=True)
-        return self._from_connector(spark.readStream.load(format="kafka", **options))
+        return from_kafka_columns(spark.readStream.load(format="kafka", **options))
 
     def prepare(self, spark: SparkSession) -> None:
         """Nothing to do: creating topics is up to the cluster's administrators."""
 
     def publish(self, records: DataFrame) -> None:
-        writer = self._to_connector(records).write.format("kafka").mode("append")
+        writer = to_kafka_columns(records).write.format("kafka").mode("append")
         writer.options(**self.client_options()).save()
 
     def stream_writer(self, records: DataFrame) -> DataStreamWriter:
-        writer = self._to_connector(records).writeStream.format("kafka").outputMode("append")
+        writer = to_kafka_columns(records).writeStream.format("kafka").outputMode("append")
         return writer.options(**self.client_options())
 
-    @staticmethod
-    def _from_connector(messages: DataFrame) -> DataFrame:
-        return messages.select(
-            F.col("partition").cast("bigint").alias("partition_id"),
-            F.col("offset").alias("record_offset"),
-            from_instant(F.col("timestamp")).alias("appended_at"),
-            F.col("key").alias("record_key"),
-            F.col("value").alias("payload"),
-            "headers",
-            "topic",
-        )
 
-    @staticmethod
-    def _to_connector(records: DataFrame) -> DataFrame:
-        return records.withColumnsRenamed({"record_key": "key", "payload": "value"})
+def from_kafka_columns(messages: DataFrame) -> DataFrame:
+    """The rows of the Kafka connector as records."""
+    return messages.select(
+        F.col("partition").cast("bigint").alias("partition_id"),
+        F.col("offset").alias("record_offset"),
+        from_instant(F.col("timestamp")).alias("appended_at"),
+        F.col("key").alias("record_key"),
+        F.col("value").alias("payload"),
+        "headers",
+        "topic",
+    )
+
+
+def to_kafka_columns(records: DataFrame) -> DataFrame:
+    """Records as rows for the Kafka connector, which sends each to the topic that it names."""
+    return records.withColumnsRenamed({"record_key": "key", "payload": "value"})
 
 
 def _quoted(text: str) -> str:

@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -44,6 +44,11 @@ ALERT_TOPICS = tuple(STANDARD_ROUTES)
 # Sites deliver alerts hours late after an outage, so consumers remember a whole day.
 ALERT_LATENESS_S = DAY
 
+# Wider slots mean fewer copies of an alert in the join's state, but more neighbours to compare.
+_REACHES_PER_SLOT = 4
+
+_ONE_STORE_PER_JOIN = {"spark.sql.streaming.join.stateFormatVersion": "3"}
+
 
 def alert_feed(records: DataFrame) -> DataFrame:
     """One `FEED_ALERT` per alert record of a table or stream; a broken one has null fields."""
@@ -137,22 +142,23 @@ def start_compound_alerts(
         own = distinct_alerts(alerts.where(F.col("topic").endswith(ending)), lateness_s)
         return own.select(
             F.left("topic", F.length("topic") - len(ending)).alias(f"{prefix}_site"),
-            floor_quotient(F.unix_seconds("event_time"), within_s).alias(f"{prefix}_slot"),
             F.col("event_time").alias(f"{prefix}_time"),
             F.col("code").alias(f"{prefix}_code"),
         )
 
-    slot, t_time, h_time = F.col("t_slot"), F.col("t_time"), F.col("h_time")
-    temperature = side("t", ".temperature_alerts").withColumn(
-        "t_slot", F.explode(F.array(slot - 1, slot, slot + 1))
-    )
+    def slot(time: Column, shift_s: int = 0) -> Column:
+        return floor_quotient(F.unix_seconds(time) + shift_s, _REACHES_PER_SLOT * within_s)
+
+    t_time, h_time = F.col("t_time"), F.col("h_time")
+    slots_in_reach = F.sequence(slot(t_time, -within_s), slot(t_time, within_s))
+    temperature = side("t", ".temperature_alerts").withColumn("slot", F.explode(slots_in_reach))
     overlapping = [
         F.col("t_site") == F.col("h_site"),
-        slot == F.col("h_slot"),
+        F.col("slot") == slot(h_time),
         h_time > t_time - seconds(within_s),
         h_time < t_time + seconds(within_s),
     ]
     pairs = temperature.join(side("h", ".humidity_alerts"), overlapping).withColumns(
         {"site": F.col("t_site"), "t_start": from_instant(t_time), "h_start": from_instant(h_time)}
     )
-    return append_to_table(pairs, COMPOUND_ALERT, output, run, State.LARGE)
+    return append_to_table(pairs, COMPOUND_ALERT, output, run, State.LARGE, _ONE_STORE_PER_JOIN)

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airwarden.functions.metrics import has, is_valid
 from airwarden.functions.times import floor_time, seconds
+from airwarden.operators.joins import lookup
 from airwarden.operators.ordered import BLOCK_S, with_running
 from airwarden.operators.windows import STANDARD_WINDOWS
 from airwarden.sources.stored import BatchTable
@@ -88,16 +89,13 @@ def _pool(carried: DataFrame, new_points: DataFrame, lateness_s: int) -> DataFra
         (F.max(F.when(is_carried, ts)) - seconds(lateness_s)).alias("old_horizon"),
         (F.max(ts) - seconds(lateness_s)).alias("horizon"),
     )
-    points = both.groupBy("sensor_id", "ts").agg(
-        F.max("temperature").alias("hottest"),
-        F.max(F.when(is_carried, F.col("temperature"))).alias("as_carried"),
-        F.max("weight").alias("weight"),
+    is_late = ~is_carried & F.coalesce(ts < F.col("old_horizon"), F.lit(False))
+    return (
+        lookup(both, horizons, ["sensor_id"])
+        .where(~is_late)
+        .groupBy("sensor_id", "ts", "weight", (ts < F.col("horizon")).alias("is_final"))
+        .agg(F.max("temperature").alias("temperature"))
     )
-    temperature = F.when(ts < F.col("old_horizon"), F.col("as_carried")).otherwise(F.col("hottest"))
-    judged = points.join(horizons, "sensor_id").withColumns(
-        {"temperature": temperature, "is_final": ts < F.col("horizon")}
-    )
-    return judged.where(has("temperature")).select(*_POINT, "is_final")
 
 
 def _alarms(points: DataFrame, limits: Hysteresis) -> DataFrame:

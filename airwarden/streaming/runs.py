@@ -18,6 +18,8 @@ _ENGINE = "org.apache.spark.sql.execution.streaming"
 _STATE_ON_DISK = {
     f"{_STREAMING}.stateStore.providerClass": f"{_ENGINE}.state.RocksDBStateStoreProvider",
     f"{_STREAMING}.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of state would cost a lookup before every write.
+    f"{_STREAMING}.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # On a mounted file system the default manager starts a process for every rename.
