@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from airwarden.sources import storage
 from airwarden.sources.tables import empty_table, stream_parquet
 from airwarden.sources.topics import FileTopics
-from airwarden.streaming.runs import StreamRun, running, wait_for
+from airwarden.streaming.runs import StreamRun, drain, running, wait_for
 
 Starter = Callable[[StreamRun], StreamingQuery]
 
@@ -58,7 +58,7 @@ class Replay:
             for slice_no in list(self.pending):
                 self.deliver_to(query, slice_no)
             empty_table(self.spark, self.schema).write.parquet(f"{self.folder}/inbox/end")
-            _drain(query)
+            drain(query)
 
     def as_runs(self, start: Starter, checkpoint: str) -> None:
         """Give each pending slice to a run of its own, which resumes from the checkpoint."""
@@ -69,13 +69,7 @@ class Replay:
     def deliver_to(self, query: StreamingQuery, slice_no: int) -> None:
         """Deliver one slice and wait until the running `query` has taken it."""
         self.deliver(slice_no)
-        _drain(query)
-
-
-def _drain(query: StreamingQuery) -> None:
-    # The first wait may be ended by a poll that listed the folder just before a file came.
-    query.processAllAvailable()
-    query.processAllAvailable()
+        drain(query)
 
 
 @contextmanager

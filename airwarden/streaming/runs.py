@@ -107,6 +107,13 @@ def running(*queries: StreamingQuery) -> Iterator[None]:
             query.stop()
 
 
+def drain(query: StreamingQuery) -> None:
+    """Block until a running query has taken all the input that there is now."""
+    # The first wait may be ended by a poll that listed the folder just before a file came.
+    query.processAllAvailable()
+    query.processAllAvailable()
+
+
 def wait_for(query: StreamingQuery) -> None:
     """Block until the query ends, and raise its error if it failed."""
     with running(query):
