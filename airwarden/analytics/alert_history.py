@@ -1,4 +1,4 @@
-"""Reports on decoded alerts. Topics deliver at least once, so each first folds the copies."""
+"""Reports on decoded alerts. Topics deliver at least once, so an alert may be many records."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,10 +7,14 @@ from airwarden.functions.metrics import finite, has
 from airwarden.functions.times import millis_between, seconds
 from airwarden.operators.ordered import collapse_runs
 from airwarden.operators.ranks import percentile_rank, values_at_ranks
+from airwarden.operators.rules import STANDARD_ROUTES, Routes, topic_of_code
 from airwarden.operators.windows import STANDARD_WINDOWS, Windowing
 from airwarden.sources.storage import snapshot
 
-_LATENCY_BUCKET_MS = 4096
+_LATENCY_BUCKET_MS = 1024
+
+# The grains of the volume report and their columns, in the order of their grouping ids.
+_GRAINS = {"day_code": ["window_day", "code"], "day": ["window_day"], "code": ["code"], "all": []}
 
 
 def episodes(alerts: DataFrame, windowing: Windowing = STANDARD_WINDOWS) -> DataFrame:
@@ -64,9 +68,9 @@ def daily_volume(alerts: DataFrame) -> DataFrame:
         .groupBy("topic", F.col("window_start").cast("date").alias("window_day"), "code")
         .agg(F.sum("count").alias("n_records"), F.count("*").alias("n_alerts"))
     )
-    grains = [["topic", "window_day", "code"], ["topic", "window_day"], ["topic", "code"], ["topic"]]
-    per_topic = daily.groupingSets(grains, "topic", "window_day", "code").agg(
-        F.lit(["day_code", "day", "code", "all"])[F.grouping_id().cast("int")].alias("grain"),
+    sets = [["topic", *columns] for columns in _GRAINS.values()]
+    per_topic = daily.groupingSets(sets, "topic", "window_day", "code").agg(
+        F.lit(list(_GRAINS))[F.grouping_id().cast("int")].alias("grain"),
         F.sum("n_records").alias("n_records"),
         F.sum("n_alerts").alias("n_alerts"),
     )
@@ -76,3 +80,22 @@ def daily_volume(alerts: DataFrame) -> DataFrame:
         F.count("*").alias("n_topics"),
         F.min_by("topic", F.struct(-F.col("n_alerts"), "topic")).alias("top_topic"),
     )
+
+
+def misrouted(alerts: DataFrame, routes: Routes = STANDARD_ROUTES) -> DataFrame:
+    """Per topic and code, the records that `routes` would have sent elsewhere or dropped.
+
+    A topic's name may begin with a site and a dot. `expected_topic` is null for a code without
+    a route. Whoever listens only to the expected topic never hears of these alerts.
+    """
+    own_topic = F.substring_index("topic", ".", -1)
+    return (
+        alerts.withColumn("expected_topic", topic_of_code(routes))
+        .where(has("code") & ~own_topic.eqNullSafe(F.col("expected_topic")))
+        .groupBy("topic", "code", "expected_topic")
+        .agg(
+            F.count("*").alias("n_records"),
+            F.min("appended_at").alias("first_seen"),
+            F.max("appended_at").alias("last_seen"),
+        )
+    )

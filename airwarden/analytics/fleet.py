@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airwarden.functions.metrics import MEAN_OF, METRICS, finite, has, per_metric, valid
@@ -33,7 +33,8 @@ def climate_by_building(readings: DataFrame, sensors: DataFrame) -> DataFrame:
         )
         .withColumn("reading_day", F.col("day_start").cast("date"))
     )
-    placed = per_sensor.join(sensors.select("sensor_id", "building_id", "floor_no"), "sensor_id", "left")
+    register = sensors.select("sensor_id", "building_id", "floor_no")
+    placed = per_sensor.join(register, "sensor_id", "left")
     measures = {"n_readings": F.sum("n_readings"), "n_sensors": F.count("sensor_id")}
     for metric, greatest in {"temperature": "t_max", "humidity": "h_max"}.items():
         measures[MEAN_OF[metric]] = F.try_divide(F.sum(f"{metric}_sum"), F.sum(f"{metric}_count"))
@@ -56,18 +57,18 @@ def hourly_quantiles(readings: DataFrame) -> DataFrame:
 
     The estimates come from mergeable sketches, so no hour's values are gathered in one place.
     """
-    summaries = [
-        F.struct(
-            F.count(finite(metric)).alias("n_values"),
-            F.min(finite(metric)).alias("min_value"),
-            F.max(finite(metric)).alias("max_value"),
-            F.percentile_approx(finite(metric), list(_QUANTILES.values()), _QUANTILE_ACCURACY).alias(
-                "quantiles"
-            ),
+
+    def summary(metric: str) -> Column:
+        value = finite(metric)
+        estimates = F.percentile_approx(value, list(_QUANTILES.values()), _QUANTILE_ACCURACY)
+        return F.struct(
+            F.count(value).alias("n_values"),
+            F.min(value).alias("min_value"),
+            F.max(value).alias("max_value"),
+            estimates.alias("quantiles"),
         ).alias(metric)
-        for metric in METRICS
-    ]
-    hours = readings.groupBy(floor_time("ts", HOUR).alias("hour_start")).agg(*summaries)
+
+    hours = readings.groupBy(floor_time("ts", HOUR).alias("hour_start")).agg(*map(summary, METRICS))
     quantiles = {name: F.col("quantiles")[at] for at, name in enumerate(_QUANTILES)}
     return (
         hours.select("hour_start", per_metric(F.col("temperature"), F.col("humidity")))

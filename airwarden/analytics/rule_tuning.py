@@ -1,27 +1,18 @@
 """What-if reports for the people who write the rules.
 
-Each report reduces the readings to window means in one pass. Everything after that works on
-a table that grows with time alone, two rows a minute, however many sensors there are.
+Each report works on window means, a table that grows with time alone: two rows a minute,
+however many sensors there are.
 """
 
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airwarden.functions.metrics import MEAN_OF, METRICS, has, is_finite, per_metric
-from airwarden.functions.times import (
-    DAY,
-    MICROS_PER_SECOND,
-    epoch_micros,
-    floor_time,
-    from_epoch_micros,
-    seconds,
-)
-from airwarden.operators.ordered import in_overlapping_blocks, with_running
-from airwarden.operators.revisions import REVISION_ORDER
-from airwarden.operators.rule_csv import decode_rules
+from airwarden.functions.metrics import MEAN_OF, METRICS, is_finite, per_metric
+from airwarden.functions.times import seconds
+from airwarden.operators.joins import lookup
+from airwarden.operators.ordered import in_overlapping_blocks
 from airwarden.operators.rules import (
     BOUNDS,
     STANDARD_ROUTES,
@@ -29,20 +20,20 @@ from airwarden.operators.rules import (
     can_fire,
     firing_codes,
     hits,
+    is_live,
     match_rules,
-    route,
     rule_predicate,
     topic_of_code,
 )
-from airwarden.operators.windows import STANDARD_WINDOWS, Windowing, window_means
+from airwarden.operators.windows import STANDARD_WINDOWS
 from airwarden.sources.storage import snapshot
 
 CANDIDATE_THRESHOLDS = {"temperature": range(25, 46), "humidity": range(15, 86)}
 
-CANDIDATE_WINDOWS = (Windowing(60, 30), Windowing(60, 60), Windowing(300, 60), Windowing(900, 300))
-
 
-def explain_matches(means: DataFrame, rules: DataFrame, routes: Routes = STANDARD_ROUTES) -> DataFrame:
+def explain_matches(
+    means: DataFrame, rules: DataFrame, routes: Routes = STANDARD_ROUTES
+) -> DataFrame:
     """Every match of a window and a rule: which metric hit, and its topic or null if none."""
     return match_rules(means, rules).select(
         "window_start",
@@ -54,29 +45,54 @@ def explain_matches(means: DataFrame, rules: DataFrame, routes: Routes = STANDAR
     )
 
 
+def boundary_misses(means: DataFrame, rules: DataFrame) -> DataFrame:
+    """The windows in which a rule stayed silent although a mean lay exactly on its `bound`.
+
+    Bounds are exclusive, so a rule for 60 to 100 percent says nothing about saturated air.
+    """
+    ends = [
+        F.struct(F.lit(metric).alias("metric"), F.when(is_live(metric), F.col(end)).alias("value"))
+        for metric in METRICS
+        for end in (f"{metric}_min", f"{metric}_max")
+    ]
+    values = means.select("*", per_metric(F.col("t_avg"), F.col("h_avg")))
+    touching = lookup(values, rules.select("*", F.inline(F.array(*ends))), ["metric", "value"])
+    return touching.where(~rule_predicate()).select(
+        "window_start",
+        F.col("id").alias("rule_id"),
+        "code",
+        "metric",
+        F.col("value").alias("bound"),
+    )
+
+
 def backtest_rules(
-    readings: DataFrame, rules: DataFrame, windowing: Windowing = STANDARD_WINDOWS
+    means: DataFrame, rules: DataFrame, slide_s: int = STANDARD_WINDOWS.slide_s
 ) -> DataFrame:
     """For every rule, in how many windows and separate episodes it would have fired.
 
     Rules that never fired stay in the result, and `can_fire` tells whether they ever could.
     """
-    means = window_means(readings, windowing=windowing)
     in_order = Window.partitionBy("block").orderBy("window_start")
-    adjoins = F.lag("window_start").over(in_order) == F.col("window_start") - seconds(windowing.slide_s)
+    adjoins = F.lag("window_start").over(in_order) == F.col("window_start") - seconds(slide_s)
     before = {f"before_{m}": F.when(adjoins, F.lag(m).over(in_order)) for m in MEAN_OF.values()}
-    blocked = in_overlapping_blocks(means, "window_start", back_s=windowing.slide_s)
+    blocked = in_overlapping_blocks(means, "window_start", back_s=slide_s)
     paired = blocked.withColumns(before).where("owned")
 
     bounds = F.struct(*BOUNDS).alias("bounds")
-    record = match_rules(paired, rules.select(*BOUNDS).distinct()).groupBy(bounds).agg(
+    matches = match_rules(paired, rules.select(*BOUNDS).distinct())
+    record = matches.groupBy(bounds).agg(
         F.count("*").alias("n_windows"),
         F.count_if(~rule_predicate(mean_prefix="before_")).alias("n_episodes"),
         F.min("window_start").alias("first_start"),
         F.max("window_start").alias("last_start"),
     )
-    listed = rules.select(F.col("id").alias("rule_id"), "code", can_fire().alias("can_fire"), bounds)
-    return listed.join(record, "bounds", "left").drop("bounds").fillna(0, ["n_windows", "n_episodes"])
+    return (
+        rules.select(F.col("id").alias("rule_id"), "code", can_fire().alias("can_fire"), bounds)
+        .join(record, "bounds", "left")
+        .drop("bounds")
+        .fillna(0, ["n_windows", "n_episodes"])
+    )
 
 
 def cofiring_codes(means: DataFrame, rules: DataFrame) -> DataFrame:
@@ -87,80 +103,20 @@ def cofiring_codes(means: DataFrame, rules: DataFrame) -> DataFrame:
     """
     per_window = firing_codes(means, rules).groupBy("window_start")
     code_sets = per_window.agg(F.sort_array(F.collect_list("code")).alias("codes"))
-    members = snapshot(code_sets.groupBy("codes").count()).withColumn("code", F.explode("codes"))
-    totals = members.groupBy("code").agg(F.sum("count"))
-    later_codes = F.filter("codes", lambda other: other > F.col("code"))
+    members = snapshot(code_sets.groupBy("codes").count()).withColumn("code_a", F.explode("codes"))
+    totals = members.groupBy("code_a").agg(F.sum("count").alias("n_a"))
+    later_codes = F.filter("codes", lambda other: other > F.col("code_a"))
     pairs = (
-        members.select(F.col("code").alias("code_a"), F.explode(later_codes).alias("code_b"), "count")
+        members.withColumn("code_b", F.explode(later_codes))
         .groupBy("code_a", "code_b")
         .agg(F.sum("count").alias("n_both"))
-        .join(totals.toDF("code_a", "n_a"), "code_a")
+        .join(totals, "code_a")
         .join(totals.toDF("code_b", "n_b"), "code_b")
     )
     overlap = F.col("n_both") / (F.col("n_a") + F.col("n_b") - F.col("n_both"))
     return pairs.select("code_a", "code_b", "n_a", "n_b", "n_both", overlap.alias("overlap"))
 
 
-def revision_impact(means: DataFrame, revisions: DataFrame) -> DataFrame:
-    """For every edit of the rule file and every code, the windows it gains, loses and keeps."""
-    history = Window.orderBy(*REVISION_ORDER)
-    has_predecessor = F.lag("revision_id").over(history).isNotNull()
-    files = revisions.select(
-        F.lead("revision_id").over(history).alias("replaced_by"),
-        F.when(has_predecessor, F.col("revision_id")).alias("introduced_by"),
-        "csv_text",
-    )
-    # Each rule takes part in two edits: the one that replaced it and the one that brought it.
-    edits = F.posexplode(F.array("replaced_by", "introduced_by")).alias("is_new", "revision_id")
-    rules = snapshot(
-        decode_rules(files).select(edits, "code", *BOUNDS).where(has("revision_id", "code"))
-    )
-
-    fired = firing_codes(means, rules, label=("revision_id", "code", "is_new"))
-    sides = fired.groupBy("revision_id", "code", "window_start").agg(
-        (F.min("is_new") == 0).alias("before"), (F.max("is_new") == 1).alias("after")
-    )
-    before, after = F.col("before"), F.col("after")
-    return (
-        sides.unionByName(rules.select("revision_id", "code"), allowMissingColumns=True)
-        .groupBy("revision_id", "code")
-        .agg(
-            F.count_if(after & ~before).alias("n_gained"),
-            F.count_if(before & ~after).alias("n_lost"),
-            F.count_if(before & after).alias("n_kept"),
-        )
-    )
-
-
-def alerts_as_of(means: DataFrame, revisions: DataFrame, routes: Routes = STANDARD_ROUTES) -> DataFrame:
-    """Each window's alerts under the revision that was in force when the window ended.
-
-    Savings and window ends are merged into one timeline, along which the newest revision is
-    carried forward. Each window is then matched against that revision's rules only.
-    """
-    savings = revisions.select(
-        F.struct(F.col("saved_at").alias("at"), F.lit(0).alias("kind"), "revision_id").alias("event")
-    )
-    window_end = F.struct(
-        F.col("window_end").alias("at"), F.lit(1).alias("kind"), F.lit(0).alias("revision_id")
-    )
-    timeline = with_running(
-        snapshot(means).withColumn("event", window_end).unionByName(savings, True),
-        [],
-        "event",
-        floor_time("event.at", DAY),
-        F.max,
-        in_force=F.when(F.col("event.kind") == 0, F.col("event")),
-    )
-    windows = timeline.where(has("window_start", "in_force")).select(
-        "window_start", "in_force.revision_id", *MEAN_OF.values()
-    )
-    rules = route(decode_rules(revisions.select("revision_id", "csv_text")), routes)
-    return match_rules(windows, snapshot(rules), on=["revision_id"]).select(
-        "window_start", "revision_id", "topic", "code", "message", *MEAN_OF.values()
-    )
-
-
 def sweep_thresholds(
     means: DataFrame, candidates: Mapping[str, range] = CANDIDATE_THRESHOLDS
 ) -> DataFrame:
@@ -191,96 +147,3 @@ def sweep_thresholds(
             windows(F.col("ceiling") > F.col("threshold")).alias("n_above"),
         )
     )
-
-
-def compare_window_settings(
-    readings: DataFrame, rules: DataFrame, settings: Sequence[Windowing] = CANDIDATE_WINDOWS
-) -> DataFrame:
-    """For each window setting and code, how many windows and separate episodes would fire."""
-    setting = ["length_s", "slide_s"]
-    means = snapshot(_means_under_each(readings, settings))
-    longest_slide_s = max(candidate.slide_s for candidate in settings)
-    fired = in_overlapping_blocks(firing_codes(means, rules), "window_start", back_s=longest_slide_s)
-    in_order = Window.partitionBy(*setting, "code", "block").orderBy("micros")
-    since_last = F.col("micros") - F.lag("micros").over(in_order)
-    continues = since_last.eqNullSafe(F.col("slide_s").cast("bigint") * MICROS_PER_SECOND)
-    firing = (
-        fired.withColumn("continues", continues)
-        .where("owned")
-        .groupBy(*setting, "code")
-        .agg(F.count("*").alias("n_firing"), F.count_if(~F.col("continues")).alias("n_episodes"))
-    )
-    sizes = means.groupBy(*setting).agg(F.count("*").alias("n_windows"))
-    codes = rules.where(has("code")).select("code").distinct()
-    report = codes.select(F.inline(_setting_array(settings)), "code")
-    return (
-        report.join(sizes, setting, "left")
-        .join(firing, [*setting, "code"], "left")
-        .fillna(0, ["n_windows", "n_firing", "n_episodes"])
-    )
-
-
-def _setting_array(settings: Sequence[Windowing]) -> Column:
-    distinct = sorted({(setting.length_s, setting.slide_s) for setting in settings})
-    return F.array(
-        *[F.struct(F.lit(length).alias("length_s"), F.lit(slide).alias("slide_s")) for length, slide in distinct]
-    )
-
-
-def _means_under_each(readings: DataFrame, settings: Sequence[Windowing]) -> DataFrame:
-    """Window means for all settings from one scan, summed from panes that tile every window."""
-    pane_s = math.gcd(*[span for s in settings for span in (s.length_s, s.slide_s)])
-    panes = readings.groupBy(floor_time("ts", pane_s).alias("pane")).agg(
-        *[F.sum(metric).alias(f"{metric}_sum") for metric in METRICS],
-        *[F.count(metric).alias(f"{metric}_count") for metric in METRICS],
-    )
-    pane = epoch_micros(F.col("pane"))
-    length, slide = (F.col(name).cast("bigint") * MICROS_PER_SECOND for name in ("length_s", "slide_s"))
-    starts = F.sequence(pane - F.pmod(pane, slide), pane - length + 1, -slide)
-    return (
-        panes.select("*", F.inline(_setting_array(settings)))
-        .withColumn("start", F.explode(starts))
-        .groupBy("length_s", "slide_s", from_epoch_micros(F.col("start")).alias("window_start"))
-        .agg(
-            *[
-                F.try_divide(F.sum(f"{metric}_sum"), F.sum(f"{metric}_count")).alias(mean)
-                for metric, mean in MEAN_OF.items()
-            ]
-        )
-    )
-
-
-def alert_corrections(
-    readings: DataFrame, rules: DataFrame, windowing: Windowing = STANDARD_WINDOWS
-) -> DataFrame:
-    """The alerts that late readings would have changed.
-
-    A reading is prompt for a window if it was received before the window's end plus the
-    lateness allowed. A code is `missed` if it fires only on the means of all readings, and
-    `spurious` if it fires only on those of the prompt ones.
-    """
-    deadline = F.col("window.end") + seconds(windowing.lateness_s)
-    prompt_mean_of = {"temperature": "t_prompt", "humidity": "h_prompt"}
-    means = (
-        readings.withColumn("window", windowing.over("ts"))
-        .withColumn("is_prompt", F.col("received_at") < deadline)
-        .groupBy(F.col("window.start").alias("window_start"))
-        .agg(
-            *[F.avg(metric).alias(mean) for metric, mean in MEAN_OF.items()],
-            *[
-                F.avg(F.when(F.col("is_prompt"), F.col(metric))).alias(mean)
-                for metric, mean in prompt_mean_of.items()
-            ],
-        )
-    )
-    views = F.stack(
-        F.lit(2), F.lit("missed"), *MEAN_OF.values(), F.lit("spurious"), *prompt_mean_of.values()
-    ).alias("verdict", *MEAN_OF.values())
-    all_means = F.struct(*MEAN_OF.values(), *prompt_mean_of.values()).alias("means")
-    return (
-        firing_codes(means.select("window_start", all_means, views), rules)
-        .groupBy("window_start", "code", "means")
-        .agg(F.max("verdict").alias("verdict"), F.count("*").alias("n_views"))
-        .where(F.col("n_views") == 1)
-        .select("window_start", "code", "verdict", "means.*")
-    )

@@ -119,9 +119,10 @@ def spikes(
         return F.sum(value).over(before_now) - F.coalesce(F.sum(value).over(too_old), F.lit(0))
 
     copies, temperature = F.col("copies"), F.col("temperature")
+    history = {"n_history": over_history(copies), "total": over_history(temperature * copies)}
     flagged = (
         in_overlapping_blocks(distinct, "ts", back_s=history_s)
-        .withColumns({"n_history": over_history(copies), "total": over_history(temperature * copies)})
+        .withColumns(history)
         .withColumn("baseline", F.try_divide("total", "n_history"))
         .where(F.col("owned") & (F.col("n_history") >= min_history))
         .where(F.abs(temperature - F.col("baseline")) > jump)

@@ -1,26 +1,15 @@
 """Each sensor's readings as a time series: resampled, smoothed and weighed by time."""
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airwarden.functions.metrics import MEAN_OF, METRICS, has, is_valid, valid
-from airwarden.functions.times import (
-    DAY,
-    MICROS_PER_SECOND,
-    from_epoch_micros,
-    period_number,
-    whole_quotient,
-)
+from airwarden.functions.times import MICROS_PER_SECOND, from_epoch_micros
 from airwarden.operators.ordered import in_overlapping_blocks
 from airwarden.operators.rules import firing_codes
+from airwarden.operators.smoothing import with_smoothed
 from airwarden.sources.storage import snapshot
 
-# Doubles reach up to about e^709, and round to zero below about e^-745.
-_SAFE_LOG_SCALE = 500
-_UNDERFLOW_LOG_SCALE = 746
-
 
 def resample(readings: DataFrame, step_s: int = 300, max_gap_s: int = 1800) -> DataFrame:
     """Each sensor's valid values at the multiples of `step_s`, by linear interpolation.
@@ -34,7 +23,7 @@ def resample(readings: DataFrame, step_s: int = 300, max_gap_s: int = 1800) -> D
         .groupBy("sensor_id", "ts")
         .agg(*[F.avg(valid(metric)).alias(metric) for metric in METRICS])
     )
-    micros, tick = F.col("micros"), F.col("tick")
+    micros, next_micros, tick = F.col("micros"), F.col("next_micros"), F.col("tick")
     block = Window.partitionBy("sensor_id", "block")
     up_to_here = block.orderBy(micros).rowsBetween(Window.unboundedPreceding, 0)
     after_here = block.orderBy(micros.desc()).rowsBetween(Window.unboundedPreceding, -1)
@@ -47,7 +36,7 @@ def resample(readings: DataFrame, step_s: int = 300, max_gap_s: int = 1800) -> D
 
     # A point supplies the ticks from its own time up to the next point, so each comes once.
     first_tick = micros + F.pmod(-micros, F.lit(step))
-    last_tick = F.when(F.col("next_micros") - micros <= max_gap, F.col("next_micros") - 1).otherwise(micros)
+    last_tick = F.when(next_micros - micros <= max_gap, next_micros - 1).otherwise(micros)
     ticks = F.when(first_tick <= last_tick, F.sequence(first_tick, last_tick, F.lit(step)))
 
     def value_at_tick(metric: str) -> Column:
@@ -62,7 +51,8 @@ def resample(readings: DataFrame, step_s: int = 300, max_gap_s: int = 1800) -> D
         .withColumns(neighbours)
         .where("owned")
         .withColumn("tick", F.explode(ticks))
-        .select("sensor_id", from_epoch_micros(tick).alias("grid_time"), *map(value_at_tick, METRICS))
+        .withColumn("grid_time", from_epoch_micros(tick))
+        .select("sensor_id", "grid_time", *map(value_at_tick, METRICS))
         .where(F.coalesce(*METRICS).isNotNull())
     )
 
@@ -70,64 +60,14 @@ def resample(readings: DataFrame, step_s: int = 300, max_gap_s: int = 1800) -> D
 def smooth_temperature(readings: DataFrame, weight: float = 0.2) -> DataFrame:
     """Exponential smoothing of each sensor's valid temperatures, one row per reading time.
 
-    `smoothed` starts at the first temperature, and then moves `weight` of the way towards each
-    new one. That recurrence is linear, so it need not be walked sensor by sensor. Stretches of
-    points are smoothed in parallel as if they began at zero, and each then adds the decayed
-    level that the stretches before it left behind.
+    Readings at one time are averaged first. A gap, however long, does not start it anew.
     """
-    if not 0 < weight < 1:
-        raise ValueError("the weight must lie strictly between 0 and 1")
-    decay = F.lit(1 - weight)
-    log_decay = -math.log(1 - weight)
-    stretch_points = max(1, int(_SAFE_LOG_SCALE / log_decay))
-    # Further back than this, the factor `decay` ** distance is exactly zero as a double.
-    memory_points = math.ceil(_UNDERFLOW_LOG_SCALE / log_decay)
-
     points = (
         readings.where(has("sensor_id", "ts") & is_valid("temperature"))
         .groupBy("sensor_id", "ts")
         .agg(F.avg("temperature").alias("temperature"))
-        .withColumn("block", period_number("ts", DAY))
-        # The join below would infer this for one side only, and the sides would share no shuffle.
-        .where(has("block"))
-    )
-    stretch = ["sensor_id", "block", "stretch"]
-    index = F.row_number().over(Window.partitionBy("sensor_id", "block").orderBy("ts")) - 1
-    faded = F.pow(decay, F.col("step"))
-    inflated_sum = F.sum(F.col("temperature") / faded).over(Window.partitionBy(*stretch).orderBy("ts"))
-    local = points.withColumns(
-        {"stretch": whole_quotient(index, stretch_points), "step": index % stretch_points + 1}
-    ).withColumn("from_zero", weight * faded * inflated_sum)
-
-    ends = local.groupBy(*stretch).agg(
-        F.max("step").alias("step"),
-        F.max_by("from_zero", "step").alias("from_zero"),
-        F.min_by("temperature", "step").alias("first_temperature"),
-    )
-    in_order = Window.partitionBy("sensor_id").orderBy("block", "stretch")
-    placed = ends.withColumns(
-        {"position": F.sum("step").over(in_order), "seed": F.first("first_temperature").over(in_order)}
-    )
-    position = F.col("position")
-    by_position = Window.partitionBy("sensor_id").orderBy(position)
-    remembered = F.collect_list(F.struct("position", "from_zero")).over(
-        by_position.rangeBetween(-memory_points, 0)
-    )
-    level_after = F.aggregate(
-        "remembered",
-        F.col("seed") * F.pow(decay, position),
-        lambda level, end: level + end["from_zero"] * F.pow(decay, position - end["position"]),
-    )
-    levels = placed.withColumn("remembered", remembered).select(
-        *stretch, F.coalesce(F.lag(level_after).over(by_position), F.col("seed")).alias("level")
-    )
-    # Joining on the block alone lets the points stay where the first window has put them.
-    levels_by_block = levels.groupBy("sensor_id", "block").agg(
-        F.sort_array(F.collect_list(F.struct("stretch", "level")))["level"].alias("levels")
     )
-    smoothed = F.col("from_zero") + F.get("levels", F.col("stretch").cast("int")) * faded
-    joined = local.join(levels_by_block, ["sensor_id", "block"])
-    return joined.select("sensor_id", "ts", "temperature", smoothed.alias("smoothed"))
+    return with_smoothed(points, "sensor_id", "ts", "temperature", weight)
 
 
 def time_in_range(readings: DataFrame, rules: DataFrame, max_hold_s: int = 900) -> DataFrame:
@@ -153,7 +93,8 @@ def time_in_range(readings: DataFrame, rules: DataFrame, max_hold_s: int = 900)
         .agg(*measures)
     )
     totals = F.struct(*measures)
-    in_range = firing_codes(values, rules).groupBy("sensor_id", "code").agg(totals.alias("in_range"))
+    fired = firing_codes(values, rules)
+    in_range = fired.groupBy("sensor_id", "code").agg(totals.alias("in_range"))
     observed = values.groupBy("sensor_id").agg(totals.alias("observed"))
 
     def standing_s(part: str) -> Column:

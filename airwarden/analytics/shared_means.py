@@ -52,7 +52,8 @@ def masked_alerts(
     shared = firing_codes(window_means(readings, windowing=windowing), rules).select(
         "window_start", "code", F.lit(True).alias("was_raised")
     )
-    compared = lookup(firing_codes(own_means, rules), snapshot(shared), ["window_start", "code"], "left")
+    own = firing_codes(own_means, rules)
+    compared = lookup(own, snapshot(shared), ["window_start", "code"], "left")
     is_masked = F.col("was_raised").isNull()
     return compared.groupBy("sensor_id", "code").agg(
         F.count("*").alias("n_windows"),

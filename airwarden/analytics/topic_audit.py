@@ -1,4 +1,4 @@
-"""Audits of a readings topic: what senders put in it, what it lost, and how late it runs."""
+"""Audits of a readings topic: what senders put in it, and what it has lost."""
 
 from collections.abc import Sequence
 
@@ -6,11 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airwarden.functions.json_fields import names_and_kinds
-from airwarden.functions.times import MICROS_PER_SECOND, floor_time, micros_between, seconds
 from airwarden.operators.joins import lookup
-from airwarden.operators.ordered import with_running
-from airwarden.operators.windows import STANDARD_WINDOWS
-from airwarden.operators.wire import decode_readings, is_plain_reading, payload_text
+from airwarden.operators.wire import is_plain_reading, payload_text
 from airwarden.sources.storage import snapshot
 
 # The fields of reading JSON, with the JSON type that each has in a plain payload.
@@ -21,10 +18,7 @@ DECLARED_FIELDS = {
     "humidity": "number",
 }
 
-CANDIDATE_DELAYS_S = (0, 10, 30, 60, 300, 3600)
-
 _OFFSET_BLOCK_BITS = 16
-_ARRIVAL_BLOCK_S = 600
 
 
 def field_census(records: DataFrame) -> DataFrame:
@@ -43,19 +37,11 @@ def field_census(records: DataFrame) -> DataFrame:
         F.min("appended_at").alias("first_seen"),
         F.max("appended_at").alias("last_seen"),
     )
-    plain_fields = F.array(
-        *[
-            F.struct(F.lit(name).alias("field_name"), F.lit(kind).alias("json_kind"))
-            for name, kind in DECLARED_FIELDS.items()
-        ]
-    )
-    names = F.col("fields.field_name")
-    last_of_each_name = F.filter(
-        "fields",
-        lambda field, at: F.array_position(F.reverse(names), field.field_name) == F.size(names) - at,
-    )
-    has_repeats = F.size(F.array_distinct(names)) < F.size(names)
-    counted = F.when(is_plain, plain_fields).when(has_repeats, last_of_each_name).otherwise(F.col("fields"))
+    plain_fields = [
+        F.struct(F.lit(name).alias("field_name"), F.lit(kind).alias("json_kind"))
+        for name, kind in DECLARED_FIELDS.items()
+    ]
+    counted = F.when(is_plain, F.array(*plain_fields)).otherwise(_last_per_name(F.col("fields")))
     return (
         shapes.select("*", F.inline(counted))
         .groupBy("field_name", "json_kind")
@@ -68,6 +54,16 @@ def field_census(records: DataFrame) -> DataFrame:
     )
 
 
+def _last_per_name(fields: Column) -> Column:
+    names = fields["field_name"]
+
+    def is_last(field: Column, index: Column) -> Column:
+        return F.array_position(F.reverse(names), field["field_name"]) == F.size(names) - index
+
+    has_repeats = F.size(F.array_distinct(names)) < F.size(names)
+    return F.when(has_repeats, F.filter(fields, is_last)).otherwise(fields)
+
+
 def missing_offsets(records: DataFrame, block_bits: int = _OFFSET_BLOCK_BITS) -> DataFrame:
     """Each range of offsets missing inside a partition, with its neighbours' arrival times.
 
@@ -76,6 +72,7 @@ def missing_offsets(records: DataFrame, block_bits: int = _OFFSET_BLOCK_BITS) ->
     those blocks are shuffled and sorted.
     """
     partition = ["topic", "partition_id"]
+    block = [*partition, "block"]
     offsets = records.select(
         *partition,
         F.shiftright("record_offset", block_bits).alias("block"),
@@ -83,7 +80,7 @@ def missing_offsets(records: DataFrame, block_bits: int = _OFFSET_BLOCK_BITS) ->
         *[F.col("appended_at").alias(name) for name in ("lowest_at", "highest_at")],
     )
     blocks = snapshot(
-        offsets.groupBy(*partition, "block").agg(
+        offsets.groupBy(*block).agg(
             F.min("lowest").alias("lowest"),
             F.max("highest").alias("highest"),
             F.min_by("lowest_at", "lowest").alias("lowest_at"),
@@ -92,8 +89,8 @@ def missing_offsets(records: DataFrame, block_bits: int = _OFFSET_BLOCK_BITS) ->
         )
     )
     holed = blocks.where(F.col("n_records") <= F.col("highest") - F.col("lowest"))
-    suspects = lookup(offsets, holed.select(*partition, "block"), [*partition, "block"], "left_semi")
-    return _gaps(blocks, partition).union(_gaps(suspects, [*partition, "block"]))
+    suspects = lookup(offsets, holed.select(*block), block, "left_semi")
+    return _gaps(blocks, partition).union(_gaps(suspects, block))
 
 
 def _gaps(ranges: DataFrame, within: Sequence[str]) -> DataFrame:
@@ -109,65 +106,3 @@ def _gaps(ranges: DataFrame, within: Sequence[str]) -> DataFrame:
         F.col("lowest_at").alias("after_at"),
     )
     return gaps.where(F.col("n_missing") > 0)
-
-
-def losses_by_delay(
-    records: DataFrame,
-    delays_s: Sequence[int] = CANDIDATE_DELAYS_S,
-    slide_s: int = STANDARD_WINDOWS.slide_s,
-) -> DataFrame:
-    """For each candidate watermark delay, the most that it could cost, to help choose one.
-
-    Windows last two slides. The worst case is a watermark that is always up to date: a reading
-    misses each of its two windows that ends `delay_s` or more before its front, the greatest
-    reading time among the records appended strictly earlier.
-    """
-    timed = decode_readings(records).select(
-        "appended_at", "ts", floor_time("ts", slide_s).alias("pane")
-    )
-    arrivals = timed.groupBy("appended_at", "pane").agg(
-        F.count("*").alias("n"), F.max("ts").alias("newest")
-    )
-    # Within one arrival time the panes rise, and an earlier pane cannot close a later one.
-    fronted = with_running(
-        snapshot(arrivals).withColumn("turn", F.struct("appended_at", "pane")),
-        [],
-        "turn",
-        floor_time("appended_at", _ARRIVAL_BLOCK_S),
-        F.max,
-        front=F.col("newest"),
-    )
-
-    delays = F.array(*[F.lit(delay) for delay in sorted(set(delays_s))])
-    trials = fronted.select(
-        "pane",
-        "n",
-        micros_between(F.col("pane"), F.col("front")).alias("lead"),
-        F.explode(delays).alias("delay_s"),
-    )
-
-    def misses(slides_to_end: int) -> Column:
-        closing_lead_s = F.col("delay_s").cast("bigint") + slides_to_end * slide_s
-        return F.coalesce(F.col("lead") >= closing_lead_s * MICROS_PER_SECOND, F.lit(False))
-
-    panes = trials.groupBy("delay_s", "pane").agg(
-        F.sum("n").alias("n_readings"),
-        F.sum(F.when(misses(1) & ~misses(2), F.col("n"))).alias("n_missing_one"),
-        F.sum(F.when(misses(2), F.col("n"))).alias("n_missing_both"),
-    )
-    counts = ["n_readings", "n_missing_one", "n_missing_both"]
-    earlier_start = F.col("pane") - seconds(slide_s)
-    missed_starts = F.array(
-        F.when(F.coalesce("n_missing_one", "n_missing_both").isNotNull(), earlier_start),
-        F.when(F.col("n_missing_both").isNotNull(), F.col("pane")),
-    )
-    sides = panes.select("delay_s", *counts, F.posexplode(missed_starts).alias("side", "missed"))
-    every_delay = records.sparkSession.tvf.explode(delays).toDF("delay_s")
-    return (
-        sides.unionByName(every_delay, allowMissingColumns=True)
-        .groupBy("delay_s")
-        .agg(
-            *[F.coalesce(F.sum(F.col(name) * F.col("side")), F.lit(0)).alias(name) for name in counts],
-            F.count_distinct("missed").alias("n_windows_hit"),
-        )
-    )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from airwarden import schemas
 from airwarden.functions.metrics import has, valid
-from airwarden.functions.times import DAY, HOUR, floor_time
+from airwarden.functions.times import DAY, HOUR, floor_time, period_number
 from airwarden.operators.wire import decode_readings
 from airwarden.sources.stored import BatchTable, UpsertTable
 from airwarden.sources.tables import conform
@@ -22,7 +22,7 @@ _PREFIX_OF = {"temperature": "t", "humidity": "h"}
 
 
 class ReadingArchive:
-    """A stored table with one current reading per sensor and time, partitioned by day.
+    """A stored table with one current reading per sensor and time, partitioned by hour.
 
     The reading that arrived last wins; ties go to the topic, then to the greater temperature,
     then to the greater humidity. As that is a maximum, loads can be repeated, split or
@@ -30,7 +30,8 @@ class ReadingArchive:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = UpsertTable(spark, f"{path}/current", CURRENT_READING, F.col("ts").cast("date"))
+        hour = period_number("ts", HOUR)
+        self.table = UpsertTable(spark, f"{path}/current", CURRENT_READING, hour)
         self.rejects = BatchTable(spark, f"{path}/rejects", CURRENT_READING)
 
     def merge_readings(self, readings: DataFrame, load_no: int) -> None:

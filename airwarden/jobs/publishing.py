@@ -49,20 +49,23 @@ def backfill_alerts(
     sink.publish(encode_alerts(unpublished(alerts, sink, routes)))
 
 
-def forward_alerts(records: DataFrame, sink: Topics, routes: Routes = STANDARD_ROUTES) -> None:
-    """Publish other sites' alert records again, each to the topic that its code calls for.
+def rerouted(records: DataFrame, routes: Routes = STANDARD_ROUTES) -> DataFrame:
+    """A table or stream of alert records, each addressed to the topic that its code calls for.
 
     Values and emission times are kept. Records without both window bounds or a routed code are
     left out. The headers `source_topic`, `source_partition` and `source_offset` say where an
     alert came from.
     """
     alerts = decode_alerts(records).where(has("window_start", "window_end"))
-    routed = route(alerts.withColumnRenamed("topic", "source_topic"), routes)
-    forwarded = encode_alerts(
-        routed,
+    return encode_alerts(
+        route(alerts.withColumnRenamed("topic", "source_topic"), routes),
         emitted_at=F.col("emitted_at"),
         source_topic=F.col("source_topic"),
         source_partition=F.col("partition_id"),
         source_offset=F.col("record_offset"),
     )
-    sink.publish(forwarded)
+
+
+def forward_alerts(records: DataFrame, sink: Topics, routes: Routes = STANDARD_ROUTES) -> None:
+    """Publish other sites' alert records, `rerouted` to the central topics."""
+    sink.publish(rerouted(records, routes))

@@ -7,7 +7,7 @@ room where heat always comes with dry air.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airwarden.functions.metrics import has, is_valid
+from airwarden.functions.metrics import METRICS, has, is_valid
 from airwarden.operators.joins import lookup
 
 # One in a thousand normally distributed readings scores above this.
@@ -25,19 +25,21 @@ def learn_profiles(
     readings: DataFrame, min_readings: int = 30, max_squared_correlation: float = 0.999
 ) -> DataFrame:
     """Each sensor's mean and population covariance, where that covariance can be inverted."""
-    moments = complete_readings(readings).groupBy("sensor_id").agg(
-        F.count("*").alias("n_readings"),
+    by_sensor = complete_readings(readings).groupBy("sensor_id")
+    # Rounding can leave a constant metric a tiny variance, so its extremes decide.
+    t_varies, h_varies = (F.min(metric) < F.max(metric) for metric in METRICS)
+    moments = by_sensor.agg(
+        ((F.count("*") >= min_readings) & t_varies & h_varies).alias("has_enough"),
         F.avg("temperature").alias("t_mean"),
         F.avg("humidity").alias("h_mean"),
         F.var_pop("temperature").alias("t_variance"),
         F.var_pop("humidity").alias("h_variance"),
         F.covar_pop("temperature", "humidity").alias("covariance"),
     )
-    # This is false if either metric is constant, as both sides are then zero.
     invertible = F.col("covariance") ** 2 < (
         max_squared_correlation * F.col("t_variance") * F.col("h_variance")
     )
-    usable = moments.where((F.col("n_readings") >= min_readings) & invertible)
+    usable = moments.where(F.col("has_enough") & invertible)
     return usable.select("sensor_id", *_PROFILE)
 
 

@@ -23,8 +23,8 @@ def cluster_climates(readings: DataFrame, unsettled_share: float = 0.005) -> Dat
     Distances are measured after standardising both means. The search ends when no more than
     `unsettled_share` of the sensors lie nearer to another cluster's centre than to their own.
     """
-    means = complete_readings(readings).groupBy("sensor_id")
-    points = _standardised(snapshot(means.agg(*[F.avg(m).alias(mean) for m, mean in MEAN_OF.items()])))
+    means = [F.avg(metric).alias(mean) for metric, mean in MEAN_OF.items()]
+    points = _standardised(snapshot(complete_readings(readings).groupBy("sensor_id").agg(*means)))
 
     assignment = (F.col("x") > 0).cast("int") * 2 + (F.col("y") > 0).cast("int")
     centres, _ = _centres(points, assignment, F.lit(False))
@@ -32,7 +32,8 @@ def cluster_climates(readings: DataFrame, unsettled_share: float = 0.005) -> Dat
         seeded = _with_spare_centre(points, centres)
         distances = _distances(seeded)
         nearest = F.array_position(distances, F.array_min(distances)).cast("int") - 1
-        moved_centres, moved_share = _centres(points, nearest, distances[nearest] < distances[assignment])
+        has_moved = distances[nearest] < distances[assignment]
+        moved_centres, moved_share = _centres(points, nearest, has_moved)
         if seeded == centres and moved_share <= unsettled_share:
             break
         assignment, centres = nearest, moved_centres
@@ -63,9 +64,10 @@ def _centres(points: DataFrame, assignment: Column, moved: Column) -> tuple[Cent
         # Clamping makes the centre of identical points exactly that point.
         return F.least(F.greatest(F.avg(axis), F.min(axis)), F.max(axis)).alias(axis)
 
-    clusters = points.groupBy(assignment.alias("cluster_no")).agg(
+    summary = points.groupBy(assignment.alias("cluster_no")).agg(
         middle("x"), middle("y"), F.count("*").alias("size"), F.count_if(moved).alias("n_moved")
-    ).collect()
+    )
+    clusters = summary.collect()
     share = sum(row.n_moved for row in clusters) / max(1, sum(row.size for row in clusters))
     return {row.cluster_no: (row.x, row.y) for row in clusters}, share
 

@@ -53,7 +53,9 @@ def _examples(readings: DataFrame) -> DataFrame:
     return examples.where(has("last_hour"))
 
 
-def _split(examples: DataFrame, test_from: datetime, label: Column, *features: str):
+def _split(
+    examples: DataFrame, test_from: datetime, label: Column, *features: str
+) -> tuple[DataFrame, DataFrame]:
     labelled = snapshot(examples).withColumns(
         {"label": label.cast("double"), "features": array_to_vector(F.array(*features))}
     )
@@ -89,7 +91,8 @@ def predict_heat(readings: DataFrame, test_from: datetime, hot_above: float = 40
     n_hot, n_past = past.agg(F.count_if(became_hot), F.count("*")).first()
     if 0 < n_hot < n_past:
         model = LogisticRegression(regParam=_PENALTY, tol=1e-4).fit(past)
-        scored = model.transform(future).withColumn("probability", vector_to_array("probability")[1])
+        of_heat = vector_to_array("probability")[1]
+        scored = model.transform(future).withColumn("probability", of_heat)
     else:
         scored = future.withColumn("probability", F.lit((n_hot + 1) / (n_past + 2)))
     return scored.select("sensor_id", "hour_start", became_hot.alias("became_hot"), "probability")

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airwarden.functions.metrics import has, per_metric, valid
+from airwarden.functions.metrics import METRICS, has, per_metric, valid
 from airwarden.functions.times import utc_literal
 from airwarden.operators.joins import lookup
 from airwarden.operators.ranks import percentile_rank, values_at_ranks
@@ -28,14 +28,15 @@ def learn_limits(
     key = ["sensor_id", "metric"]
     is_training = F.col("received_at") < utc_literal(test_from)
     histogram = snapshot(
-        readings.select("sensor_id", "received_at", per_metric(valid("temperature"), valid("humidity")))
+        readings.select("sensor_id", "received_at", per_metric(*map(valid, METRICS)))
         .where(has("sensor_id", "value"))
         .groupBy(*key, "value")
         .agg(F.count_if(is_training).alias("n"), F.count_if(~is_training).alias("n_later"))
     )
     low, high = map(percentile_rank, percentiles)
+    ranks = {"low_limit": low, "high_limit": high}
     limits = (
-        values_at_ranks(histogram.where("n > 0"), key, _BUCKET_WIDTH, {"low_limit": low, "high_limit": high})
+        values_at_ranks(histogram.where("n > 0"), key, _BUCKET_WIDTH, ranks)
         .where(F.col("n_values") >= min_values)
         .select(*key, F.col("n_values").alias("n_train"), "low_limit", "high_limit")
     )

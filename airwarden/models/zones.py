@@ -6,21 +6,21 @@ A building is cut into shards of bounded size, and one task compares two shards
 products. It returns link counts and a spanning forest, never the pairs or links themselves.
 """
 
-from collections.abc import Callable
-
-import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airwarden.models import correlation
 from airwarden.models.cells import hour_number, hourly_cells, housed_sensors
 from airwarden.operators.components import link_to_lowest
+from airwarden.operators.joins import lookup
 from airwarden.sources.storage import snapshot
 
-SENSORS_PER_SHARD = 512
+SENSORS_PER_SHARD = 1024
 
-# A variance below this share of the mean square is rounding error: the series is constant.
-_CONSTANT_BELOW = 1e-12
+# The module travels with the tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(correlation)
 
 
 def find_zones(
@@ -35,86 +35,45 @@ def find_zones(
     Sensors of one building are linked if their hourly cells share `min_shared_hours` and reach
     `min_correlation` over them. A zone is all that links connect, named by its lowest sensor.
     """
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        return correlation.compare_shards(rows, min_correlation, min_shared_hours)
+
     housed = housed_sensors(sensors)
-    series = (
-        hourly_cells(readings)
-        .groupBy("sensor_id")
-        .agg(F.collect_list(F.struct(hour_number().alias("hour"), "cell")).alias("series"))
-        .where(F.size("series") >= min_shared_hours)
-        .select("sensor_id", F.col("series.hour").alias("hours"), F.col("series.cell").alias("cells"))
-    )
-    shard_counts = housed.groupBy("building_id").agg(
-        F.ceil(F.count("*") / sensors_per_shard).alias("n_shards")
-    )
+    series = _hourly_series(readings).where(F.size("hours") >= min_shared_hours)
     meetings = (
-        housed.join(shard_counts, "building_id")
+        _with_shard(housed, sensors_per_shard)
         .join(series, "sensor_id")
-        .withColumn("shard", F.pmod(F.xxhash64("sensor_id"), F.col("n_shards")))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)))
         .withColumns({"low": F.least("shard", "partner"), "high": F.greatest("shard", "partner")})
-        .select("building_id", "low", "high", "shard", "sensor_id", "hours", "cells")
-    )
-    linked = snapshot(
-        meetings.groupBy("building_id", "low", "high").applyInPandas(
-            _shard_comparer(min_correlation, min_shared_hours),
-            "sensor_id bigint, root bigint, n_links bigint",
-        )
+        .groupBy("building_id", "low", "high")
     )
+    linked = snapshot(meetings.applyInPandas(compare, correlation.LINKED))
 
     forest = linked.where(F.col("root") < F.col("sensor_id")).select("sensor_id", "root")
     members = link_to_lowest(forest.toDF("node", "root")).toDF("sensor_id", "zone_id")
     sizes = members.groupBy("zone_id").agg((F.count("*") + 1).alias("zone_size"))
     links = linked.groupBy("sensor_id").agg(F.sum("n_links").alias("n_links"))
-    return (
+    zoned = (
         housed.join(members, "sensor_id", "left")
         .join(links, "sensor_id", "left")
         .withColumn("zone_id", F.coalesce("zone_id", "sensor_id"))
-        .join(sizes, "zone_id", "left")
+    )
+    return (
+        lookup(zoned, sizes, ["zone_id"], "left")
         .fillna({"zone_size": 1, "n_links": 0})
         .select("sensor_id", "building_id", "zone_id", "zone_size", "n_links")
     )
 
 
-def _shard_comparer(min_correlation: float, min_shared_hours: int) -> Callable:
-    """The function that compares two shards; as a closure it is shipped by value."""
-
-    def as_matrices(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        """Sensors by hours: centred cells, zero where missing, and a mask of those present."""
-        sensor = np.repeat(np.arange(len(rows)), [len(hours) for hours in rows["hours"]])
-        hour, distinct_hours = pd.factorize(np.concatenate(rows["hours"].tolist()))
-        values, present = np.zeros((2, len(rows), len(distinct_hours)))
-        values[sensor, hour] = np.concatenate([cells - cells.mean() for cells in rows["cells"]])
-        present[sensor, hour] = 1
-        return values, present
-
-    def link_matrix(x: np.ndarray, has_x: np.ndarray, y: np.ndarray, has_y: np.ndarray):
-        shared = has_x @ has_y.T
-        sum_x, sum_y = x @ has_y.T, has_x @ y.T
-        square_x, square_y = shared * (x**2 @ has_y.T), shared * (has_x @ y.T**2)
-        spread_x, spread_y = square_x - sum_x**2, square_y - sum_y**2
-        both_vary = (spread_x > _CONSTANT_BELOW * square_x) & (spread_y > _CONSTANT_BELOW * square_y)
-        needed = min_correlation * np.sqrt(np.abs(spread_x * spread_y))
-        return (shared >= min_shared_hours) & both_vary & (shared * (x @ y.T) - sum_x * sum_y >= needed)
-
-    def lowest_reachable(links: np.ndarray) -> np.ndarray:
-        lowest = np.arange(len(links))
-        while True:
-            lowered = np.minimum(lowest, np.where(links, lowest, len(links)).min(axis=1))
-            if np.array_equal(lowered, lowest):
-                return lowest
-            lowest = lowered[lowered]
+def _hourly_series(readings: DataFrame) -> DataFrame:
+    """One row per sensor, with one entry an hour in the arrays `hours` and `cells`."""
+    entries = F.collect_list(F.struct(hour_number().alias("hours"), F.col("cell").alias("cells")))
+    series = hourly_cells(readings).groupBy("sensor_id").agg(entries.alias("series"))
+    return series.select("sensor_id", "series.hours", "series.cells")
 
-    def compare(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        _, low, high = key
-        rows = rows.sort_values("sensor_id")
-        values, present = as_matrices(rows)
-        left, right = (rows["shard"].to_numpy() == shard for shard in (low, high))
-        links = np.zeros((len(rows), len(rows)), dtype=bool)
-        links[np.ix_(left, right)] = link_matrix(values[left], present[left], values[right], present[right])
-        links |= links.T
-        np.fill_diagonal(links, False)
-        ids, n_links = rows["sensor_id"].to_numpy(), links.sum(axis=1)
-        found = pd.DataFrame({"sensor_id": ids, "root": ids[lowest_reachable(links)], "n_links": n_links})
-        return found[n_links > 0]
 
-    return compare
+def _with_shard(housed: DataFrame, sensors_per_shard: int) -> DataFrame:
+    n_shards = F.ceil(F.count("*") / sensors_per_shard).alias("n_shards")
+    counted = lookup(housed, housed.groupBy("building_id").agg(n_shards), ["building_id"])
+    return counted.withColumn("shard", F.pmod(F.xxhash64("sensor_id"), F.col("n_shards")))

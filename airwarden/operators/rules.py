@@ -37,7 +37,7 @@ DEFAULT_RULES = (
 BOUNDS = ("humidity_min", "humidity_max", "temperature_min", "temperature_max")
 
 # Values beyond the banded range share its two outermost bands.
-_BANDED_RANGE = (-64.0, 128.0)
+_BANDED_RANGE = (-64, 128)
 _BAND_WIDTH = 4
 
 
@@ -50,14 +50,12 @@ def default_rules(spark: SparkSession) -> DataFrame:
 
 def is_live(metric: str) -> Column:
     """Whether a rule's interval for `metric` holds any value. Never null."""
-    low, high = F.col(f"{metric}_min"), F.col(f"{metric}_max")
-    # Spark sorts NaN above every number, but a NaN bound must match nothing.
-    return F.coalesce((low < high) & ~F.isnan(high), F.lit(False))
+    return F.expr(_is_live_sql(metric))
 
 
 def can_fire() -> Column:
     """Whether any mean at all could match a rule. Never null."""
-    return is_live("temperature") | is_live("humidity")
+    return F.expr(" OR ".join(map(_is_live_sql, METRICS)))
 
 
 def hits(metric: str, mean_prefix: str = "", rule_prefix: str = "") -> Column:
@@ -65,9 +63,9 @@ def hits(metric: str, mean_prefix: str = "", rule_prefix: str = "") -> Column:
 
     The prefixes pick among several sets of means or bounds in one row.
     """
-    mean = F.col(mean_prefix + MEAN_OF[metric])
-    low, high = F.col(f"{rule_prefix}{metric}_min"), F.col(f"{rule_prefix}{metric}_max")
-    return F.coalesce((low < mean) & (mean < high) & ~F.isnan(high), F.lit(False))
+    mean, bounds = mean_prefix + MEAN_OF[metric], rule_prefix + metric
+    inside = f"({bounds}_min < {mean} AND {mean} < {bounds}_max) IS TRUE"
+    return F.expr(f"{inside} AND {_is_live_sql(bounds)}")
 
 
 def rule_predicate(mean_prefix: str = "", rule_prefix: str = "") -> Column:
@@ -76,11 +74,16 @@ def rule_predicate(mean_prefix: str = "", rule_prefix: str = "") -> Column:
     return temperature | humidity
 
 
+def _is_live_sql(bounds: str) -> str:
+    # Spark sorts NaN above every number, but a NaN bound must match nothing.
+    return f"({bounds}_min < {bounds}_max AND NOT isnan({bounds}_max)) IS TRUE"
+
+
 def _band(metric: str, value: str) -> Column:
     """Temperature bands have the even numbers and humidity bands the odd ones."""
     low, high = _BANDED_RANGE
-    clamped = F.least(F.greatest(F.col(value), F.lit(low)), F.lit(high))
-    return F.floor(clamped / _BAND_WIDTH) * 2 + METRICS.index(metric)
+    clamped = f"least(greatest({value}, {low}), {high})"
+    return F.expr(f"floor({clamped} / {_BAND_WIDTH}) * 2 + {METRICS.index(metric)}")
 
 
 def _by_band(rules: DataFrame) -> DataFrame:
@@ -146,7 +149,9 @@ def route(rows: DataFrame, routes: Routes = STANDARD_ROUTES) -> DataFrame:
     return rows.withColumn("topic", topic_of_code(routes)).where(has("topic"))
 
 
-def routed_alerts(means: DataFrame, rules: DataFrame, routes: Routes = STANDARD_ROUTES) -> DataFrame:
+def routed_alerts(
+    means: DataFrame, rules: DataFrame, routes: Routes = STANDARD_ROUTES
+) -> DataFrame:
     """The alerts to publish: `means` with the `topic`, `code` and `message` of each match."""
     matches = match_rules(means, route(rules, routes))
     return matches.select("topic", *means.columns, "code", "message")

@@ -39,12 +39,12 @@ def window_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def temperature_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the temperature topic would receive from the whole readings topic, late data included."""
+    """All that the readings topic should raise on the temperature topic, late data included."""
     return _alerts_for_topic(spark, data_dir, "temperature_alerts")
 
 
 def humidity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the humidity topic would receive from the whole readings topic, late data included."""
+    """All that the readings topic should raise on the humidity topic, late data included."""
     return _alerts_for_topic(spark, data_dir, "humidity_alerts")
 
 
@@ -63,7 +63,7 @@ def backfill_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the alert job on the readings topic with the newest rule file; return what it published."""
+    """Run the alert job on the readings topic with the newest rule file; read its alerts back."""
     space = Workspace(spark, "alerts")
     rule_file = space.path("rules.csv")
     storage.write_text(spark, rule_file, _newest_revisions(spark, data_dir, 1)[0].csv_text)
@@ -132,9 +132,10 @@ def stream_live_rule_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replay_archive_to_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the archive, alert on it and consume the alerts; count them by topic, code and day."""
+    """Publish the archive, alert on it and consume the alerts; count them by code and day."""
     space = Workspace(spark, "archive-replay")
-    readings_topic, alert_topics = FileTopics(space.path("readings")), FileTopics(space.path("alerts"))
+    readings_topic = FileTopics(space.path("readings"))
+    alert_topics = FileTopics(space.path("alerts"))
     rules = read_table(spark, data_dir, "alert_rules")
 
     publishing.publish_readings(read_table(spark, data_dir, "readings"), readings_topic)
@@ -193,7 +194,8 @@ def _alerts_for_topic(spark: SparkSession, data_dir: str, topic: str) -> DataFra
 
 def _run_alert_job(space: Workspace, data_dir: str, rule_file: str | None) -> DataFrame:
     source, sink = FileTopics(table_path(data_dir, "reading_records")), FileTopics(space.output)
-    wait_for(alerts.start_alert_job(space.spark, source, sink, space.catch_up(), rule_file, topics=()))
+    run = space.catch_up()
+    wait_for(alerts.start_alert_job(space.spark, source, sink, run, rule_file, topics=()))
     return _published(space.spark, sink)
 
 

@@ -12,7 +12,8 @@ WITH counts AS (
 ), headers AS (
     SELECT revision_id FROM rule_lines
     WHERE line_no = 1 AND cells = [
-        'id', 'humidity_min', 'humidity_max', 'temperature_min', 'temperature_max', 'code', 'message'
+        'id', 'humidity_min', 'humidity_max', 'temperature_min', 'temperature_max', 'code',
+        'message'
     ]
 ), verdicts AS (
     SELECT revision_id, revision_id IN (FROM headers) AS header_ok,

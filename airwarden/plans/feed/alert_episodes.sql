@@ -5,7 +5,9 @@ WITH marked AS (
     WHERE window_start IS NOT NULL AND code IS NOT NULL
     WINDOW series AS (PARTITION BY topic, code ORDER BY window_start)
 ), numbered AS (
-    SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY topic, code ORDER BY window_start) AS episode
+    SELECT *,
+           count(*) FILTER (after_gap)
+               OVER (PARTITION BY topic, code ORDER BY window_start) AS episode
     FROM marked
 )
 SELECT topic, code, min(window_start) AS episode_start,

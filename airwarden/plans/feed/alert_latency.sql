@@ -1,6 +1,7 @@
 -- Uses: topic_alerts
 WITH alerts AS (
-    SELECT topic, floor((epoch_us(min(emitted_at)) - epoch_us(window_end)) / 1000)::BIGINT AS latency
+    SELECT topic,
+           floor((epoch_us(min(emitted_at)) - epoch_us(window_end)) / 1000)::BIGINT AS latency
     FROM topic_alerts
     WHERE window_end IS NOT NULL AND code IS NOT NULL AND emitted_at IS NOT NULL
     GROUP BY topic, window_end, code

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airwarden.analytics import alert_history
@@ -35,24 +35,29 @@ def republish_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forward all sites' alerts to the two central topics; show each new record's JSON."""
     sink = FileTopics(Workspace(spark, "republish").output)
     forward_alerts(read_table(spark, data_dir, "alert_records"), sink)
-    texts = F.from_json(payload_text(), "window struct<start: string, end: string>, timestamp string")
-    return (
-        sink.read(spark)
-        .withColumn("texts", texts)
-        .select(
-            header("source_topic").alias("source_topic"),
-            header("source_partition").cast("bigint").alias("partition_id"),
-            header("source_offset").cast("bigint").alias("record_offset"),
-            "topic",
-            payload_text(),
-            F.array_join(F.json_object_keys(payload_text()), ",").alias("field_names"),
-            F.col("texts.window.start").alias("start_text"),
-            F.col("texts.window.end").alias("end_text"),
-            F.col("texts.timestamp").alias("emitted_text"),
-        )
+    as_sent = "window struct<start: string, end: string>, timestamp string"
+    records = sink.read(spark).withColumn("texts", F.from_json(payload_text(), as_sent))
+    return records.select(
+        *_origin(),
+        "topic",
+        payload_text(),
+        F.array_join(F.json_object_keys(payload_text()), ",").alias("field_names"),
+        F.col("texts.window.start").alias("start_text"),
+        F.col("texts.window.end").alias("end_text"),
+        F.col("texts.timestamp").alias("emitted_text"),
     )
 
 
+def stream_forward_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forward all sites' alerts to the two central topics as a stream; decode what arrived."""
+    space = Workspace(spark, "forward")
+    sink = FileTopics(space.output)
+    records = stream_table(spark, data_dir, "alert_records")
+    wait_for(feed.start_forwarding(records, sink, space.catch_up()))
+    fields = ["topic", "window_start", "t_avg", "h_avg", "code", "message", "emitted_at"]
+    return decode_alerts(sink.read(spark)).select(*_origin(), *fields)
+
+
 def upsert_alert_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the alert topics, in an earlier and a later load, into one row per alert."""
     records = read_table(spark, data_dir, "alert_records")
@@ -98,5 +103,18 @@ def alert_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return alert_history.daily_volume(_decoded(spark, data_dir))
 
 
+def misrouted_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The codes that sites publish to the wrong topic, or that have no topic at all."""
+    return alert_history.misrouted(_decoded(spark, data_dir))
+
+
+def _origin() -> list[Column]:
+    return [
+        header("source_topic").alias("source_topic"),
+        header("source_partition").cast("bigint").alias("partition_id"),
+        header("source_offset").cast("bigint").alias("record_offset"),
+    ]
+
+
 def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_alerts(read_table(spark, data_dir, "alert_records"))

@@ -5,5 +5,6 @@ FROM topic_alerts
 WHERE window_start IS NOT NULL AND code IS NOT NULL
 WINDOW alert AS (PARTITION BY topic, window_start, code)
 QUALIFY row_number() OVER (
-    alert ORDER BY emitted_at DESC NULLS LAST, appended_at DESC, partition_id DESC, record_offset DESC
+    alert ORDER BY emitted_at DESC NULLS LAST, appended_at DESC, partition_id DESC,
+        record_offset DESC
 ) = 1

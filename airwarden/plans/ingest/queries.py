@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airwarden.analytics import topic_audit
+from airwarden.analytics import job_tuning, topic_audit
 from airwarden.jobs import publishing, validation
 from airwarden.jobs.archive import ArchiveTiers, ReadingArchive
 from airwarden.operators import wire
@@ -83,7 +83,13 @@ def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def watermark_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the topic's readings each candidate watermark delay would drop at worst."""
-    return topic_audit.losses_by_delay(read_table(spark, data_dir, "reading_records"))
+    readings = wire.decode_readings(read_table(spark, data_dir, "reading_records"))
+    return job_tuning.losses_by_delay(readings)
+
+
+def intake_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the alert job would fall behind the topic under each candidate intake limit."""
+    return job_tuning.backlog_by_limit(read_table(spark, data_dir, "reading_records"))
 
 
 def merge_topic_into_archive(spark: SparkSession, data_dir: str) -> DataFrame:

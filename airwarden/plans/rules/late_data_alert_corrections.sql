@@ -7,7 +7,8 @@ WITH means AS (
     GROUP BY window_start
 ), judged AS (
     SELECT means.*, code,
-           bool_or(t_low < t_avg AND t_avg < t_high OR h_low < h_avg AND h_avg < h_high) IS TRUE AS in_full,
+           bool_or(t_low < t_avg AND t_avg < t_high OR h_low < h_avg AND h_avg < h_high) IS TRUE
+               AS in_full,
            bool_or(
                t_low < t_prompt AND t_prompt < t_high OR h_low < h_prompt AND h_prompt < h_high
            ) IS TRUE AS promptly
@@ -15,6 +16,7 @@ WITH means AS (
     WHERE code IS NOT NULL
     GROUP BY ALL
 )
-SELECT window_start, code, if(in_full, 'missed', 'spurious') AS verdict, t_avg, h_avg, t_prompt, h_prompt
+SELECT window_start, code, if(in_full, 'missed', 'spurious') AS verdict, t_avg, h_avg, t_prompt,
+       h_prompt
 FROM judged
 WHERE in_full <> promptly

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airwarden.analytics import rule_tuning
+from airwarden.analytics import job_tuning, rule_history, rule_tuning
 from airwarden.jobs.validation import vet_rule_files
 from airwarden.operators.rule_csv import decode_rules
 from airwarden.operators.windows import window_means
@@ -29,8 +29,14 @@ def validate_rule_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each rule would have fired on the archive."""
-    readings = read_table(spark, data_dir, "readings")
-    return rule_tuning.backtest_rules(readings, read_table(spark, data_dir, "alert_rules"))
+    rules = read_table(spark, data_dir, "alert_rules")
+    return rule_tuning.backtest_rules(_archive_means(spark, data_dir), rules)
+
+
+def rule_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive's windows in which a rule stayed silent with a mean exactly on its bound."""
+    rules = read_table(spark, data_dir, "alert_rules")
+    return rule_tuning.boundary_misses(_archive_means(spark, data_dir), rules)
 
 
 def rule_cofiring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,13 +48,13 @@ def rule_cofiring(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that each edit of the rule file would add and remove on the archive."""
     revisions = read_table(spark, data_dir, "rule_files")
-    return rule_tuning.revision_impact(_archive_means(spark, data_dir), revisions)
+    return rule_history.revision_impact(_archive_means(spark, data_dir), revisions)
 
 
 def alerts_by_rules_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's alerts under the rule file that was in force when each window ended."""
     revisions = read_table(spark, data_dir, "rule_files")
-    return rule_tuning.alerts_as_of(_archive_means(spark, data_dir), revisions)
+    return rule_history.alerts_as_of(_archive_means(spark, data_dir), revisions)
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,13 +65,13 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def window_setting_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each code fires under different window lengths and slides."""
     readings = read_table(spark, data_dir, "readings")
-    return rule_tuning.compare_window_settings(readings, read_table(spark, data_dir, "alert_rules"))
+    return job_tuning.compare_window_settings(readings, read_table(spark, data_dir, "alert_rules"))
 
 
 def late_data_alert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that were missed, or raised wrongly, because readings came late."""
     readings = read_table(spark, data_dir, "readings")
-    return rule_tuning.alert_corrections(readings, read_table(spark, data_dir, "alert_rules"))
+    return job_tuning.alert_corrections(readings, read_table(spark, data_dir, "alert_rules"))
 
 
 def _archive_means(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,8 @@ means AS (
 ), fired AS (
     SELECT length_s, slide_s, code, window_no,
            lag(window_no) OVER (PARTITION BY length_s, slide_s, code ORDER BY window_no) AS previous
-    FROM means JOIN table_rules ON t_low < t_avg AND t_avg < t_high OR h_low < h_avg AND h_avg < h_high
+    FROM means JOIN table_rules
+        ON t_low < t_avg AND t_avg < t_high OR h_low < h_avg AND h_avg < h_high
     GROUP BY length_s, slide_s, code, window_no
 )
 SELECT length_s, slide_s, code, n_windows, count(window_no) AS n_firing,

@@ -8,7 +8,8 @@ WITH points AS (
               OVER (PARTITION BY sensor_id ORDER BY ts) IS TRUE AS is_on
     FROM points
 ), ended AS (
-    SELECT *, min(ts) FILTER (NOT is_on) OVER (PARTITION BY sensor_id ORDER BY ts DESC) AS cleared_at
+    SELECT *,
+           min(ts) FILTER (NOT is_on) OVER (PARTITION BY sensor_id ORDER BY ts DESC) AS cleared_at
     FROM states
 )
 SELECT sensor_id, min(ts) AS raised_at, cleared_at, count(*) AS n_points, max(heat) AS peak

@@ -5,7 +5,8 @@ WITH marked AS (
     FROM topic_readings
     WHERE sensor_id IS NOT NULL AND ts IS NOT NULL
 ), numbered AS (
-    SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY sensor_id ORDER BY ts) AS run_no FROM marked
+    SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY sensor_id ORDER BY ts) AS run_no
+    FROM marked
 )
 SELECT sensor_id, min(ts) AS run_start, max(ts) AS run_end, count(*) AS n_readings,
        avg(temperature) AS t_avg, avg(humidity) AS h_avg

@@ -8,7 +8,8 @@ WITH points AS (
     WINDOW series AS (PARTITION BY sensor_id ORDER BY ts)
 ), fired AS (
     SELECT DISTINCT sensor_id, ts, held, code
-    FROM points JOIN table_rules ON t_low < t_avg AND t_avg < t_high OR h_low < h_avg AND h_avg < h_high
+    FROM points JOIN table_rules
+        ON t_low < t_avg AND t_avg < t_high OR h_low < h_avg AND h_avg < h_high
     WHERE code IS NOT NULL
 )
 SELECT sensor_id, code, count(*) AS n_points, sum(held) AS seconds_in_range, seconds_observed

@@ -8,7 +8,9 @@ WITH RECURSIVE passes AS (
     UNION ALL
     SELECT window_start, n_values, t_avg,
            [value FOR value IN kept IF abs(value - mean) <= reach] AS still_kept, pass_no + 1
-    FROM (SELECT *, list_avg(kept) AS mean, 3 * list_stddev_pop(kept) + 0.000001 AS reach FROM passes)
+    FROM (
+        SELECT *, list_avg(kept) AS mean, 3 * list_stddev_pop(kept) + 0.000001 AS reach FROM passes
+    )
     WHERE pass_no < 5 AND len(still_kept) < len(kept)
 )
 SELECT window_start, n_values, t_avg, len(kept) AS n_kept, list_avg(kept) AS t_clipped,

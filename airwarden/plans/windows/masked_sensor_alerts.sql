@@ -6,7 +6,8 @@ WITH means AS (
     GROUP BY ALL
 ), own AS (
     SELECT DISTINCT sensor_id, window_start, code
-    FROM means JOIN table_rules ON t_low < t_avg AND t_avg < t_high OR h_low < h_avg AND h_avg < h_high
+    FROM means JOIN table_rules
+        ON t_low < t_avg AND t_avg < t_high OR h_low < h_avg AND h_avg < h_high
     WHERE code IS NOT NULL
 )
 SELECT sensor_id, code, count(*) AS n_windows, count(*) - count(shared.code) AS n_masked,

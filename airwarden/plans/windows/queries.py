@@ -44,7 +44,8 @@ def stream_guarded_window_means(spark: SparkSession, data_dir: str) -> DataFrame
     archive = read_table(spark, data_dir, "readings")
     with replaying(archive, period_number("received_at", 6 * HOUR)) as replay:
         readings = replay.stream()
-        replay.as_batches(partial(means.start_guarded_means, readings, space.output), space.checkpoint)
+        start = partial(means.start_guarded_means, readings, space.output)
+        replay.as_batches(start, space.checkpoint)
         run = space.catch_up("quarantine-checkpoint")
         wait_for(means.start_clock_quarantine(readings, space.path("quarantine"), run))
     return space.read_output(means.WINDOW_MEAN)
@@ -54,8 +55,8 @@ def stream_upsert_window_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table of window means that late readings revise, fed the topic in six-hour batches."""
     space = Workspace(spark, "current-means")
     table = means.current_means_table(spark, space.output)
-    records = read_table(spark, data_dir, "reading_records")
-    with replaying(records, period_number("appended_at", 6 * HOUR), ["appended_at", "payload"]) as replay:
+    records = read_table(spark, data_dir, "reading_records").select("appended_at", "payload")
+    with replaying(records, period_number("appended_at", 6 * HOUR)) as replay:
         start = partial(means.start_current_means, decode_readings(replay.stream()), table)
         replay.as_batches(start, space.checkpoint)
     return table.read()

@@ -9,7 +9,9 @@ WITH weighed AS (
     WINDOW own AS (PARTITION BY window_start, sensor_id)
 )
 SELECT window_start, count(DISTINCT sensor_id) AS n_sensors,
-       avg(t) AS t_avg, sum(t / t_count) / count(DISTINCT sensor_id) FILTER (t_count > 0) AS t_balanced,
-       avg(h) AS h_avg, sum(h / h_count) / count(DISTINCT sensor_id) FILTER (h_count > 0) AS h_balanced
+       avg(t) AS t_avg,
+       sum(t / t_count) / count(DISTINCT sensor_id) FILTER (t_count > 0) AS t_balanced,
+       avg(h) AS h_avg,
+       sum(h / h_count) / count(DISTINCT sensor_id) FILTER (h_count > 0) AS h_balanced
 FROM weighed
 GROUP BY window_start

@@ -6,7 +6,8 @@ WITH arrivals AS (
     GROUP BY batch
 ), batches AS (
     SELECT batch, max(accepted) OVER () AS newest,
-           max(accepted) OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING) AS known
+           max(accepted)
+               OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING) AS known
     FROM arrivals
 )
 SELECT window_start, window_start + INTERVAL 60 SECOND AS window_end,

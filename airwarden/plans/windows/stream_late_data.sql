@@ -1,7 +1,8 @@
 -- Uses: topic_windows
 WITH batches AS (
     SELECT date_trunc('hour', appended_at) AS batch,
-           max(max(ts)) OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING) AS known,
+           max(max(ts))
+               OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING) AS known,
            max(max(ts)) OVER () AS newest
     FROM topic_readings
     GROUP BY batch

@@ -14,7 +14,7 @@ class RuleFileError(ValueError):
 
 
 def read_rule_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row of `rule_file` (its path) and `csv_text` per file at or below `path`."""
+    """One row of `rule_file` (its URI) and `csv_text` per file at or below `path`."""
     files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
     without_byte_order_mark = F.regexp_replace("value", r"\A\uFEFF", "")
     return files.select(

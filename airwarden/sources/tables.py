@@ -3,7 +3,6 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airwarden import schemas
@@ -47,12 +46,15 @@ def stream_parquet(
 
 def conform(rows: DataFrame, schema: str) -> DataFrame:
     """Keep the columns of `schema`, in its order and with its types."""
-    fields = StructType.fromDDL(schema)
-    return rows.select(*[F.col(field.name).cast(field.dataType) for field in fields])
+    return rows.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in _fields(schema)])
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows, which the optimiser removes from any plan that uses it."""
+    nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in _fields(schema)]
+    return spark.range(0).selectExpr(*nulls).limit(0)
+
+
+def _fields(schema: str) -> list[tuple[str, str]]:
     fields = StructType.fromDDL(schema)
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
-    return spark.range(0).select(*nulls).limit(0)
+    return [(f"`{field.name}`", field.dataType.simpleString()) for field in fields]

@@ -1,4 +1,4 @@
-"""Consumers of the alert topics: the typed feed, notifications and compound alerts."""
+"""Consumers of the alert topics: the typed feed, forwarding, notifications and compound alerts."""
 
 from collections.abc import Callable, Iterator, Sequence
 
@@ -18,8 +18,9 @@ from airwarden.functions.times import (
     from_instant,
     seconds,
 )
+from airwarden.jobs.publishing import rerouted
 from airwarden.operators.joins import with_salt
-from airwarden.operators.rules import STANDARD_ROUTES
+from airwarden.operators.rules import STANDARD_ROUTES, Routes
 from airwarden.operators.windows import STANDARD_WINDOWS, with_event_time
 from airwarden.operators.wire import decode_alerts
 from airwarden.sources.tables import conform
@@ -66,6 +67,13 @@ def start_alert_feed(
     return append_to_table(alert_feed(source.stream(spark, topics)), FEED_ALERT, output, run)
 
 
+def start_forwarding(
+    records: DataFrame, sink: Topics, run: StreamRun, routes: Routes = STANDARD_ROUTES
+) -> StreamingQuery:
+    """Keep publishing a stream of other sites' alert records, `rerouted` to the central topics."""
+    return run.start(records.sparkSession, sink.stream_writer(rerouted(records, routes)))
+
+
 def distinct_alerts(alerts: DataFrame, lateness_s: int) -> DataFrame:
     """Each `topic`, `code` and `event_time` (the window start) of a stream of alerts once.
 

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,7 +42,7 @@ class RuleFolder:
         verdicts = check_rule_files(read_rule_files(self.spark, self.folder))
         newest = verdicts.where("accepted").agg(F.max("rule_file")).first()[0]
         if newest is not None and newest != self.rule_file:
-            self.rules = load_rules(self.spark, newest)
+            self.rules = load_rules(self.spark, unquote(newest))
             self.rule_file = newest
             log.info("alerting by the rules in %s", newest)
 

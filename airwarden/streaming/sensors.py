@@ -27,7 +27,9 @@ ANOMALY = """
     sensor_id int, temperature double, humidity double, score double
 """
 
-_MERGE_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+_MERGE_BEFORE_SHUFFLE = {
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"
+}
 
 
 def latest_readings_table(spark: SparkSession, path: str) -> UpsertTable:
@@ -46,7 +48,9 @@ def _latest_per_sensor(candidates: DataFrame) -> DataFrame:
     return latest.select("sensor_id", "last_seen", *[f"newest_{metric}.*" for metric in METRICS])
 
 
-def start_latest_readings(readings: DataFrame, table: UpsertTable, run: StreamRun) -> StreamingQuery:
+def start_latest_readings(
+    readings: DataFrame, table: UpsertTable, run: StreamRun
+) -> StreamingQuery:
     """Keep each sensor's newest finite temperature and, separately, humidity in `table`.
 
     Every column is a maximum over reading time and then value. Late, repeated or replayed

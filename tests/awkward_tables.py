@@ -137,7 +137,8 @@ def _archive(rng: random.Random) -> Iterator[tuple]:
     for border_hours in (6, 24, 48):
         start = _later(_ARCHIVE_START, border_hours * 3600 - 300)
         for ts in _times(rng, start, 600, [0, 0.000001, 0.25, 1, 2]):
-            yield _BUSY_SENSOR, ts, _value(rng, 39, 2, 0.01), _value(rng, 60, 5, 0.01), _later(ts, 2)
+            values = _value(rng, 39, 2, 0.01), _value(rng, 60, 5, 0.01)
+            yield _BUSY_SENSOR, ts, *values, _later(ts, 2)
     noon = _later(_ARCHIVE_START, 12 * 3600)
     yield from [(2, noon, 55.0, 40.0, noon)] * 200
     for ts in (None, noon, datetime(2000, 1, 1), datetime(2036, 2, 7)):
@@ -184,7 +185,7 @@ def _varied(rng: random.Random, text: str, time: datetime) -> bytes | None:
         json.dumps({**body, "timestamp": _later(time, 19800).isoformat() + "+05:30"}),
         json.dumps({**body, "timestamp": _later(time, 0.125).isoformat() + "Z"}),
         json.dumps({**body, "timestamp": "noon", "Température": None}, ensure_ascii=False),
-        json.dumps({**body, "temperature": "41", "t_avg": "41", "message": "a \"b\" ü"}),
+        json.dumps({**body, "temperature": "41", "t_avg": "41", "message": 'a "b" ü'}),
         json.dumps({**body, "probe": {"temperature": 99}, "tags": [True], "code": 104}),
         text[: len(text) // 2],
         text + " and more",

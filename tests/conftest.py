@@ -48,7 +48,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_dir(tmp_path_factory: pytest.TempPathFactory) -> Callable[[str], str]:
     """The folder of a data set: `awkward`, `empty`, or one under TEST_DATA_DIR."""
-    made = {"awkward": tmp_path_factory.mktemp("awkward"), "empty": tmp_path_factory.mktemp("empty")}
+    made = {name: tmp_path_factory.mktemp(name) for name in ("awkward", "empty")}
     write_awkward_tables(made["awkward"])
     write_empty_tables(made["empty"])
     return lambda name: str(made.get(name) or Path(os.environ["TEST_DATA_DIR"], name))

@@ -115,7 +115,7 @@ def test_a_running_job_takes_up_a_good_rule_file_and_ignores_a_bad_one(spark, ri
     (folder / "1.csv").write_text(heat_rule("first"))
     query = start(StreamRun(str(rig.checkpoint)))
     with running(query):
-        for name, message, times in (("2.csv", "too,many", (0, 40)), ("3.csv", "third", (70,))):
+        for name, message, times in (("2.csv", "too,many", (0, 40)), ("3 b.csv", "third", (70,))):
             (folder / name).write_text(heat_rule(message))
             rig.send(reading_records(spark, hot(*times)))
             drain(query)
@@ -137,7 +137,8 @@ def test_one_hot_room_is_not_averaged_away(spark, rig):
     start = partial(alerts.start_sensor_alerts, rig.stream(), default_rules(spark), sink)
     rows = [(1, 0, 42, 50), (2, 0, 32, 50), (2, 40, 32, 50), (None, 900, 99, 99)]
     rig.run(start, readings(spark, rows))
-    assert_rows(published(rig, header("sensor_id"), "window_start", "code"), [("1", at(-30), "104")])
+    shown = published(rig, header("sensor_id"), "window_start", "code")
+    assert_rows(shown, [("1", at(-30), "104")])
 
 
 @pytest.mark.usefixtures("either_join")

@@ -58,7 +58,10 @@ def test_the_last_arrival_wins_in_the_archive_whatever_the_order_of_loads(spark,
     for load_no in order:
         merge, rows = loads[load_no]
         merge(rows, load_no)
-    expected = [(1, at(0), None, 2.0, at(0), "topic"), (2, at(90), math.nan, 1.0, at(90), "archive")]
+    expected = [
+        (1, at(0), None, 2.0, at(0), "topic"),
+        (2, at(90), math.nan, 1.0, at(90), "archive"),
+    ]
     assert_rows(archive.table.read(), expected)
     assert_rows(archive.rejects.read().select("origin"), [["archive"], ["topic"]])
 

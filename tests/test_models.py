@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airwarden.functions.times import utc_literal
-from airwarden.models import calibration, climates, forecasting, zones
+from airwarden.models import anomalies, calibration, climates, forecasting, zones
 from airwarden.plans.catalog import statement_of
 from airwarden.plans.learning import queries as learning
 from airwarden.sources.tables import read_table
@@ -79,6 +79,13 @@ def test_there_are_as_many_climates_as_distinct_points_up_to_four(spark, levels)
     assert len(found) == len(set(levels))
 
 
+def test_a_constant_metric_gives_no_profile_however_its_readings_are_spread(spark):
+    spread = spark.range(0, 9999, numPartitions=7).selectExpr(
+        "id % 50 AS sensor_id", "20.1D + id % 50 AS temperature", "double(id % 97) AS humidity"
+    )
+    assert anomalies.learn_profiles(spread).isEmpty()
+
+
 def tables(spark, folder):
     return read_table(spark, folder, "readings"), read_table(spark, folder, "sensors")
 

@@ -19,6 +19,7 @@ from airwarden.operators.ordered import (
     with_running,
 )
 from airwarden.operators.ranks import percentile_rank, upper_middle_rank, values_at_ranks
+from airwarden.operators.smoothing import with_smoothed
 from tests.builders import at, table
 from tests.comparison import assert_rows
 
@@ -85,7 +86,8 @@ def test_runs_do_not_depend_on_the_blocks(spark, series, block_s, max_gap_s):
 @pytest.mark.parametrize("bucket_width", [0.5, 7, 1000])
 def test_ranks_are_exact_for_any_bucket_width(spark, bucket_width):
     rng = random.Random(1)
-    rows = [(key, rng.randint(-40, 40) / 2, rng.choice([1, 1, 90])) for key in [0] * 200 + [1, 2, 2]]
+    keys = [0] * 200 + [1, 2, 2]
+    rows = [(key, rng.randint(-40, 40) / 2, rng.choice([1, 1, 90])) for key in keys]
     expected = []
     for key in range(3):
         held = sorted(value for k, value, n in rows if k == key for _ in range(n))
@@ -102,6 +104,18 @@ def test_ranks_are_exact_for_any_bucket_width(spark, bucket_width):
     assert_rows(summary, expected)
 
 
+@pytest.mark.parametrize(("weight", "block_s"), [(0.2, 50), (0.2, 9000), (0.9, 900), (0.001, 700)])
+def test_smoothing_in_stretches_equals_walking_the_series(spark, weight, block_s):
+    rng = random.Random(5)
+    series = {(0, second): rng.randint(-299, 299) for second in range(5000)} | {(1, 0): 30}
+    level, expected = {}, []
+    for (key, second), value in series.items():
+        level[key] = weight * value + (1 - weight) * level.get(key, value)
+        expected.append((key, at(second), value, level[key]))
+    smoothed = with_smoothed(points_of(spark, series), "key", "time", "value", weight, block_s)
+    assert_rows(smoothed, expected)
+
+
 def test_repeated_rows_come_in_full_number(spark):
     counts = [(1, 1), (2, 10_000), (3, 25_001)]
     repeated = repeat_rows(table(spark, "key int, n bigint", counts), "n")

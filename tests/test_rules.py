@@ -45,7 +45,8 @@ CASES = [
 @pytest.mark.usefixtures("either_join")
 def test_bounds_are_exclusive_and_either_metric_fires(spark):
     means = table(spark, MEANS, [(n, t, h) for n, (t, h, _, _) in enumerate(CASES)])
-    for rules, column in ((default_rules(spark), 2), (table(spark, schemas.RULE, UNUSUAL_RULES), 3)):
+    unusual = table(spark, schemas.RULE, UNUSUAL_RULES)
+    for rules, column in ((default_rules(spark), 2), (unusual, 3)):
         expected = [(n, code) for n, case in enumerate(CASES) for code in case[column]]
         assert_rows(match_rules(means, rules).select("n", "code"), expected)
 

@@ -32,9 +32,10 @@ def test_retries_are_recognised_after_a_restart(spark, rig):
 
     unique = intake.unique_readings_table(spark, rig.output)
     start = partial(intake.start_deduplication, rig.stream(schemas.RECORD), unique)
-    rig.run(start, keyed((b"a", text), (b"a", text), (b"b", None), (None, text)))
+    sent_again = [(b"a", text), (b"b", None), (None, text)]
+    rig.run(start, keyed(*sent_again, (b"a", text)))
     rig.forget_last_commit()
-    rig.run(start, keyed((b"a", text), (b"a", text + b" "), (b"b", None), (b"b", b""), (None, text)))
+    rig.run(start, keyed(*sent_again, (b"a", text + b" "), (b"b", b"")))
     expected = [("a", 1), ("b", None), (None, 1)] * 2
     assert_rows(unique.read().select("record_key", "sensor_id"), expected)
 

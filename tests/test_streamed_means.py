@@ -44,7 +44,7 @@ def test_only_the_guard_keeps_a_fast_clock_from_blinding_the_stream(spark, rig,
 
 
 def test_readings_that_the_guard_rejects_are_kept_with_the_reason(spark, rig):
-    rows = [(n, at(time), 9, 9, at(0)) for n, time in enumerate([10, 10.000001, None, -10**8])]
+    rows = [(n, at(time), 9, 9, at(0)) for n, time in enumerate([10, 10.000001, None, -(10**8)])]
     start = partial(means.start_clock_quarantine, rig.stream(), rig.output)
     rig.run(start, table(spark, schemas.ARCHIVED_READING, rows))
     rejected = rig.read(means.REJECTED_READING).select("sensor_id", "reason")

@@ -51,7 +51,8 @@ def test_layout_and_unknown_fields_do_not_matter(spark):
         payload().replace("humidity", "hum\\u0069dity"),
         json.dumps(dict(reversed(json.loads(payload()).items())), indent=1),
     ]
-    assert_decoded(spark, wire.decode_readings, READING, dict.fromkeys(spellings, (1, T, 41.0, 20.0)))
+    expected = dict.fromkeys(spellings, (1, T, 41.0, 20.0))
+    assert_decoded(spark, wire.decode_readings, READING, expected)
 
 
 def test_what_is_not_one_whole_object_decodes_to_nothing(spark):
