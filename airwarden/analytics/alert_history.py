@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airwarden.functions.metrics import finite, has
-from airwarden.functions.times import millis_between, seconds
-from airwarden.operators.ordered import collapse_runs
+from airwarden.functions.times import millis_between, period_number, seconds
+from airwarden.operators.ordered import BLOCK_S, collapse_runs
 from airwarden.operators.ranks import percentile_rank, values_at_ranks
 from airwarden.operators.rules import STANDARD_ROUTES, Routes, topic_of_code
 from airwarden.operators.windows import STANDARD_WINDOWS, Windowing
@@ -20,8 +20,10 @@ _GRAINS = {"day_code": ["window_day", "code"], "day": ["window_day"], "code": ["
 def episodes(alerts: DataFrame, windowing: Windowing = STANDARD_WINDOWS) -> DataFrame:
     """Fold each topic's and code's alerts on consecutive windows into one row with extremes."""
     extremes = {"t_min": F.min, "t_max": F.max, "h_min": F.min, "h_max": F.max}
-    windows = alerts.where(has("window_start", "code")).groupBy("topic", "code", "window_start")
+    key = ["topic", "code"]
+    windows = alerts.where(has("window_start", "code")).groupBy(*key, "window_start")
     points = windows.agg(
+        period_number("window_start", BLOCK_S).alias("block"),
         F.lit(1).alias("n_windows"),
         F.count("*").alias("n_records"),
         F.min(finite("t_avg")).alias("t_min"),
@@ -30,12 +32,9 @@ def episodes(alerts: DataFrame, windowing: Windowing = STANDARD_WINDOWS) -> Data
         F.max(finite("h_avg")).alias("h_max"),
     )
     measures = {"n_windows": F.sum, "n_records": F.sum, **extremes}
-    runs = collapse_runs(
-        points, ["topic", "code"], "window_start", measures, max_gap_s=windowing.slide_s
-    )
+    runs = collapse_runs(points, key, "window_start", measures, max_gap_s=windowing.slide_s)
     return runs.select(
-        "topic",
-        "code",
+        *key,
         F.col("run_start").alias("episode_start"),
         (F.col("run_end") + seconds(windowing.length_s)).alias("episode_end"),
         *measures,

@@ -1,12 +1,13 @@
 """Finding faulty sensors: missing, unregistered, out of time, frozen or jumpy."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airwarden.functions.metrics import METRICS, has, is_finite, is_valid
-from airwarden.functions.times import HOUR, MICROS_PER_SECOND, millis_between
-from airwarden.operators.ordered import collapse_runs, in_overlapping_blocks, repeat_rows
+from airwarden.functions.times import HOUR, millis_between
+from airwarden.operators.ordered import collapse_runs, repeat_rows, with_block
 from airwarden.operators.ranks import percentile_rank, values_at_ranks
+from airwarden.operators.trailing import trailing_means
 from airwarden.operators.windows import STANDARD_WINDOWS
 
 _LAG_BUCKET_MS = 256
@@ -82,15 +83,15 @@ def frozen_stretches(readings: DataFrame, min_points: int = 10) -> DataFrame:
     Readings without two finite values neither count nor interrupt. Of several readings at one
     time the hottest, and then the most humid, counts.
     """
-    usable = has("sensor_id", "ts") & is_finite("temperature") & is_finite("humidity")
+    is_usable = has("sensor_id", "ts") & is_finite("temperature") & is_finite("humidity")
     points = (
-        readings.where(usable)
+        readings.where(is_usable)
         .groupBy("sensor_id", "ts")
         .agg(F.max(F.struct(*METRICS)).alias("values"))
         .select("sensor_id", "ts", "values.*", F.lit(1).alias("n_points"))
     )
     runs = collapse_runs(
-        points,
+        with_block(points, readings, ["sensor_id"], "ts"),
         ["sensor_id"],
         "ts",
         {"n_points": F.sum},
@@ -106,26 +107,14 @@ def spikes(
 ) -> DataFrame:
     """Valid temperatures more than `jump` from their sensor's mean over the `history_s` before.
 
-    A reading's own time is not part of its history. The history is the difference of two
-    running totals, because Spark would add a sliding frame up afresh for every row.
+    A reading's own time is not part of its history, which must hold `min_history` readings.
     """
     usable = readings.where(has("sensor_id", "ts") & is_valid("temperature"))
-    distinct = usable.groupBy("sensor_id", "ts", "temperature").agg(F.count("*").alias("copies"))
-    in_order = Window.partitionBy("sensor_id", "block").orderBy("micros")
-    before_now = in_order.rangeBetween(Window.unboundedPreceding, -1)
-    too_old = in_order.rangeBetween(Window.unboundedPreceding, -history_s * MICROS_PER_SECOND - 1)
-
-    def over_history(value: Column) -> Column:
-        return F.sum(value).over(before_now) - F.coalesce(F.sum(value).over(too_old), F.lit(0))
-
-    copies, temperature = F.col("copies"), F.col("temperature")
-    history = {"n_history": over_history(copies), "total": over_history(temperature * copies)}
     flagged = (
-        in_overlapping_blocks(distinct, "ts", back_s=history_s)
-        .withColumns(history)
-        .withColumn("baseline", F.try_divide("total", "n_history"))
-        .where(F.col("owned") & (F.col("n_history") >= min_history))
-        .where(F.abs(temperature - F.col("baseline")) > jump)
+        trailing_means(usable.withColumnRenamed("temperature", "value"), history_s)
+        .withColumnRenamed("value", "temperature")
+        .where(F.col("n_history") >= min_history)
+        .where(F.abs(F.col("temperature") - F.col("baseline")) > jump)
         .select("sensor_id", "ts", "temperature", "baseline", "n_history", "copies")
     )
     return repeat_rows(flagged, "copies")

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airwarden.functions.metrics import MEAN_OF, METRICS, has, is_valid, valid
-from airwarden.functions.times import MICROS_PER_SECOND, from_epoch_micros
-from airwarden.operators.ordered import in_overlapping_blocks
+from airwarden.functions.times import MICROS_PER_SECOND, epoch_micros, from_epoch_micros
+from airwarden.operators.ordered import with_block, with_running
 from airwarden.operators.rules import firing_codes
 from airwarden.operators.smoothing import with_smoothed
 from airwarden.sources.storage import snapshot
@@ -18,45 +18,56 @@ def resample(readings: DataFrame, step_s: int = 300, max_gap_s: int = 1800) -> D
     nothing is extended past a sensor's first or last value.
     """
     step, max_gap = step_s * MICROS_PER_SECOND, max_gap_s * MICROS_PER_SECOND
-    points = (
-        readings.where(has("sensor_id", "ts") & (is_valid("temperature") | is_valid("humidity")))
-        .groupBy("sensor_id", "ts")
-        .agg(*[F.avg(valid(metric)).alias(metric) for metric in METRICS])
-    )
-    micros, next_micros, tick = F.col("micros"), F.col("next_micros"), F.col("tick")
-    block = Window.partitionBy("sensor_id", "block")
-    up_to_here = block.orderBy(micros).rowsBetween(Window.unboundedPreceding, 0)
-    after_here = block.orderBy(micros.desc()).rowsBetween(Window.unboundedPreceding, -1)
-    neighbours = {"next_micros": F.min(micros).over(after_here)}
-    for metric in METRICS:
-        known_at = F.when(has(metric), micros)
-        for side, frame in (("before", up_to_here), ("after", after_here)):
-            neighbours[f"{metric}_{side}"] = F.last(metric, ignorenulls=True).over(frame)
-            neighbours[f"{metric}_{side}_at"] = F.last(known_at, ignorenulls=True).over(frame)
-
-    # A point supplies the ticks from its own time up to the next point, so each comes once.
-    first_tick = micros + F.pmod(-micros, F.lit(step))
-    last_tick = F.when(next_micros - micros <= max_gap, next_micros - 1).otherwise(micros)
-    ticks = F.when(first_tick <= last_tick, F.sequence(first_tick, last_tick, F.lit(step)))
+    slot, next_slot, tick = F.col("slot"), F.col("next_slot"), F.col("tick")
+    sensor = Window.partitionBy("sensor_id")
+    up_to_here = sensor.orderBy(slot).rowsBetween(Window.unboundedPreceding, 0)
+    after_here = sensor.orderBy(slot.desc()).rowsBetween(Window.unboundedPreceding, -1)
+    neighbours = {"next_slot": F.min(slot).over(after_here)}
+    for name in (*METRICS, *[f"{metric}_at" for metric in METRICS]):
+        neighbours[f"before_{name}"] = F.last(f"last_{name}", ignorenulls=True).over(up_to_here)
+        neighbours[f"after_{name}"] = F.last(f"first_{name}", ignorenulls=True).over(after_here)
+
+    # A slot supplies its own tick and those of the empty slots after it, so each comes once.
+    last_tick = F.when(next_slot - slot <= max_gap + step, next_slot - step).otherwise(slot)
 
     def value_at_tick(metric: str) -> Column:
-        before, after = F.col(f"{metric}_before"), F.col(f"{metric}_after")
-        since = tick - F.col(f"{metric}_before_at")
-        span = F.col(f"{metric}_after_at") - F.col(f"{metric}_before_at")
+        before, after = F.col(f"before_{metric}"), F.col(f"after_{metric}")
+        since = tick - F.col(f"before_{metric}_at")
+        span = F.col(f"after_{metric}_at") - F.col(f"before_{metric}_at")
         line = before + (after - before) * since / span
         return F.when(since == 0, before).when(span <= max_gap, line).alias(metric)
 
     return (
-        in_overlapping_blocks(points, "ts", back_s=max_gap_s, ahead_s=max_gap_s)
+        _slot_edges(readings, step)
         .withColumns(neighbours)
-        .where("owned")
-        .withColumn("tick", F.explode(ticks))
+        .withColumn("tick", F.explode(F.sequence(slot, last_tick, F.lit(step))))
         .withColumn("grid_time", from_epoch_micros(tick))
         .select("sensor_id", "grid_time", *map(value_at_tick, METRICS))
         .where(F.coalesce(*METRICS).isNotNull())
     )
 
 
+def _slot_edges(readings: DataFrame, step_micros: int) -> DataFrame:
+    """Each metric's first and last point between two ticks; `slot` is the later of the two.
+
+    No other point can lie next to a tick, so even the busiest sensor has one row per tick.
+    """
+    points = (
+        readings.where(has("sensor_id", "ts") & (is_valid("temperature") | is_valid("humidity")))
+        .groupBy("sensor_id", epoch_micros(F.col("ts")).alias("micros"))
+        .agg(*[F.avg(valid(metric)).alias(metric) for metric in METRICS])
+    )
+    micros = F.col("micros")
+    edges = []
+    for metric in METRICS:
+        known_at = F.when(has(metric), micros)
+        for edge, time_of, value_of in (("first", F.min, F.min_by), ("last", F.max, F.max_by)):
+            edges.append(time_of(known_at).alias(f"{edge}_{metric}_at"))
+            edges.append(value_of(metric, known_at).alias(f"{edge}_{metric}"))
+    slot = micros + F.pmod(-micros, F.lit(step_micros))
+    return points.groupBy("sensor_id", slot.alias("slot")).agg(*edges)
+
+
 def smooth_temperature(readings: DataFrame, weight: float = 0.2) -> DataFrame:
     """Exponential smoothing of each sensor's valid temperatures, one row per reading time.
 
@@ -67,7 +78,8 @@ def smooth_temperature(readings: DataFrame, weight: float = 0.2) -> DataFrame:
         .groupBy("sensor_id", "ts")
         .agg(F.avg("temperature").alias("temperature"))
     )
-    return with_smoothed(points, "sensor_id", "ts", "temperature", weight)
+    blocked = with_block(points, readings, ["sensor_id"], "ts")
+    return with_smoothed(blocked, "sensor_id", "ts", "temperature", weight)
 
 
 def time_in_range(readings: DataFrame, rules: DataFrame, max_hold_s: int = 900) -> DataFrame:
@@ -76,36 +88,28 @@ def time_in_range(readings: DataFrame, rules: DataFrame, max_hold_s: int = 900)
     A value stands until the sensor's next reading time, but for at most `max_hold_s`. Weighing
     by time keeps a burst of readings from counting for more than a quiet hour.
     """
-    max_hold = max_hold_s * MICROS_PER_SECOND
     points = (
         readings.where(has("sensor_id", "ts"))
         .groupBy("sensor_id", "ts")
         .agg(*[F.avg(metric).alias(mean) for metric, mean in MEAN_OF.items()])
+        .withColumn("age", -epoch_micros(F.col("ts")))
     )
-    in_order = Window.partitionBy("sensor_id", "block").orderBy("micros")
-    until_next = F.lead("micros").over(in_order) - F.col("micros")
-    measures = [F.sum("n").alias("n"), F.sum("held").alias("held"), F.max("ts").alias("ts")]
+    # Going back in time, the greatest age so far is that of the sensor's next point.
+    age = F.col("age")
+    blocked = with_block(points, readings, ["sensor_id"], "ts")
+    traced = with_running(blocked, ["sensor_id"], "age", -F.col("block"), F.max, next_age=age)
+    until_next = F.coalesce(age - F.col("next_age"), F.lit(0))
+    held = F.least(until_next, F.lit(max_hold_s * MICROS_PER_SECOND))
     values = snapshot(
-        in_overlapping_blocks(points, "ts", ahead_s=max_hold_s)
-        .withColumns({"n": F.lit(1), "held": F.least(until_next, F.lit(max_hold))})
-        .where("owned")
-        .groupBy("sensor_id", *MEAN_OF.values())
-        .agg(*measures)
+        traced.groupBy("sensor_id", *MEAN_OF.values()).agg(
+            F.count("*").alias("n_points"), F.sum(held).alias("held")
+        )
     )
-    totals = F.struct(*measures)
-    fired = firing_codes(values, rules)
-    in_range = fired.groupBy("sensor_id", "code").agg(totals.alias("in_range"))
-    observed = values.groupBy("sensor_id").agg(totals.alias("observed"))
-
-    def standing_s(part: str) -> Column:
-        # A sensor's last point was given the longest hold, like any point before a long gap.
-        excess = F.when(F.col(f"{part}.ts") == F.col("observed.ts"), max_hold).otherwise(0)
-        return (F.col(f"{part}.held") - excess) / MICROS_PER_SECOND
-
-    return in_range.join(observed, "sensor_id").select(
-        "sensor_id",
-        "code",
-        F.col("in_range.n").alias("n_points"),
-        standing_s("in_range").alias("seconds_in_range"),
-        standing_s("observed").alias("seconds_observed"),
+    total_s = F.sum("held") / MICROS_PER_SECOND
+    observed = values.groupBy("sensor_id").agg(total_s.alias("seconds_observed"))
+    return (
+        firing_codes(values, rules)
+        .groupBy("sensor_id", "code")
+        .agg(F.sum("n_points").alias("n_points"), total_s.alias("seconds_in_range"))
+        .join(observed, "sensor_id")
     )

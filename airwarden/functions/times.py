@@ -13,6 +13,10 @@ MICROS_PER_SECOND = 1_000_000
 HOUR = 3600
 DAY = 24 * HOUR
 
+# Given a pattern, Spark changes a timestamp's type and keeps its microseconds as they are.
+# Without one it casts, which goes through the session's zone and is far slower.
+_UNUSED_PATTERN = "yyyy"
+
 
 def utc_literal(moment: datetime) -> Column:
     """A constant time, given as a naive datetime that means UTC."""
@@ -24,14 +28,6 @@ def seconds(count: int) -> Column:
     return F.expr(f"INTERVAL '{int(count)}' SECOND")
 
 
-def _epoch() -> Column:
-    return utc_literal(datetime(1970, 1, 1))
-
-
-def _microsecond() -> Column:
-    return F.expr("INTERVAL '0.000001' SECOND")
-
-
 def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
     """Integer division towards zero, without a detour through doubles."""
     return F.call_function("div", dividend, F.lit(divisor))
@@ -42,34 +38,34 @@ def floor_quotient(dividend: Column, divisor: Column | int) -> Column:
     return whole_quotient(dividend - F.pmod(dividend, F.lit(divisor)), divisor)
 
 
-def micros_between(earlier: Column, later: Column) -> Column:
-    """Microseconds from one time to another; negative if they are the other way round."""
-    return whole_quotient(later - earlier, _microsecond())
+def to_instant(time: Column) -> Column:
+    """The same moment as a zoned `timestamp`, the only type that watermarks accept."""
+    return F.to_timestamp_ltz(time, F.lit(_UNUSED_PATTERN))
 
 
-def millis_between(earlier: Column, later: Column) -> Column:
-    """Whole milliseconds from one time to another, rounded down."""
-    return floor_quotient(micros_between(earlier, later), 1000)
+def from_instant(instant: Column) -> Column:
+    """The inverse of `to_instant`."""
+    return F.to_timestamp_ntz(instant, F.lit(_UNUSED_PATTERN))
 
 
 def epoch_micros(time: Column) -> Column:
     """Microseconds since 1970-01-01 UTC."""
-    return micros_between(_epoch(), time)
+    return F.unix_micros(to_instant(time))
 
 
 def from_epoch_micros(micros: Column) -> Column:
     """The inverse of `epoch_micros`."""
-    return _epoch() + _microsecond() * micros
+    return from_instant(F.timestamp_micros(micros))
 
 
-def to_instant(time: Column) -> Column:
-    """The same moment as a zoned `timestamp`, the only type that watermarks accept."""
-    return F.timestamp_micros(epoch_micros(time))
+def micros_between(earlier: Column, later: Column) -> Column:
+    """Microseconds from one time to another; negative if they are the other way round."""
+    return epoch_micros(later) - epoch_micros(earlier)
 
 
-def from_instant(instant: Column) -> Column:
-    """The inverse of `to_instant`."""
-    return from_epoch_micros(F.unix_micros(instant))
+def millis_between(earlier: Column, later: Column) -> Column:
+    """Whole milliseconds from one time to another, rounded down."""
+    return floor_quotient(micros_between(earlier, later), 1000)
 
 
 def floor_time(time: Column | str, step_s: int) -> Column:

@@ -8,12 +8,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airwarden.functions.metrics import has, is_valid
-from airwarden.functions.times import HOUR, floor_time, period_number, seconds
+from airwarden.functions.times import (
+    HOUR,
+    MICROS_PER_SECOND,
+    floor_time,
+    micros_between,
+    period_number,
+)
 
 
 def with_plausible_clock(readings: DataFrame, tolerance_s: int = HOUR) -> DataFrame:
     """The readings timed at most `tolerance_s` from their arrival, either way."""
-    return readings.where(F.abs(F.col("received_at") - F.col("ts")) <= seconds(tolerance_s))
+    lag = micros_between(F.col("ts"), F.col("received_at"))
+    return readings.where(F.abs(lag) <= tolerance_s * MICROS_PER_SECOND)
 
 
 def hourly_cells(readings: DataFrame, *more: Column) -> DataFrame:

@@ -8,11 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
-BROADCAST_LIMIT_SETTING = "spark.airwarden.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 64 * 2**20
-
-SALTS_SETTING = "spark.airwarden.salts"
-DEFAULT_SALTS = 32
+from airwarden.settings import BROADCAST_LIMIT, SALTS
 
 _SLOT_BYTES = 8
 _HASH_ENTRY_BYTES = 32
@@ -30,14 +26,8 @@ def _width(field: StructField) -> Column:
 
 def fits_broadcast(side: DataFrame) -> bool:
     """Measure `side` with one aggregate, and tell whether it is under the broadcast limit."""
-    limit = int(side.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     row_bytes = reduce(add, map(_width, side.schema.fields), F.lit(_HASH_ENTRY_BYTES))
-    return (side.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
-
-
-def salt_count(rows: DataFrame) -> int:
-    """The number of tasks that a hot key is spread over."""
-    return int(rows.sparkSession.conf.get(SALTS_SETTING, str(DEFAULT_SALTS)))
+    return (side.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_LIMIT.of(side.sparkSession)
 
 
 def with_salt(rows: DataFrame) -> DataFrame:
@@ -45,7 +35,7 @@ def with_salt(rows: DataFrame) -> DataFrame:
 
     It is taken from the input partition, so a retried task gives each row the same salt.
     """
-    return rows.withColumn("salt", F.spark_partition_id() % salt_count(rows))
+    return rows.withColumn("salt", F.spark_partition_id() % SALTS.of(rows.sparkSession))
 
 
 def lookup(
@@ -69,7 +59,7 @@ def lookup(
     if fits_broadcast(side) if small is None else small:
         side = F.broadcast(side)
     else:
-        salts = F.sequence(F.lit(0), F.lit(salt_count(facts) - 1))
+        salts = F.sequence(F.lit(0), F.lit(SALTS.of(facts.sparkSession) - 1))
         facts, side = with_salt(facts), side.withColumn("salt", F.explode(salts))
         keys.append("salt")
     renamed = {key: f"side_{key}" for key in keys}

@@ -9,25 +9,67 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from airwarden.functions.times import (
     HOUR,
     MICROS_PER_SECOND,
     epoch_micros,
     floor_quotient,
-    floor_time,
+    period_number,
     seconds,
     whole_quotient,
 )
+from airwarden.operators.joins import lookup
+from airwarden.settings import BLOCK_ROWS
 
 Aggregate = Callable[[str], Column]
 
-# The span of one sensor's history that one task handles.
+# The span of one key's history that one task handles, unless it is crowded.
 BLOCK_S = 6 * HOUR
 
+_FEW_BLOCKS = 10_000
 _COPIES_PER_CHUNK = 10_000
 
 
+def crowded_blocks(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame | None:
+    """The `keys`, `block` and `crowd` of the blocks with too many times; None if there are none.
+
+    A block spans `BLOCK_S`, which bounds its whole seconds. Only the times between them count.
+    """
+    spark = rows.sparkSession
+    crowded = (
+        rows.where(epoch_micros(F.col(time)) % MICROS_PER_SECOND != 0)
+        .groupBy(*keys, _wide_block(time).alias("block"))
+        .agg(F.count("*").alias("crowd"))
+        .where(F.col("crowd") > BLOCK_ROWS.of(spark))
+    )
+    first_few = crowded.limit(_FEW_BLOCKS).toArrow()
+    if first_few.num_rows == _FEW_BLOCKS:
+        return crowded
+    # That is all of them, so using them need not scan the rows again.
+    return spark.createDataFrame(first_few) if first_few.num_rows else None
+
+
+def with_block(points: DataFrame, source: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """Add `block`, which rises with `time` and holds a bounded number of a key's distinct times.
+
+    The `crowded_blocks` are cut into single seconds. They are looked for in `source`, the rows
+    that `points` were aggregated from, as that takes only a scan.
+    """
+    blocked = points.withColumn("block", _wide_block(time))
+    crowded = crowded_blocks(source, keys, time)
+    if crowded is None:
+        return blocked
+    block = F.when(F.col("crowd").isNull(), F.col("block")).otherwise(period_number(time, 1))
+    marked = lookup(blocked, crowded, [*keys, "block"], "left")
+    return marked.withColumn("block", block).drop("crowd")
+
+
+def _wide_block(time: str) -> Column:
+    return period_number(time, BLOCK_S) * BLOCK_S
+
+
 def with_running(
     rows: DataFrame,
     keys: Sequence[str],
@@ -39,37 +81,45 @@ def with_running(
     """Add each of `values`, combined over all the key's earlier rows; null if there are none.
 
     `combine` is `F.max`, `F.min` or `F.sum`. Rows are taken by `block` and then by `order`,
-    which must be non-null and unique within a block. Each block gets an opening row that holds
-    the result over all earlier blocks, and can then be finished on its own.
+    which must not be null. Only a numeric `order` may have ties, and these are not earlier than
+    one another. Each block gets an opening row that holds the result over all earlier blocks,
+    and can then be finished on its own.
     """
+    numeric = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
     before = (Window.unboundedPreceding, -1)
     earlier_blocks = Window.partitionBy(*keys).orderBy("block").rowsBetween(*before)
-    earlier_rows = Window.partitionBy(*keys, "block").orderBy(order).rowsBetween(*before)
+    in_block = Window.partitionBy(*keys, "block").orderBy(order)
+    earlier = in_block.rangeBetween(*before) if order in numeric else in_block.rowsBetween(*before)
 
+    # If both passes need the same measures, Spark runs the shuffle that makes them only once.
+    measures = [name for name in numeric if name not in (*keys, order, "block", *values)]
     blocked = rows.withColumn("block", block).withColumns(values)
-    totals = blocked.groupBy(*keys, "block").agg(*[combine(name).alias(name) for name in values])
+    totals = blocked.groupBy(*keys, "block").agg(
+        *[combine(name).alias(name) for name in values],
+        *[F.max(name).alias(name) for name in measures],
+    )
     openers = totals.withColumns({name: combine(name).over(earlier_blocks) for name in values})
     opened = blocked.unionByName(openers, allowMissingColumns=True)
-    finished = opened.withColumns({name: combine(name).over(earlier_rows) for name in values})
+    finished = opened.withColumns({name: combine(name).over(earlier) for name in values})
     return finished.where(F.col(order).isNotNull()).drop("block")
 
 
 def in_overlapping_blocks(
-    rows: DataFrame, time: str, back_s: int = 0, ahead_s: int = 0, block_s: int = BLOCK_S
+    windows: DataFrame, time: str, back_s: int, block_s: int = BLOCK_S
 ) -> DataFrame:
-    """Prepare rows for a window that looks at most `back_s` back and `ahead_s` ahead.
+    """Prepare rows on a grid of times for a window function that looks at most `back_s` back.
 
     Adds `micros` (the time as a number), `block` and `owned`. Rows near a border are copied
-    into the neighbouring block with `owned` false: partition the window by key and `block`,
-    and keep the owned rows afterwards.
+    into the next block with `owned` false: partition the window by key and `block`, and keep
+    the owned rows afterwards.
     """
 
     def block_at(shift_s: int) -> Column:
         shifted = F.col("micros") + shift_s * MICROS_PER_SECOND
         return floor_quotient(shifted, block_s * MICROS_PER_SECOND)
 
-    timed = rows.withColumn("micros", epoch_micros(F.col(time)))
-    copied = timed.withColumn("block", F.explode(F.sequence(block_at(-ahead_s), block_at(back_s))))
+    timed = windows.withColumn("micros", epoch_micros(F.col(time)))
+    copied = timed.withColumn("block", F.explode(F.sequence(block_at(0), block_at(back_s))))
     return copied.withColumn("owned", F.col("block") == block_at(0))
 
 
@@ -82,9 +132,8 @@ def collapse_runs(
     constant: Sequence[str] = (),
     max_gap_s: int | None = None,
     keep: Column | None = None,
-    block_s: int = BLOCK_S,
 ) -> DataFrame:
-    """Fold each key's points, one per `time`, into maximal runs of consecutive points.
+    """Fold each key's points, which have distinct `time`s and a `block`, into maximal runs.
 
     A run ends where one of the `constant` columns changes or more than `max_gap_s` pass. The
     result has `keys`, `constant`, `run_start`, `run_end` and `measures`, each folded by its
@@ -116,9 +165,7 @@ def collapse_runs(
             *[combine(name).alias(name) for name, combine in measures.items()],
         )
 
-    pieces = points.withColumn("block", floor_time(time, block_s)).withColumns(
-        {"run_start": F.col(time), "run_end": F.col(time)}
-    )
+    pieces = points.withColumns({"run_start": F.col(time), "run_end": F.col(time)})
     local = fold(pieces, "block", across_blocks=False).where(F.col("at_border") | wanted)
     laned = local.withColumn("lane", F.when(~F.col("at_border"), F.col("block")))
     runs = fold(laned, "lane", across_blocks=True).where(wanted)

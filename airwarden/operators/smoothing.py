@@ -1,8 +1,8 @@
 """Exponential smoothing of series that are too long for one task.
 
-The recurrence is linear, so it need not be walked from the start. Stretches of points are
-smoothed in parallel as if they began at zero, and each then adds the decayed level that the
-stretches before it left behind.
+A point's share in the level shrinks with every later point, and soon lies far below what a
+double can resolve. So a series is cut into stretches of equal length that are smoothed in
+parallel, each after a run-up over the points before it.
 """
 
 import math
@@ -10,68 +10,42 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airwarden.functions.metrics import has
-from airwarden.functions.times import period_number
-from airwarden.operators.ordered import BLOCK_S
+from airwarden.functions.times import whole_quotient
+from airwarden.operators.ordered import with_running
 
-# Doubles reach up to about e^709, and round to zero below about e^-745.
-_SAFE_LOG_SCALE = 500
-_UNDERFLOW_LOG_SCALE = 746
+# All points before a run-up together have a share of e^-60; a double resolves about e^-36.
+_RUN_UP_LOG_DECAY = 60
 
+# Within a stretch, values are scaled up by their decay; a double holds up to about e^709.
+_STRETCH_LOG_DECAY = 500
 
-def with_smoothed(
-    points: DataFrame, key: str, time: str, value: str, weight: float, block_s: int = BLOCK_S
-) -> DataFrame:
-    """Add `smoothed` to each key's points, of which there is one per `time`.
+
+def with_smoothed(points: DataFrame, key: str, time: str, value: str, weight: float) -> DataFrame:
+    """Add `smoothed` to each key's points, which have distinct `time`s and a `block`.
 
     It starts at the first `value`, and then moves `weight` of the way towards each new one.
     """
     if not 0 < weight < 1:
         raise ValueError("the weight must lie strictly between 0 and 1")
-    decay = 1 - weight
-    stretch_points = max(1, int(_SAFE_LOG_SCALE / -math.log(decay)))
-
-    # The join below would infer the filter for one side only, and the two would share no shuffle.
-    blocked = points.withColumn("block", period_number(time, block_s)).where(has("block"))
-    index = F.row_number().over(Window.partitionBy(key, "block").orderBy(time)) - 1
-    numbered = blocked.withColumn("index", index).withColumns(
-        {
-            "stretch": (F.col("index") / stretch_points).cast("int"),
-            "step": F.col("index") % stretch_points + 1,
-        }
-    )
-    faded = F.pow(decay, F.col("step"))
-    so_far = Window.partitionBy(key, "block", "stretch").orderBy("step")
-    inflated_sum = F.sum(F.col(value) / faded).over(so_far)
-    local = numbered.withColumn("from_zero", weight * faded * inflated_sum)
-
-    ends = local.groupBy(key, "block", "stretch").agg(
-        F.max("step").alias("n_points"),
-        F.max_by("from_zero", "step").alias("from_zero"),
-        F.min_by(value, time).alias("first_value"),
-    )
-    level = F.get("levels", "stretch")
-    joined = local.join(_opening_levels(ends, key, decay), [key, "block"])
-    return joined.select(*points.columns, (F.col("from_zero") + level * faded).alias("smoothed"))
-
-
-def _opening_levels(ends: DataFrame, key: str, decay: float) -> DataFrame:
-    """Per block, the `levels` at which its stretches begin, given how each stretch ends."""
-    position = F.col("position")
-    in_order = Window.partitionBy(key).orderBy("block", "stretch")
-    by_position = Window.partitionBy(key).orderBy(position)
-    # Further back than this, the factor `decay` ** distance is exactly zero as a double.
-    memory = by_position.rangeBetween(math.floor(_UNDERFLOW_LOG_SCALE / math.log(decay)), 0)
-    level_after = F.aggregate(
-        "remembered",
-        F.col("seed") * F.pow(decay, position),
-        lambda level, end: level + end["from_zero"] * F.pow(decay, position - end["position"]),
+    log_decay = -math.log(1 - weight)
+    run_up = math.ceil(_RUN_UP_LOG_DECAY / log_decay)
+    length = math.ceil(_STRETCH_LOG_DECAY / log_decay)
+
+    numbered = with_running(points, [key], time, F.col("block"), F.sum, n_before=F.lit(1))
+    index = F.coalesce("n_before", F.lit(0))
+    own_stretch = whole_quotient(index, length)
+    stretches = F.sequence(own_stretch, whole_quotient(index + run_up, length))
+
+    step = index - F.greatest(F.col("stretch") * length - run_up, F.lit(0))
+    share = F.when(step == 0, 1.0).otherwise(weight)
+    so_far = Window.partitionBy(key, "stretch").orderBy(time)
+    inflated_sum = F.sum(share * F.col(value) / F.col("faded")).over(
+        so_far.rowsBetween(Window.unboundedPreceding, 0)
     )
     return (
-        ends.withColumn("position", F.sum("n_points").over(in_order))
-        .withColumn("seed", F.first("first_value").over(in_order))
-        .withColumn("remembered", F.collect_list(F.struct(position, "from_zero")).over(memory))
-        .withColumn("level", F.coalesce(F.lag(level_after).over(by_position), F.col("seed")))
-        .groupBy(key, "block")
-        .agg(F.sort_array(F.collect_list(F.struct("stretch", "level")))["level"].alias("levels"))
+        numbered.withColumn("stretch", F.explode(stretches))
+        .withColumn("faded", F.pow(1 - weight, step))
+        .withColumn("smoothed", F.col("faded") * inflated_sum)
+        .where(F.col("stretch") == own_stretch)
+        .drop("n_before", "stretch", "faded")
     )

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airwarden.functions.metrics import has, is_valid
-from airwarden.functions.times import floor_time, seconds
+from airwarden.functions.times import seconds
 from airwarden.operators.joins import lookup
-from airwarden.operators.ordered import BLOCK_S, with_running
+from airwarden.operators.ordered import with_block, with_running
 from airwarden.operators.windows import STANDARD_WINDOWS
 from airwarden.sources.stored import BatchTable
 from airwarden.sources.tables import conform
@@ -72,18 +72,18 @@ def start_heat_alarms(
     points = usable.withColumn("weight", F.lit(1)).select(*_POINT)
 
     def step(carried: DataFrame, new_points: DataFrame) -> DataFrame:
-        pooled = _pool(carried.where(has("ts")).select(*_POINT), new_points, limits.lateness_s)
+        old_points = carried.where(has("ts")).select(*_POINT, F.lit(True).alias("is_carried"))
+        both = old_points.union(new_points.select(*_POINT, F.lit(False)))
+        pooled = _pool(both, limits.lateness_s)
         recent = pooled.where(~F.col("is_final")).select(*_POINT, F.lit(False).alias("settled"))
-        return _alarms(pooled, limits).unionByName(recent, allowMissingColumns=True)
+        alarms = _alarms(with_block(pooled, both, ["sensor_id"], "ts"), limits)
+        return alarms.unionByName(recent, allowMissingColumns=True)
 
     return start_with_carry(points, table, step, run)
 
 
-def _pool(carried: DataFrame, new_points: DataFrame, lateness_s: int) -> DataFrame:
+def _pool(both: DataFrame, lateness_s: int) -> DataFrame:
     """One point per sensor and time, without late ones; `is_final` if none can precede it now."""
-    both = carried.withColumn("is_carried", F.lit(True)).unionByName(
-        new_points.withColumn("is_carried", F.lit(False))
-    )
     ts, is_carried = F.col("ts"), F.col("is_carried")
     horizons = both.groupBy("sensor_id").agg(
         (F.max(F.when(is_carried, ts)) - seconds(lateness_s)).alias("old_horizon"),
@@ -111,7 +111,7 @@ def _alarms(points: DataFrame, limits: Hysteresis) -> DataFrame:
         points,
         ["sensor_id"],
         "ts",
-        floor_time("ts", BLOCK_S),
+        F.col("block"),
         F.max,
         last_hot=F.when(is_hot, ts),
         last_cool=F.when(is_cool, ts),

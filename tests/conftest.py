@@ -8,7 +8,7 @@ import pytest
 from hypothesis import HealthCheck, Phase, settings
 from pyspark.sql import SparkSession
 
-from airwarden.operators.joins import BROADCAST_LIMIT_SETTING
+from airwarden.settings import BLOCK_ROWS, BROADCAST_LIMIT
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
 from tests.builders import Rig
 
@@ -57,7 +57,7 @@ def data_dir(tmp_path_factory: pytest.TempPathFactory) -> Callable[[str], str]:
 @pytest.fixture
 def no_broadcasts(spark: SparkSession) -> Iterator[None]:
     """Make every side of a join count as too large to broadcast."""
-    limits = (BROADCAST_LIMIT_SETTING, "spark.sql.autoBroadcastJoinThreshold")
+    limits = (BROADCAST_LIMIT.key, "spark.sql.autoBroadcastJoinThreshold")
     for limit in limits:
         spark.conf.set(limit, "-1")
     yield
@@ -65,6 +65,14 @@ def no_broadcasts(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(limit)
 
 
+@pytest.fixture
+def small_blocks(spark: SparkSession) -> Iterator[None]:
+    """Make a handful of sub-second times enough to crowd a block."""
+    spark.conf.set(BLOCK_ROWS.key, "5")
+    yield
+    spark.conf.unset(BLOCK_ROWS.key)
+
+
 @pytest.fixture(params=["broadcast", "salted"])
 def either_join(request: pytest.FixtureRequest) -> None:
     """Run a test once with small sides broadcast, and once as if they were large."""

@@ -2,7 +2,9 @@
 
 import math
 import random
+from collections import Counter
 from itertools import groupby
+from statistics import fmean
 
 import pytest
 from hypothesis import given
@@ -10,16 +12,20 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from airwarden.functions.times import period_number
 from airwarden.operators.components import link_to_lowest
-from airwarden.operators.joins import BROADCAST_LIMIT_SETTING, fits_broadcast, lookup
+from airwarden.operators.joins import fits_broadcast, lookup
 from airwarden.operators.ordered import (
     collapse_runs,
     in_overlapping_blocks,
     repeat_rows,
+    with_block,
     with_running,
 )
 from airwarden.operators.ranks import percentile_rank, upper_middle_rank, values_at_ranks
 from airwarden.operators.smoothing import with_smoothed
+from airwarden.operators.trailing import trailing_means
+from airwarden.settings import BROADCAST_LIMIT
 from tests.builders import at, table
 from tests.comparison import assert_rows
 
@@ -31,13 +37,24 @@ _series = st.dictionaries(
 )
 
 
-def points_of(spark, series):
-    return table(spark, POINTS, [(key, at(second), v) for (key, second), v in series.items()])
+def points_of(spark, series, block_s=10):
+    points = table(spark, POINTS, [(key, at(second), v) for (key, second), v in series.items()])
+    return points.withColumn("block", period_number("time", block_s))
+
+
+@pytest.mark.usefixtures("either_join", "small_blocks")
+def test_only_a_block_that_is_crowded_between_the_seconds_is_cut_finer(spark):
+    series = {(key, n * gap): 0 for key, gap in ((0, 0.25), (1, 1)) for n in range(40)}
+    points = points_of(spark, series | {(0, -0.5): 0, (0, -100): 0}).drop("block")
+    blocked = with_block(points, points, ["key"], "time").orderBy("key", "time").collect()
+    places = [(row.key, row.block) for row in blocked]
+    assert places == sorted(places)
+    assert [len(list(rows)) for _, rows in groupby(places)] == [2, *[4] * 10, 40]
 
 
 @given(_series)
 def test_running_totals_cross_block_borders(spark, series):
-    block = F.window("time", "10 seconds")["start"]
+    block = F.col("block")
     totals = with_running(points_of(spark, series), ["key"], "time", block, F.sum, t=F.col("value"))
 
     def total_before(key, second):
@@ -48,12 +65,12 @@ def test_running_totals_cross_block_borders(spark, series):
 
 
 @given(_series)
-def test_overlapping_blocks_show_each_row_all_its_neighbours(spark, series):
-    blocked = in_overlapping_blocks(points_of(spark, series), "time", 12, 3, block_s=10)
-    near = Window.partitionBy("key", "block").orderBy("micros").rangeBetween(-12_000_000, 3_000_000)
+def test_overlapping_blocks_show_each_row_all_its_recent_past(spark, series):
+    blocked = in_overlapping_blocks(points_of(spark, series), "time", 12, block_s=10)
+    near = Window.partitionBy("key", "block").orderBy("micros").rangeBetween(-12_000_000, 0)
     counted = blocked.withColumn("n", F.count("*").over(near)).where("owned")
     expected = [
-        (key, at(second), sum((key, second + step) in series for step in range(-12, 4)))
+        (key, at(second), sum((key, second + step) in series for step in range(-12, 1)))
         for key, second in series
     ]
     assert_rows(counted.select("key", "time", "n"), expected)
@@ -70,14 +87,13 @@ def test_runs_do_not_depend_on_the_blocks(spark, series, block_s, max_gap_s):
             runs[-1].append(second)
         expected += [(key, value, at(r[0]), at(r[-1]), len(r)) for r in runs if len(r) > 1]
     found = collapse_runs(
-        points_of(spark, series).withColumn("n", F.lit(1)),
+        points_of(spark, series, block_s).withColumn("n", F.lit(1)),
         ["key"],
         "time",
         {"n": F.sum},
         constant=["value"],
         max_gap_s=max_gap_s,
         keep=F.col("n") > 1,
-        block_s=block_s,
     )
     assert_rows(found, expected)
 
@@ -112,10 +128,26 @@ def test_smoothing_in_stretches_equals_walking_the_series(spark, weight, block_s
     for (key, second), value in series.items():
         level[key] = weight * value + (1 - weight) * level.get(key, value)
         expected.append((key, at(second), value, level[key]))
-    smoothed = with_smoothed(points_of(spark, series), "key", "time", "value", weight, block_s)
+    smoothed = with_smoothed(points_of(spark, series, block_s), "key", "time", "value", weight)
     assert_rows(smoothed, expected)
 
 
+@pytest.mark.usefixtures("small_blocks")
+def test_trailing_means_are_the_same_for_calm_and_for_crowded_sensors(spark):
+    rng = random.Random(6)
+    rows = [
+        (sensor, rng.randrange(-60, 60) * spacing, round(rng.uniform(20, 21), 1))
+        for sensor, spacing in [(1, 1), (2, 0.25)] * 150
+    ]
+    expected = []
+    for (sensor, now, value), copies in Counter(rows).items():
+        past = [v for s, time, v in rows if s == sensor and now - 5 <= time < now]
+        expected.append((sensor, at(now), value, copies, fmean(past) if past else None))
+    timed = [(sensor, at(time), value) for sensor, time, value in rows]
+    values = table(spark, "sensor_id int, ts timestamp_ntz, value double", timed)
+    assert_rows(trailing_means(values, 5).drop("n_history"), expected)
+
+
 def test_repeated_rows_come_in_full_number(spark):
     counts = [(1, 1), (2, 10_000), (3, 25_001)]
     repeated = repeat_rows(table(spark, "key int, n bigint", counts), "n")
@@ -133,7 +165,7 @@ def test_components_are_followed_along_chains_of_any_length(spark):
 
 def test_a_side_is_measured_by_its_content(spark):
     session = spark.newSession()
-    session.conf.set(BROADCAST_LIMIT_SETTING, "1000")
+    session.conf.set(BROADCAST_LIMIT.key, "1000")
     assert fits_broadcast(table(session, "text string", []))
     assert fits_broadcast(table(session, "text string", [["short"], [None]]))
     assert not fits_broadcast(table(session, "text string", [["long" * 300]]))

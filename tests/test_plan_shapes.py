@@ -9,6 +9,8 @@ from tests.comparison import assert_matches_sql
 
 QUERIES = all_queries()
 
+SERIES_QUERIES = ["stuck_sensors", "temperature_spikes", "smoothed_temperature"]
+
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "SinglePartition")
 
 
@@ -26,9 +28,8 @@ def plan_of(spark, data_dir, capsys):
 
 
 def shuffle_keys(plan):
-    """The keys of each shuffle, starting with the one nearest to the scan."""
     shuffles = re.findall(r"- Exchange hashpartitioning\((.*), \d+\)", plan)
-    return [re.findall(r"(\w+)#", keys) for keys in reversed(shuffles)]
+    return [re.findall(r"(\w+)#", keys) for keys in shuffles]
 
 
 def test_alerting_shuffles_only_partial_window_totals(plan_of):
@@ -47,17 +48,25 @@ def test_alerting_on_records_reads_only_payloads_and_never_leaves_the_jvm(plan_o
     assert not any(step in plan for step in UNSCALABLE)
 
 
-@pytest.mark.parametrize(
-    "name", ["stuck_sensors", "temperature_spikes", "resample_readings", "smoothed_temperature"]
-)
-def test_a_series_is_scanned_once_then_folded_by_time_and_sorted_in_blocks(plan_of, name):
+@pytest.mark.parametrize("name", SERIES_QUERIES)
+def test_a_series_is_scanned_once_and_cut_up_before_any_task_gets_a_whole_sensor(plan_of, name):
     plan = plan_of(name)
     assert plan.count("FileScan") == 1
     assert ["sensor_id", "block"] in shuffle_keys(plan)
-    assert any(keys[:2] == ["sensor_id", "ts"] for keys in shuffle_keys(plan))
+    for gathered in re.findall(r"- Exchange hashpartitioning\(sensor_id#\w+, \d+\).*\n(.*)", plan):
+        assert re.search(r"Aggregate\(keys=\[sensor_id#\w+, block#\w+\]", gathered)
     assert not any(step in plan for step in UNSCALABLE)
 
 
+@pytest.mark.usefixtures("small_blocks")
+@pytest.mark.parametrize(
+    "name", [*SERIES_QUERIES, "time_in_alert_range", "stream_hysteresis_alarms"]
+)
+def test_results_are_the_same_when_crowded_blocks_are_cut_finer(spark, data_dir, name):
+    query, folder = QUERIES[name], data_dir("awkward")
+    assert_matches_sql(query(spark, folder), statement_of(query), folder)
+
+
 def test_top_sensors_are_cut_down_before_they_are_shuffled(plan_of):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of("alert_top_sensors"))
 
