@@ -39,6 +39,7 @@ def build_parser() -> ArgumentParser:
     _source(alerts, [READINGS_TOPIC])
     _rules(alerts, reloadable=True)
     _seconds(alerts, "--lateness", STANDARD_WINDOWS.lateness_s, "how long a window stays open")
+    _seconds(alerts, "--max-ahead", None, "ignore readings timed further ahead of their arrival")
 
     feed = command(commands.feed, _kafka, _stream)
     _source(feed, ALERT_TOPICS)
@@ -74,7 +75,7 @@ def _pairs(parser: ArgumentParser, flag: str, form: str, purpose: str) -> None:
     parser.add_argument(flag, type=_pair, action="append", default=[], metavar=form, help=note)
 
 
-def _seconds(parser: ArgumentParser, flag: str, default: int, purpose: str) -> None:
+def _seconds(parser: ArgumentParser, flag: str, default: int | None, purpose: str) -> None:
     note = f"{purpose} (default: {default})"
     parser.add_argument(flag, type=int, default=default, metavar="SECONDS", help=note)
 

@@ -13,7 +13,7 @@ from airwarden.operators.windows import Windowing
 from airwarden.plans.catalog import all_queries
 from airwarden.sources.rule_files import load_rules, read_rule_files, require_accepted
 from airwarden.sources.topics import FileTopics, KafkaTopics, Topics
-from airwarden.streaming.alerts import start_alert_job
+from airwarden.streaming.alerts import AlertOptions, start_alert_job
 from airwarden.streaming.feed import alert_feed, start_alert_feed
 from airwarden.streaming.live_rules import start_reloading_alert_job
 from airwarden.streaming.runs import StreamRun, wait_for
@@ -44,12 +44,13 @@ def open_topics(location: str, args: Namespace, max_per_batch: int | None = None
 def alerts(spark: SparkSession, args: Namespace) -> None:
     """Stream readings, average them in sliding windows and publish an alert per matching rule."""
     source, sink = open_topics(args.source, args, args.max_per_batch), open_topics(args.sink, args)
-    options = {"topics": args.topics, "routes": _routes(args), "windowing": _windowing(args)}
+    windowing = Windowing(args.window, args.slide, args.lateness)
+    options = AlertOptions(args.topics, _routes(args), windowing, args.max_ahead)
     run = _stream_run(args)
     if args.rule_folder:
-        query = start_reloading_alert_job(spark, source, sink, run, args.rule_folder, **options)
+        query = start_reloading_alert_job(spark, source, sink, run, args.rule_folder, options)
     else:
-        query = start_alert_job(spark, source, sink, run, _rules(spark, args), **options)
+        query = start_alert_job(spark, source, sink, run, _rules(spark, args), options)
     wait_for(query)
 
 
@@ -72,7 +73,8 @@ def publish(spark: SparkSession, args: Namespace) -> None:
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Publish the alerts of every window of a table of readings; safe to repeat."""
     readings, sink = _readings(spark, args), open_topics(args.sink, args)
-    publishing.backfill_alerts(readings, _rules(spark, args), sink, _routes(args), _windowing(args))
+    windowing = Windowing(args.window, args.slide)
+    publishing.backfill_alerts(readings, _rules(spark, args), sink, _routes(args), windowing)
 
 
 def forward(spark: SparkSession, args: Namespace) -> None:
@@ -112,9 +114,5 @@ def _routes(args: Namespace) -> Routes:
     return {topic: codes.split(",") for topic, codes in args.route} or STANDARD_ROUTES
 
 
-def _windowing(args: Namespace) -> Windowing:
-    return Windowing(args.window, args.slide, getattr(args, "lateness", None))
-
-
 def _stream_run(args: Namespace) -> StreamRun:
     return StreamRun(args.checkpoint, args.catch_up, f"{args.interval} seconds")

@@ -17,7 +17,7 @@ from airwarden.operators.windows import window_means
 from airwarden.operators.wire import decode_alerts, decode_readings, header
 from airwarden.plans.delivery import Workspace, topic_readings_in_halves
 from airwarden.sources import storage
-from airwarden.sources.rule_files import RuleFileError, revision_of, write_rule_files
+from airwarden.sources.rule_files import revision_of, write_rule_files
 from airwarden.sources.tables import read_table, stream_table, table_path
 from airwarden.sources.topics import FileTopics
 from airwarden.streaming import alerts
@@ -29,6 +29,9 @@ from airwarden.streaming.runs import StreamRun, running, wait_for
 # The reading time at which the job is stopped, or has its rules changed.
 CHANGEOVER = datetime(2025, 3, 6, 4)
 
+# A data folder's table of reading records holds nothing else, whatever its topics are called.
+_ANY_TOPIC = alerts.AlertOptions(topics=())
+
 _ALERT = ("topic", "window_start", "window_end", "t_avg", "h_avg", "code", "message")
 
 
@@ -81,13 +84,10 @@ def stream_alerts_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     sink = FileTopics(space.output)
     rules = read_table(spark, data_dir, "alert_rules")
     with _split_at_changeover(spark, data_dir) as replay:
-        source = replay.as_topics()
+        start = partial(alerts.start_alert_job, spark, replay.as_topics(), sink, space.catch_up())
         for run_no in (1, 2):
             replay.deliver(run_no)
-            query = alerts.start_alert_job(
-                spark, source, sink, space.catch_up(), rules, topics=(), headers={"run_no": run_no}
-            )
-            wait_for(query)
+            wait_for(start(rules, _ANY_TOPIC, headers={"run_no": run_no}))
     return _published(spark, sink, header("run_no").cast("int").alias("run_no"))
 
 
@@ -97,15 +97,11 @@ def stream_alerts_rule_change(spark: SparkSession, data_dir: str) -> DataFrame:
     sink, rule_file = FileTopics(space.output), space.path("rules.csv")
     revisions = _newest_revisions(spark, data_dir, 2)
     with _split_at_changeover(spark, data_dir) as replay:
-        source = replay.as_topics()
+        start = partial(alerts.start_alert_job, spark, replay.as_topics(), sink, space.catch_up())
         for run_no, revision in ((1, revisions[-1]), (2, revisions[0])):
             storage.write_text(spark, rule_file, revision.csv_text)
             replay.deliver(run_no)
-            stamp = {"revision_id": revision.revision_id}
-            query = alerts.start_alert_job(
-                spark, source, sink, space.catch_up(), rule_file, topics=(), headers=stamp
-            )
-            wait_for(query)
+            wait_for(start(rule_file, _ANY_TOPIC, headers={"revision_id": revision.revision_id}))
     return _published(spark, sink, header("revision_id").cast("bigint").alias("revision_id"))
 
 
@@ -122,7 +118,7 @@ def stream_live_rule_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     write_rule_files(revisions, rule_folder, keep=is_older)
     with _split_at_changeover(spark, data_dir) as replay:
         query = start_reloading_alert_job(
-            spark, replay.as_topics(), sink, StreamRun(space.checkpoint), rule_folder, topics=()
+            spark, replay.as_topics(), sink, StreamRun(space.checkpoint), rule_folder, _ANY_TOPIC
         )
         with running(query):
             replay.deliver_to(query, 1)
@@ -195,7 +191,7 @@ def _alerts_for_topic(spark: SparkSession, data_dir: str, topic: str) -> DataFra
 def _run_alert_job(space: Workspace, data_dir: str, rule_file: str | None) -> DataFrame:
     source, sink = FileTopics(table_path(data_dir, "reading_records")), FileTopics(space.output)
     run = space.catch_up()
-    wait_for(alerts.start_alert_job(space.spark, source, sink, run, rule_file, topics=()))
+    wait_for(alerts.start_alert_job(space.spark, source, sink, run, rule_file, _ANY_TOPIC))
     return _published(space.spark, sink)
 
 
@@ -205,9 +201,7 @@ def _published(spark: SparkSession, topics: FileTopics, *leading: Column) -> Dat
 
 def _newest_revisions(spark: SparkSession, data_dir: str, count: int) -> list[Row]:
     revisions = newest_revisions(read_table(spark, data_dir, "rule_files"), count).collect()
-    if not revisions:
-        raise RuleFileError(f"no rule file has been saved in {data_dir}")
-    return revisions
+    return revisions or [Row(revision_id=None, csv_text="")]
 
 
 def _split_at_changeover(spark: SparkSession, data_dir: str) -> AbstractContextManager[Replay]:

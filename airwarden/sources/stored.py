@@ -18,11 +18,15 @@ from airwarden.sources.tables import conform, empty_table
 
 @dataclass(frozen=True)
 class BatchTable:
-    """An append-only table with one subfolder per numbered batch. A batch lands only once."""
+    """An append-only table with one subfolder per numbered batch. A batch lands only once.
+
+    Within a batch, rows are filed by the columns `partition_by`, which must end the schema.
+    """
 
     spark: SparkSession
     path: str
     schema: str
+    partition_by: Sequence[str] = ()
 
     def has(self, batch_no: int) -> bool:
         """Whether that batch has landed."""
@@ -37,7 +41,7 @@ class BatchTable:
         """Add `rows` as that batch, unless it is there already. Fits `foreachBatch`."""
         if not self.has(batch_no):
             draft = f"{self.path}/_drafts/{uuid.uuid4().hex}"
-            conform(rows, self.schema).write.parquet(draft)
+            conform(rows, self.schema).write.partitionBy(*self.partition_by).parquet(draft)
             storage.move(self.spark, draft, self._folder(batch_no))
         else:
             # A replayed micro-batch must still be computed, or its state would not be saved.

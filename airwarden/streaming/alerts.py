@@ -5,6 +5,7 @@ a stream that has gone quiet therefore stay open, and an empty window raises not
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from airwarden.operators.wire import READINGS_TOPIC, decode_readings, encode_ale
 from airwarden.sources.rule_files import load_rules
 from airwarden.sources.storage import snapshot
 from airwarden.sources.topics import Topics
+from airwarden.streaming.means import clock_fault
 from airwarden.streaming.outputs import append_to_table
 from airwarden.streaming.runs import State, StreamRun
 
@@ -36,19 +38,41 @@ BUILDING_ALERT = """
 SUSTAINED_ALERT = "code string, window_start timestamp_ntz, t_avg double, h_avg double"
 
 
+@dataclass(frozen=True)
+class AlertOptions:
+    """What the alert job reads, how it averages, and where each code goes.
+
+    With `max_ahead_s`, a reading timed more than that after its record was appended is ignored.
+    Otherwise one clock that runs ahead closes all windows up to its time.
+    """
+
+    topics: Sequence[str] = (READINGS_TOPIC,)
+    routes: Routes = field(default_factory=lambda: STANDARD_ROUTES)
+    windowing: Windowing = STANDARD_WINDOWS
+    max_ahead_s: int | None = None
+
+
+STANDARD_OPTIONS = AlertOptions()
+
+
+def closed_windows(spark: SparkSession, source: Topics, options: AlertOptions) -> DataFrame:
+    """The stream of final window means over all sensors."""
+    readings = decode_readings(source.stream(spark, options.topics))
+    if options.max_ahead_s is not None:
+        readings = readings.where(clock_fault(options.max_ahead_s, "appended_at").isNull())
+    return window_means(readings, windowing=options.windowing)
+
+
 def start_alert_job(
     spark: SparkSession,
     source: Topics,
     sink: Topics,
     run: StreamRun,
     rules: DataFrame | str | None = None,
-    *,
-    topics: Sequence[str] = (READINGS_TOPIC,),
-    routes: Routes = STANDARD_ROUTES,
-    windowing: Windowing = STANDARD_WINDOWS,
+    options: AlertOptions = STANDARD_OPTIONS,
     headers: Mapping[str, object] | None = None,
 ) -> StreamingQuery:
-    """Average the readings in `topics` over all sensors, and publish one alert per match.
+    """Average the readings in `source` over all sensors, and publish one alert per match.
 
     `rules` is a rule table, the path of a rule file, or None for the built-in rules. They are
     held for the whole run; to change them, stop the job and start it on the same checkpoint,
@@ -57,8 +81,7 @@ def start_alert_job(
     All alert topics are fed by one query, so the input is read and aggregated once.
     """
     held = snapshot(rules) if isinstance(rules, DataFrame) else load_rules(spark, rules)
-    readings = decode_readings(source.stream(spark, topics))
-    alerts = routed_alerts(window_means(readings, windowing=windowing), held, routes)
+    alerts = routed_alerts(closed_windows(spark, source, options), held, options.routes)
     stamps = {key: F.lit(value) for key, value in (headers or {}).items()}
     return run.start(spark, sink.stream_writer(encode_alerts(alerts, **stamps)), State.SMALL)
 

@@ -9,7 +9,7 @@ the provisional results and the state. Results and state land together, in one r
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,6 +19,11 @@ from airwarden.streaming.runs import StreamRun
 Step = Callable[[DataFrame, DataFrame], DataFrame]
 
 
+def carry_table(spark: SparkSession, path: str, schema: str) -> BatchTable:
+    """A table of `schema` and `settled`. Unsettled rows lie apart, so readers skip old ones."""
+    return BatchTable(spark, path, f"{schema}, settled boolean", ["settled"])
+
+
 def start_with_carry(
     stream: DataFrame, table: BatchTable, step: Step, run: StreamRun
 ) -> StreamingQuery:

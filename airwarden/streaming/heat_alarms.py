@@ -16,7 +16,7 @@ from airwarden.operators.ordered import with_block, with_running
 from airwarden.operators.windows import STANDARD_WINDOWS
 from airwarden.sources.stored import BatchTable
 from airwarden.sources.tables import conform
-from airwarden.streaming.carry import current_rows, start_with_carry
+from airwarden.streaming.carry import carry_table, current_rows, start_with_carry
 from airwarden.streaming.runs import StreamRun
 
 HEAT_ALARM = """
@@ -25,7 +25,7 @@ HEAT_ALARM = """
 """
 
 # A stored row is an alarm, a point to carry into the next micro-batch, or both.
-_STORED = f"{HEAT_ALARM}, ts timestamp_ntz, temperature double, weight bigint, settled boolean"
+_STORED = f"{HEAT_ALARM}, ts timestamp_ntz, temperature double, weight bigint"
 
 _POINT = ("sensor_id", "ts", "temperature", "weight")
 
@@ -52,7 +52,7 @@ STANDARD_HYSTERESIS = Hysteresis()
 
 def heat_alarm_table(spark: SparkSession, path: str) -> BatchTable:
     """The table that `start_heat_alarms` maintains. Read it with `read_heat_alarms`."""
-    return BatchTable(spark, path, _STORED)
+    return carry_table(spark, path, _STORED)
 
 
 def read_heat_alarms(table: BatchTable) -> DataFrame:

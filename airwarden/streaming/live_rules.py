@@ -1,7 +1,6 @@
 """The alert job with rules that can be replaced while it runs."""
 
 import logging
-from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airwarden.jobs.publishing import unpublished
 from airwarden.operators.rule_csv import check_rule_files
-from airwarden.operators.rules import STANDARD_ROUTES, Routes, routed_alerts
-from airwarden.operators.windows import STANDARD_WINDOWS, Windowing, window_means
-from airwarden.operators.wire import READINGS_TOPIC, decode_readings, encode_alerts
-from airwarden.sources.rule_files import RuleFileError, load_rules, read_rule_files
+from airwarden.operators.rules import default_rules, routed_alerts
+from airwarden.operators.wire import encode_alerts
+from airwarden.sources.rule_files import load_rules, read_rule_files
 from airwarden.sources.topics import Topics
+from airwarden.streaming.alerts import STANDARD_OPTIONS, AlertOptions, closed_windows
 from airwarden.streaming.runs import State, StreamRun
 
 log = logging.getLogger(__name__)
@@ -25,17 +24,18 @@ class RuleFolder:
 
     To change the rules, save a new file under a later name, such as the date and time; write
     it elsewhere and move it in, so that it is never seen half written. A file that fails
-    `check_rule_files` is passed over. To roll back, remove the newest file.
+    `check_rule_files` is passed over. To roll back, remove the newest file. Until a first file
+    has been accepted, the built-in rules apply.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
         self.rule_file: str | None = None
-        self.rules: DataFrame | None = None
+        self.rules = default_rules(spark)
         self.refresh()
-        if self.rules is None:
-            raise RuleFileError(f"{folder} holds no acceptable rule file")
+        if self.rule_file is None:
+            log.warning("%s holds no accepted rule file; alerting by the built-in rules", folder)
 
     def refresh(self) -> None:
         """Look for a newer file. If the folder has no accepted file, the held rules stay."""
@@ -53,10 +53,7 @@ def start_reloading_alert_job(
     sink: Topics,
     run: StreamRun,
     rule_folder: str,
-    *,
-    topics: Sequence[str] = (READINGS_TOPIC,),
-    routes: Routes = STANDARD_ROUTES,
-    windowing: Windowing = STANDARD_WINDOWS,
+    options: AlertOptions = STANDARD_OPTIONS,
 ) -> StreamingQuery:
     """Like `start_alert_job`, but each micro-batch uses the current rules of a `RuleFolder`.
 
@@ -66,21 +63,21 @@ def start_reloading_alert_job(
     current = RuleFolder(spark, rule_folder)
     may_be_replay = True
 
-    def publish(closed_windows: DataFrame, batch_no: int) -> None:
+    def publish(means: DataFrame, _batch_no: int) -> None:
         nonlocal may_be_replay
         # Counting saves the state of every partition, even if no rule then needs the windows.
-        closed_windows.persist()
+        means.persist()
         try:
-            if closed_windows.count():
+            if means.count():
                 current.refresh()
-                alerts = routed_alerts(closed_windows, current.rules, routes)
-                if may_be_replay and batch_no > 0:
-                    alerts = unpublished(alerts, sink, routes)
+                alerts = routed_alerts(means, current.rules, options.routes)
+                if may_be_replay:
+                    alerts = unpublished(alerts, sink, options.routes)
                 sink.publish(encode_alerts(alerts, rule_file=F.lit(current.rule_file)))
         finally:
-            closed_windows.unpersist()
+            means.unpersist()
         may_be_replay = False
 
     sink.prepare(spark)
-    means = window_means(decode_readings(source.stream(spark, topics)), windowing=windowing)
-    return run.start(spark, means.writeStream.foreachBatch(publish), State.SMALL)
+    writer = closed_windows(spark, source, options).writeStream.foreachBatch(publish)
+    return run.start(spark, writer, State.SMALL)

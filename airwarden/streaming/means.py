@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airwarden import schemas
-from airwarden.functions.times import seconds
+from airwarden.functions.times import MICROS_PER_SECOND, micros_between
 from airwarden.operators.windows import (
     STANDARD_WINDOWS,
     Windowing,
@@ -47,9 +47,9 @@ def start_final_means(
     return append_to_table(means, WINDOW_MEAN, output, run, State.SMALL)
 
 
-def clock_fault(tolerance_s: int = STANDARD_WINDOWS.lateness_s) -> Column:
-    """Why a reading's time cannot be trusted, given its `received_at`; null if it can."""
-    too_early = F.col("ts") > F.col("received_at") + seconds(tolerance_s)
+def clock_fault(tolerance_s: int, arrival: str = "received_at") -> Column:
+    """Why a reading's time cannot be trusted, given its `arrival`; null if it can."""
+    too_early = micros_between(F.col(arrival), F.col("ts")) > tolerance_s * MICROS_PER_SECOND
     return F.when(F.col("ts").isNull(), "no_time").when(too_early, "clock_ahead")
 
 

@@ -8,18 +8,18 @@ from airwarden.functions.metrics import has
 from airwarden.functions.times import HOUR, floor_time, seconds
 from airwarden.sources.stored import BatchTable
 from airwarden.sources.tables import conform
-from airwarden.streaming.carry import current_rows, start_with_carry
+from airwarden.streaming.carry import carry_table, current_rows, start_with_carry
 from airwarden.streaming.runs import StreamRun
 
 SILENCE = "sensor_id int, last_seen timestamp_ntz, resumed_at timestamp_ntz"
 
 # A stored row is a span of activity, from `active_from` to `last_seen`, and what followed it.
-_STORED = f"{SILENCE}, active_from timestamp_ntz, is_silence boolean, settled boolean"
+_STORED = f"{SILENCE}, active_from timestamp_ntz, is_silence boolean"
 
 
 def silence_table(spark: SparkSession, path: str) -> BatchTable:
     """The table that `start_silence_watch` maintains. Read it with `read_silences`."""
-    return BatchTable(spark, path, _STORED)
+    return carry_table(spark, path, _STORED)
 
 
 def read_silences(table: BatchTable) -> DataFrame:

@@ -94,9 +94,9 @@ def write_awkward_tables(folder: Path) -> None:
 
 
 def write_empty_tables(folder: Path) -> None:
-    """Write a new deployment's tables: no rows, but for one rule file without rules."""
+    """Write a new deployment's tables, which have no rows."""
     for name in _COLUMNS:
-        _write(folder, name, [(1, _ARCHIVE_START, RULE_HEADER)] if name == "rule_files" else [])
+        _write(folder, name, [])
 
 
 def _write(folder: Path, name: str, rows: list[tuple]) -> None:

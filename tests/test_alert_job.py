@@ -7,7 +7,6 @@ import pytest
 from airwarden import schemas
 from airwarden.operators.rules import default_rules
 from airwarden.operators.wire import decode_alerts, header
-from airwarden.sources.rule_files import RuleFileError
 from airwarden.sources.topics import FileTopics
 from airwarden.streaming import alerts
 from airwarden.streaming.feed import FEED_ALERT, start_alert_feed
@@ -90,6 +89,19 @@ def test_new_rules_apply_to_the_windows_that_were_open_at_the_stop(spark, rig, t
     assert_rows(published(rig, "window_start", "t_avg", "message"), expected)
 
 
+def test_a_run_without_any_rules_still_keeps_the_open_windows(spark, rig):
+    rig.run(alert_job(rig, table(spark, schemas.RULE, [])), reading_records(spark, READINGS[:4]))
+    rig.run(alert_job(rig), reading_records(spark, READINGS[4:]))
+    assert_rows(published(rig), ALERTS[2:])
+
+
+def test_a_guarded_job_ignores_a_clock_that_runs_ahead(spark, rig):
+    guarded = partial(alert_job(rig), options=alerts.AlertOptions(max_ahead_s=600))
+    rig.run(guarded, reading_records(spark, hot(10**8)))
+    rig.run(guarded, reading_records(spark, READINGS))
+    assert_rows(published(rig), ALERTS)
+
+
 def test_a_feed_that_is_started_before_the_first_alert_receives_them_all(spark, rig, tmp_path):
     job = alert_job(rig)(StreamRun(str(rig.checkpoint)))
     with running(job):
@@ -109,19 +121,17 @@ def test_a_running_job_takes_up_a_good_rule_file_and_ignores_a_bad_one(spark, ri
     folder.mkdir()
     ends = FileTopics(rig.inbox), FileTopics(rig.output)
     start = partial(start_reloading_alert_job, spark, *ends, rule_folder=str(folder))
-    with pytest.raises(RuleFileError):
-        rig.run(start)
-
-    (folder / "1.csv").write_text(heat_rule("first"))
+    edits = [("1.csv", "a,b", [0, 40]), ("2 b.csv", "second", [70]), ("3.csv", "c,d", [100])]
     query = start(StreamRun(str(rig.checkpoint)))
     with running(query):
-        for name, message, times in (("2.csv", "too,many", (0, 40)), ("3 b.csv", "third", (70,))):
+        for name, message, times in edits:
             (folder / name).write_text(heat_rule(message))
             rig.send(reading_records(spark, hot(*times)))
             drain(query)
     rig.forget_last_commit()
     rig.run(start)
-    assert_rows(published(rig, "window_start", "message"), [(at(-30), "first"), (at(0), "third")])
+    expected = [(at(-30), "It's too hot"), (at(0), "second"), (at(30), "second")]
+    assert_rows(published(rig, "window_start", "message"), expected)
 
 
 def test_a_streak_alerts_once_at_its_fourth_window_even_across_a_restart(spark, rig):
