@@ -43,14 +43,15 @@ def build_parser() -> ArgumentParser:
 
     feed = command(commands.feed, _kafka, _stream)
     _source(feed, ALERT_TOPICS)
-    feed.add_argument("--output", help="the Parquet table to append to (default: print)")
+    preview = f"print up to {commands.PRINTED_ROWS} alerts of each micro-batch"
+    feed.add_argument("--output", help=f"the Parquet table to append to (default: {preview})")
 
     publish = command(commands.publish, _readings, _sink, _kafka)
     publish.add_argument("--topic", default=READINGS_TOPIC, help="(default: %(default)s)")
 
     command(commands.backfill, _readings, _sink, _kafka, _rules, _routes, _windows)
 
-    _source(command(commands.forward, _sink, _kafka, _routes), [])
+    _source(command(commands.forward, _sink, _kafka, _stream, _routes), [])
 
     check_rules = command(commands.check_rules, _routes)
     check_rules.add_argument("path", help="a rule file, or a folder of them")
@@ -76,7 +77,7 @@ def _pairs(parser: ArgumentParser, flag: str, form: str, purpose: str) -> None:
 
 
 def _seconds(parser: ArgumentParser, flag: str, default: int | None, purpose: str) -> None:
-    note = f"{purpose} (default: {default})"
+    note = purpose if default is None else f"{purpose} (default: {default})"
     parser.add_argument(flag, type=int, default=default, metavar="SECONDS", help=note)
 
 

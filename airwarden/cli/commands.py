@@ -14,7 +14,7 @@ from airwarden.plans.catalog import all_queries
 from airwarden.sources.rule_files import load_rules, read_rule_files, require_accepted
 from airwarden.sources.topics import FileTopics, KafkaTopics, Topics
 from airwarden.streaming.alerts import AlertOptions, start_alert_job
-from airwarden.streaming.feed import alert_feed, start_alert_feed
+from airwarden.streaming.feed import alert_feed, start_alert_feed, start_forwarding
 from airwarden.streaming.live_rules import start_reloading_alert_job
 from airwarden.streaming.runs import StreamRun, wait_for
 
@@ -24,7 +24,7 @@ KAFKA_SCHEME = "kafka://"
 USERNAME_VARIABLE = "AIRWARDEN_KAFKA_USERNAME"
 PASSWORD_VARIABLE = "AIRWARDEN_KAFKA_PASSWORD"
 
-_PRINTED_ROWS = 1000
+PRINTED_ROWS = 1000
 
 
 def open_topics(location: str, args: Namespace, max_per_batch: int | None = None) -> Topics:
@@ -61,7 +61,7 @@ def feed(spark: SparkSession, args: Namespace) -> None:
         query = start_alert_feed(spark, source, args.output, run, args.topics)
     else:
         console = alert_feed(source.stream(spark, args.topics)).writeStream.format("console")
-        query = run.start(spark, console.options(truncate=False, numRows=_PRINTED_ROWS))
+        query = run.start(spark, console.options(truncate=False, numRows=PRINTED_ROWS))
     wait_for(query)
 
 
@@ -78,18 +78,19 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
 
 
 def forward(spark: SparkSession, args: Namespace) -> None:
-    """Publish the alerts of other sites' topics to the central ones, routed by code."""
-    records = open_topics(args.source, args).read(spark, args.topics)
-    publishing.forward_alerts(records, open_topics(args.sink, args), _routes(args))
+    """Stream the alerts of other sites' topics to the central ones, routed by code."""
+    source, sink = open_topics(args.source, args, args.max_per_batch), open_topics(args.sink, args)
+    records = source.stream(spark, args.topics)
+    wait_for(start_forwarding(records, sink, _stream_run(args), _routes(args)))
 
 
 def check_rules(spark: SparkSession, args: Namespace) -> None:
     """Check rule files, and fail unless all of them are fit for use."""
     files = read_rule_files(spark, args.path)
-    check_rule_files(files, _routes(args)).show(_PRINTED_ROWS, truncate=False)
+    check_rule_files(files, _routes(args)).show(PRINTED_ROWS, truncate=False)
     bad_lines = bad_rule_lines(files)
     if not bad_lines.isEmpty():
-        bad_lines.show(_PRINTED_ROWS, truncate=False)
+        bad_lines.show(PRINTED_ROWS, truncate=False)
     require_accepted(files, args.path)
 
 

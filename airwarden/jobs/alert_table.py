@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airwarden.functions.metrics import has
+from airwarden.functions.times import DAY, period_number
 from airwarden.operators.wire import decode_alerts
 from airwarden.sources.stored import UpsertTable
 from airwarden.sources.tables import conform
@@ -25,7 +26,7 @@ class AlertTable:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = UpsertTable(spark, path, _STORED, F.col("window_start").cast("date"))
+        self._table = UpsertTable(spark, path, _STORED, period_number("window_start", DAY))
 
     def load(self, records: DataFrame, load_id: str) -> None:
         """Merge alert records that no other load holds. Repeating a `load_id` does nothing."""

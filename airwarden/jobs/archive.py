@@ -64,7 +64,7 @@ class ArchiveTiers:
     """Hourly and daily summaries of each sensor's valid values, as two stored tables."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        day = F.col("bucket_start").cast("date")
+        day = period_number("bucket_start", DAY)
         self.hours = UpsertTable(spark, f"{path}/hour", BUCKET, day)
         self.days = UpsertTable(spark, f"{path}/day", BUCKET, day)
 
@@ -86,9 +86,8 @@ class ArchiveTiers:
 
     def read(self) -> DataFrame:
         """Both tiers, told apart by `tier`, with each metric's count, extremes and mean."""
-        tiers = self.hours.read().select(F.lit("hour").alias("tier"), "*").union(
-            self.days.read().select(F.lit("day"), "*")
-        )
+        hours = self.hours.read().select(F.lit("hour").alias("tier"), "*")
+        tiers = hours.union(self.days.read().select(F.lit("day"), "*"))
         for prefix in _PREFIX_OF.values():
             mean = F.try_divide(f"{prefix}_sum", f"{prefix}_count")
             tiers = tiers.withColumn(f"{prefix}_sum", mean)

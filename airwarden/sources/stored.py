@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from airwarden.sources import storage
 from airwarden.sources.tables import conform, empty_table
 
+# Partition numbers wrap around, so that readings from wild clocks cannot make ever more of them.
+MAX_PARTITIONS = 2**16
+
 
 @dataclass(frozen=True)
 class BatchTable:
@@ -74,7 +77,7 @@ class _Commit:
 class UpsertTable:
     """A table whose rows can be updated. A merge rewrites only the partitions that it touches.
 
-    `partition` gives each row a date or a number that is never null, and must depend on the
+    `partition` gives each row an integer, such as its day, that is never null and depends on the
     row's key alone. A commit file names the current folder of every partition. Of two writers
     that race, the second fails.
     """
@@ -83,7 +86,7 @@ class UpsertTable:
         self.spark = spark
         self.path = path
         self.schema = schema
-        self._partition = partition.cast("string")
+        self._partition = F.pmod(partition, F.lit(MAX_PARTITIONS)).cast("string")
         self._known = _Commit()
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:

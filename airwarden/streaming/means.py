@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airwarden import schemas
-from airwarden.functions.times import MICROS_PER_SECOND, micros_between
+from airwarden.functions.times import DAY, MICROS_PER_SECOND, micros_between, period_number
 from airwarden.operators.windows import (
     STANDARD_WINDOWS,
     Windowing,
@@ -75,7 +75,7 @@ def start_clock_quarantine(
 
 def current_means_table(spark: SparkSession, path: str) -> UpsertTable:
     """The table that `start_current_means` maintains, partitioned by day."""
-    return UpsertTable(spark, path, CURRENT_MEAN, F.col("window_start").cast("date"))
+    return UpsertTable(spark, path, CURRENT_MEAN, period_number("window_start", DAY))
 
 
 def start_current_means(

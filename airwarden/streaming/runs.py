@@ -13,13 +13,16 @@ from airwarden.sources import storage
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _STREAMING = "spark.sql.streaming"
+_PROVIDER = f"{_STREAMING}.stateStore.providerClass"
 _ENGINE = "org.apache.spark.sql.execution.streaming"
 
 _STATE_ON_DISK = {
-    f"{_STREAMING}.stateStore.providerClass": f"{_ENGINE}.state.RocksDBStateStoreProvider",
+    _PROVIDER: f"{_ENGINE}.state.RocksDBStateStoreProvider",
     f"{_STREAMING}.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the rows of state would cost a lookup before every write.
     f"{_STREAMING}.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A join then keeps one database per partition instead of four.
+    f"{_STREAMING}.join.stateFormatVersion": "3",
 }
 
 # On a mounted file system the default manager starts a process for every rename.
@@ -67,7 +70,7 @@ class StreamRun:
     ) -> StreamingQuery:
         """Start `writer`. `preferred` settings apply where the session has not set its own."""
         defaults = {_PARTITIONS: str(spark.sparkContext.defaultParallelism), **(preferred or {})}
-        if state is State.LARGE:
+        if state is State.LARGE and spark.conf.get(_PROVIDER, None) is None:
             defaults |= _STATE_ON_DISK
         if storage.is_mounted(spark, self.checkpoint):
             defaults |= _MOUNTED_CHECKPOINTS

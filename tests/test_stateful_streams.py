@@ -9,11 +9,13 @@ import pytest
 
 from airwarden import schemas
 from airwarden.streaming import feed, heat_alarms, intake, sensors, silences
-from tests.builders import at, reading_json, readings, table
+from tests.builders import Rig, at, reading_json, readings, table
 from tests.comparison import assert_rows
 
 ALERT = "topic string, code string, window_start timestamp_ntz"
 
+IN_MEMORY_STATE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+
 
 def alerts(spark, topic, code, starts):
     return table(spark, ALERT, [(topic, code, at(start)) for start in starts])
@@ -24,6 +26,16 @@ def signs_of_life(spark, times_by_sensor):
     return readings(spark, rows)
 
 
+def test_records_land_byte_for_byte_and_once_after_a_crash(spark, rig):
+    sent = [(2, 9, at(0), b"\x00key", b"\xff{", None, "t"), (2, 11, at(1), None, None, None, "t")]
+    landing = intake.landing_table(spark, rig.output)
+    start = partial(intake.start_landing, rig.stream(schemas.RECORD), landing)
+    for record in sent:
+        rig.run(start, table(spark, schemas.RECORD, [record]))
+        rig.forget_last_commit()
+    assert_rows(landing.read(), [(*record, batch_no) for batch_no, record in enumerate(sent)])
+
+
 def test_retries_are_recognised_after_a_restart(spark, rig):
     text = reading_json(1, at(0), 30, 50).encode()
 
@@ -48,7 +60,11 @@ def test_the_wait_between_notifications_lasts_across_a_restart(spark, rig):
     assert_rows(rig.read(feed.NOTIFICATION).drop("topic"), expected)
 
 
-def test_compound_alerts_pair_up_once_across_a_restart(spark, rig):
+@pytest.mark.parametrize("provider", [None, IN_MEMORY_STATE])
+def test_compound_alerts_pair_up_once_across_a_restart(spark, tmp_path, provider):
+    rig = Rig(spark.newSession(), tmp_path)
+    if provider:
+        rig.spark.conf.set("spark.sql.streaming.stateStore.providerClass", provider)
     start = partial(feed.start_compound_alerts, rig.stream(ALERT), rig.output)
     hot = alerts(spark, "a.b.temperature_alerts", "104", [0, 0])
     rig.run(start, hot, alerts(spark, "elsewhere.humidity_alerts", "101", [0]))
