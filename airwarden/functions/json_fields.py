@@ -33,16 +33,16 @@ def read_object(text: Column, layout: str, read: Callable[[Column], Column]) ->
     """Parse `text` once as `layout`, and `read` the result: null unless it is one whole object.
 
     The text is parsed as the first item of a two-item array. The parser reaches the second
-    item only if the object is complete and nothing follows it. A text with a `]` could have
-    closed that array itself, and must also come out as the only item of another.
+    item only if the object is complete and nothing follows it. As it recovers from some syntax
+    errors, and a text could close the array itself, it must also scan as an array's only item.
     """
 
     def framed(ending: str) -> Column:
         return F.concat(F.lit("["), F.try_validate_utf8(text), F.lit(ending))
 
     def first_if_whole(items: Column) -> Column:
-        stays_inside = ~text.contains("]") | (F.json_array_length(framed("]")) == 1)
-        return F.when((F.size(items) == 2) & stays_inside, F.get(items, 0))
+        is_whole = (F.size(items) == 2) & (F.json_array_length(framed("]")) == 1)
+        return F.when(is_whole, F.get(items, 0))
 
     parsed = F.array(F.from_json(framed(",null]"), f"array<{layout}>", _STANDARD_JSON))
     return F.transform(F.transform(parsed, first_if_whole), read)[0]

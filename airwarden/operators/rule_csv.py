@@ -19,6 +19,9 @@ _CELLS = ", ".join(f"{name} string" for name in RULE_COLUMNS)
 # A quote inside a quoted cell is doubled, and a carriage return on its own ends no line.
 _DIALECT = {"escape": '"', "lineSep": "\n"}
 
+_AFTER_COMMA = r',((?:[^,"]++|"[^"]*+"?)*+)'
+_QUOTED_PART = r'"((?:[^"]++|"")*+)"?'
+
 # Stricter than a cast, which would read the typos `40F` and `40d` as 40.
 _NUMBER = r"(?i)\A\s*[+-]?(?:(?:\d+\.?\d*|\.\d+)(?:e[+-]?\d+)?|nan|inf|infinity)\s*\z"
 
@@ -27,13 +30,21 @@ def _lines() -> Column:
     return F.array_remove(F.split("csv_text", r"\r?\n"), "")
 
 
+def _raw_cells(line: Column) -> Column:
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_AFTER_COMMA))
+
+
 def _cells(line: Column) -> Column:
-    return F.from_csv(line, _CELLS, _DIALECT)
+    # Spark's parser honours a quote only at the very start of a cell, not after a space.
+    def quoted_whole(cell: Column) -> Column:
+        return F.format_string('"%s"', F.regexp_replace(cell, _QUOTED_PART, "$1"))
+
+    regular = F.array_join(F.transform(_raw_cells(line), quoted_whole), ",")
+    return F.from_csv(regular, _CELLS, _DIALECT)
 
 
 def _has_all_cells(line: Column) -> Column:
-    outside_quotes = F.regexp_replace(line, r'"[^"]*"?', "")
-    return F.regexp_count(outside_quotes, F.lit(",")) == len(RULE_COLUMNS) - 1
+    return F.array_size(_raw_cells(line)) == len(RULE_COLUMNS)
 
 
 def _typed(cell: Column, kind: str) -> Column:

@@ -76,9 +76,9 @@ _RULE_FILES = [
 ]
 
 
-def write_awkward_tables(folder: Path) -> None:
-    """Write all six tables into `folder`; they are the same every time."""
-    rng = random.Random(7)
+def write_awkward_tables(folder: Path, seed: int = 7) -> None:
+    """Write all six tables into `folder`; the same `seed` gives the same rows."""
+    rng = random.Random(seed)
     places = [(i, [1, 1, 1, 2, None][i % 5], [0, -1, None][i % 3], "room") for i in range(-3, 13)]
     tables = {
         "readings": list(_archive(rng)),

@@ -25,6 +25,8 @@ def test_cells_bind_by_position_and_fail_one_by_one(spark):
         "x,4O,40F,1,2, 104 ,сухо,extra": (None, None, None, 1.0, 2.0, " 104 ", "сухо"),
         "2147483648,1": (None, 1.0, None, None, None, None, None),
         '#1,,,,,"",C:\\rooms': (None, None, None, None, None, None, "C:\\rooms"),
+        '3,,,,, "a,b" ,x"y,"z"!"': (3, None, None, None, None, " a,b ", "xy,z!"),
+        f'4,,,,,,"{"a, " * 9000}"': (4, None, None, None, None, None, "a, " * 9000),
         " ": (None,) * 7,
     }
     text = "\r\n\n".join(["", SWAPPED_HEADER, *lines, DRY])

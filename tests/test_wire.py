@@ -74,6 +74,7 @@ def test_what_is_not_one_whole_object_decodes_to_nothing(spark):
         payload(temperature="NaN"),
         payload(temperature="041"),
         payload(more=","),
+        payload(time='"2024-01-01 00:00:05\n'),
         payload(more=',"note":"?"').encode().replace(b"?", b"\xff"),
     ]
     expected = {**dict.fromkeys(broken, (*NOTHING, False)), "{}": (*NOTHING, True)}
