@@ -8,11 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
-from airwarden.settings import BROADCAST_LIMIT, SALTS
+from airwarden.settings import BROADCAST_LIMIT, ROWS_PER_SALT, STREAM_SALTS
 
 _SLOT_BYTES = 8
 _HASH_ENTRY_BYTES = 32
 
+# A key that is not among this many hottest holds too small a share of the rows to matter.
+_MAX_HOT_KEYS = 10_000
+
 
 def _width(field: StructField) -> Column:
     if isinstance(field.dataType, (StringType, BinaryType)):
@@ -30,14 +33,6 @@ def fits_broadcast(side: DataFrame) -> bool:
     return (side.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_LIMIT.of(side.sparkSession)
 
 
-def with_salt(rows: DataFrame) -> DataFrame:
-    """Add `salt`, which spreads the rows of one key evenly, even if they are identical.
-
-    It is taken from the input partition, so a retried task gives each row the same salt.
-    """
-    return rows.withColumn("salt", F.spark_partition_id() % SALTS.of(rows.sparkSession))
-
-
 def lookup(
     facts: DataFrame,
     side: DataFrame,
@@ -49,8 +44,8 @@ def lookup(
     """Join `facts`, a table or a stream, to the table `side` on equal `on` and `condition`.
 
     A side that is measured to be small is broadcast, and the facts are not shuffled at all.
-    A larger one is copied once per salt, so that no task receives all the facts of a hot key;
-    adaptive skew handling would not do, as it is off in stateful streams.
+    A larger one is joined on a salted key, so that no task receives all the facts of a hot key.
+    Adaptive skew handling would not do, as it is off in streams and ahead of some aggregations.
 
     `how` is an inner or left join of any kind. Measuring evaluates `side`, so checkpoint it
     first if it is costly, or pass `small` if `fits_broadcast` has already been asked.
@@ -59,8 +54,7 @@ def lookup(
     if fits_broadcast(side) if small is None else small:
         side = F.broadcast(side)
     else:
-        salts = F.sequence(F.lit(0), F.lit(SALTS.of(facts.sparkSession) - 1))
-        facts, side = with_salt(facts), side.withColumn("salt", F.explode(salts))
+        facts, side = _salted(facts, side, keys)
         keys.append("salt")
     renamed = {key: f"side_{key}" for key in keys}
     tests = [F.col(key) == F.col(other) for key, other in renamed.items()]
@@ -68,3 +62,33 @@ def lookup(
         tests.append(condition)
     joined = facts.join(side.withColumnsRenamed(renamed), reduce(and_, tests), how)
     return joined.drop("salt", *renamed.values())
+
+
+def _salted(facts: DataFrame, side: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Give each fact one of its key's salts, and copy the side's rows for all of them.
+
+    A table's hot keys are counted, and only they get more than one salt. A stream's cannot be
+    known in advance, so all its keys are treated alike.
+    """
+    spark, n_salts = facts.sparkSession, F.col("n_salts")
+    hot = None if facts.isStreaming else _hot_keys(facts, keys)
+
+    def with_salt_count(rows: DataFrame) -> DataFrame:
+        if hot is None:
+            return rows.withColumn("n_salts", F.lit(STREAM_SALTS.of(spark)))
+        return rows.join(F.broadcast(hot), keys, "left").fillna({"n_salts": 1})
+
+    # The input partition spreads even identical rows, and is the same when a task is retried.
+    one_salt, all_salts = F.spark_partition_id() % n_salts, F.sequence(F.lit(0), n_salts - 1)
+    return (
+        with_salt_count(facts).select(*facts.columns, one_salt.alias("salt")),
+        with_salt_count(side).select(*side.columns, F.explode(all_salts).alias("salt")),
+    )
+
+
+def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
+    """The hottest keys and their `n_salts`, fixed so that both sides of a join agree on them."""
+    spark = facts.sparkSession
+    n_salts = F.ceil(F.count("*") / ROWS_PER_SALT.of(spark)).alias("n_salts")
+    hot = facts.groupBy(*keys).agg(n_salts).where(F.col("n_salts") > 1)
+    return spark.createDataFrame(hot.orderBy(F.desc("n_salts")).limit(_MAX_HOT_KEYS).toArrow())

@@ -105,9 +105,9 @@ def with_running(
 
 
 def in_overlapping_blocks(
-    windows: DataFrame, time: str, back_s: int, block_s: int = BLOCK_S
+    rows: DataFrame, time: str, back_s: int, block_s: int = BLOCK_S
 ) -> DataFrame:
-    """Prepare rows on a grid of times for a window function that looks at most `back_s` back.
+    """Prepare rows that crowd no block for a window function that looks at most `back_s` back.
 
     Adds `micros` (the time as a number), `block` and `owned`. Rows near a border are copied
     into the next block with `owned` false: partition the window by key and `block`, and keep
@@ -118,7 +118,7 @@ def in_overlapping_blocks(
         shifted = F.col("micros") + shift_s * MICROS_PER_SECOND
         return floor_quotient(shifted, block_s * MICROS_PER_SECOND)
 
-    timed = windows.withColumn("micros", epoch_micros(F.col(time)))
+    timed = rows.withColumn("micros", epoch_micros(F.col(time)))
     copied = timed.withColumn("block", F.explode(F.sequence(block_at(0), block_at(back_s))))
     return copied.withColumn("owned", F.col("block") == block_at(0))
 
@@ -150,6 +150,7 @@ def collapse_runs(
         def previous(name: str) -> Column:
             return F.lag(name).over(in_order)
 
+        # Two runs of the same block were kept apart for a reason, so they never join later.
         joins = (previous("block") != F.col("block")) == across_blocks
         for name in constant:
             joins &= previous(name) == F.col(name)
@@ -167,6 +168,7 @@ def collapse_runs(
 
     pieces = points.withColumns({"run_start": F.col(time), "run_end": F.col(time)})
     local = fold(pieces, "block", across_blocks=False).where(F.col("at_border") | wanted)
+    # Border runs share the null lane; the others pass through in the lane of their block.
     laned = local.withColumn("lane", F.when(~F.col("at_border"), F.col("block")))
     runs = fold(laned, "lane", across_blocks=True).where(wanted)
     return runs.select(*keys, *constant, "run_start", "run_end", *measures)

@@ -20,8 +20,11 @@ class Setting:
 # A side of a join that measures more bytes than this is not broadcast.
 BROADCAST_LIMIT = Setting("spark.airwarden.broadcastLimitBytes", 64 * 2**20)
 
-# The number of tasks that a hot key is spread over.
-SALTS = Setting("spark.airwarden.salts", 32)
+# In a join that is shuffled instead, a hot key of a table is split into portions of this size.
+ROWS_PER_SALT = Setting("spark.airwarden.rowsPerSalt", 1_000_000)
+
+# Every key of a stream is then split into this many portions.
+STREAM_SALTS = Setting("spark.airwarden.streamSalts", 32)
 
 # A block of one sensor's history is cut finer if it has more sub-second times than this.
 BLOCK_ROWS = Setting("spark.airwarden.blockRows", 100_000)

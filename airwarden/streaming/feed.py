@@ -19,7 +19,6 @@ from airwarden.functions.times import (
     seconds,
 )
 from airwarden.jobs.publishing import rerouted
-from airwarden.operators.joins import with_salt
 from airwarden.operators.rules import STANDARD_ROUTES, Routes
 from airwarden.operators.windows import STANDARD_WINDOWS, with_event_time
 from airwarden.operators.wire import decode_alerts
@@ -75,12 +74,13 @@ def start_forwarding(
 def distinct_alerts(alerts: DataFrame, lateness_s: int) -> DataFrame:
     """Each `topic`, `code` and `event_time` (the window start) of a stream of alerts once.
 
-    Copies are dropped per salt first, so one alert delivered without end floods no task.
+    Copies are dropped per input partition first, so an endlessly repeated alert floods no task.
     """
     identity = ["topic", "code", "event_time"]
     usable = alerts.where(has("window_start", "code"))
     timed = with_event_time(usable, "window_start", lateness_s).select(*identity)
-    return with_salt(timed).dropDuplicates().select(*identity).dropDuplicates()
+    spread = timed.withColumn("salt", F.spark_partition_id())
+    return spread.dropDuplicates().select(*identity).dropDuplicates()
 
 
 def _notifier(wait_micros: int) -> Callable:

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import HealthCheck, Phase, settings
 from pyspark.sql import SparkSession
 
-from airwarden.settings import BLOCK_ROWS, BROADCAST_LIMIT
+from airwarden.settings import BLOCK_ROWS, BROADCAST_LIMIT, ROWS_PER_SALT
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
 from tests.builders import Rig
 
@@ -56,13 +56,17 @@ def data_dir(tmp_path_factory: pytest.TempPathFactory) -> Callable[[str], str]:
 
 @pytest.fixture
 def no_broadcasts(spark: SparkSession) -> Iterator[None]:
-    """Make every side of a join count as too large to broadcast."""
-    limits = (BROADCAST_LIMIT.key, "spark.sql.autoBroadcastJoinThreshold")
-    for limit in limits:
-        spark.conf.set(limit, "-1")
+    """Make every side of a join count as too large to broadcast, and a few rows as a hot key."""
+    limits = {
+        BROADCAST_LIMIT.key: "-1",
+        ROWS_PER_SALT.key: "8",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    for key, value in limits.items():
+        spark.conf.set(key, value)
     yield
-    for limit in limits:
-        spark.conf.unset(limit)
+    for key in limits:
+        spark.conf.unset(key)
 
 
 @pytest.fixture
