@@ -33,14 +33,19 @@ class RuleFolder:
         self.folder = folder
         self.rule_file: str | None = None
         self.rules = default_rules(spark)
+        self._listing: set[str] = set()
         self.refresh()
         if self.rule_file is None:
             log.warning("%s holds no accepted rule file; alerting by the built-in rules", folder)
 
     def refresh(self) -> None:
         """Look for a newer file. If the folder has no accepted file, the held rules stay."""
-        verdicts = check_rule_files(read_rule_files(self.spark, self.folder))
-        newest = verdicts.where("accepted").agg(F.max("rule_file")).first()[0]
+        files = read_rule_files(self.spark, self.folder)
+        listing = set(files.inputFiles())
+        if listing == self._listing:
+            return
+        self._listing = listing
+        newest = check_rule_files(files).where("accepted").agg(F.max("rule_file")).first()[0]
         if newest is not None and newest != self.rule_file:
             self.rules = load_rules(self.spark, unquote(newest))
             self.rule_file = newest
