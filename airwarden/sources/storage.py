@@ -60,16 +60,21 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small UTF-8 file."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file."""
     files, located = _locate(spark, path)
     stream = files.create(located, True)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file."""
+    write_bytes(spark, path, text.encode())
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small UTF-8 file."""
     files, located = _locate(spark, path)
@@ -123,3 +128,10 @@ def snapshot(rows: DataFrame) -> DataFrame:
     """
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def written_table(rows: DataFrame, folder: str) -> DataFrame:
+    """Like `snapshot`, as compressed Parquet in `folder`: for bulky rows read column by column."""
+    path = f"{folder}/table-{uuid.uuid4().hex}"
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
