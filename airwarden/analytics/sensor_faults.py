@@ -1,5 +1,7 @@
 """Finding faulty sensors: missing, unregistered, out of time, frozen or jumpy."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -108,13 +110,14 @@ def spikes(
     """Valid temperatures more than `jump` from their sensor's mean over the `history_s` before.
 
     A reading's own time is not part of its history, which must hold `min_history` readings.
+    The comparison is exact in decimal, so a jump of just `jump` is never a spike.
     """
     usable = readings.where(has("sensor_id", "ts") & is_valid("temperature"))
     flagged = (
         trailing_means(usable.withColumnRenamed("temperature", "value"), history_s)
         .withColumnRenamed("value", "temperature")
         .where(F.col("n_history") >= min_history)
-        .where(F.abs(F.col("temperature") - F.col("baseline")) > jump)
+        .where(F.abs("excess") > F.col("n_history") * F.lit(Decimal(str(jump))))
         .select("sensor_id", "ts", "temperature", "baseline", "n_history", "copies")
     )
     return repeat_rows(flagged, "copies")

@@ -1,6 +1,8 @@
 """The mean of each sensor's recent past, exact however many readings that past holds.
 
-Spark adds a sliding frame up afresh for every row, so running totals are used instead.
+Spark adds a sliding frame up afresh for every row, so running totals are used instead. They are
+decimals, which add and subtract without rounding. A value that has left the history therefore
+leaves no trace, and the result is the same however the readings are cut into blocks.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,8 +17,8 @@ from airwarden.operators.ordered import (
     with_running,
 )
 
-# Multiples of one part in this many add up without rounding.
-_EXACT_PARTS = 1024
+# A value below 1,000 to 15 places, a count of readings, and a total that holds their product.
+_VALUE, _COUNT, _TOTAL = "decimal(18, 15)", "decimal(15, 0)", "decimal(34, 15)"
 
 _RESULT = ("sensor_id", "ts", "value", "copies", "n_history", "total")
 
@@ -25,7 +27,8 @@ def trailing_means(values: DataFrame, history_s: int) -> DataFrame:
     """Each distinct `sensor_id`, `ts` and `value` with its number of `copies` and its history.
 
     The history is the sensor's values from `history_s` before `ts` up to, but without, `ts`.
-    `n_history` counts them and `baseline` is their mean.
+    `n_history` counts them and `baseline` is their mean. `excess` is `n_history` times the value's
+    difference from that mean, as an exact decimal. Values must be smaller than 1,000.
     """
     crowded = crowded_blocks(values, ["sensor_id"], "ts")
     if crowded is None:
@@ -34,7 +37,15 @@ def trailing_means(values: DataFrame, history_s: int) -> DataFrame:
         calm = lookup(values, crowded, ["sensor_id"], "left_anti")
         busy = lookup(values, crowded, ["sensor_id"], "left_semi")
         totals = _within_blocks(calm, history_s).union(_across_blocks(busy, history_s))
-    return totals.withColumn("baseline", F.try_divide("total", "n_history")).drop("total")
+    measures = {
+        "baseline": F.try_divide(F.col("total").cast("double"), "n_history"),
+        "excess": _value_times("n_history") - F.col("total"),
+    }
+    return totals.withColumns(measures).drop("total")
+
+
+def _value_times(count: str) -> Column:
+    return F.col("value").cast(_VALUE) * F.col(count).cast(_COUNT)
 
 
 def _distinct(values: DataFrame) -> DataFrame:
@@ -47,11 +58,14 @@ def _within_blocks(values: DataFrame, history_s: int) -> DataFrame:
     before_now = in_order.rangeBetween(Window.unboundedPreceding, -1)
     too_old = in_order.rangeBetween(Window.unboundedPreceding, -history_s * MICROS_PER_SECOND - 1)
 
-    def over_history(amount: Column) -> Column:
-        return F.sum(amount).over(before_now) - F.coalesce(F.sum(amount).over(too_old), F.lit(0))
+    def over_history(amount: Column, kind: str) -> Column:
+        so_far, expired = (F.sum(amount).over(frame).cast(kind) for frame in (before_now, too_old))
+        return so_far - F.coalesce(expired, F.lit(0))
 
-    copies = F.col("copies")
-    totals = {"n_history": over_history(copies), "total": over_history(copies * F.col("value"))}
+    totals = {
+        "n_history": over_history(F.col("copies"), "bigint"),
+        "total": over_history(_value_times("copies"), _TOTAL),
+    }
     blocked = in_overlapping_blocks(_distinct(values), "ts", history_s)
     return blocked.withColumns(totals).where("owned").select(*_RESULT)
 
@@ -67,8 +81,6 @@ def _across_blocks(values: DataFrame, history_s: int) -> DataFrame:
         return events.withColumn("ts", from_epoch_micros(F.col("micros")))
 
     events = as_events(_distinct(values), copies)
-    # Only the small remainder is ever rounded, so a busy hour leaves no trace in later totals.
-    exact_part = F.rint(value * _EXACT_PARTS) / _EXACT_PARTS
     totals = with_running(
         with_block(events, as_events(values, F.lit(1)), ["sensor_id"], "ts"),
         ["sensor_id"],
@@ -76,8 +88,7 @@ def _across_blocks(values: DataFrame, history_s: int) -> DataFrame:
         F.col("block"),
         F.sum,
         n_history=copies,
-        exact_total=copies * exact_part,
-        remainder=copies * (value - exact_part),
+        total=_value_times("copies"),
     )
-    total = F.col("exact_total") + F.col("remainder")
+    total = F.col("total").cast(_TOTAL)
     return totals.where(copies > 0).withColumn("total", total).select(*_RESULT)

@@ -145,7 +145,7 @@ def test_trailing_means_are_the_same_for_calm_and_for_crowded_sensors(spark):
         expected.append((sensor, at(now), value, copies, fmean(past) if past else None))
     timed = [(sensor, at(time), value) for sensor, time, value in rows]
     values = table(spark, "sensor_id int, ts timestamp_ntz, value double", timed)
-    assert_rows(trailing_means(values, 5).drop("n_history"), expected)
+    assert_rows(trailing_means(values, 5).drop("n_history", "excess"), expected)
 
 
 def test_repeated_rows_come_in_full_number(spark):
