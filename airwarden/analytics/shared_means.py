@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airwarden.functions.metrics import MEAN_OF, METRICS, finite, has, is_finite, per_metric
@@ -23,8 +23,10 @@ from airwarden.sources.storage import snapshot
 # The built-in codes that mean "too low"; the other two mean "too high".
 _LOW_CODES = ("101", "103")
 
-# Keeps rounding from discarding a value that lies exactly on a clipping limit.
+# These keep rounding from discarding a value that lies exactly on a clipping limit: the first is in
+# degrees, and the second a share of the values' range, for when that is vast.
 _CLIP_SLACK = 1e-6
+_RELATIVE_CLIP_SLACK = 1e-14
 
 
 def balanced_means(readings: DataFrame, windowing: Windowing = STANDARD_WINDOWS) -> DataFrame:
@@ -141,36 +143,58 @@ def clipped_means(
     """
     start = windowing.over("ts")["start"].alias("window_start")
     usable = readings.where(is_finite("temperature"))
-    histogram = snapshot(usable.groupBy(start, F.col("temperature").alias("value")).count())
-
-    def summarise(values: DataFrame, *keys: str) -> DataFrame:
-        value, count = F.col("value"), F.col("count")
-        mean = F.sum(value * count) / F.sum(count)
-        variance = F.greatest(F.sum(value * value * count) / F.sum(count) - mean * mean, F.lit(0.0))
-        reach = sigmas * F.sqrt(variance) + _CLIP_SLACK
-        return snapshot(
-            values.groupBy(*keys).agg(
-                F.sum(count).alias("n_kept"),
-                mean.alias("t_clipped"),
-                F.greatest(F.min(value), mean - reach).alias("keep_from"),
-                F.least(F.max(value), mean + reach).alias("keep_to"),
-                (F.greatest(mean - F.min(value), F.max(value) - mean) > reach).alias("has_outlier"),
-            )
-        )
-
+    kept = snapshot(usable.groupBy(start, F.col("temperature").alias("value")).count())
     original = ["window_start", "n_values", "t_avg"]
 
     def report(windows: DataFrame, passes: int) -> DataFrame:
         return windows.select(*original, "n_kept", "t_clipped", F.lit(passes).alias("n_rounds"))
 
-    still_kept = F.col("value").between(F.col("keep_from"), F.col("keep_to"))
-    current = summarise(histogram, "window_start").withColumns(
+    current = _clipping_limits(kept, ["window_start"], sigmas).withColumns(
         {"n_values": F.col("n_kept"), "t_avg": F.col("t_clipped")}
     )
     finished = []
     while len(finished) < max_passes and not current.where("has_outlier").isEmpty():
         finished.append(report(current.where(~F.col("has_outlier")), len(finished)))
-        limits = current.where("has_outlier").select(*original, "keep_from", "keep_to")
-        kept = lookup(histogram, limits, ["window_start"], condition=still_kept)
-        current = summarise(kept, *original)
+        within = F.abs(_scaled_value() - F.col("centre")) <= F.col("reach")
+        values, limits = kept.select("window_start", "value", "count"), current.where("has_outlier")
+        survivors = lookup(values, limits, ["window_start"], condition=within)
+        kept = snapshot(survivors.select(*original, "value", "count"))
+        current = _clipping_limits(kept, original, sigmas)
     return reduce(DataFrame.union, finished, report(current, len(finished)))
+
+
+def _scaled_value() -> Column:
+    """A value on the scale that runs from -1 to 1 between its window's extremes."""
+    return F.coalesce(F.try_divide(F.col("value") - F.col("middle"), "half_range"), F.lit(0.0))
+
+
+def _clipping_limits(histogram: DataFrame, keys: list[str], sigmas: float) -> DataFrame:
+    """Each window's count and mean, and on its own scale the `centre` and `reach` of what stays.
+
+    On that scale squares neither overflow nor cancel, however large or close the values are.
+    """
+    value, count, scaled = F.col("value"), F.col("count"), _scaled_value()
+    low, high = F.min(value), F.max(value)
+    scale = {"middle": low / 2 + high / 2, "half_range": high / 2 - low / 2}
+    scales = histogram.groupBy("window_start").agg(*[c.alias(name) for name, c in scale.items()])
+
+    def mean_of(term: Column) -> Column:
+        return F.sum(term * count) / F.sum(count)
+
+    centre, plain_mean = mean_of(scaled), mean_of(value)
+    deviation = F.sqrt(F.greatest(mean_of(scaled * scaled) - centre * centre, F.lit(0.0)))
+    slack = F.greatest(F.try_divide(F.lit(_CLIP_SLACK), "half_range"), F.lit(_RELATIVE_CLIP_SLACK))
+    reach = sigmas * deviation + slack
+    furthest = F.greatest(centre - F.min(scaled), F.max(scaled) - centre)
+    scaled_back = F.col("middle") + F.col("half_range") * centre
+    return snapshot(
+        lookup(histogram, scales, ["window_start"])
+        .groupBy(*keys, *scale)
+        .agg(
+            F.sum(count).alias("n_kept"),
+            F.when(is_finite(plain_mean), plain_mean).otherwise(scaled_back).alias("t_clipped"),
+            centre.alias("centre"),
+            reach.alias("reach"),
+            (furthest > reach).alias("has_outlier"),
+        )
+    )

@@ -15,9 +15,9 @@ TEMPERATURE_LIMITS = (-300, 300)
 HUMIDITY_LIMITS = (0, 100)
 
 
-def is_finite(name: str) -> Column:
+def is_finite(value: Column | str) -> Column:
     """False for NaN and the infinities, null for null."""
-    return F.abs(name) < math.inf
+    return F.abs(value) < math.inf
 
 
 def finite(name: str) -> Column:
@@ -39,6 +39,11 @@ def valid(metric: str) -> Column:
     return F.when(is_valid(metric), F.col(metric))
 
 
+def clamped_mean(name: str) -> Column:
+    """The mean of finite values, held between their extremes, so that of equal ones is exact."""
+    return F.least(F.greatest(F.avg(name), F.min(name)), F.max(name))
+
+
 def has(*names: str) -> Column:
     """True if none of the named columns is null."""
     present = F.col(names[0]).isNotNull()
