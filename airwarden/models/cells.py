@@ -7,7 +7,7 @@ has one cell an hour, so whatever is built on cells has no hot sensors to worry
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airwarden.functions.metrics import has, is_valid
+from airwarden.functions.metrics import clamped_mean, has, is_valid
 from airwarden.functions.times import (
     HOUR,
     MICROS_PER_SECOND,
@@ -28,7 +28,7 @@ def hourly_cells(readings: DataFrame, *more: Column) -> DataFrame:
     return (
         readings.where(has("sensor_id") & is_valid("temperature"))
         .groupBy("sensor_id", floor_time("ts", HOUR).alias("hour_start"))
-        .agg(F.avg("temperature").alias("cell"), *more)
+        .agg(clamped_mean("temperature").alias("cell"), *more)
     )
 
 

@@ -8,12 +8,15 @@ split, neither of which a random start can promise. Only the four centres leave
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airwarden.functions.metrics import MEAN_OF
+from airwarden.functions.metrics import MEAN_OF, clamped_mean
 from airwarden.models.anomalies import complete_readings
 from airwarden.sources.storage import snapshot
 
 N_CLIMATES = 4
 
+# Means that spread by less than this share of their level differ only in how they were rounded.
+_CONSTANT_BELOW = 1e-13
+
 Centres = dict[int, tuple[float, float]]
 
 
@@ -23,7 +26,7 @@ def cluster_climates(readings: DataFrame, unsettled_share: float = 0.005) -> Dat
     Distances are measured after standardising both means. The search ends when no more than
     `unsettled_share` of the sensors lie nearer to another cluster's centre than to their own.
     """
-    means = [F.avg(metric).alias(mean) for metric, mean in MEAN_OF.items()]
+    means = [clamped_mean(metric).alias(mean) for metric, mean in MEAN_OF.items()]
     points = _standardised(snapshot(complete_readings(readings).groupBy("sensor_id").agg(*means)))
 
     assignment = (F.col("x") > 0).cast("int") * 2 + (F.col("y") > 0).cast("int")
@@ -42,10 +45,10 @@ def cluster_climates(readings: DataFrame, unsettled_share: float = 0.005) -> Dat
 
 def _standardised(sensors: DataFrame) -> DataFrame:
     scales = sensors.agg(*[F.struct(F.avg(m), F.stddev_pop(m)) for m in MEAN_OF.values()]).first()
-    axes = {
-        axis: (F.col(mean) - centre) / spread if spread else F.lit(0.0)
-        for axis, mean, (centre, spread) in zip("xy", MEAN_OF.values(), scales, strict=True)
-    }
+    axes = {}
+    for axis, mean, (centre, spread) in zip("xy", MEAN_OF.values(), scales, strict=True):
+        varies = spread and spread > _CONSTANT_BELOW * abs(centre)
+        axes[axis] = (F.col(mean) - centre) / spread if varies else F.lit(0.0)
     return sensors.withColumns(axes)
 
 
@@ -59,13 +62,9 @@ def _distances(centres: Centres) -> Column:
 
 def _centres(points: DataFrame, assignment: Column, moved: Column) -> tuple[Centres, float]:
     """The mean point of each non-empty cluster, and the share of points that have `moved`."""
-
-    def middle(axis: str) -> Column:
-        # Clamping makes the centre of identical points exactly that point.
-        return F.least(F.greatest(F.avg(axis), F.min(axis)), F.max(axis)).alias(axis)
-
+    middle = [clamped_mean(axis).alias(axis) for axis in "xy"]
     summary = points.groupBy(assignment.alias("cluster_no")).agg(
-        middle("x"), middle("y"), F.count("*").alias("size"), F.count_if(moved).alias("n_moved")
+        *middle, F.count("*").alias("size"), F.count_if(moved).alias("n_moved")
     )
     clusters = summary.collect()
     share = sum(row.n_moved for row in clusters) / max(1, sum(row.size for row in clusters))

@@ -1,60 +1,106 @@
-"""The work of one task in the search for zones: correlating two shards of hourly series."""
+"""The work of one task in the search for zones: correlating two shards of hourly series.
+
+The series arrive one block of hours after another. Only six sums for each pair of sensors are kept
+between blocks, so memory does not grow with the length of the history.
+"""
+
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import attrgetter
 
 import numpy as np
 import pandas as pd
 
 LINKED = "sensor_id bigint, root bigint, n_links bigint"
 
-# A variance below this share of the mean square is rounding error: the series is constant.
-_CONSTANT_BELOW = 1e-12
+# Which two shards a row is meant for.
+MEETING = ("building_id", "low", "high")
+
+# A series is constant if its variance is rounding error: below the first share of its mean square
+# around its origin, or below the second share of the square of that origin.
+_NOISE_OF_SUMS = 1e-12
+_NOISE_OF_CELLS = 1e-26
 
 
 def compare_shards(
-    rows: pd.DataFrame, min_correlation: float, min_shared_hours: int
-) -> pd.DataFrame:
+    chunks: Iterator[pd.DataFrame], min_correlation: float, min_shared_hours: int
+) -> Iterator[pd.DataFrame]:
     """A `LINKED` row for each sensor that has a link between the shards `low` and `high`.
 
-    `root` is the lowest sensor that these links connect it to.
+    Rows must be sorted by `MEETING` and then by `block`. `root` is the lowest sensor that the links
+    between these two shards connect a sensor to.
     """
-    rows = rows.sort_values("sensor_id")
-    series = _as_matrix(rows)
-    left, right = ((rows["shard"] == rows[side]).to_numpy() for side in ("low", "high"))
-    correlation, shared_hours = _correlate(series[left], series[right])
-
-    links = np.zeros((len(rows), len(rows)), dtype=bool)
-    links[np.ix_(left, right)] = (correlation >= min_correlation) & (
-        shared_hours >= min_shared_hours
-    )
+    rows = (row for chunk in chunks for row in chunk.itertuples(index=False))
+    for (_, low, high), meeting in groupby(rows, attrgetter(*MEETING)):
+        left, right = _Shard(low), _Shard(high)
+        sums = _add_up(meeting, left, right)
+        correlation = _correlate(sums, np.array(left.origins)[:, None], np.array(right.origins))
+        ours, theirs = np.nonzero((correlation >= min_correlation) & (sums[0] >= min_shared_hours))
+        if len(ours):
+            yield _summarise(np.take(list(left.places), ours), np.take(list(right.places), theirs))
+
+
+class _Shard:
+    """The sensors of one shard that have come up so far, and the origin of each one's scale."""
+
+    def __init__(self, number: int) -> None:
+        self.number = number
+        self.places: dict[int, int] = {}
+        self.origins: list[float] = []
+
+    def take(self, block: list, hours: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the shard's sensors in `block`, and their cells by `hours`, NaN if none."""
+        own = [row for row in block if row.shard == self.number]
+        series = np.full((len(own), len(hours)), np.nan)
+        for cells, row in zip(series, own):
+            if row.sensor_id not in self.places:
+                self.places[row.sensor_id] = len(self.origins)
+                self.origins.append(np.median(row.cells))
+            origin = self.origins[self.places[row.sensor_id]]
+            cells[hours.searchsorted(row.hours)] = row.cells - origin
+        return np.array([self.places[row.sensor_id] for row in own], dtype=int), series
+
+
+def _add_up(meeting: Iterable, left: _Shard, right: _Shard) -> np.ndarray:
+    """For each pair, the number of shared hours and their sums of x, y, xx, yy and xy."""
+    sums = np.zeros((6, 0, 0))
+    for _, rows in groupby(meeting, attrgetter("block")):
+        block = list(rows)
+        hours = np.unique(np.concatenate([row.hours for row in block]))
+        (ours, x), (theirs, y) = left.take(block, hours), right.take(block, hours)
+        has_x, has_y = np.isfinite(x).astype(float), np.isfinite(y.T).astype(float)
+        x, y = np.nan_to_num(x), np.nan_to_num(y.T)
+        newcomers = np.subtract((6, len(left.places), len(right.places)), sums.shape)
+        if newcomers.any():
+            sums = np.pad(sums, [(0, count) for count in newcomers])
+        factors = (has_x, has_y), (x, has_y), (has_x, y), (x * x, has_y), (has_x, y * y), (x, y)
+        for total, (by_hour, by_sensor) in zip(sums, factors):
+            total[np.ix_(ours, theirs)] += by_hour @ by_sensor
+    return sums
+
+
+def _correlate(sums: np.ndarray, x_origins: np.ndarray, y_origins: np.ndarray) -> np.ndarray:
+    """Pearson's correlation over the shared hours, NaN if either series is constant in them."""
+    n, x, y, xx, yy, xy = sums
+
+    def spread(total: np.ndarray, squares: np.ndarray, origins: np.ndarray) -> np.ndarray:
+        found = n * squares - total**2
+        noise = _NOISE_OF_SUMS * n * squares + _NOISE_OF_CELLS * (n * origins) ** 2
+        return np.where(found > noise, found, np.nan)
+
+    return (n * xy - x * y) / np.sqrt(spread(x, xx, x_origins) * spread(y, yy, y_origins))
+
+
+def _summarise(ours: np.ndarray, theirs: np.ndarray) -> pd.DataFrame:
+    ids, ends = np.unique(np.append(ours, theirs), return_inverse=True)
+    links = np.zeros((len(ids), len(ids)), dtype=bool)
+    links[ends[: len(ours)], ends[len(ours) :]] = True
     links |= links.T
     np.fill_diagonal(links, False)
-
-    ids = rows["sensor_id"].to_numpy()
     found = {"sensor_id": ids, "root": ids[_lowest_reachable(links)], "n_links": links.sum(axis=1)}
     return pd.DataFrame(found)[found["n_links"] > 0]
 
 
-def _as_matrix(rows: pd.DataFrame) -> np.ndarray:
-    """Sensors by hours: each sensor's cells around its own mean, and NaN where it has none."""
-    sensor = np.repeat(np.arange(len(rows)), [len(hours) for hours in rows["hours"]])
-    hour, distinct_hours = pd.factorize(np.concatenate(rows["hours"].tolist()))
-    series = np.full((len(rows), len(distinct_hours)), np.nan)
-    series[sensor, hour] = np.concatenate(rows["cells"].tolist())
-    return series - np.nanmean(series, axis=1, keepdims=True)
-
-
-def _correlate(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pearson's correlation over the shared hours, NaN for a constant series, and their number."""
-    x, has_x = np.nan_to_num(left), np.isfinite(left).astype(float)
-    y, has_y = np.nan_to_num(right.T), np.isfinite(right.T).astype(float)
-    shared = has_x @ has_y
-    sum_x, sum_y = x @ has_y, has_x @ y
-    square_x, square_y = shared * (x**2 @ has_y), shared * (has_x @ y**2)
-    spread_x, spread_y = square_x - sum_x**2, square_y - sum_y**2
-    vary = (spread_x > _CONSTANT_BELOW * square_x) & (spread_y > _CONSTANT_BELOW * square_y)
-    scale = np.sqrt(np.where(vary, spread_x * spread_y, np.nan))
-    return (shared * (x @ y) - sum_x * sum_y) / scale, shared
-
-
 def _lowest_reachable(links: np.ndarray) -> np.ndarray:
     lowest = np.arange(len(links), dtype=np.int32)
     while True:

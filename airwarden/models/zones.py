@@ -3,14 +3,18 @@
 Two sensors are correlated over the hours that they share, which differ from pair to pair. No
 index can rule a pair out under that definition, so the search is made cheap and even instead.
 A building is cut into shards of bounded size, and one task compares two shards by matrix
-products. It returns link counts and a spanning forest, never the pairs or links themselves.
+products over one block of hours at a time. It returns link counts and a spanning forest, never the
+pairs or links themselves.
 """
 
+from collections.abc import Iterator
+
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airwarden.functions.times import floor_quotient
 from airwarden.models import correlation
 from airwarden.models.cells import hour_number, hourly_cells, housed_sensors
 from airwarden.operators.components import link_to_lowest
@@ -18,6 +22,7 @@ from airwarden.operators.joins import lookup
 from airwarden.sources.storage import snapshot
 
 SENSORS_PER_SHARD = 1024
+HOURS_PER_BLOCK = 1024
 
 # The module travels with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(correlation)
@@ -29,26 +34,28 @@ def find_zones(
     min_correlation: float = 0.95,
     min_shared_hours: int = 24,
     sensors_per_shard: int = SENSORS_PER_SHARD,
+    hours_per_block: int = HOURS_PER_BLOCK,
 ) -> DataFrame:
     """Every housed sensor with its `zone_id`, `zone_size` and `n_links`.
 
     Sensors of one building are linked if their hourly cells share `min_shared_hours` and reach
     `min_correlation` over them. A zone is all that links connect, named by its lowest sensor.
+    A series that is constant over the shared hours, like that of a frozen probe, links to nothing.
     """
 
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        return correlation.compare_shards(rows, min_correlation, min_shared_hours)
+    def compare(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return correlation.compare_shards(chunks, min_correlation, min_shared_hours)
 
     housed = housed_sensors(sensors)
-    series = _hourly_series(readings).where(F.size("hours") >= min_shared_hours)
     meetings = (
         _with_shard(housed, sensors_per_shard)
-        .join(series, "sensor_id")
+        .join(_hourly_series(readings, hours_per_block), "sensor_id")
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)))
         .withColumns({"low": F.least("shard", "partner"), "high": F.greatest("shard", "partner")})
-        .groupBy("building_id", "low", "high")
+        .repartition(*correlation.MEETING)
+        .sortWithinPartitions(*correlation.MEETING, "block")
     )
-    linked = snapshot(meetings.applyInPandas(compare, correlation.LINKED))
+    linked = snapshot(meetings.mapInPandas(compare, correlation.LINKED))
 
     forest = linked.where(F.col("root") < F.col("sensor_id")).select("sensor_id", "root")
     members = link_to_lowest(forest.toDF("node", "root")).toDF("sensor_id", "zone_id")
@@ -66,11 +73,12 @@ def find_zones(
     )
 
 
-def _hourly_series(readings: DataFrame) -> DataFrame:
-    """One row per sensor, with one entry an hour in the arrays `hours` and `cells`."""
+def _hourly_series(readings: DataFrame, hours_per_block: int) -> DataFrame:
+    """One row per sensor and `block`, with one entry an hour in the arrays `hours` and `cells`."""
     entries = F.collect_list(F.struct(hour_number().alias("hours"), F.col("cell").alias("cells")))
-    series = hourly_cells(readings).groupBy("sensor_id").agg(entries.alias("series"))
-    return series.select("sensor_id", "series.hours", "series.cells")
+    block = floor_quotient(hour_number(), hours_per_block).alias("block")
+    series = hourly_cells(readings).groupBy("sensor_id", block).agg(entries.alias("series"))
+    return series.select("sensor_id", "block", "series.hours", "series.cells")
 
 
 def _with_shard(housed: DataFrame, sensors_per_shard: int) -> DataFrame:

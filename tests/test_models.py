@@ -6,12 +6,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from airwarden import schemas
 from airwarden.functions.times import utc_literal
 from airwarden.models import anomalies, calibration, climates, forecasting, zones
 from airwarden.plans.catalog import statement_of
 from airwarden.plans.learning import queries as learning
 from airwarden.sources.tables import read_table
-from tests.builders import at, readings
+from tests.builders import at, readings, table
 from tests.comparison import assert_matches_sql, assert_rows
 
 PREDICTORS = [forecasting.forecast_temperature, forecasting.predict_heat]
@@ -97,8 +98,36 @@ def test_a_building_too_large_for_one_task_gets_the_same_biases(spark, data_dir)
 
 
 @pytest.mark.parametrize("data", ["sf0.01", "awkward"])
-def test_zones_are_the_same_when_buildings_are_cut_into_shards(spark, data_dir, data):
+def test_zones_are_the_same_when_cut_into_shards_and_blocks(spark, data_dir, data):
     folder = data_dir(data)
-    found = zones.find_zones(*tables(spark, folder), sensors_per_shard=3)
+    found = zones.find_zones(*tables(spark, folder), sensors_per_shard=3, hours_per_block=7)
     assert not found.where("zone_size > 2").isEmpty()
     assert_matches_sql(found, statement_of(learning.sensor_zones), folder)
+
+
+@pytest.mark.parametrize("hours_per_block", [5, 1024])
+def test_frozen_probes_link_to_nothing(spark, hours_per_block):
+    def temperature(sensor, hour, nth):
+        frozen, flickering, living = 21.1, 21.1 + nth % 2 / 10, 21.1 + hour % 5 / 1000
+        return (frozen, flickering, living)[sensor // 2]
+
+    rows = [
+        (sensor, hour * 3600 + nth, temperature(sensor, hour, nth), 50)
+        for sensor in range(6)
+        for hour in range(30)
+        for nth in range(2 * (2 + hour % 9))
+    ]
+    building = table(spark, schemas.SENSOR, [(sensor, 1) for sensor in range(6)])
+    found = zones.find_zones(readings(spark, rows), building, hours_per_block=hours_per_block)
+    expected = [(sensor, sensor, 0) for sensor in range(4)] + [(4, 4, 1), (5, 4, 1)]
+    assert_rows(found.select("sensor_id", "zone_id", "n_links"), expected)
+
+
+def test_a_constant_metric_does_not_part_equal_climates(spark):
+    rows = [
+        (sensor, nth, 21.1, 20 + 15 * (sensor % 4))
+        for sensor in range(40)
+        for nth in range(sensor + 3)
+    ]
+    found = climates.cluster_climates(readings(spark, rows)).collect()
+    assert len({row.cluster_no for row in found}) == len({row[2:] for row in found}) == 4
