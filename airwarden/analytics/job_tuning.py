@@ -135,27 +135,37 @@ def losses_by_delay(
     closes when the first reading timed `delay_s` or more after its end is appended, and
     whatever is appended strictly later misses it.
 
-    The closing times grow with time alone, so the readings look them up and are never sorted.
+    The closing times grow with time alone, so the readings are never sorted. They are counted by
+    arrival and reading time, and each count looks up one row that holds the times for all delays.
     """
-    delays = F.lit(sorted(set(delays_s)))
-    step_s = math.gcd(slide_s, *delays_s)
-    timed = readings.where(has("ts"))
-    arrivals = snapshot(
-        timed.select("appended_at", (period_number("ts", step_s) * step_s).alias("time_s"))
-    ).withColumn("pane", floor_quotient(F.col("time_s"), slide_s))
-
-    def n_missing(closing: str) -> Column:
-        return F.count_if(F.col("appended_at") > F.col(closing))
-
+    candidates = sorted(set(delays_s))
+    delays, step_s = F.lit(candidates), math.gcd(slide_s, *delays_s)
+    time_s = (period_number("ts", step_s) * step_s).alias("time_s")
+    counted = snapshot(readings.where(has("ts")).groupBy("appended_at", time_s).count())
+    arrivals = counted.withColumn("pane", floor_quotient(F.col("time_s"), slide_s))
+
+    def losses(place: int) -> Column:
+        closes = F.col("closings")[place]
+        n_late = [
+            F.sum(F.when(F.col("appended_at") > closes[name], F.col("count")).otherwise(0))
+            for name in ("first_closes", "both_closed")
+        ]
+        return F.struct(delays[place].alias("delay_s"), F.array(*n_late).alias("n_late"))
+
+    by_delay = F.array(*map(losses, range(len(candidates))))
+    missed_first, missed_both, pane = F.col("n_late")[0], F.col("n_late")[1], F.col("pane")
     panes = (
         lookup(arrivals, snapshot(_closing_times(arrivals, delays, slide_s)), ["pane"])
-        .groupBy("delay_s", "pane")
-        .agg(
-            F.count("*").alias("n_readings"),
-            (n_missing("first_closes") - n_missing("both_closed")).alias("n_missing_one"),
-            n_missing("both_closed").alias("n_missing_both"),
-            F.when(n_missing("first_closes") > 0, F.col("pane") - 1).alias("first_hit"),
-            F.when(n_missing("both_closed") > 0, F.col("pane")).alias("second_hit"),
+        .groupBy(pane)
+        .agg(F.sum("count").alias("n_readings"), by_delay.alias("by_delay"))
+        .select(pane, "n_readings", F.inline("by_delay"))
+        .select(
+            "delay_s",
+            "n_readings",
+            (missed_first - missed_both).alias("n_missing_one"),
+            missed_both.alias("n_missing_both"),
+            F.when(missed_first > 0, pane - 1).alias("first_hit"),
+            F.when(missed_both > 0, pane).alias("second_hit"),
         )
     )
     counts = ["n_readings", "n_missing_one", "n_missing_both"]
@@ -173,7 +183,7 @@ def losses_by_delay(
 
 
 def _closing_times(arrivals: DataFrame, delays: Column, slide_s: int) -> DataFrame:
-    """Per pane and delay, when the pane's first window closes and when both are closed.
+    """Each pane's `closings`: by delay, when its first window closes and when both are closed.
 
     Going back through reading time, the least arrival so far is when that time was reached.
     """
@@ -193,11 +203,13 @@ def _closing_times(arrivals: DataFrame, delays: Column, slide_s: int) -> DataFra
     answered = with_running(
         timeline, [], "turn", floor_quotient(backwards, DAY), F.min, closes=F.col("since")
     )
-    by_pane = answered.where(has("delay_s")).groupBy("pane", "delay_s")
-    return by_pane.agg(
+    closing = F.struct(
+        "delay_s",
         F.min_by("closes", "slides").alias("first_closes"),
         F.max_by("closes", "slides").alias("both_closed"),
     )
+    closings = answered.where(has("delay_s")).groupBy("pane", "delay_s").agg(closing.alias("one"))
+    return closings.groupBy("pane").agg(F.sort_array(F.collect_list("one")).alias("closings"))
 
 
 def backlog_by_limit(
