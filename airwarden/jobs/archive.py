@@ -7,6 +7,7 @@ from airwarden import schemas
 from airwarden.functions.metrics import has, valid
 from airwarden.functions.times import DAY, HOUR, floor_time, period_number
 from airwarden.operators.wire import decode_readings
+from airwarden.sources.storage import held
 from airwarden.sources.stored import BatchTable, UpsertTable
 from airwarden.sources.tables import conform
 
@@ -41,16 +42,14 @@ class ReadingArchive:
     def merge_records(self, records: DataFrame, load_no: int) -> None:
         """Merge the records of a readings topic, with the origin `topic`."""
         arrival = {"received_at": F.col("appended_at"), "origin": F.lit("topic")}
-        decoded = conform(decode_readings(records).withColumns(arrival), CURRENT_READING).persist()
-        try:
-            self._merge(decoded, load_no)
-        finally:
-            decoded.unpersist()
+        decoded = conform(decode_readings(records).withColumns(arrival), CURRENT_READING)
+        with held(decoded):
+            self._merge(decoded, load_no, is_held=True)
 
-    def _merge(self, candidates: DataFrame, load_no: int) -> None:
+    def _merge(self, candidates: DataFrame, load_no: int, is_held: bool = False) -> None:
         has_key = has("sensor_id", "ts")
         self.rejects.append(candidates.where(~has_key), load_no)
-        self.table.merge(candidates.where(has_key), _last_arrival)
+        self.table.merge(candidates.where(has_key), _last_arrival, is_held=is_held)
 
 
 def _last_arrival(candidates: DataFrame) -> DataFrame:

@@ -1,10 +1,12 @@
 """Small file operations on any file system Spark can reach, and the cluster's shared folder."""
 
+import os
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -51,13 +53,57 @@ def make_folder(spark: SparkSession, folder: str) -> None:
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a file or folder; it is an error if `target` exists."""
+    """Rename a folder of files. It is an error if `target` exists, or appears meanwhile."""
     files, origin = _locate(spark, source)
     _, destination = _locate(spark, target)
     if files.exists(destination):
         raise FileExistsError(target)
-    if not files.rename(origin, destination):
-        raise OSError(f"could not move {source} to {target}")
+    files.mkdirs(destination.getParent())
+    with _claiming(spark, target):
+        if is_mounted(spark, target):
+            os.rename(_mounted_path(spark, source), _mounted_path(spark, target))
+        else:
+            _rename_unless_taken(spark, origin, destination)
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a small file appear whole. Of all who try one `path`, only the first succeeds."""
+    draft = f"{path.rpartition('/')[0]}/_{uuid.uuid4().hex}"
+    write_text(spark, draft, text)
+    files, origin = _locate(spark, draft)
+    with _claiming(spark, path):
+        if is_mounted(spark, path):
+            # Unlike a rename, a link does not replace what is there.
+            os.link(_mounted_path(spark, draft), _mounted_path(spark, path))
+            files.delete(origin, False)
+        else:
+            _rename_unless_taken(spark, origin, _locate(spark, path)[1])
+
+
+def _mounted_path(spark: SparkSession, path: str) -> str:
+    files, located = _locate(spark, path)
+    return files.makeQualified(located).toUri().getPath()
+
+
+def _rename_unless_taken(spark: SparkSession, origin, destination) -> None:
+    """Hadoop's strict rename. The plain one would move a folder into a target that exists."""
+    context = spark.sparkContext
+    hadoop = context._jvm.org.apache.hadoop.fs
+    settings = context._jsc.hadoopConfiguration()
+    home = destination.getFileSystem(settings).getUri()
+    files = hadoop.FileContext.getFileContext(home, settings)
+    files.rename(origin, destination, context._gateway.new_array(hadoop.Options.Rename, 0))
+
+
+@contextmanager
+def _claiming(spark: SparkSession, path: str) -> Iterator[None]:
+    """Report a lost race for `path` alike on every file system."""
+    try:
+        yield
+    except (OSError, Py4JJavaError) as error:
+        if exists(spark, path):
+            raise FileExistsError(path) from error
+        raise
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
@@ -120,6 +166,15 @@ def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
         files.delete(located, True)
 
 
+@contextmanager
+def held(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache `rows` for the length of the block. Their lineage stays, so a lost part is rebuilt."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def snapshot(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder and cut their lineage.
 

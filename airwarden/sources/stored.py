@@ -4,9 +4,12 @@ Data is always written to a fresh folder and then made visible by one rename. No
 overwritten or deleted, so a job that dies half way leaves the table as it was.
 """
 
+import hashlib
 import json
+import re
 import uuid
 from collections.abc import Callable, Collection, Sequence
+from contextlib import ExitStack
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +22,35 @@ from airwarden.sources.tables import conform, empty_table
 MAX_PARTITIONS = 2**16
 
 
+def numbers_in(spark: SparkSession, folder: str) -> list[int]:
+    """The rising numbers of the subfolders of `folder`, whose names each end in one."""
+    return sorted(int(re.search(r"-?\d+$", name)[0]) for name in storage.list_names(spark, folder))
+
+
+@dataclass(frozen=True)
+class LoadMarkers:
+    """One small file per load id, with the number under which that load last tried to commit.
+
+    Whether it did is then told by that one commit, so no list of all loads need be kept.
+    """
+
+    spark: SparkSession
+    folder: str
+
+    def mark(self, load_id: str, number: int) -> None:
+        """Note an attempt, just before it is made."""
+        storage.write_text(self.spark, self._file(load_id), str(number))
+
+    def attempt_of(self, load_id: str) -> int | None:
+        """The number that was noted last, if any."""
+        file = self._file(load_id)
+        noted = storage.exists(self.spark, file) and storage.read_text(self.spark, file)
+        return int(noted) if noted else None
+
+    def _file(self, load_id: str) -> str:
+        return f"{self.folder}/{hashlib.sha256(load_id.encode()).hexdigest()}"
+
+
 @dataclass(frozen=True)
 class BatchTable:
     """An append-only table with one subfolder per numbered batch. A batch lands only once.
@@ -33,19 +65,22 @@ class BatchTable:
 
     def has(self, batch_no: int) -> bool:
         """Whether that batch has landed."""
-        return storage.exists(self.spark, self._folder(batch_no))
+        return storage.exists(self.spark, self.folder_of(batch_no))
+
+    def batch_numbers(self) -> list[int]:
+        """The batches that have landed, in order."""
+        return numbers_in(self.spark, self.path)
 
     def last_batch_no(self) -> int:
         """The greatest batch number, or -1 if the table is empty."""
-        names = storage.list_names(self.spark, self.path)
-        return max((int(name.removeprefix("batch_no=")) for name in names), default=-1)
+        return max(self.batch_numbers(), default=-1)
 
     def append(self, rows: DataFrame, batch_no: int) -> None:
         """Add `rows` as that batch, unless it is there already. Fits `foreachBatch`."""
         if not self.has(batch_no):
             draft = f"{self.path}/_drafts/{uuid.uuid4().hex}"
             conform(rows, self.schema).write.partitionBy(*self.partition_by).parquet(draft)
-            storage.move(self.spark, draft, self._folder(batch_no))
+            storage.move(self.spark, draft, self.folder_of(batch_no))
         else:
             # A replayed micro-batch must still be computed, or its state would not be saved.
             rows.write.format("noop").mode("append").save()
@@ -61,17 +96,65 @@ class BatchTable:
         """The rows of one batch, without listing the others; none if it has not landed."""
         if not self.has(batch_no):
             return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._folder(batch_no))
+        return self.spark.read.schema(self.schema).parquet(self.folder_of(batch_no))
 
-    def _folder(self, batch_no: int) -> str:
+    def folder_of(self, batch_no: int) -> str:
+        """Where a batch lies once it has landed."""
         return f"{self.path}/batch_no={batch_no}"
 
 
+class ChangeTable:
+    """A keyed table for frequent small upserts, each of which writes only the rows it changes.
+
+    `resolve` reduces rows to one per key. Reading applies it to the last full copy and the changes
+    since, and a new full copy is made once `compact_after` batches of changes have gathered.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        resolve: Callable[[DataFrame], DataFrame],
+        compact_after: int = 100,
+    ) -> None:
+        self.changes = BatchTable(spark, f"{path}/changes", schema)
+        self.copies = BatchTable(spark, f"{path}/copies", schema)
+        self._resolve = resolve
+        self._compact_after = compact_after
+
+    def upsert(self, rows: DataFrame, batch_no: int) -> None:
+        """Merge in `rows`, unless that batch is there already. Fits `foreachBatch`."""
+        self.changes.append(self._resolve(rows), batch_no)
+        if batch_no - self.copies.last_batch_no() >= self._compact_after:
+            self.copies.append(self.read(), batch_no)
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        spark, schema = self.changes.spark, self.changes.schema
+        if not (folders := self._current_folders()):
+            return empty_table(spark, schema)
+        return conform(self._resolve(spark.read.schema(schema).parquet(*folders)), schema)
+
+    def unused_folders(self) -> list[str]:
+        """The folders that the last full copy has superseded, for a retention job to remove."""
+        copied = self.copies.last_batch_no()
+        return [
+            *(self.copies.folder_of(no) for no in self.copies.batch_numbers() if no < copied),
+            *(self.changes.folder_of(no) for no in self.changes.batch_numbers() if no <= copied),
+        ]
+
+    def _current_folders(self) -> list[str]:
+        copied = self.copies.last_batch_no()
+        since = [self.changes.folder_of(no) for no in self.changes.batch_numbers() if no > copied]
+        return since if copied < 0 else [self.copies.folder_of(copied), *since]
+
+
 @dataclass(frozen=True)
 class _Commit:
     version: int = 0
     folder_of_partition: dict[str, str] = field(default_factory=dict)
-    load_ids: list[str] = field(default_factory=list)
+    load_id: str | None = None
 
 
 class UpsertTable:
@@ -87,6 +170,7 @@ class UpsertTable:
         self.path = path
         self.schema = schema
         self._partition = F.pmod(partition, F.lit(MAX_PARTITIONS)).cast("string")
+        self._markers = LoadMarkers(spark, f"{path}/loads")
         self._known = _Commit()
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
@@ -114,15 +198,19 @@ class UpsertTable:
         changes: DataFrame,
         resolve: Callable[[DataFrame], DataFrame],
         load_id: str | None = None,
+        is_held: bool = False,
     ) -> set[str]:
         """Pool `changes` with the stored rows, and let `resolve` reduce them to one per key.
 
-        Give a `load_id` if `resolve` counts or sums: a load with a known id is skipped.
-        Returns the partitions that were rewritten.
+        Give a `load_id` if `resolve` counts or sums: a load with a known id is skipped. `changes`
+        are read twice, and cached for that unless their source `is_held` already. Returns the
+        partitions that were rewritten.
         """
-        if load_id in self._head().load_ids:
+        if load_id is not None and self._has_load(load_id):
             return set()
-        return self._rewrite(changes, lambda stored, new: resolve(stored.unionByName(new)), load_id)
+        return self._rewrite(
+            changes, lambda stored, new: resolve(stored.unionByName(new)), load_id, is_held
+        )
 
     def unused_folders(self) -> list[str]:
         """Data folders that the current version does not use, for a retention job to remove."""
@@ -139,19 +227,19 @@ class UpsertTable:
         changes: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         load_id: str | None = None,
+        is_held: bool = False,
     ) -> set[str]:
         head = self._head()
         changes = conform(changes, self.schema)
         touched = set()
-        try:
+        with ExitStack() as cleanup:
             if head.folder_of_partition:
-                partitions = changes.persist().select(self._partition).distinct()
+                if not is_held:
+                    cleanup.enter_context(storage.held(changes))
+                partitions = changes.select(self._partition).distinct()
                 touched = {partition for (partition,) in partitions.collect()}
             written = self._write(combine(self.read(touched), changes))
-        finally:
-            changes.unpersist()
-        load_ids = head.load_ids if load_id is None else [*head.load_ids, load_id]
-        self._commit(_Commit(head.version + 1, head.folder_of_partition | written, load_ids))
+        self._commit(_Commit(head.version + 1, head.folder_of_partition | written, load_id))
         return set(written)
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
@@ -174,12 +262,20 @@ class UpsertTable:
         while storage.exists(self.spark, self._commit_file(version + 1)):
             version += 1
         if version != self._known.version:
-            text = storage.read_text(self.spark, self._commit_file(version))
-            self._known = _Commit(**json.loads(text))
+            self._known = self._read_commit(version)
         return self._known
 
+    def _read_commit(self, version: int) -> _Commit:
+        return _Commit(**json.loads(storage.read_text(self.spark, self._commit_file(version))))
+
+    def _has_load(self, load_id: str) -> bool:
+        version = self._markers.attempt_of(load_id)
+        is_taken = version is not None and version <= self._head().version
+        return is_taken and self._read_commit(version).load_id == load_id
+
     def _commit(self, commit: _Commit) -> None:
-        draft = f"{self.path}/commits/_{uuid.uuid4().hex}"
-        storage.write_text(self.spark, draft, json.dumps(asdict(commit)))
-        storage.move(self.spark, draft, self._commit_file(commit.version))
+        if commit.load_id is not None:
+            self._markers.mark(commit.load_id, commit.version)
+        text = json.dumps(asdict(commit))
+        storage.create_text(self.spark, self._commit_file(commit.version), text)
         self._known = commit

@@ -83,8 +83,8 @@ def start_current_means(
 ) -> StreamingQuery:
     """Keep every window's means up to date in `table`, however late its readings come.
 
-    No window ever closes, which costs one small row of state each, whatever the traffic. Each
-    micro-batch writes the new totals of the windows it changed, so replaying it is harmless.
+    No window ever closes, which costs one small row of state on disk each, whatever the traffic.
+    A micro-batch writes the new totals of the windows it changed, so replaying it is harmless.
     """
     means = aggregate_windows(
         readings,
@@ -97,7 +97,7 @@ def start_current_means(
         table.replace(changed, ["window_start"])
 
     writer = means.writeStream.outputMode("update").foreachBatch(upsert)
-    return run.start(readings.sparkSession, writer, State.SMALL)
+    return run.start(readings.sparkSession, writer, State.LARGE)
 
 
 def start_active_sensor_counts(

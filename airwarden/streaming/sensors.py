@@ -8,7 +8,7 @@ from airwarden.functions.metrics import METRICS, has, is_finite
 from airwarden.models.anomalies import ANOMALY_THRESHOLD, score_readings
 from airwarden.operators.windows import STANDARD_WINDOWS, mean_measures, with_event_time
 from airwarden.sources.storage import snapshot
-from airwarden.sources.stored import UpsertTable
+from airwarden.sources.stored import ChangeTable
 from airwarden.streaming.outputs import append_to_table
 from airwarden.streaming.runs import State, StreamRun
 
@@ -32,9 +32,9 @@ _MERGE_BEFORE_SHUFFLE = {
 }
 
 
-def latest_readings_table(spark: SparkSession, path: str) -> UpsertTable:
-    """The table that `start_latest_readings` maintains, partitioned by ranges of sensor ids."""
-    return UpsertTable(spark, path, LATEST_READING, F.shiftright("sensor_id", 24))
+def latest_readings_table(spark: SparkSession, path: str, compact_after: int = 100) -> ChangeTable:
+    """The table that `start_latest_readings` maintains; a batch writes only its own sensors."""
+    return ChangeTable(spark, path, LATEST_READING, _latest_per_sensor, compact_after)
 
 
 def _latest_per_sensor(candidates: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ def _latest_per_sensor(candidates: DataFrame) -> DataFrame:
 
 
 def start_latest_readings(
-    readings: DataFrame, table: UpsertTable, run: StreamRun
+    readings: DataFrame, table: ChangeTable, run: StreamRun
 ) -> StreamingQuery:
     """Keep each sensor's newest finite temperature and, separately, humidity in `table`.
 
@@ -60,11 +60,7 @@ def start_latest_readings(
     candidates = readings.where(has("sensor_id", "ts")).select(
         "sensor_id", *METRICS, *[F.col("ts").alias(name) for name in times]
     )
-
-    def upsert(batch: DataFrame, _batch_no: int) -> None:
-        table.merge(_latest_per_sensor(batch), _latest_per_sensor)
-
-    return run.start(readings.sparkSession, candidates.writeStream.foreachBatch(upsert))
+    return run.start(readings.sparkSession, candidates.writeStream.foreachBatch(table.upsert))
 
 
 def start_sensor_runs(

@@ -1,5 +1,6 @@
 """Stored tables stay whole when a job fails, is repeated or races another."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -68,6 +69,27 @@ def test_of_two_racing_writers_the_second_fails(spark, tmp_path):
     assert_rows(upsert_table(spark, tmp_path).read(), [(1, 7)])
 
 
+def test_exactly_one_of_many_simultaneous_commits_succeeds(spark, tmp_path):
+    with ThreadPoolExecutor(8) as pool:
+        for version in range(10):
+            path = str(tmp_path / f"{version}.json")
+            tries = [pool.submit(storage.create_text, spark, path, str(n)) for n in range(8)]
+            (winner,) = [n for n, attempt in enumerate(tries) if attempt.exception() is None]
+            assert storage.read_text(spark, path) == str(winner)
+
+
+def test_renames_do_not_replace_on_a_file_system_that_is_not_mounted(spark, tmp_path):
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop.set("fs.viewfs.mounttable.trial.link./store", tmp_path.as_uri())
+    stored = upsert_table(spark, "viewfs://trial/store/table")
+    stored.merge(table(spark, COUNTS, [(1, 1)]), add_up)
+    with pytest.raises(FileExistsError):
+        storage.create_text(spark, f"{stored.path}/commits/{1:012d}.json", "{}")
+    landed = BatchTable(spark, "viewfs://trial/store/landed", COUNTS)
+    landed.append(stored.read(), 0)
+    assert_rows(landed.read(), [(1, 1, 0)])
+
+
 def test_snapshots_and_scratch_folders_lie_in_the_shared_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     n_before = len(list(shared.glob("*/rdd-*")))
