@@ -17,7 +17,8 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 # The strings that stand for numbers JSON cannot spell.
 _NON_FINITE_WORDS = ("NaN", "Infinity", "-Infinity")
 
-_DATE = r"\d{4}-\d\d-\d\d"
+# ISO 8601 signs the years beyond four digits, which times sent in milliseconds turn into.
+_DATE = r"(?:\d{4}|[+-]\d{4,6})-\d\d-\d\d"
 _CLOCK = r"\d\d:\d\d:\d\d"
 UTC_TIME_PATTERN = rf"{_DATE}(?: {_CLOCK}|T{_CLOCK}(?:\.\d+)?Z?)"
 _UTC_TIME = rf"\A{UTC_TIME_PATTERN}\z"

@@ -21,7 +21,7 @@ from airwarden.functions.json_fields import (
     text_field,
     time_field,
 )
-from airwarden.functions.times import second_text, to_instant
+from airwarden.functions.times import DAY, period_number, second_text, to_instant
 
 READINGS_TOPIC = "climate_readings"
 
@@ -78,8 +78,8 @@ def decode_readings(records: DataFrame) -> DataFrame:
     return _computed_once(records.transform(_reading_decoder()), "ts")
 
 
-def encode_readings(readings: DataFrame, topic: str = READINGS_TOPIC) -> DataFrame:
-    """Turn readings into records for `topic`, each under a fresh UUID key.
+def encode_readings(readings: DataFrame, topic: str = READINGS_TOPIC, *more: Column) -> DataFrame:
+    """Turn readings into records for `topic`, each under a fresh UUID key, with `more` columns.
 
     Random keys spread even the busiest sensor over all partitions of the topic.
     """
@@ -90,6 +90,7 @@ def encode_readings(readings: DataFrame, topic: str = READINGS_TOPIC) -> DataFra
         F.lit(topic).alias("topic"),
         F.uuid().cast("binary").alias("record_key"),
         F.to_json(body).cast("binary").alias("payload"),
+        *more,
     )
 
 
@@ -108,6 +109,7 @@ def encode_alerts(
 
     Null fields are left out. `emitted_at` defaults to now, which on a stream is the start of
     the micro-batch. `headers` travel beside the payload, so consumers need not know of them.
+    `event_day`, the number of the window's day, lets readers of a folder skip other days' files.
     """
     emission = F.current_timestamp() if emitted_at is None else to_instant(emitted_at)
     bounds = F.struct(F.col("window_start").alias("start"), F.col("window_end").alias("end"))
@@ -118,6 +120,7 @@ def encode_alerts(
         F.col("topic"),
         F.lit(None).cast("binary").alias("record_key"),
         F.to_json(body, _ALERT_SPELLING).cast("binary").alias("payload"),
+        period_number("window_start", DAY).alias("event_day"),
     ]
     if headers:
         entries = [
@@ -133,6 +136,12 @@ def header(key: str) -> Column:
     return F.get(F.filter("headers", lambda entry: entry["key"] == key), 0)["value"].cast("string")
 
 
+def site_of(topic: str) -> Column:
+    """The site of a record whose topic is named `<site>.<topic>`; null for any other record."""
+    own, ending = F.col("topic"), f".{topic}"
+    return F.when(own.endswith(ending), F.left(own, F.length(own) - len(ending)))
+
+
 @cache
 def _reading_decoder() -> _Decoder:
     text = payload_text()

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from airwarden.analytics.topic_audit import field_census
-from airwarden.functions.times import utc_literal
+from airwarden.functions.times import epoch_micros, from_epoch_micros, utc_literal
 from airwarden.operators import wire
 from tests.builders import alert_json, at, reading_json, readings, records, table
 from tests.comparison import assert_rows
@@ -167,7 +167,21 @@ def test_an_alert_is_spelled_exactly(spark):
         b'{"window":{"start":"2024-01-01T00:01:30","end":"2024-01-01T00:02:30"},"h_avg":36.0,'
         b'"code":"101","message":"It\'s too dry","timestamp":"2024-01-02T00:00:00.000Z"}'
     )
-    assert_rows(encoded, [("temperature_alerts", None, hot), ("humidity_alerts", None, dry)])
+    day = (at(0) - datetime(1970, 1, 1)).days
+    expected = [("temperature_alerts", None, hot, day), ("humidity_alerts", None, dry, day)]
+    assert_rows(encoded, expected)
+
+
+def test_windows_in_years_beyond_four_digits_are_read_back(spark):
+    instants = [1_704_067_200_000 * 10**6, -70_000_000_000 * 10**6, 9 * 10**18]
+    rows = [(micros, message) for micros in instants for message in ("plain", "not «plain»")]
+    time = from_epoch_micros(F.col("micros"))
+    fields = {"topic": "t", "t_avg": 45.0, "h_avg": 50.0, "code": "104"}
+    routed = table(spark, "micros bigint, message string", rows).withColumns(
+        {"window_start": time, "window_end": time, **{k: F.lit(v) for k, v in fields.items()}}
+    )
+    decoded = wire.decode_alerts(wire.encode_alerts(routed))
+    assert_rows(decoded.select(epoch_micros(F.col("window_start")), "message"), rows)
 
 
 @given(st.lists(st.tuples(st.floats(), st.none() | st.text(), st.none() | st.text()), min_size=20))
