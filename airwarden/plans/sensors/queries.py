@@ -28,7 +28,7 @@ def stream_hysteresis_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
     space = Workspace(spark, "heat-alarms")
     table = heat_alarms.heat_alarm_table(spark, space.output)
     readings = read_table(spark, data_dir, "readings")
-    temperatures = readings.select("sensor_id", "ts", "temperature")
+    temperatures = readings.drop("humidity")
     with in_two_halves(temperatures, "ts", mean_time(readings, "received_at")) as replay:
         start = partial(heat_alarms.start_heat_alarms, replay.stream(), table)
         replay.as_runs(start, space.checkpoint)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from airwarden.sources.storage import held
 from airwarden.sources.stored import BatchTable
 from airwarden.streaming.runs import StreamRun
 
@@ -25,13 +26,21 @@ def carry_table(spark: SparkSession, path: str, schema: str) -> BatchTable:
 
 
 def start_with_carry(
-    stream: DataFrame, table: BatchTable, step: Step, run: StreamRun
+    stream: DataFrame,
+    table: BatchTable,
+    condense: Callable[[DataFrame], DataFrame],
+    step: Step,
+    run: StreamRun,
 ) -> StreamingQuery:
-    """Append `step(carried, new_rows)` to `table` for each micro-batch of `stream`."""
+    """Append `step(carried, condense(new_rows))` to `table` for each micro-batch of `stream`.
+
+    The condensed rows are held, so the source is read once however often the step uses them.
+    """
 
     def advance(new_rows: DataFrame, batch_no: int) -> None:
         carried = table.read_batch(batch_no - 1).where(~F.col("settled"))
-        table.append(step(carried, new_rows), batch_no)
+        with held(condense(new_rows)) as condensed:
+            table.append(step(carried, condensed), batch_no)
 
     return run.start(stream.sparkSession, stream.writeStream.foreachBatch(advance))
 

@@ -1,9 +1,12 @@
 """Consumers of the alert topics: the typed feed, forwarding, notifications and compound alerts."""
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,17 +14,16 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from airwarden.functions.metrics import has
 from airwarden.functions.times import (
-    DAY,
     MICROS_PER_SECOND,
+    epoch_micros,
     floor_quotient,
     from_epoch_micros,
-    from_instant,
     seconds,
 )
 from airwarden.jobs.publishing import rerouted
 from airwarden.operators.rules import STANDARD_ROUTES, Routes
-from airwarden.operators.windows import STANDARD_WINDOWS, with_event_time
-from airwarden.operators.wire import decode_alerts
+from airwarden.operators.windows import STANDARD_WINDOWS
+from airwarden.operators.wire import decode_alerts, site_of
 from airwarden.sources.tables import conform
 from airwarden.sources.topics import Topics
 from airwarden.streaming.outputs import append_to_table
@@ -41,9 +43,6 @@ COMPOUND_ALERT = """
 
 ALERT_TOPICS = tuple(STANDARD_ROUTES)
 
-# Sites deliver alerts hours late after an outage, so consumers remember a whole day.
-ALERT_LATENESS_S = DAY
-
 # Wider slots mean fewer copies of an alert in the join's state, but more neighbours to compare.
 _REACHES_PER_SLOT = 4
 
@@ -71,32 +70,52 @@ def start_forwarding(
     return run.start(records.sparkSession, sink.stream_writer(rerouted(records, routes)))
 
 
-def distinct_alerts(alerts: DataFrame, lateness_s: int) -> DataFrame:
-    """Each `topic`, `code` and `event_time` (the window start) of a stream of alerts once.
+def _folded(alerts: DataFrame) -> DataFrame:
+    """`topic`, `code` and `start` in microseconds, without the copies within each Arrow batch.
 
-    Copies are dropped per input partition first, so an endlessly repeated alert floods no task.
+    This takes no state and no shuffle, and keeps an endlessly repeated alert from flooding a task.
     """
-    identity = ["topic", "code", "event_time"]
-    usable = alerts.where(has("window_start", "code"))
-    timed = with_event_time(usable, "window_start", lateness_s).select(*identity)
-    spread = timed.withColumn("salt", F.spark_partition_id())
-    return spread.dropDuplicates().select(*identity).dropDuplicates()
 
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            copies = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from copies.aggregate([]).to_batches()
+
+    start = epoch_micros(F.col("window_start")).alias("start")
+    usable = alerts.where(has("window_start", "code")).select("topic", "code", start)
+    return usable.mapInArrow(fold, "topic string, code string, start bigint")
 
-def _notifier(wait_micros: int) -> Callable:
-    """The state function of `start_notifications`; as a closure it is shipped by value."""
+
+def _notifier(wait: int) -> Callable:
+    """The state function of `start_notifications`; as a closure it is shipped by value.
+
+    The state holds the spans of time that notifications have silenced, one for each unbroken
+    episode, as the rising list of their `borders`. It also holds the last notification that was
+    sent and the distinct starts that it has suppressed.
+    """
+
+    def silence(borders: list[int], start: int) -> None:
+        low, high = bisect_left(borders, start - wait + 1), bisect_right(borders, start + wait)
+        opens, closes = low % 2 == 0, high % 2 == 0
+        borders[low:high] = [start - wait + 1] * opens + [start + wait] * closes
 
     def notify(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState):
-        last_sent, n_suppressed = state.get if state.exists else (None, 0)
-        starts = np.sort(np.concatenate([chunk["start"].to_numpy() for chunk in chunks]))
-        sent = []
-        for start in starts.tolist():
-            if last_sent is None or start >= last_sent + wait_micros:
-                sent.append((*key, start, n_suppressed))
-                last_sent, n_suppressed = start, 0
-            elif start > last_sent:
-                n_suppressed += 1
-        state.update((last_sent, n_suppressed))
+        borders, last_sent, suppressed = state.get if state.exists else ([], None, [])
+        borders, suppressed = list(borders), np.array(suppressed, np.int64)
+        starts = reduce(np.union1d, (chunk["start"].to_numpy() for chunk in chunks), suppressed)
+
+        def suppressed_by(start: int | None) -> np.ndarray:
+            first, end = (0, 0) if start is None else starts.searchsorted([start + 1, start + wait])
+            return starts[first:end]
+
+        sent, place = [], 0
+        while place < len(starts):
+            start = int(starts[place])
+            if bisect_right(borders, start) % 2 == 0:
+                sent.append((*key, start, len(suppressed_by(last_sent))))
+                silence(borders, last_sent := start)
+            place = starts.searchsorted(borders[bisect_right(borders, start)])
+        state.update((borders, last_sent, suppressed_by(last_sent).tolist()))
         if sent:
             yield pd.DataFrame(sent, columns=["topic", "code", "start", "n_suppressed"])
 
@@ -104,25 +123,20 @@ def _notifier(wait_micros: int) -> Callable:
 
 
 def start_notifications(
-    alerts: DataFrame,
-    output: str,
-    run: StreamRun,
-    wait_s: int = 300,
-    lateness_s: int = ALERT_LATENESS_S,
+    alerts: DataFrame, output: str, run: StreamRun, wait_s: int = 300
 ) -> StreamingQuery:
     """Append at most one `NOTIFICATION` per topic and code for every `wait_s` of event time.
 
-    Suppressed alerts do not prolong the wait, and are counted in the next notification. An
-    alert older than the last notification is ignored. Only distinct window starts reach the
-    state function, so a group grows with the time a micro-batch spans and not with its rows.
+    An alert notifies unless one that starts less than `wait_s` before or after it has. That holds
+    in whatever order they come, so no alert is too late, and a wrong clock silences only the time
+    that it claims. Suppressed alerts do not prolong the wait. Those that follow a notification are
+    counted in the next one, if they come before it.
     """
-    starts = distinct_alerts(alerts, lateness_s).select(
-        "topic", "code", F.unix_micros("event_time").alias("start")
-    )
-    sent = starts.groupBy("topic", "code").applyInPandasWithState(
+    by_code = _folded(alerts).groupBy("topic", "code")
+    sent = by_code.applyInPandasWithState(
         _notifier(wait_s * MICROS_PER_SECOND),
         outputStructType="topic string, code string, start bigint, n_suppressed bigint",
-        stateStructType="last_sent bigint, n_suppressed bigint",
+        stateStructType="borders array<bigint>, last_sent bigint, suppressed array<bigint>",
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
@@ -135,36 +149,46 @@ def start_compound_alerts(
     output: str,
     run: StreamRun,
     within_s: int = STANDARD_WINDOWS.length_s,
-    lateness_s: int = ALERT_LATENESS_S,
+    forget_after_s: int | None = None,
 ) -> StreamingQuery:
     """Pair a site's temperature and humidity alerts that start less than `within_s` apart.
 
     Topics are named `<site>.temperature_alerts` and `<site>.humidity_alerts`. Each pair is
     appended once, as a `COMPOUND_ALERT`. The streams are joined on the site and a time slot,
     which spreads a busy site over all tasks and compares each alert only with its neighbours.
+
+    No alert is too late, and no site's clock affects another's. Each distinct alert stays in the
+    state, on disk, unless it is to be forgotten `forget_after_s` after this job has read it.
     """
+    reach = within_s * MICROS_PER_SECOND
 
-    def side(prefix: str, ending: str) -> DataFrame:
-        own = distinct_alerts(alerts.where(F.col("topic").endswith(ending)), lateness_s)
-        return own.select(
-            F.left("topic", F.length("topic") - len(ending)).alias(f"{prefix}_site"),
-            F.col("event_time").alias(f"{prefix}_time"),
+    def side(prefix: str, topic: str) -> DataFrame:
+        own = _folded(alerts.where(site_of(topic).isNotNull())).select(
+            site_of(topic).alias(f"{prefix}_site"),
+            F.col("start").alias(f"{prefix}_start"),
             F.col("code").alias(f"{prefix}_code"),
         )
-
-    def slot(time: Column, shift_s: int = 0) -> Column:
-        return floor_quotient(F.unix_seconds(time) + shift_s, _REACHES_PER_SLOT * within_s)
-
-    t_time, h_time = F.col("t_time"), F.col("h_time")
-    slots_in_reach = F.sequence(slot(t_time, -within_s), slot(t_time, within_s))
-    temperature = side("t", ".temperature_alerts").withColumn("slot", F.explode(slots_in_reach))
+        if forget_after_s is None:
+            return own.dropDuplicates()
+        stamped = own.withColumn(f"{prefix}_read", F.current_timestamp())
+        expiring = stamped.withWatermark(f"{prefix}_read", f"{forget_after_s} seconds")
+        return expiring.dropDuplicatesWithinWatermark(own.columns)
+
+    def slot(start: Column) -> Column:
+        return floor_quotient(start, _REACHES_PER_SLOT * reach)
+
+    t_start, h_start = F.col("t_start"), F.col("h_start")
+    slots_in_reach = F.sequence(slot(t_start - reach), slot(t_start + reach))
+    temperature = side("t", "temperature_alerts").withColumn("slot", F.explode(slots_in_reach))
     overlapping = [
         F.col("t_site") == F.col("h_site"),
-        F.col("slot") == slot(h_time),
-        h_time > t_time - seconds(within_s),
-        h_time < t_time + seconds(within_s),
+        F.col("slot") == slot(h_start),
+        F.abs(h_start - t_start) < reach,
     ]
-    pairs = temperature.join(side("h", ".humidity_alerts"), overlapping).withColumns(
-        {"site": F.col("t_site"), "t_start": from_instant(t_time), "h_start": from_instant(h_time)}
-    )
-    return append_to_table(pairs, COMPOUND_ALERT, output, run, State.LARGE)
+    if forget_after_s is not None:
+        read, memory = F.col("t_read"), seconds(forget_after_s)
+        overlapping.append(F.col("h_read").between(read - memory, read + memory))
+    times = {"t_start": from_epoch_micros(t_start), "h_start": from_epoch_micros(h_start)}
+    pairs = temperature.join(side("h", "humidity_alerts"), overlapping).withColumns(times)
+    named = pairs.withColumnRenamed("t_site", "site")
+    return append_to_table(named, COMPOUND_ALERT, output, run, State.LARGE)

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airwarden.functions.metrics import has, is_valid
-from airwarden.functions.times import seconds
+from airwarden.functions.times import HOUR, seconds
 from airwarden.operators.joins import lookup
 from airwarden.operators.ordered import with_block, with_running
-from airwarden.operators.windows import STANDARD_WINDOWS
 from airwarden.sources.stored import BatchTable
 from airwarden.sources.tables import conform
 from airwarden.streaming.carry import carry_table, current_rows, start_with_carry
@@ -24,10 +23,15 @@ HEAT_ALARM = """
     n_points bigint, peak double
 """
 
-# A stored row is an alarm, a point to carry into the next micro-batch, or both.
-_STORED = f"{HEAT_ALARM}, ts timestamp_ntz, temperature double, weight bigint"
+REFUSED_POINT = "sensor_id bigint, ts timestamp_ntz, temperature double, batch_no bigint"
 
-_POINT = ("sensor_id", "ts", "temperature", "weight")
+# A stored row is an alarm, a point to carry into the next micro-batch, both, or a refused point.
+_STORED = f"""
+    {HEAT_ALARM}, ts timestamp_ntz, temperature double, weight bigint, trusted_ts timestamp_ntz,
+    refused boolean
+"""
+
+_POINT = ("sensor_id", "ts", "temperature", "weight", "trusted_ts")
 
 
 @dataclass(frozen=True)
@@ -35,12 +39,12 @@ class Hysteresis:
     """When an alarm is raised and cleared; both comparisons are strict.
 
     A reading may arrive up to `lateness_s` behind its own sensor's newest one and still revise
-    the alarms. Other sensors' clocks have no say in that.
+    the alarms. Other sensors' clocks have no say in that. A later one is refused, and kept.
     """
 
     raise_above: float = 40.0
     clear_below: float = 38.0
-    lateness_s: int = STANDARD_WINDOWS.lateness_s
+    lateness_s: int = HOUR
 
     def __post_init__(self) -> None:
         if self.clear_below > self.raise_above:
@@ -64,38 +68,62 @@ def read_heat_alarms(table: BatchTable) -> DataFrame:
     return conform(current_rows(table).where(has("raised_at")), HEAT_ALARM)
 
 
+def read_refused_points(table: BatchTable) -> DataFrame:
+    """The `REFUSED_POINT`s that came too late to count, for a batch job to make up for."""
+    return conform(current_rows(table).where("refused"), REFUSED_POINT)
+
+
 def start_heat_alarms(
-    readings: DataFrame, table: BatchTable, run: StreamRun, limits: Hysteresis = STANDARD_HYSTERESIS
+    readings: DataFrame,
+    table: BatchTable,
+    run: StreamRun,
+    limits: Hysteresis = STANDARD_HYSTERESIS,
+    arrival: str = "received_at",
 ) -> StreamingQuery:
-    """Follow each sensor's valid temperatures, and keep its alarms in `table`."""
-    usable = readings.where(has("sensor_id", "ts") & is_valid("temperature"))
-    points = usable.withColumn("weight", F.lit(1)).select(*_POINT)
+    """Follow each sensor's valid temperatures, and keep its alarms in `table`.
+
+    A reading counts at its own time, but it ages the others only up to its `arrival`. A clock that
+    runs ahead, even under an id that many devices share, therefore makes no reading late.
+    """
+
+    def condense(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("sensor_id", "ts").agg(
+            F.max("temperature").alias("temperature"),
+            F.lit(1).alias("weight"),
+            F.max(F.least("ts", arrival)).alias("trusted_ts"),
+        )
 
     def step(carried: DataFrame, new_points: DataFrame) -> DataFrame:
         old_points = carried.where(has("ts")).select(*_POINT, F.lit(True).alias("is_carried"))
         both = old_points.union(new_points.select(*_POINT, F.lit(False)))
-        pooled = _pool(both, limits.lateness_s)
-        recent = pooled.where(~F.col("is_final")).select(*_POINT, F.lit(False).alias("settled"))
+        judged = _with_age(both, limits.lateness_s)
+        pooled = (
+            judged.where(~F.col("refused"))
+            .groupBy("sensor_id", "ts", "weight", "is_final")
+            .agg(F.max("temperature").alias("temperature"))
+        )
+        set_aside = judged.where(F.col("refused") | ~F.col("is_final"))
+        points = set_aside.select(*_POINT, "refused", F.col("refused").alias("settled")).distinct()
         alarms = _alarms(with_block(pooled, both, ["sensor_id"], "ts"), limits)
-        return alarms.unionByName(recent, allowMissingColumns=True)
+        return alarms.unionByName(points, allowMissingColumns=True)
 
-    return start_with_carry(points, table, step, run)
+    usable = readings.where(has("sensor_id", "ts") & is_valid("temperature"))
+    needed = usable.select("sensor_id", "ts", "temperature", arrival)
+    return start_with_carry(needed, table, condense, step, run)
 
 
-def _pool(both: DataFrame, lateness_s: int) -> DataFrame:
-    """One point per sensor and time, without late ones; `is_final` if none can precede it now."""
-    ts, is_carried = F.col("ts"), F.col("is_carried")
-    horizons = both.groupBy("sensor_id").agg(
-        (F.max(F.when(is_carried, ts)) - seconds(lateness_s)).alias("old_horizon"),
-        (F.max(ts) - seconds(lateness_s)).alias("horizon"),
-    )
-    is_late = ~is_carried & F.coalesce(ts < F.col("old_horizon"), F.lit(False))
-    return (
-        lookup(both, horizons, ["sensor_id"])
-        .where(~is_late)
-        .groupBy("sensor_id", "ts", "weight", (ts < F.col("horizon")).alias("is_final"))
-        .agg(F.max("temperature").alias("temperature"))
+def _with_age(points: DataFrame, lateness_s: int) -> DataFrame:
+    """Add whether a point is `refused` as late, and whether it `is_final`: none can precede it."""
+    ts, trusted, is_carried = F.col("ts"), F.col("trusted_ts"), F.col("is_carried")
+    horizons = points.groupBy("sensor_id").agg(
+        (F.max(F.when(is_carried, trusted)) - seconds(lateness_s)).alias("old_horizon"),
+        (F.max(trusted) - seconds(lateness_s)).alias("horizon"),
     )
+    ages = {
+        "refused": ~is_carried & F.coalesce(ts < F.col("old_horizon"), F.lit(False)),
+        "is_final": ts < F.col("horizon"),
+    }
+    return lookup(points, horizons, ["sensor_id"]).withColumns(ages)
 
 
 def _alarms(points: DataFrame, limits: Hysteresis) -> DataFrame:

@@ -43,11 +43,13 @@ def start_silence_watch(
     limit = seconds(longer_than_s)
     last_seen, resumed_at = F.col("last_seen"), F.col("resumed_at")
 
-    def step(carried: DataFrame, signs: DataFrame) -> DataFrame:
+    def condense(signs: DataFrame) -> DataFrame:
         # No silence fits inside a slot this long, so a slot needs only its first and last time.
-        slots = signs.groupBy("sensor_id", floor_time("ts", longer_than_s)).agg(
+        return signs.groupBy("sensor_id", floor_time("ts", longer_than_s)).agg(
             F.min("ts").alias("active_from"), F.max("ts").alias("last_seen")
         )
+
+    def step(carried: DataFrame, slots: DataFrame) -> DataFrame:
         span = ["sensor_id", "active_from", "last_seen"]
         pieces = carried.select(*span, F.lit(True).alias("is_carried")).union(
             slots.select(*span, F.lit(False))
@@ -62,7 +64,7 @@ def start_silence_watch(
         )
 
     signs_of_life = readings.where(has("sensor_id", "ts")).select("sensor_id", "ts")
-    return start_with_carry(signs_of_life, table, step, run)
+    return start_with_carry(signs_of_life, table, condense, step, run)
 
 
 def _activity_spans(pieces: DataFrame, max_gap_s: int) -> DataFrame:

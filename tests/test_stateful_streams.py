@@ -2,6 +2,7 @@
 
 import math
 import random
+import time
 from functools import partial
 from itertools import pairwise
 
@@ -14,6 +15,11 @@ from tests.comparison import assert_rows
 
 ALERT = "topic string, code string, window_start timestamp_ntz"
 
+# Made-up faulty clocks, in seconds into 2024: one reset to zero and one in 2036.
+CLOCK_AT_ZERO, CLOCK_FAR_AHEAD = -1_704_067_200, 380_000_000
+
+TEN_SECONDS_LATE = heat_alarms.Hysteresis(lateness_s=10)
+
 IN_MEMORY_STATE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 
 
@@ -60,6 +66,54 @@ def test_the_wait_between_notifications_lasts_across_a_restart(spark, rig):
     assert_rows(rig.read(feed.NOTIFICATION).drop("topic"), expected)
 
 
+def test_wrong_clocks_silence_no_other_notification(spark, rig):
+    start = partial(feed.start_notifications, rig.stream(ALERT), rig.output)
+    rig.run(start, alerts(spark, "a", "104", [CLOCK_FAR_AHEAD, CLOCK_AT_ZERO]))
+    rig.run(start, alerts(spark, "a", "104", [0]), alerts(spark, "b", "104", [0, 30]))
+    rig.run(start, alerts(spark, "b", "104", [CLOCK_AT_ZERO - 30, 0, 600]))
+    sent = {"a": [CLOCK_AT_ZERO, 0, CLOCK_FAR_AHEAD], "b": [CLOCK_AT_ZERO - 30, 0, 600]}
+    expected = [(topic, at(start)) for topic, starts in sent.items() for start in starts]
+    assert_rows(rig.read(feed.NOTIFICATION).select("topic", "window_start"), expected)
+
+
+def test_in_any_order_an_alert_notifies_unless_a_near_one_has(spark, rig):
+    rng, sent = random.Random(5), []
+    start = partial(feed.start_notifications, rig.stream(ALERT), rig.output)
+    for _ in range(4):
+        batch = rng.choices(range(0, 30_000, 100), k=60)
+        rig.run(start, alerts(spark, "t", "104", batch * 3))
+        for seconds in sorted(batch):
+            if all(abs(seconds - other) >= 300 for other in sent):
+                sent.append(seconds)
+    assert_rows(rig.read(feed.NOTIFICATION).select("window_start"), [[at(s)] for s in sent])
+
+
+def test_wrong_clocks_cost_no_compound_alert_and_copies_stay_out_of_the_state(spark, rig):
+    start = partial(feed.start_compound_alerts, rig.stream(ALERT), rig.output)
+    rig.run(start, alerts(spark, "a.temperature_alerts", "104", [CLOCK_FAR_AHEAD]))
+    rig.run(start, alerts(spark, "b.temperature_alerts", "104", [CLOCK_AT_ZERO, 0]))
+    query = rig.run(start, alerts(spark, "b.humidity_alerts", "101", [CLOCK_AT_ZERO, 0] * 2000))
+    expected = [("b", at(start), "104", at(start), "101") for start in (CLOCK_AT_ZERO, 0)]
+    assert_rows(rig.read(feed.COMPOUND_ALERT), expected)
+    join, *sides = query.lastProgress.stateOperators
+    assert join.operatorName == "symmetricHashJoin"
+    assert [side.customMetrics["numDroppedDuplicateRows"] for side in sides] == [0, 0]
+
+
+def test_compound_alerts_can_be_forgotten_by_the_jobs_own_clock(spark, rig):
+    start = partial(feed.start_compound_alerts, rig.stream(ALERT), rig.output, forget_after_s=1)
+
+    def both_kinds(site):
+        return [alerts(spark, f"{site}.{topic}", "1", [0]) for topic in feed.ALERT_TOPICS]
+
+    rig.run(start, *both_kinds("a"))
+    time.sleep(2)
+    rig.run(start, *both_kinds("b"))
+    rig.run(start, alerts(spark, "a.humidity_alerts", "1", [30]))
+    paired = rig.read(feed.COMPOUND_ALERT).select("site", "h_start")
+    assert_rows(paired, [("a", at(0)), ("b", at(0))])
+
+
 @pytest.mark.parametrize("provider", [None, IN_MEMORY_STATE])
 def test_compound_alerts_pair_up_once_across_a_restart(spark, tmp_path, provider):
     rig = Rig(spark.newSession(), tmp_path)
@@ -82,6 +136,19 @@ def test_late_and_unusable_values_do_not_set_the_latest_readings_back(spark, rig
     assert_rows(latest.read(), expected)
 
 
+def test_a_batch_of_one_sensor_does_not_rewrite_the_fleet(spark, rig):
+    latest = sensors.latest_readings_table(spark, rig.output, compact_after=3)
+    start = partial(sensors.start_latest_readings, rig.stream(), latest)
+    rig.run(start, readings(spark, [(sensor, 0, 30, 50) for sensor in range(500)]))
+    for sensor in (1, 2, 3):
+        rig.run(start, readings(spark, [(sensor, 9, 31, 50), (sensor, 10, 32, 50)]))
+        rig.forget_last_commit()
+        assert latest.changes.read_batch(sensor).count() == 1
+    assert_rows(latest.read().groupBy("temperature").count(), [(30.0, 497), (32.0, 3)])
+    assert latest.copies.batch_numbers() == [2]
+    assert latest.unused_folders() == [latest.changes.folder_of(no) for no in range(3)]
+
+
 def test_a_run_of_sending_continues_over_a_gap_of_exactly_the_limit(spark, rig):
     start = partial(sensors.start_sensor_runs, rig.stream(), rig.output)
     rig.run(start, signs_of_life(spark, {1: [0, 60]}))
@@ -140,7 +207,7 @@ def test_heat_alarms_do_not_depend_on_batches_or_on_disorder_within_the_lateness
     rows = [(rng.randrange(3), rng.randrange(-90, 90), rng.choice(levels), 50) for _ in range(400)]
     batch_of = [(seconds + rng.randint(0, 10)) // 60 for _, seconds, _, _ in rows]
     stored = heat_alarms.heat_alarm_table(spark, rig.output)
-    start = partial(heat_alarms.start_heat_alarms, rig.stream(), stored)
+    start = partial(heat_alarms.start_heat_alarms, rig.stream(), stored, limits=TEN_SECONDS_LATE)
     for batch in sorted(set(batch_of)):
         rig.run(start, readings(spark, [row for row, no in zip(rows, batch_of) if no == batch]))
         rig.forget_last_commit()
@@ -149,8 +216,24 @@ def test_heat_alarms_do_not_depend_on_batches_or_on_disorder_within_the_lateness
 
 def test_a_reading_that_is_too_late_for_its_own_sensor_changes_no_alarm(spark, rig):
     stored = heat_alarms.heat_alarm_table(spark, rig.output)
-    start = partial(heat_alarms.start_heat_alarms, rig.stream(), stored)
+    start = partial(heat_alarms.start_heat_alarms, rig.stream(), stored, limits=TEN_SECONDS_LATE)
     rig.run(start, readings(spark, [(1, 0, 41, 50), (1, 100, 39, 50)]))
     rig.run(start, readings(spark, [(1, 0, 99, 50), (1, 89, 20, 50), (2, 0, 45, 50)]))
     expected = [(1, at(0), None, 2, 41.0), (2, at(0), None, 1, 45.0)]
     assert_rows(heat_alarms.read_heat_alarms(stored), expected)
+    rig.run(start, readings(spark, [(2, 1, 45, 50)]))
+    refused = [(1, at(0), 99.0, 1), (1, at(89), 20.0, 1)]
+    assert_rows(heat_alarms.read_refused_points(stored), refused)
+
+
+@pytest.mark.parametrize("wrong_time", [7200, CLOCK_FAR_AHEAD, CLOCK_AT_ZERO])
+def test_a_wrong_clock_under_a_shared_id_hides_no_heat(spark, rig, wrong_time):
+    stored = heat_alarms.heat_alarm_table(spark, rig.output)
+    start = partial(heat_alarms.start_heat_alarms, rig.stream(), stored)
+    rig.run(start, table(spark, schemas.ARCHIVED_READING, [(1000, at(wrong_time), 39, 50, at(0))]))
+    query = rig.run(start, readings(spark, [(1000, 10, 45, 50), (1000, 20, 46, 50)]))
+    alarms = heat_alarms.read_heat_alarms(stored).select("raised_at", "cleared_at", "peak")
+    assert_rows(alarms, [(at(10), None, 46.0)])
+    assert heat_alarms.read_refused_points(stored).isEmpty()
+    # Spark counts the input of a micro-batch again for each scan of it.
+    assert query.lastProgress.numInputRows == 2
