@@ -1,6 +1,6 @@
 """Rule files on storage: CSV with a header line, read with the declared rule columns."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from airwarden.operators.revisions import with_version
@@ -44,8 +44,12 @@ def require_accepted(files: DataFrame, path: str) -> None:
     if worst is None:
         raise RuleFileError(f"{path} is empty")
     if not worst.accepted:
-        problem = f"{worst.n_bad_lines} bad line(s)" if worst.header_ok else "a wrong header"
-        raise RuleFileError(f"{worst.rule_file} has {problem}")
+        raise RuleFileError(f"{worst.rule_file} has {fault_of(worst)}")
+
+
+def fault_of(verdict: Row) -> str:
+    """In words, why `check_rule_files` did not accept a file."""
+    return f"{verdict.n_bad_lines} bad line(s)" if verdict.header_ok else "a wrong header"
 
 
 def write_rule_files(revisions: DataFrame, folder: str, keep: Column | None = None) -> None:

@@ -1,17 +1,17 @@
 """The alert job with rules that can be replaced while it runs."""
 
 import logging
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airwarden.jobs.publishing import unpublished
-from airwarden.operators.rule_csv import check_rule_files
+from airwarden.operators.rule_csv import check_rule_files, decode_rules
 from airwarden.operators.rules import default_rules, routed_alerts
 from airwarden.operators.wire import encode_alerts
-from airwarden.sources.rule_files import load_rules, read_rule_files
+from airwarden.sources.rule_files import fault_of, read_rule_files
+from airwarden.sources.storage import held, snapshot
 from airwarden.sources.topics import Topics
 from airwarden.streaming.alerts import STANDARD_OPTIONS, AlertOptions, closed_windows
 from airwarden.streaming.runs import State, StreamRun
@@ -20,12 +20,12 @@ log = logging.getLogger(__name__)
 
 
 class RuleFolder:
-    """The newest accepted rule file in a folder. Newest means last by name.
+    """The newest accepted rule file in a folder, or a single file. Newest means last by name.
 
-    To change the rules, save a new file under a later name, such as the date and time; write
-    it elsewhere and move it in, so that it is never seen half written. A file that fails
-    `check_rule_files` is passed over. To roll back, remove the newest file. Until a first file
-    has been accepted, the built-in rules apply.
+    To change the rules, save the file again or add one under a later name. Move it into place, so
+    that it is never seen half written. A file that fails `check_rule_files` is logged and passed
+    over until it is mended. To roll back, remove the newest file. Until a first file has been
+    accepted, the built-in rules apply.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -33,25 +33,34 @@ class RuleFolder:
         self.folder = folder
         self.rule_file: str | None = None
         self.rules = default_rules(spark)
-        self._listing: set[str] = set()
+        self._digest: int | None = None
         self.refresh()
         if self.rule_file is None:
             log.warning("%s holds no accepted rule file; alerting by the built-in rules", folder)
 
     def refresh(self) -> None:
-        """Look for a newer file. If the folder has no accepted file, the held rules stay."""
+        """Take up any change of name or content. If no file is accepted, the held rules stay."""
         files = read_rule_files(self.spark, self.folder)
-        listing = set(files.inputFiles())
-        if listing == self._listing:
+        if _digest_of(files) == self._digest:
             return
-        self._listing = listing
-        newest = check_rule_files(files).where("accepted").agg(F.max("rule_file")).first()[0]
-        if newest is not None and newest != self.rule_file:
-            self.rules = load_rules(self.spark, unquote(newest))
-            self.rule_file = newest
+        # What is checked and what is used must be the same, even if a file is saved just now.
+        files = snapshot(files)
+        self._digest, newest = _digest_of(files), None
+        for verdict in check_rule_files(files).orderBy("rule_file").toLocalIterator():
+            if verdict.accepted:
+                newest = verdict.rule_file
+            else:
+                log.warning("passing over %s, which has %s", verdict.rule_file, fault_of(verdict))
+        if newest is not None:
+            chosen = files.where(F.col("rule_file") == newest).select("csv_text")
+            self.rule_file, self.rules = newest, snapshot(decode_rules(chosen))
             log.info("alerting by the rules in %s", newest)
 
 
+def _digest_of(files: DataFrame) -> int | None:
+    return files.agg(F.bit_xor(F.xxhash64("rule_file", "csv_text"))).first()[0]
+
+
 def start_reloading_alert_job(
     spark: SparkSession,
     source: Topics,
@@ -71,16 +80,13 @@ def start_reloading_alert_job(
     def publish(means: DataFrame, _batch_no: int) -> None:
         nonlocal may_be_replay
         # Counting saves the state of every partition, even if no rule then needs the windows.
-        means.persist()
-        try:
+        with held(means):
             if means.count():
                 current.refresh()
                 alerts = routed_alerts(means, current.rules, options.routes)
                 if may_be_replay:
                     alerts = unpublished(alerts, sink, options.routes)
                 sink.publish(encode_alerts(alerts, rule_file=F.lit(current.rule_file)))
-        finally:
-            means.unpersist()
         may_be_replay = False
 
     sink.prepare(spark)

@@ -10,7 +10,7 @@ from airwarden.operators.wire import decode_alerts, header
 from airwarden.sources.topics import FileTopics
 from airwarden.streaming import alerts
 from airwarden.streaming.feed import FEED_ALERT, start_alert_feed
-from airwarden.streaming.live_rules import start_reloading_alert_job
+from airwarden.streaming.live_rules import RuleFolder, start_reloading_alert_job
 from airwarden.streaming.runs import StreamRun, drain, running
 from tests.builders import RULE_HEADER, at, reading_records, readings, records, table
 from tests.comparison import assert_rows
@@ -134,6 +134,31 @@ def test_a_running_job_takes_up_a_good_rule_file_and_ignores_a_bad_one(spark, ri
     assert_rows(published(rig, "window_start", "message"), expected)
 
 
+def test_a_running_job_takes_up_a_rule_file_that_is_saved_again(spark, rig, tmp_path, caplog):
+    file = tmp_path / "rules.csv"
+    file.write_text(heat_rule("one"))
+    ends = FileTopics(rig.inbox), FileTopics(rig.output)
+    query = start_reloading_alert_job(spark, *ends, StreamRun(str(rig.checkpoint)), str(file))
+    with running(query):
+        for message, times in [("one", [0, 40]), ("two", [70]), ("a,b", [100]), ("six", [130])]:
+            file.write_text(heat_rule(message))
+            rig.send(reading_records(spark, hot(*times)))
+            drain(query)
+    expected = [(at(-30), "one"), (at(0), "two"), (at(30), "two"), (at(60), "six")]
+    assert_rows(published(rig, "window_start", "message"), expected)
+    assert caplog.text.count("rules.csv, which has 1 bad line(s)") == 1
+
+
+def test_removing_the_newest_rule_file_rolls_back(spark, tmp_path):
+    for name in ("old", "young"):
+        (tmp_path / f"{name}.csv").write_text(heat_rule(name))
+    folder = RuleFolder(spark, str(tmp_path))
+    assert folder.rules.first().message == "young"
+    (tmp_path / "young.csv").unlink()
+    folder.refresh()
+    assert folder.rules.first().message == "old"
+
+
 def test_a_streak_alerts_once_at_its_fourth_window_even_across_a_restart(spark, rig):
     start = partial(alerts.start_sustained_alerts, rig.stream(), default_rules(spark), rig.output)
     rig.run(start, readings(spark, hot(0, 30, 300, 330, 345)))
