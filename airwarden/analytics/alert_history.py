@@ -1,14 +1,15 @@
 """Reports on decoded alerts. Topics deliver at least once, so an alert may be many records."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airwarden.functions.metrics import finite, has
+from airwarden.functions.metrics import MEAN_OF, finite, has
 from airwarden.functions.times import millis_between, period_number, seconds
 from airwarden.operators.ordered import BLOCK_S, collapse_runs
 from airwarden.operators.ranks import percentile_rank, values_at_ranks
-from airwarden.operators.rules import STANDARD_ROUTES, Routes, topic_of_code
+from airwarden.operators.rules import STANDARD_ROUTES, Routes, firing_codes, route, topic_of_code
 from airwarden.operators.windows import STANDARD_WINDOWS, Windowing
+from airwarden.operators.wire import site_of
 from airwarden.sources.storage import snapshot
 
 _LATENCY_BUCKET_MS = 1024
@@ -98,3 +99,34 @@ def misrouted(alerts: DataFrame, routes: Routes = STANDARD_ROUTES) -> DataFrame:
             F.max("appended_at").alias("last_seen"),
         )
     )
+
+
+def disagreements(
+    alerts: DataFrame, rules: DataFrame, routes: Routes = STANDARD_ROUTES
+) -> DataFrame:
+    """Audit the sites' alerts against the central `rules`, by the means that the alerts carry.
+
+    For one site and window, a routed code is `missing` if the means of any record call for it and
+    no record has it, and `unfounded` the other way round. `n_records` counts all of the site's
+    records for that window, on any of its topics and with any code or none.
+    """
+    window, means = ["site", "window_start"], list(MEAN_OF.values())
+    sited = alerts.withColumn("site", F.coalesce(*map(site_of, routes))).where(has(*window))
+    routed_code = F.when(topic_of_code(routes).isNotNull(), F.col("code")).alias("published")
+    heard = snapshot(sited.groupBy(*window, *means, routed_code).count())
+    due = firing_codes(heard.select(*window, *means), route(rules, routes)).select(*window, "code")
+
+    def only_in(these: str, those: str, verdict: str) -> Column:
+        codes = F.array_except(F.collect_set(these), F.collect_set(those))
+        label = F.lit(verdict).alias("verdict")
+        return F.transform(codes, lambda code: F.struct(code.alias("code"), label))
+
+    verdicts = F.concat(
+        only_in("code", "published", "missing"), only_in("published", "code", "unfounded")
+    )
+    return (
+        heard.unionByName(due, allowMissingColumns=True)
+        .groupBy(*window)
+        .agg(verdicts.alias("verdicts"), F.sum("count").alias("n_records"))
+        .select(*window, F.inline("verdicts"), "n_records")
+    )

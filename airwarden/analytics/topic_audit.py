@@ -9,6 +9,7 @@ from airwarden.functions.json_fields import names_and_kinds
 from airwarden.operators.joins import lookup
 from airwarden.operators.wire import is_plain_reading, payload_text
 from airwarden.sources.storage import snapshot
+from airwarden.sources.topics import require_positions
 
 # The fields of reading JSON, with the JSON type that each has in a plain payload.
 DECLARED_FIELDS = {
@@ -69,8 +70,9 @@ def missing_offsets(records: DataFrame, block_bits: int = _OFFSET_BLOCK_BITS) ->
 
     Offsets are summarised in blocks of 2^`block_bits`. The summaries alone give the gaps
     between blocks, and their counts tell which blocks have a gap inside. Only the records of
-    those blocks are shuffled and sorted.
+    those blocks are shuffled and sorted. A record without a position is an error.
     """
+    require_positions(records)
     partition = ["topic", "partition_id"]
     block = [*partition, "block"]
     offsets = records.select(

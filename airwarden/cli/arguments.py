@@ -2,12 +2,15 @@
 
 from argparse import ArgumentParser, ArgumentTypeError, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 import airwarden
 from airwarden.cli import commands
 from airwarden.operators.windows import STANDARD_WINDOWS
 from airwarden.operators.wire import READINGS_TOPIC
 from airwarden.plans.catalog import all_queries
+from airwarden.sources.numbered_topics import NumberedTopics
+from airwarden.streaming.backlog import RECORDS_PER_BATCH
 from airwarden.streaming.feed import ALERT_TOPICS
 
 _LOCATION = f"a folder of topics, or {commands.KAFKA_SCHEME}HOST:PORT[,HOST:PORT]"
@@ -41,13 +44,18 @@ def build_parser() -> ArgumentParser:
     _seconds(alerts, "--lateness", STANDARD_WINDOWS.lateness_s, "how long a window stays open")
     _seconds(alerts, "--max-ahead", None, "ignore readings timed further ahead of their arrival")
 
-    feed = command(commands.feed, _kafka, _stream)
+    flush = command(commands.flush, _sink, _kafka, _rules, _routes)
+    flush.add_argument("--checkpoint", required=True, help="the checkpoint of the stopped job")
+
+    feed = command(commands.feed, _kafka)
+    _stream(feed, must_resume=False)
     _source(feed, ALERT_TOPICS)
-    preview = f"print up to {commands.PRINTED_ROWS} alerts of each micro-batch"
+    preview = "a preview on the console, which saves no position"
     feed.add_argument("--output", help=f"the Parquet table to append to (default: {preview})")
 
     publish = command(commands.publish, _readings, _sink, _kafka)
     publish.add_argument("--topic", default=READINGS_TOPIC, help="(default: %(default)s)")
+    publish.add_argument("--load-id", help="publish only once under this id, at the arrival times")
 
     command(commands.backfill, _readings, _sink, _kafka, _rules, _routes, _windows)
 
@@ -93,6 +101,13 @@ def _source(parser: ArgumentParser, topics: Sequence[str]) -> None:
 
 def _sink(parser: ArgumentParser) -> None:
     parser.add_argument("--sink", required=True, help=_LOCATION)
+    parser.add_argument(
+        "--partitions",
+        type=int,
+        default=NumberedTopics.n_partitions,
+        metavar="N",
+        help="partitions of a topic in a folder (default: %(default)s); 0 for no positions",
+    )
 
 
 def _kafka(parser: ArgumentParser) -> None:
@@ -100,14 +115,15 @@ def _kafka(parser: ArgumentParser) -> None:
     _pairs(parser, "--kafka-option", "NAME=VALUE", "an option for Spark's Kafka connector")
 
 
-def _stream(parser: ArgumentParser) -> None:
-    parser.add_argument("--checkpoint", required=True, help="reuse this folder to resume")
+def _stream(parser: ArgumentParser, must_resume: bool = True) -> None:
+    parser.add_argument("--checkpoint", required=must_resume, help="reuse this folder to resume")
     parser.add_argument("--catch-up", action="store_true", help="take what is there, then exit")
     parser.add_argument(
         "--max-per-batch",
         type=int,
+        default=RECORDS_PER_BATCH,
         metavar="N",
-        help="Kafka records (default: 100) or files (default: all) per micro-batch; 0 for all",
+        help="records per micro-batch (default: %(default)s); 0 for all",
     )
     _seconds(parser, "--interval", 0, "the time between micro-batches")
 
@@ -138,4 +154,10 @@ def _query(parser: ArgumentParser) -> None:
     parser.add_argument("name", choices=queries, metavar="NAME", help="one of the queries below")
     parser.add_argument("--data", required=True, help="the folder that holds the tables")
     parser.add_argument("--output", help="a new Parquet table for the result (default: print)")
+    parser.add_argument(
+        "--split-at",
+        type=datetime.fromisoformat,
+        metavar="TIME",
+        help="the UTC time that parts training from testing, or a first run or load from the next",
+    )
     parser.add_argument("--rows", type=int, default=20, help="rows to print (default: 20)")

@@ -1,22 +1,29 @@
 """What each command does with its parsed arguments. The first docstring line is its help."""
 
+import inspect
 import os
 from argparse import Namespace
+from contextlib import nullcontext
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from airwarden import schemas
-from airwarden.jobs import publishing
+from airwarden.jobs import publishing, retirement
 from airwarden.operators.rule_csv import bad_rule_lines, check_rule_files
 from airwarden.operators.rules import STANDARD_ROUTES, Routes
 from airwarden.operators.windows import Windowing
 from airwarden.plans.catalog import all_queries
+from airwarden.sources.numbered_topics import NumberedTopics
 from airwarden.sources.rule_files import load_rules, read_rule_files, require_accepted
+from airwarden.sources.storage import scratch_folder
 from airwarden.sources.topics import FileTopics, KafkaTopics, Topics
 from airwarden.streaming.alerts import AlertOptions, start_alert_job
+from airwarden.streaming.backlog import Job, run_limited
 from airwarden.streaming.feed import alert_feed, start_alert_feed, start_forwarding
 from airwarden.streaming.live_rules import start_reloading_alert_job
-from airwarden.streaming.runs import StreamRun, wait_for
+from airwarden.streaming.runs import StreamRun
 
 KAFKA_SCHEME = "kafka://"
 
@@ -27,61 +34,78 @@ PASSWORD_VARIABLE = "AIRWARDEN_KAFKA_PASSWORD"
 PRINTED_ROWS = 1000
 
 
-def open_topics(location: str, args: Namespace, max_per_batch: int | None = None) -> Topics:
-    """The topics at `location`. A `max_per_batch` of None keeps the default, and 0 lifts it."""
+def open_topics(location: str, args: Namespace) -> Topics:
+    """The topics at `location`."""
     if not location.startswith(KAFKA_SCHEME):
-        return FileTopics(location, max_per_batch)
-    limit = {} if max_per_batch is None else {"max_records_per_batch": max_per_batch}
+        return FileTopics(location)
     return KafkaTopics(
         bootstrap_servers=location.removeprefix(KAFKA_SCHEME),
         username=os.environ.get(USERNAME_VARIABLE),
         password=os.environ.get(PASSWORD_VARIABLE, ""),
         options=dict(args.kafka_option),
-        **limit,
     )
 
 
 def alerts(spark: SparkSession, args: Namespace) -> None:
     """Stream readings, average them in sliding windows and publish an alert per matching rule."""
-    source, sink = open_topics(args.source, args, args.max_per_batch), open_topics(args.sink, args)
-    windowing = Windowing(args.window, args.slide, args.lateness)
+    sink, windowing = _sink(args), Windowing(args.window, args.slide, args.lateness)
     options = AlertOptions(args.topics, _routes(args), windowing, args.max_ahead)
-    run = _stream_run(args)
-    if args.rule_folder:
-        query = start_reloading_alert_job(spark, source, sink, run, args.rule_folder, options)
-    else:
-        query = start_alert_job(spark, source, sink, run, _rules(spark, args), options)
-    wait_for(query)
+
+    def start(source: Topics, run: StreamRun) -> StreamingQuery:
+        if args.rule_folder:
+            return start_reloading_alert_job(spark, source, sink, run, args.rule_folder, options)
+        return start_alert_job(spark, source, sink, run, _rules(spark, args), options)
+
+    _run(spark, args, start, args.checkpoint)
+
+
+def flush(spark: SparkSession, args: Namespace) -> None:
+    """Publish the alerts of the windows that a stopped alert job left open; safe to repeat."""
+    retirement.flush_open_windows(args.checkpoint, _rules(spark, args), _sink(args), _routes(args))
 
 
 def feed(spark: SparkSession, args: Namespace) -> None:
-    """Follow the alert topics as one typed feed, into a table or onto the console."""
-    source, run = open_topics(args.source, args, args.max_per_batch), _stream_run(args)
-    if args.output:
-        query = start_alert_feed(spark, source, args.output, run, args.topics)
-    else:
+    """Follow the alert topics as one typed feed into a table, or preview them on the console."""
+
+    def start(source: Topics, run: StreamRun) -> StreamingQuery:
+        if args.output:
+            return start_alert_feed(spark, source, args.output, run, args.topics)
         console = alert_feed(source.stream(spark, args.topics)).writeStream.format("console")
-        query = run.start(spark, console.options(truncate=False, numRows=PRINTED_ROWS))
-    wait_for(query)
+        shown = args.max_per_batch or PRINTED_ROWS
+        return run.start(spark, console.options(truncate=False, numRows=shown))
+
+    if bool(args.output) != bool(args.checkpoint):
+        raise ValueError("give both --output and --checkpoint, or neither for a preview")
+    saved = nullcontext(args.checkpoint) if args.output else scratch_folder(spark, "preview")
+    with saved as checkpoint:
+        _run(spark, args, start, checkpoint)
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Publish a table of readings to the readings topic."""
-    publishing.publish_readings(_readings(spark, args), open_topics(args.sink, args), args.topic)
+    readings, sink = _readings(spark, args), _sink(args)
+    if args.load_id is None:
+        publishing.publish_readings(readings, sink, args.topic)
+    elif isinstance(sink, NumberedTopics):
+        publishing.publish_load(readings, sink, args.load_id, args.topic)
+    else:
+        raise ValueError("--load-id needs a folder of topics with partitions")
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Publish the alerts of every window of a table of readings; safe to repeat."""
-    readings, sink = _readings(spark, args), open_topics(args.sink, args)
+    readings, sink = _readings(spark, args), _sink(args)
     windowing = Windowing(args.window, args.slide)
     publishing.backfill_alerts(readings, _rules(spark, args), sink, _routes(args), windowing)
 
 
 def forward(spark: SparkSession, args: Namespace) -> None:
     """Stream the alerts of other sites' topics to the central ones, routed by code."""
-    source, sink = open_topics(args.source, args, args.max_per_batch), open_topics(args.sink, args)
-    records = source.stream(spark, args.topics)
-    wait_for(start_forwarding(records, sink, _stream_run(args), _routes(args)))
+
+    def start(source: Topics, run: StreamRun) -> StreamingQuery:
+        return start_forwarding(source.stream(spark, args.topics), _sink(args), run, _routes(args))
+
+    _run(spark, args, start, args.checkpoint)
 
 
 def check_rules(spark: SparkSession, args: Namespace) -> None:
@@ -96,7 +120,12 @@ def check_rules(spark: SparkSession, args: Namespace) -> None:
 
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query over a data folder."""
-    result = all_queries()[args.name](spark, args.data)
+    chosen = all_queries()[args.name]
+    if args.split_at is not None:
+        if "split_at" not in inspect.signature(chosen).parameters:
+            raise ValueError(f"{args.name} does not split its data at a time")
+        chosen = partial(chosen, split_at=args.split_at)
+    result = chosen(spark, args.data)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -115,5 +144,12 @@ def _routes(args: Namespace) -> Routes:
     return {topic: codes.split(",") for topic, codes in args.route} or STANDARD_ROUTES
 
 
-def _stream_run(args: Namespace) -> StreamRun:
-    return StreamRun(args.checkpoint, args.catch_up, f"{args.interval} seconds")
+def _sink(args: Namespace) -> Topics:
+    if args.partitions and not args.sink.startswith(KAFKA_SCHEME):
+        return NumberedTopics(args.sink, n_partitions=args.partitions)
+    return open_topics(args.sink, args)
+
+
+def _run(spark: SparkSession, args: Namespace, start: Job, checkpoint: str) -> None:
+    run = StreamRun(checkpoint, args.catch_up, f"{args.interval} seconds")
+    run_limited(spark, open_topics(args.source, args), args.topics, start, run, args.max_per_batch)

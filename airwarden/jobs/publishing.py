@@ -4,32 +4,56 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airwarden.functions.metrics import has
+from airwarden.functions.times import DAY, from_instant, period_number
+from airwarden.operators.joins import lookup
 from airwarden.operators.rules import STANDARD_ROUTES, Routes, route, routed_alerts
 from airwarden.operators.windows import STANDARD_WINDOWS, Windowing, window_means
 from airwarden.operators.wire import READINGS_TOPIC, decode_alerts, encode_alerts, encode_readings
+from airwarden.sources.numbered_topics import NumberedTopics
+from airwarden.sources.storage import snapshot
 from airwarden.sources.topics import Topics
 
+# Alerts that span more days than this are compared with the whole topic.
+_MAX_NAMED_DAYS = 1000
+
 
 def publish_readings(readings: DataFrame, sink: Topics, topic: str = READINGS_TOPIC) -> None:
     """Publish one record per reading, to load a new deployment or to replay an incident."""
     sink.publish(encode_readings(readings, topic))
 
 
+def publish_load(
+    readings: DataFrame, sink: NumberedTopics, load_id: str, topic: str = READINGS_TOPIC
+) -> None:
+    """Publish archived readings once under `load_id`, as if each were appended when it arrived."""
+    arrival = F.coalesce("received_at", from_instant(F.current_timestamp())).alias("appended_at")
+    sink.publish(encode_readings(readings, topic, arrival), load_id)
+
+
 def unpublished(alerts: DataFrame, sink: Topics, routes: Routes = STANDARD_ROUTES) -> DataFrame:
     """Those of `alerts` that `sink` does not hold yet.
 
-    Repeated rules rightly give identical alerts, so alerts are counted and not just looked up.
-    The means are not compared, as their last digit depends on the order of summation.
+    Only the days of these alerts are read, and only their windows are shuffled. Repeated rules
+    rightly give identical alerts, so alerts are counted and not just looked up. The means are not
+    compared, as their last digit depends on the order of summation.
     """
     spark = alerts.sparkSession
     sink.prepare(spark)
+    if sink.read(spark, list(routes)).isEmpty():
+        return alerts
+    alerts = snapshot(alerts)
+    days = alerts.select(period_number("window_start", DAY)).distinct().take(_MAX_NAMED_DAYS + 1)
+    named = [day for (day,) in days] if len(days) <= _MAX_NAMED_DAYS else None
+    sent = decode_alerts(sink.read(spark, list(routes), named))
+    rivals = lookup(sent, alerts.select("window_start").distinct(), ["window_start"], "left_semi")
+
     identity = F.struct("topic", "window_start", "window_end", "code", "message")
-    held = decode_alerts(sink.read(spark, list(routes))).groupBy(identity.alias("identity"))
+    held = rivals.groupBy(identity.alias("identity")).agg(F.count("*").alias("n_held"))
     copies = Window.partitionBy("identity").orderBy("identity")
     numbered = alerts.withColumn("identity", identity).withColumn(
         "copy_no", F.row_number().over(copies)
     )
-    compared = numbered.join(held.agg(F.count("*").alias("n_held")), "identity", "left")
+    compared = numbered.join(held, "identity", "left")
     return compared.where(F.col("copy_no") > F.coalesce("n_held", F.lit(0))).select(alerts.columns)
 
 

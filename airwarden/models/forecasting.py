@@ -5,6 +5,7 @@ and are trained only on cells before `test_from`. Every feature of a cell comes
 hours or from the clock.
 """
 
+import logging
 import math
 from datetime import datetime
 
@@ -19,6 +20,8 @@ from airwarden.functions.times import utc_literal
 from airwarden.models.cells import hour_number, hourly_cells, with_plausible_clock
 from airwarden.sources.storage import snapshot
 
+log = logging.getLogger(__name__)
+
 _FEATURES = ("spike", "pull_to_mean", "day_sin", "day_cos")
 
 # A light ridge penalty keeps the fits stable on short or uniform histories.
@@ -72,6 +75,7 @@ def forecast_temperature(readings: DataFrame, test_from: datetime) -> DataFrame:
     change = F.col("actual") - F.col("last_hour")
     past, future = _split(_examples(readings), test_from, change, *_FEATURES)
     if past.isEmpty():
+        log.warning("nothing to learn from before %s; repeating the last hour", test_from)
         scored = future.withColumn("prediction", F.lit(0.0))
     else:
         scored = LinearRegression(solver="normal", regParam=_PENALTY).fit(past).transform(future)
@@ -94,5 +98,6 @@ def predict_heat(readings: DataFrame, test_from: datetime, hot_above: float = 40
         of_heat = vector_to_array("probability")[1]
         scored = model.transform(future).withColumn("probability", of_heat)
     else:
+        log.warning("no mixed outcomes to learn from before %s; using their share", test_from)
         scored = future.withColumn("probability", F.lit((n_hot + 1) / (n_past + 2)))
     return scored.select("sensor_id", "hour_start", became_hot.alias("became_hot"), "probability")

@@ -10,15 +10,21 @@ from pyspark.sql import functions as F
 from airwarden.analytics.rule_tuning import explain_matches
 from airwarden.functions.metrics import METRICS
 from airwarden.functions.times import utc_literal
-from airwarden.jobs import publishing
+from airwarden.jobs import publishing, retirement
 from airwarden.operators.revisions import newest_revisions
 from airwarden.operators.rules import STANDARD_ROUTES, default_rules, routed_alerts
 from airwarden.operators.windows import window_means
 from airwarden.operators.wire import decode_alerts, decode_readings, header
-from airwarden.plans.delivery import Workspace, topic_readings_in_halves
+from airwarden.plans.delivery import (
+    Workspace,
+    catch_up_limit,
+    readings_topic,
+    topic_readings_in_halves,
+)
 from airwarden.sources import storage
+from airwarden.sources.numbered_topics import NumberedTopics
 from airwarden.sources.rule_files import revision_of, write_rule_files
-from airwarden.sources.tables import read_table, stream_table, table_path
+from airwarden.sources.tables import read_table, stream_table
 from airwarden.sources.topics import FileTopics
 from airwarden.streaming import alerts
 from airwarden.streaming.feed import FEED_ALERT, start_alert_feed
@@ -26,7 +32,7 @@ from airwarden.streaming.live_rules import start_reloading_alert_job
 from airwarden.streaming.replay import Replay, replaying
 from airwarden.streaming.runs import StreamRun, running, wait_for
 
-# The reading time at which the job is stopped, or has its rules changed.
+# The reading time at which the job is stopped, or has its rules changed, unless another is given.
 CHANGEOVER = datetime(2025, 3, 6, 4)
 
 # A data folder's table of reading records holds nothing else, whatever its topics are called.
@@ -78,12 +84,34 @@ def stream_alerts_default_rules(spark: SparkSession, data_dir: str) -> DataFrame
     return _run_alert_job(Workspace(spark, "default-alerts"), data_dir, None)
 
 
-def stream_alerts_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop the alert job at `CHANGEOVER` and resume it; each alert says which run sent it."""
+def stream_alerts_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let the alert job work off the readings topic under a limit in records per micro-batch."""
+    space = Workspace(spark, "catch-up")
+    source, sink = readings_topic(data_dir), FileTopics(space.output)
+    rules, limit = read_table(spark, data_dir, "alert_rules"), catch_up_limit(spark, source)
+    alerts.run_alert_job(spark, source, sink, space.catch_up(), rules, _ANY_TOPIC, limit)
+    return _published(spark, sink)
+
+
+def flush_open_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stop the alert job and flush it; list the windows that were open, with their alerts."""
+    space = Workspace(spark, "flush")
+    source, sink = readings_topic(data_dir), NumberedTopics(space.output)
+    rules = read_table(spark, data_dir, "alert_rules")
+    wait_for(alerts.start_alert_job(spark, source, sink, space.catch_up(), rules, _ANY_TOPIC))
+    flushed = retirement.flush_open_windows(space.checkpoint, rules, sink)
+    sent = _published(spark, sink).select("topic", "window_start", "code", "message")
+    return flushed.join(sent, "window_start", "left").select(*_ALERT)
+
+
+def stream_alerts_restart(
+    spark: SparkSession, data_dir: str, split_at: datetime = CHANGEOVER
+) -> DataFrame:
+    """Stop the alert job at `split_at` and resume it; each alert says which run sent it."""
     space = Workspace(spark, "restart")
     sink = FileTopics(space.output)
     rules = read_table(spark, data_dir, "alert_rules")
-    with _split_at_changeover(spark, data_dir) as replay:
+    with _in_two_runs(spark, data_dir, split_at) as replay:
         start = partial(alerts.start_alert_job, spark, replay.as_topics(), sink, space.catch_up())
         for run_no in (1, 2):
             replay.deliver(run_no)
@@ -91,12 +119,14 @@ def stream_alerts_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return _published(spark, sink, header("run_no").cast("int").alias("run_no"))
 
 
-def stream_alerts_rule_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop the alert job at `CHANGEOVER`, replace its rule file by the newest, and resume it."""
+def stream_alerts_rule_change(
+    spark: SparkSession, data_dir: str, split_at: datetime = CHANGEOVER
+) -> DataFrame:
+    """Stop the alert job at `split_at`, replace its rule file by the newest, and resume it."""
     space = Workspace(spark, "rule-change")
     sink, rule_file = FileTopics(space.output), space.path("rules.csv")
     revisions = _newest_revisions(spark, data_dir, 2)
-    with _split_at_changeover(spark, data_dir) as replay:
+    with _in_two_runs(spark, data_dir, split_at) as replay:
         start = partial(alerts.start_alert_job, spark, replay.as_topics(), sink, space.catch_up())
         for run_no, revision in ((1, revisions[-1]), (2, revisions[0])):
             storage.write_text(spark, rule_file, revision.csv_text)
@@ -105,18 +135,20 @@ def stream_alerts_rule_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return _published(spark, sink, header("revision_id").cast("bigint").alias("revision_id"))
 
 
-def stream_live_rule_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_live_rule_reload(
+    spark: SparkSession, data_dir: str, split_at: datetime = CHANGEOVER
+) -> DataFrame:
     """Change the rules of a running alert job; each alert says which revision raised it.
 
     The job starts with the older half of the revisions in its rule folder. The newer half is
-    saved there when the readings reach `CHANGEOVER`. Faulty revisions are never used.
+    saved there when the readings reach `split_at`. Faulty revisions are never used.
     """
     space = Workspace(spark, "rule-reload")
     sink, rule_folder = FileTopics(space.output), space.path("rules")
     revisions = read_table(spark, data_dir, "rule_files")
     is_older = F.col("version") * 2 <= F.col("n_versions") + 1
     write_rule_files(revisions, rule_folder, keep=is_older)
-    with _split_at_changeover(spark, data_dir) as replay:
+    with _in_two_runs(spark, data_dir, split_at) as replay:
         query = start_reloading_alert_job(
             spark, replay.as_topics(), sink, StreamRun(space.checkpoint), rule_folder, _ANY_TOPIC
         )
@@ -130,12 +162,12 @@ def stream_live_rule_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_archive_to_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the archive, alert on it and consume the alerts; count them by code and day."""
     space = Workspace(spark, "archive-replay")
-    readings_topic = FileTopics(space.path("readings"))
+    replayed = FileTopics(space.path("readings"))
     alert_topics = FileTopics(space.path("alerts"))
     rules = read_table(spark, data_dir, "alert_rules")
 
-    publishing.publish_readings(read_table(spark, data_dir, "readings"), readings_topic)
-    wait_for(alerts.start_alert_job(spark, readings_topic, alert_topics, space.catch_up(), rules))
+    publishing.publish_readings(read_table(spark, data_dir, "readings"), replayed)
+    wait_for(alerts.start_alert_job(spark, replayed, alert_topics, space.catch_up(), rules))
     wait_for(start_alert_feed(spark, alert_topics, space.output, space.catch_up("feed-checkpoint")))
 
     day = F.col("window_start").cast("date").alias("window_day")
@@ -189,7 +221,7 @@ def _alerts_for_topic(spark: SparkSession, data_dir: str, topic: str) -> DataFra
 
 
 def _run_alert_job(space: Workspace, data_dir: str, rule_file: str | None) -> DataFrame:
-    source, sink = FileTopics(table_path(data_dir, "reading_records")), FileTopics(space.output)
+    source, sink = readings_topic(data_dir), FileTopics(space.output)
     run = space.catch_up()
     wait_for(alerts.start_alert_job(space.spark, source, sink, run, rule_file, _ANY_TOPIC))
     return _published(space.spark, sink)
@@ -204,7 +236,9 @@ def _newest_revisions(spark: SparkSession, data_dir: str, count: int) -> list[Ro
     return revisions or [Row(revision_id=None, csv_text="")]
 
 
-def _split_at_changeover(spark: SparkSession, data_dir: str) -> AbstractContextManager[Replay]:
+def _in_two_runs(
+    spark: SparkSession, data_dir: str, split_at: datetime
+) -> AbstractContextManager[Replay]:
     records = read_table(spark, data_dir, "reading_records")
-    run_no = F.when(F.col("ts") < utc_literal(CHANGEOVER), 1).otherwise(2)
+    run_no = F.when(F.col("ts") < utc_literal(split_at), 1).otherwise(2)
     return replaying(decode_readings(records), run_no, records.columns)

@@ -31,6 +31,7 @@ def statement_of(query: Query) -> str | None:
     """DuckDB SQL for what `query` returns, over views named like the tables; None if it has none.
 
     The relations that a file lists after `-- Uses:` are taken from `common` and put in front.
+    The statements are in the source tree only, and are not installed.
     """
     package = query.__module__.rpartition(".")[0]
     file = resources.files(package) / f"{query.__name__}.sql"

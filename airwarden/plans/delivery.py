@@ -1,5 +1,6 @@
 """How the ready-made queries hand a stored table to a streaming job."""
 
+import math
 from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,10 +9,14 @@ from pyspark.sql import functions as F
 from airwarden.functions.times import epoch_micros, from_epoch_micros
 from airwarden.operators.wire import decode_readings
 from airwarden.sources.storage import run_folder
-from airwarden.sources.tables import read_table
+from airwarden.sources.tables import read_table, table_path
+from airwarden.sources.topics import FileTopics
+from airwarden.streaming.backlog import RECORDS_PER_BATCH
 from airwarden.streaming.replay import Replay, replaying
 from airwarden.streaming.runs import StreamRun
 
+_CATCH_UP_BATCHES = 10
+
 
 class Workspace:
     """A new folder in the shared folder, for one query's output and checkpoint."""
@@ -35,6 +40,16 @@ class Workspace:
         return self.spark.read.schema(schema).parquet(self.output)
 
 
+def readings_topic(data_dir: str) -> FileTopics:
+    """A data folder's table of reading records, as topics."""
+    return FileTopics(table_path(data_dir, "reading_records"))
+
+
+def catch_up_limit(spark: SparkSession, source: FileTopics) -> int:
+    """A limit that takes a backlog in ten micro-batches, but is no lower than the usual one."""
+    return max(RECORDS_PER_BATCH, math.ceil(source.read(spark).count() / _CATCH_UP_BATCHES))
+
+
 def mean_time(rows: DataFrame, time: str) -> Column:
     """The mean of the column `time` over all `rows`, as a subquery."""
     mean_micros = F.avg(epoch_micros(F.col(time))).cast("bigint")

@@ -108,6 +108,12 @@ def misrouted_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return alert_history.misrouted(_decoded(spark, data_dir))
 
 
+def reconcile_site_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sites' alerts that never arrived, or that no central rule supports."""
+    rules = read_table(spark, data_dir, "alert_rules")
+    return alert_history.disagreements(_decoded(spark, data_dir), rules)
+
+
 def _origin() -> list[Column]:
     return [
         header("source_topic").alias("source_topic"),

@@ -1,38 +1,54 @@
 """From the readings topic to the archive and back, over the tables of a data folder."""
 
-import math
+from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from airwarden.analytics import job_tuning, topic_audit
+from airwarden.functions.times import utc_literal
 from airwarden.jobs import publishing, validation
 from airwarden.jobs.archive import ArchiveTiers, ReadingArchive
 from airwarden.operators import wire
-from airwarden.plans.delivery import Workspace, in_two_halves
+from airwarden.plans.delivery import Workspace, catch_up_limit, in_two_halves, readings_topic
 from airwarden.schemas import POSITION
+from airwarden.sources.numbered_topics import NumberedTopics
 from airwarden.sources.tables import read_table
-from airwarden.sources.topics import FileTopics
+from airwarden.sources.topics import FileTopics, Topics
 from airwarden.streaming import intake
+from airwarden.streaming.backlog import run_limited
+from airwarden.streaming.runs import StreamRun
 
-# A backlog is taken in ten micro-batches, but none need be smaller than a live one.
-_CATCH_UP_BATCHES = 10
-_LIVE_BATCH_RECORDS = 100
+# The archive is published in two loads: what arrived before this time, and the rest.
+SECOND_LOAD_FROM = datetime(2025, 3, 5)
 
 
 def publish_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the archive to the readings topic; return the records with their payloads' values."""
     sink = FileTopics(Workspace(spark, "publish").output)
     publishing.publish_readings(read_table(spark, data_dir, "readings"), sink)
-    as_sent = "sensor_id bigint, timestamp string, temperature double, humidity double"
-    records = sink.read(spark).select(
-        "topic",
-        F.col("record_key").cast("string"),
-        wire.payload_text(),
-        F.inline(F.array(F.from_json(wire.payload_text(), as_sent))),
+    key = F.col("record_key").cast("string")
+    return sink.read(spark).select("topic", key, wire.payload_text(), _values_as_sent())
+
+
+def publish_with_offsets(
+    spark: SparkSession, data_dir: str, split_at: datetime = SECOND_LOAD_FROM
+) -> DataFrame:
+    """Publish the archive in two loads; return the records with their partitions and offsets."""
+    sink = NumberedTopics(Workspace(spark, "publish-loads").output)
+    readings = read_table(spark, data_dir, "readings")
+    is_early = F.col("received_at") < utc_literal(split_at)
+    publishing.publish_load(readings.where(is_early), sink, "earlier")
+    publishing.publish_load(readings.where(~is_early), sink, "later")
+    key = F.col("record_key").cast("string")
+    return (
+        sink.read(spark)
+        .select(*POSITION, "appended_at", key, _values_as_sent())
+        .withColumn("time_text", F.col("time_text").cast("timestamp_ntz"))
+        .withColumnRenamed("time_text", "ts")
     )
-    return records.withColumnRenamed("timestamp", "time_text")
 
 
 def decode_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,11 +60,12 @@ def decode_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_topic_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the whole topic in micro-batches of limited size; say which batch took each record."""
     space = Workspace(spark, "intake")
-    records = read_table(spark, data_dir, "reading_records")
-    limit = max(_LIVE_BATCH_RECORDS, math.ceil(records.count() / _CATCH_UP_BATCHES))
-    table = intake.landing_table(spark, space.output)
-    with intake.in_portions(records, limit) as replay:
-        replay.as_batches(partial(intake.start_landing, replay.stream(), table), space.checkpoint)
+    source, table = readings_topic(data_dir), intake.landing_table(spark, space.output)
+
+    def start(portions: Topics, run: StreamRun) -> StreamingQuery:
+        return intake.start_landing(portions.stream(spark, ()), table, run)
+
+    run_limited(spark, source, (), start, space.catch_up(), catch_up_limit(spark, source))
     size = F.octet_length("payload").alias("payload_bytes")
     return table.read().select(*POSITION, size, "batch_no")
 
@@ -105,3 +122,10 @@ def downsample_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     tiers = ArchiveTiers(spark, Workspace(spark, "tiers").output)
     tiers.condense(read_table(spark, data_dir, "readings"))
     return tiers.read()
+
+
+def _values_as_sent() -> Column:
+    """The four fields of a published reading, with all 64 bits of an archived sensor id."""
+    layout = "sensor_id bigint, timestamp string, temperature double, humidity double"
+    fields = F.inline(F.array(F.from_json(wire.payload_text(), layout)))
+    return fields.alias("sensor_id", "time_text", "temperature", "humidity")

@@ -11,7 +11,7 @@ from airwarden.sources.tables import read_table, stream_table
 from airwarden.streaming.runs import wait_for
 from airwarden.streaming.sensors import ANOMALY, start_anomaly_watch
 
-# Models learn from what lies before this time, and are judged on the rest.
+# Unless another time is given, models learn from what lies before this, and are judged on the rest.
 TEST_FROM = datetime(2025, 3, 5)
 
 
@@ -32,19 +32,25 @@ def sensor_drift_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return calibration.fit_drift(read_table(spark, data_dir, "readings"))
 
 
-def learn_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_thresholds(
+    spark: SparkSession, data_dir: str, split_at: datetime = TEST_FROM
+) -> DataFrame:
     """Each sensor's own alert limits, and how often later readings break them."""
-    return limits.learn_limits(read_table(spark, data_dir, "readings"), TEST_FROM)
+    return limits.learn_limits(read_table(spark, data_dir, "readings"), split_at)
 
 
-def forecast_sensor_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_sensor_temperature(
+    spark: SparkSession, data_dir: str, split_at: datetime = TEST_FROM
+) -> DataFrame:
     """Each sensor's mean temperature, forecast one hour ahead."""
-    return forecasting.forecast_temperature(read_table(spark, data_dir, "readings"), TEST_FROM)
+    return forecasting.forecast_temperature(read_table(spark, data_dir, "readings"), split_at)
 
 
-def predict_heat_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_heat_alerts(
+    spark: SparkSession, data_dir: str, split_at: datetime = TEST_FROM
+) -> DataFrame:
     """The probability that a sensor which is not too hot now will be in the next hour."""
-    return forecasting.predict_heat(read_table(spark, data_dir, "readings"), TEST_FROM)
+    return forecasting.predict_heat(read_table(spark, data_dir, "readings"), split_at)
 
 
 def cluster_sensor_climates(spark: SparkSession, data_dir: str) -> DataFrame:

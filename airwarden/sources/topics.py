@@ -1,10 +1,10 @@
 """Topics of records, held by a Kafka cluster or by a folder of Parquet files.
 
 Both kinds give records the columns of `schemas.RECORD`, and both take `topic`, `record_key`,
-`payload` and optionally `headers`. A job is therefore the same code over either.
+`payload`, and optionally `headers` and `event_day`. A job is therefore the same code over either.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
 
@@ -13,18 +13,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from airwarden import schemas
+from airwarden.functions.metrics import has
 from airwarden.functions.times import from_instant
 from airwarden.sources import storage
 from airwarden.sources.tables import stream_parquet
 
 _PLAIN_LOGIN_MODULE = "org.apache.kafka.common.security.plain.PlainLoginModule"
 
+# Files may also say which day a record is about.
+_STORED_RECORD = f"event_day bigint, {schemas.RECORD}"
+
 
 class Topics(Protocol):
     """A place that holds topics."""
 
-    def read(self, spark: SparkSession, names: Sequence[str]) -> DataFrame:
-        """All records that the named topics hold now."""
+    def read(
+        self, spark: SparkSession, names: Sequence[str], days: Collection[int] | None = None
+    ) -> DataFrame:
+        """All records that the named topics hold now.
+
+        Given `days`, those that were published with another `event_day` may be left out.
+        """
 
     def stream(self, spark: SparkSession, names: Sequence[str]) -> DataFrame:
         """The records of the named topics as one stream, from the earliest that is left."""
@@ -44,25 +53,30 @@ class FileTopics:
     """Topics as Parquet under `path`, one subfolder each. Streams write them exactly once.
 
     A flat table of records with a `topic` column, such as a broker's export, can be read too.
-    Records written here have no partition or offset. Naming no topics reads them all.
+    Naming no topics reads them all. Writing takes no shuffle, and gives records no partition or
+    offset; `NumberedTopics` gives them both.
     """
 
     path: str
     max_files_per_batch: int | None = None
 
-    def read(self, spark: SparkSession, names: Sequence[str] = ()) -> DataFrame:
-        return self._only(spark.read.schema(schemas.RECORD).parquet(self.path), names)
+    def read(
+        self, spark: SparkSession, names: Sequence[str] = (), days: Collection[int] | None = None
+    ) -> DataFrame:
+        stored, day = spark.read.schema(_STORED_RECORD).parquet(self.path), F.col("event_day")
+        if days is not None:
+            stored = stored.where(day.isNull() | day.isin(*days))
+        return self._only(stored, names)
 
     def stream(self, spark: SparkSession, names: Sequence[str] = ()) -> DataFrame:
         limit = {"maxFilesPerTrigger": self.max_files_per_batch} if self.max_files_per_batch else {}
-        return self._only(stream_parquet(spark, self.path, schemas.RECORD, limit), names)
+        return self._only(stream_parquet(spark, self.path, _STORED_RECORD, limit), names)
 
     def prepare(self, spark: SparkSession) -> None:
         storage.make_folder(spark, self.path)
 
     def publish(self, records: DataFrame) -> None:
-        if self._is_stream_output(records.sparkSession):
-            raise ValueError(f"{self.path} belongs to a stream; readers would not see other files")
+        self._refuse_stream_output(records.sparkSession)
         self._stamped(records).write.mode("append").partitionBy("topic").parquet(self.path)
 
     def stream_writer(self, records: DataFrame) -> DataStreamWriter:
@@ -72,11 +86,16 @@ class FileTopics:
         writer = self._stamped(records).writeStream.format("parquet").outputMode("append")
         return writer.partitionBy("topic").option("path", self.path)
 
+    def _refuse_stream_output(self, spark: SparkSession) -> None:
+        if self._is_stream_output(spark):
+            raise ValueError(f"{self.path} belongs to a stream; readers would not see other files")
+
     def _is_stream_output(self, spark: SparkSession) -> bool:
         return storage.exists(spark, f"{self.path}/_spark_metadata")
 
     @staticmethod
-    def _only(records: DataFrame, names: Sequence[str]) -> DataFrame:
+    def _only(stored: DataFrame, names: Sequence[str]) -> DataFrame:
+        records = stored.drop("event_day")
         return records.where(F.col("topic").isin(*names)) if names else records
 
     @staticmethod
@@ -125,7 +144,9 @@ class KafkaTopics:
             options["maxOffsetsPerTrigger"] = str(self.max_records_per_batch)
         return options | self.client_options()
 
-    def read(self, spark: SparkSession, names: Sequence[str]) -> DataFrame:
+    def read(
+        self, spark: SparkSession, names: Sequence[str], days: Collection[int] | None = None
+    ) -> DataFrame:
         options = self.reader_options(names, streaming=False)
         return from_kafka_columns(spark.read.load(format="kafka", **options))
 
@@ -145,6 +166,12 @@ class KafkaTopics:
         return writer.options(**self.client_options())
 
 
+def require_positions(records: DataFrame) -> None:
+    """Raise `ValueError` if any record lacks its topic, partition or offset."""
+    if n_missing := records.where(~has(*schemas.POSITION)).count():
+        raise ValueError(f"{n_missing} record(s) have no partition or offset")
+
+
 def from_kafka_columns(messages: DataFrame) -> DataFrame:
     """The rows of the Kafka connector as records."""
     return messages.select(
@@ -160,7 +187,8 @@ def from_kafka_columns(messages: DataFrame) -> DataFrame:
 
 def to_kafka_columns(records: DataFrame) -> DataFrame:
     """Records as rows for the Kafka connector, which sends each to the topic that it names."""
-    return records.withColumnsRenamed({"record_key": "key", "payload": "value"})
+    renamed = records.withColumnsRenamed({"record_key": "key", "payload": "value"})
+    return renamed.drop("event_day", "appended_at")
 
 
 def _quoted(text: str) -> str:

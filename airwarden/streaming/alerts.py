@@ -26,6 +26,7 @@ from airwarden.operators.wire import READINGS_TOPIC, decode_readings, encode_ale
 from airwarden.sources.rule_files import load_rules
 from airwarden.sources.storage import snapshot
 from airwarden.sources.topics import Topics
+from airwarden.streaming.backlog import RECORDS_PER_BATCH, run_limited
 from airwarden.streaming.means import clock_fault
 from airwarden.streaming.outputs import append_to_table
 from airwarden.streaming.runs import State, StreamRun
@@ -86,6 +87,26 @@ def start_alert_job(
     return run.start(spark, sink.stream_writer(encode_alerts(alerts, **stamps)), State.SMALL)
 
 
+def run_alert_job(
+    spark: SparkSession,
+    source: Topics,
+    sink: Topics,
+    run: StreamRun,
+    rules: DataFrame | str | None = None,
+    options: AlertOptions = STANDARD_OPTIONS,
+    max_records: int = RECORDS_PER_BATCH,
+) -> None:
+    """Run `start_alert_job` to its end, with at most `max_records` in a micro-batch, or 0 for all.
+
+    The limit is shared by the partitions in proportion to their backlog.
+    """
+
+    def start(intake: Topics, paced: StreamRun) -> StreamingQuery:
+        return start_alert_job(spark, intake, sink, paced, rules, options)
+
+    run_limited(spark, source, options.topics, start, run, max_records)
+
+
 def start_sensor_alerts(
     readings: DataFrame,
     rules: DataFrame,

@@ -1,50 +1,18 @@
 """Taking records off a topic: landing them unchanged, and removing the senders' retries."""
 
-from contextlib import AbstractContextManager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airwarden import schemas
-from airwarden.functions.times import whole_quotient
-from airwarden.operators.joins import lookup
-from airwarden.operators.ordered import with_running
 from airwarden.operators.wire import decode_readings
-from airwarden.sources.storage import snapshot
 from airwarden.sources.stored import BatchTable
-from airwarden.streaming.replay import Replay, replaying
 from airwarden.streaming.runs import State, StreamRun
 
 UNIQUE_READING = """
     record_key string, sensor_id int, ts timestamp_ntz, temperature double, humidity double
 """
 
-# One task numbers at most 2^18 consecutive offsets.
-_OFFSET_BLOCK_BITS = 18
-
-
-def in_portions(records: DataFrame, max_records: int) -> AbstractContextManager[Replay]:
-    """Stage stored records for replay in portions of at most `max_records`.
-
-    This gives a table the record-exact intake limit that a broker offers. Partitions are taken
-    one after another, each in offset order; missing offsets take up no room in a portion.
-    Only positions are sorted. The payloads look up which portion their range of offsets is in.
-    """
-    offset = F.col("record_offset")
-    block = F.struct("topic", "partition_id", F.shiftright(offset, _OFFSET_BLOCK_BITS))
-    positions = records.select(*schemas.POSITION)
-    numbered = with_running(positions, [], "record_offset", block, F.sum, n_before=F.lit(1))
-    portion = whole_quotient(F.coalesce("n_before", F.lit(0)), max_records)
-    ranges = numbered.groupBy(block.alias("block"), portion.alias("portion")).agg(
-        F.min(offset).alias("lowest"), F.max(offset).alias("highest")
-    )
-    in_range = offset.between(F.col("lowest"), F.col("highest"))
-    placed = lookup(
-        records.withColumn("block", block), snapshot(ranges), ["block"], condition=in_range
-    )
-    return replaying(placed, F.col("portion"), records.columns)
-
 
 def landing_table(spark: SparkSession, path: str) -> BatchTable:
     """The table that `start_landing` fills."""

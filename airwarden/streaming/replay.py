@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from airwarden.sources import storage
+from airwarden.sources.stored import numbers_in
 from airwarden.sources.tables import empty_table, stream_parquet
 from airwarden.sources.topics import FileTopics
 from airwarden.streaming.runs import StreamRun, drain, running, wait_for
@@ -21,7 +22,7 @@ from airwarden.streaming.runs import StreamRun, drain, running, wait_for
 Starter = Callable[[StreamRun], StreamingQuery]
 
 # An empty batch between two slices would advance the watermark one batch early.
-_ONLY_BATCHES_WITH_DATA = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+ONLY_BATCHES_WITH_DATA = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 
 @dataclass
@@ -53,7 +54,7 @@ class Replay:
 
         A last, empty micro-batch then emits the windows that the last slice has closed.
         """
-        query = start(StreamRun(checkpoint, settings=_ONLY_BATCHES_WITH_DATA))
+        query = start(StreamRun(checkpoint, settings=ONLY_BATCHES_WITH_DATA))
         with running(query):
             for slice_no in list(self.pending):
                 self.deliver_to(query, slice_no)
@@ -86,6 +87,5 @@ def replaying(
         sliced = rows.select(*columns, slice_no.cast("bigint").alias("slice_no"))
         sliced.write.partitionBy("slice_no").parquet(f"{folder}/staged")
         storage.make_folder(spark, f"{folder}/inbox")
-        names = storage.list_names(spark, f"{folder}/staged")
-        pending = sorted(int(name.removeprefix("slice_no=")) for name in names)
+        pending = numbers_in(spark, f"{folder}/staged")
         yield Replay(spark, folder, sliced.drop("slice_no").schema.toDDL(), pending)

@@ -1,13 +1,15 @@
 """Batch jobs write what they should, and can be repeated, split and reordered."""
 
 import math
+import re
 
 import pytest
 
 from airwarden.jobs import publishing, validation
 from airwarden.jobs.alert_table import AlertTable
 from airwarden.jobs.archive import ArchiveTiers, ReadingArchive
-from airwarden.operators.rules import default_rules
+from airwarden.operators.rules import default_rules, routed_alerts
+from airwarden.operators.windows import window_means
 from airwarden.operators.wire import decode_alerts
 from airwarden.sources.topics import FileTopics
 from tests.builders import RULE_HEADER, alert_json, at, reading_json, readings, records, table
@@ -23,6 +25,18 @@ def test_a_backfill_adds_only_the_alerts_that_are_missing(spark, tmp_path):
     assert_rows(held, [(at(-30), "104"), (at(0), "104")] * 2)
 
 
+def test_a_backfill_reads_only_the_days_that_it_covers(spark, tmp_path, capsys):
+    sink, rules = FileTopics(str(tmp_path / "alerts")), default_rules(spark)
+    publishing.backfill_alerts(readings(spark, [(1, 60, 50, 50), (1, 10**6, 50, 50)]), rules, sink)
+    alerts = routed_alerts(window_means(readings(spark, [(1, 90, 50, 50)])), rules)
+    missing = publishing.unpublished(alerts, sink)
+    assert_rows(missing.select("window_start"), [[at(90)]])
+    missing.explain("formatted")
+    plan = capsys.readouterr().out
+    assert re.search(r"PushedFilters: .*EqualTo\(event_day,19723\)", plan) and "LeftSemi" in plan
+    assert sink.read(spark, days=[19723]).count() == 2
+
+
 def test_every_record_is_either_clean_or_quarantined_with_its_bytes(spark, tmp_path):
     # Deliberately corrupted payloads.
     reasons = {

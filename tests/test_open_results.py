@@ -46,6 +46,19 @@ def test_published_readings_are_the_archive_under_distinct_keys(spark, folder):
     assert len({uuid.UUID(row.record_key) for row in rows}) == len(archive)
 
 
+def test_two_loads_number_every_partition_without_a_gap(spark, folder):
+    columns = "received_at, sensor_id, date_trunc('second', ts), temperature, humidity"
+    archive = fetch(folder, f"SELECT {columns} FROM readings")
+    rows = sorted(ingest.publish_with_offsets(spark, folder).collect())
+    assert_rows([(row.appended_at, *row[5:]) for row in rows], archive)
+    assert len({uuid.UUID(row.record_key) for row in rows}) == len(rows)
+    for partition in range(8):
+        own = [row for row in rows if row.partition_id == partition]
+        assert [row.record_offset for row in own] == list(range(len(own)))
+        assert all(a.appended_at <= b.appended_at for a, b in pairwise(own))
+        assert len(own) >= 0.1 * len(rows)
+
+
 def test_republished_alerts_keep_their_values_and_follow_their_codes(spark, folder):
     topic_of = {code: topic for topic, codes in STANDARD_ROUTES.items() for code in codes}
     expected = []

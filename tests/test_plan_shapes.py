@@ -67,6 +67,12 @@ def test_results_are_the_same_when_crowded_blocks_are_cut_finer(spark, data_dir,
     assert_matches_sql(query(spark, folder), statement_of(query), folder)
 
 
+def test_sizing_the_watermark_joins_counts_to_one_row_per_pane(plan_of):
+    plan = plan_of("watermark_sizing")
+    assert re.search(r"Scan ExistingRDD\[appended_at#\w+,time_s#\w+,count#\w+\]", plan)
+    assert re.search(r"Scan ExistingRDD\[pane#\w+,closings#\w+\]", plan)
+
+
 def test_top_sensors_are_cut_down_before_they_are_shuffled(plan_of):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of("alert_top_sensors"))
 
@@ -82,6 +88,8 @@ def test_top_sensors_are_cut_down_before_they_are_shuffled(plan_of):
         "alert_top_sensors",
         "clipped_window_means",
         "offset_gaps",
+        "watermark_sizing",
+        "reconcile_site_alerts",
         "sensor_drift_fit",
         "learn_thresholds",
     ],
