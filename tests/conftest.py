@@ -51,7 +51,13 @@ def data_dir(tmp_path_factory: pytest.TempPathFactory) -> Callable[[str], str]:
     made = {name: tmp_path_factory.mktemp(name) for name in ("awkward", "empty")}
     write_awkward_tables(made["awkward"])
     write_empty_tables(made["empty"])
-    return lambda name: str(made.get(name) or Path(os.environ["TEST_DATA_DIR"], name))
+
+    def folder_of(name: str) -> str:
+        if name not in made and "TEST_DATA_DIR" not in os.environ:
+            pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+        return str(made.get(name) or Path(os.environ["TEST_DATA_DIR"], name))
+
+    return folder_of
 
 
 @pytest.fixture
