@@ -18,7 +18,7 @@ class Setting:
 
 
 # A side of a join that measures more bytes than this is not broadcast.
-BROADCAST_LIMIT = Setting("spark.airwarden.broadcastLimitBytes", 64 * 2**20)
+BROADCAST_LIMIT = Setting("spark.airwarden.broadcastLimitBytes", 16 * 2**20)
 
 # In a join that is shuffled instead, a hot key of a table is split into portions of this size.
 ROWS_PER_SALT = Setting("spark.airwarden.rowsPerSalt", 1_000_000)
