@@ -3,26 +3,36 @@
 One layer reads a batch of equally long windows. Each position adds what it attends to, at or
 before itself, to its own embedding, and predicts the class of the next subword from that. With a
 single head, the query and key projections multiply into one matrix, so the embeddings are the keys.
+Both softmaxes use powers of two, which numpy computes fastest, and so the loss is in bits.
 """
 
+import math
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 
-# Attention scores are held within this bound, so that their exponentials stay finite.
-_SCORE_LIMIT = 30.0
+# Attention scores are held within this bound, so that their powers stay finite.
+_SCORE_LIMIT = 50.0
 _INITIAL_SQUARES = 1.0
 
 
 @dataclass(frozen=True)
 class Shape:
-    """The size of the network. Its cost per token grows with each of the three numbers."""
+    """The size of the network. Its cost per token grows with each of these numbers.
+
+    In scoring, the first `overlap` tokens of a window repeat the window before, as context only.
+    """
 
     width: int = 16
     window: int = 32
     n_classes: int = 64
+    overlap: int = 8
+
+    def __post_init__(self) -> None:
+        if not 0 <= self.overlap < self.window:
+            raise ValueError("the overlap must be shorter than the window")
 
     @property
     def dense_rows(self) -> tuple[int, ...]:
@@ -63,12 +73,15 @@ class Network:
         size = (sum(shape.dense_rows) + n_subwords, shape.width)
         weights = np.random.default_rng(seed).normal(0, 0.1, size)
         network = cls(shape, np.stack([weights, np.full(size, _INITIAL_SQUARES)]).astype("f4"))
-        network.output[:, -1] = np.log(class_shares)
+        network.output[:, -1] = np.log2(class_shares)
         return network
 
     def log_probabilities(self, inputs: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        """For each position of each window of `inputs`, how likely its one of `classes` is next."""
-        trace = self._forward(inputs)
+        """The natural log of how likely each of `classes` is next.
+
+        They belong to the last positions of each window of `inputs`; any others are only context.
+        """
+        trace = self._forward(inputs, first=inputs.shape[1] - classes.shape[1])
         return np.log(trace.odds.take(self._cells(classes)) / trace.totals)
 
     def learn(
@@ -93,8 +106,9 @@ class Network:
         d_mixed *= scale * (1 - trace.hidden * trace.hidden)
 
         d_attended = d_mixed @ _transposed(self.value)
-        d_scores = d_attended @ trace.keys
-        d_scores -= _row_sums(d_attended * trace.attended)[..., None]
+        per_doubling = d_attended * math.log(2)
+        d_scores = per_doubling @ trace.keys
+        d_scores -= _row_sums(per_doubling * trace.attended)[..., None]
         d_scores *= trace.attention
         d_queries = d_scores @ trace.embedded
         d_embedded = d_queries @ _transposed(self.query)
@@ -113,21 +127,22 @@ class Network:
         n_dense = sum(self.shape.dense_rows)
         return np.append(np.arange(n_dense), n_dense + subwords), np.vstack(slopes)
 
-    def _forward(self, inputs: np.ndarray) -> _Trace:
+    def _forward(self, inputs: np.ndarray, first: int = 0) -> _Trace:
+        """Predict at the positions from `first` on."""
         embedded = self.embedding.take(inputs, axis=0)
         embedded += self.position
-        queries, keys = embedded @ self.query, _transposed(embedded)
+        queries, keys = embedded[:, first:] @ self.query, _transposed(embedded)
         attention = queries @ keys
-        np.exp(attention.clip(-_SCORE_LIMIT, _SCORE_LIMIT, out=attention), out=attention)
-        attention *= self._causal_mask
+        np.exp2(attention.clip(-_SCORE_LIMIT, _SCORE_LIMIT, out=attention), out=attention)
+        attention *= self._causal_mask[first:]
         attention *= (1 / _row_sums(attention))[..., None]
         attended = attention @ embedded
         hidden = attended @ self.value
-        hidden += embedded
+        hidden += embedded[:, first:]
         np.tanh(hidden, out=hidden)
         hidden[..., -1] = 1
         odds = hidden @ _transposed(self.output)
-        np.exp(odds, out=odds)
+        np.exp2(odds, out=odds)
         return _Trace(embedded, queries, keys, attention, attended, hidden, odds, _row_sums(odds))
 
     @cached_property

@@ -24,10 +24,10 @@ from airwarden.llm.corpus import texts_of
 from airwarden.llm.ragged import Ragged, enumerate_repeats
 from airwarden.llm.subwords import Subwords
 from airwarden.llm.tasks import Columns, map_batches, map_groups, map_partitions
-from airwarden.sources.storage import run_folder, written_table
+from airwarden.sources.storage import scratch_folder, snapshot, written_table
 
 # So many tokens at a time keep the network's working arrays within a core's cache.
-_BATCH_TOKENS = 2048
+_BATCH_TOKENS = 4096
 
 # Added to every subword's count, so that one that was never seen is unlikely but possible.
 _SMOOTHING = 0.1
@@ -69,7 +69,6 @@ def score_documents(
     subwords: Subwords,
     shape: Shape = Shape(),
     schedule: Schedule = Schedule(),
-    overlap: int = 8,
 ) -> DataFrame:
     """Train on the documents for which `learn_from` holds, and give all of them their `score`.
 
@@ -78,9 +77,10 @@ def score_documents(
     likely. Repeated ids count once and rows without an id not at all; repeated texts all count.
     """
     tokens = tokenize(texts_of(documents, learn_from.alias("learn")), subwords)
-    tokens = written_table(tokens, run_folder(documents.sparkSession, "subwords"))
-    model = train_model(tokens.where("learn"), subwords, shape, schedule)
-    return score_tokens(tokens, model, overlap)
+    with scratch_folder(documents.sparkSession, "subwords") as folder:
+        tokens = written_table(tokens, folder)
+        model = train_model(tokens.where("learn"), subwords, shape, schedule)
+        return snapshot(score_tokens(tokens, model))
 
 
 def tokenize(texts: DataFrame, subwords: Subwords) -> DataFrame:
@@ -95,25 +95,26 @@ def tokenize(texts: DataFrame, subwords: Subwords) -> DataFrame:
     return map_batches(texts, encode, ", ".join([*fields, "n_subwords bigint, ids binary"]))
 
 
-def windows_of(tokens: Ragged, window: int, overlap: int, end_id: int) -> Iterator[Windows]:
+def windows_of(tokens: Ragged, shape: Shape, end_id: int, overlapping: bool) -> Iterator[Windows]:
     """Slide over each row so that every token is counted in exactly one window.
 
-    A row's first window starts from the end id. Each later one repeats `overlap` tokens, which
-    serve as context only. What a window holds beyond its row's end is never counted, and being
-    later it is never attended to either.
+    Rows are preceded by end ids, which fill the context of their first token. The targets are the
+    last `stride` of a window. What it holds beyond its row's end is never counted, and being later
+    it is never attended to either.
     """
-    stride, lengths, places = window - overlap, tokens.lengths, np.arange(window)
-    rows, nth = enumerate_repeats(np.maximum(-(-(lengths - overlap) // stride), 1))
-    stream = np.pad(tokens.values, (1, window), constant_values=end_id)
-    spans = sliding_window_view(stream, window + 1)
-    n_batches = -(-len(rows) // max(_BATCH_TOKENS // window, 1))
-    for batch in range(n_batches):
+    window, lead = shape.window, shape.overlap
+    stride = window - lead if overlapping else window
+    ends, places = tokens.lengths + lead, np.arange(window - stride, window)
+    rows, nth = enumerate_repeats(-(-(ends - window + stride) // stride))
+    padded = np.insert(tokens.values, np.repeat(tokens.bounds[:-1], lead), end_id)
+    spans = sliding_window_view(np.pad(padded, (1, window), constant_values=end_id), window + 1)
+    n_batches = -(-len(rows) * window // _BATCH_TOKENS)
+    for batch in range(min(n_batches, len(rows))):
         # Taking every so-manyth window mixes documents, which steadies the steps of training.
         owners, starts = rows[batch::n_batches], nth[batch::n_batches] * stride
-        ids = spans[tokens.bounds[owners] + starts]
-        is_new = (places >= overlap) | (starts == 0)[:, None]
-        counted = is_new & (places < (lengths[owners] - starts)[:, None])
-        yield Windows(owners, ids[:, :-1], ids[:, 1:], counted)
+        ids = spans[tokens.bounds[owners] + owners * lead + starts]
+        counted = (places >= (lead - starts)[:, None]) & (places < (ends[owners] - starts)[:, None])
+        yield Windows(owners, ids[:, :-1], ids[:, -stride:], counted)
 
 
 def train_model(
@@ -178,8 +179,8 @@ def _learn_wave(
         network = Network(model.shape, model.state.value.copy())
         ids = shard.sort_by("doc_id")["ids"].combine_chunks()
         tokens = Ragged.from_bytes(ids, model.subwords.dtype)
-        for batch in windows_of(tokens, model.shape.window, 0, model.subwords.end_id):
-            network.learn(batch.inputs, model.classes[batch.targets], batch.counted, rate)
+        for batch in windows_of(tokens, model.shape, model.subwords.end_id, overlapping=False):
+            network.learn(batch.inputs, model.classes.take(batch.targets), batch.counted, rate)
         rows = np.flatnonzero((network.state != model.state.value).any(axis=(0, 2)))
         return {"row": rows, "state": list(np.hstack(network.state[:, rows]))}
 
@@ -190,20 +191,18 @@ def _learn_wave(
     return merged["row"].to_numpy(), averages.swapaxes(0, 1)
 
 
-def score_tokens(tokens: DataFrame, model: LanguageModel, overlap: int = 8) -> DataFrame:
+def score_tokens(tokens: DataFrame, model: LanguageModel) -> DataFrame:
     """`doc_id`, `n_subwords` and `score` of a `tokenize`d table, with no shuffle.
 
-    Every token is scored once, and sees more than `overlap` earlier ones where there are as many.
+    Every token is scored once, and sees more earlier ones than the windows overlap, if there are.
     """
-    if not 0 <= overlap < model.shape.window:
-        raise ValueError("the overlap must be shorter than the window")
 
     def score(batch: pa.RecordBatch) -> Columns:
         network = Network(model.shape, model.state.value)
         ids, scores = Ragged.from_bytes(batch["ids"], model.subwords.dtype), np.zeros(len(batch))
-        for part in windows_of(ids, model.shape.window, overlap, model.subwords.end_id):
-            logs = network.log_probabilities(part.inputs, model.classes[part.targets])
-            logs += model.log_shares[part.targets]
+        for part in windows_of(ids, model.shape, model.subwords.end_id, overlapping=True):
+            logs = network.log_probabilities(part.inputs, model.classes.take(part.targets))
+            logs += model.log_shares.take(part.targets)
             np.add.at(scores, part.rows, (logs * part.counted).sum(axis=1))
         return {"doc_id": batch["doc_id"], "n_subwords": ids.lengths, "score": scores / np.log(10)}
 

@@ -22,7 +22,7 @@ from airwarden.llm.ragged import Ragged
 from airwarden.llm.word_baseline import word_baseline
 from tests.llm.corpora import ODD_TEXTS, by_id, documents_of, prose, token_ids
 
-TINY = Shape(width=6, window=5, n_classes=4)
+TINY = Shape(width=6, window=5, n_classes=4, overlap=2)
 SEVERAL_WAVES = Schedule(shard_tokens=40_000)
 
 
@@ -60,7 +60,7 @@ def test_gradients_match_finite_differences(tiny_network):
         for step in (1e-6, -1e-6):
             weights[cell] += step
             loss = -tiny_network.log_probabilities(inputs, classes)[counted].sum()
-            numeric[cell] += loss / (2 * step)
+            numeric[cell] += loss / math.log(2) / (2 * step)
             weights[cell] -= step
     assert analytic == pytest.approx(numeric, abs=1e-6)
 
@@ -73,7 +73,7 @@ def test_no_position_sees_a_later_one(tiny_network):
 
 
 def test_attention_learns_to_copy_from_three_places_back():
-    shape, draw = Shape(window=8, n_classes=4), np.random.default_rng(2)
+    shape, draw = Shape(window=8, n_classes=4, overlap=3), np.random.default_rng(2)
     network = Network.untrained(shape, 4, np.full(4, 0.25), seed=0)
     counted = np.tile(np.arange(8) >= 3, (64, 1))
     for _ in range(600):
@@ -84,12 +84,13 @@ def test_attention_learns_to_copy_from_three_places_back():
 
 
 @pytest.mark.parametrize("overlap", [0, 3, 7])
-def test_overlapping_windows_count_every_token_once(overlap):
+@pytest.mark.parametrize("overlapping", [False, True])
+def test_windows_count_every_token_once(overlap, overlapping):
     lengths = [*range(1, 30), 5000]
     tokens = Ragged(np.arange(1, sum(lengths) + 1), np.cumsum([0, *lengths]))
     seen = [
         (int(token), int(row))
-        for batch in windows_of(tokens, 8, overlap, end_id=0)
+        for batch in windows_of(tokens, Shape(window=8, overlap=overlap), 0, overlapping)
         for row, targets, counted in zip(batch.rows, batch.targets, batch.counted)
         for token in targets[counted]
     ]
@@ -100,9 +101,9 @@ def test_scores_equal_scoring_one_token_at_a_time(spark, model):
     network, end_id = Network(model.shape, model.state.value), model.subwords.end_id
 
     def one_at_a_time(text):
-        stream, total = [end_id, *token_ids(text, end_id)], 0.0
-        for place, token in enumerate(stream[1:]):
-            context = stream[max(place - 8, 0) // 24 * 24 : place + 1]
+        stream, total = [end_id] * 9 + token_ids(text, end_id), 0.0
+        for place, token in enumerate(stream[9:]):
+            context = stream[place // 24 * 24 : place + 9]
             inputs = np.array([context + [0] * (32 - len(context))])
             logs = network.log_probabilities(inputs, np.full((1, 32), model.classes[token]))
             total += float(logs[0, len(context) - 1] + model.log_shares[token])
