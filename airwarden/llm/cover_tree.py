@@ -20,7 +20,8 @@ SLACK = 1e-6
 
 _LEVELS_BELOW_REACH = 3
 _CANDIDATES_AT_ONCE = 256
-_NODES_AT_ONCE = 128
+_NODES_AT_ONCE = 512
+_PAIRS_AT_ONCE = 4096
 
 
 def chord(cosine: float | np.ndarray) -> float | np.ndarray:
@@ -51,8 +52,9 @@ def cover(units: np.ndarray, radii: list[float]) -> np.ndarray:
             while len(uncovered):
                 centres = _separated(units, uncovered[:_CANDIDATES_AT_ONCE], radius)
                 cosines = units[uncovered] @ units[centres].T
-                finer[uncovered] = centres[cosines.argmax(axis=1)]
-                uncovered = uncovered[chord(cosines.max(axis=1)) > radius]
+                nearest = cosines.argmax(axis=1)
+                finer[uncovered] = centres[nearest]
+                uncovered = uncovered[chord(cosines[np.arange(len(nearest)), nearest]) > radius]
         owners.append(finer)
     return np.stack(owners)
 
@@ -119,14 +121,17 @@ def linked_nodes(
 
     def descend(depth: int, lefts: np.ndarray, rights: np.ndarray, undecided: np.ndarray):
         ours, theirs = left.levels[depth], right.levels[depth]
-        cosines = left_units[ours.centres[lefts]] @ right_units[theirs.centres[rights]].T
-        farthest = np.add.outer(ours.radii[lefts] + reach + SLACK, theirs.radii[rights])
-        rows, columns = np.nonzero(undecided & (2 - 2 * cosines <= farthest * farthest))
-        a, b = lefts[rows], rights[columns]
-        certain = chord(cosines[rows, columns]) + ours.radii[a] + theirs.radii[b] < reach - SLACK
+        units = left_units[ours.centres[lefts]], right_units[theirs.centres[rights]]
+        near = _may_touch(*units, ours.radii[lefts] + reach, theirs.radii[rights]) & undecided
+        some, others = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
+        rows, columns = np.nonzero(near[np.ix_(some, others)])
+        a, b = lefts[some[rows]], rights[others[columns]]
+        gaps = chord((units[0][some] @ units[1][others].T)[rows, columns])
+        certain = gaps + ours.radii[a] + theirs.radii[b] < reach - SLACK
         if depth == last:
-            close = np.flatnonzero(~certain)
-            certain[close] = _cosines(left.vectors[a[close]], right.vectors[b[close]]) >= threshold
+            unsure = np.flatnonzero(~certain)
+            for part in np.array_split(unsure, len(unsure) // _PAIRS_AT_ONCE + 1):
+                certain[part] = _cosines(left.vectors[a[part]], right.vectors[b[part]]) >= threshold
         if certain.any():
             yield depth, a[certain], b[certain]
         if depth == last or certain.all():
@@ -139,17 +144,31 @@ def linked_nodes(
         our_children, our_parents = left.children(depth, open_lefts)
         their_children, their_parents = right.children(depth, open_rights)
         for start in range(0, len(our_children), _NODES_AT_ONCE):
-            some = slice(start, start + _NODES_AT_ONCE)
-            pairs = is_open[our_parents[some]].take(their_parents, axis=1)
+            tile = slice(start, start + _NODES_AT_ONCE)
+            pairs = is_open[our_parents[tile]].take(their_parents, axis=1)
             needed = pairs.any(axis=0)
             yield from descend(
-                depth + 1, our_children[some], their_children[needed], pairs.compress(needed, 1)
+                depth + 1, our_children[tile], their_children[needed], pairs.compress(needed, 1)
             )
 
     root = np.zeros(1, np.int64)
     return descend(0, root, root, np.ones((1, 1), bool))
 
 
+def _may_touch(
+    left: np.ndarray, right: np.ndarray, left_radii: np.ndarray, right_radii: np.ndarray
+) -> np.ndarray:
+    """Which balls around unit vectors are not certainly apart.
+
+    The test 2 - 2 x.y <= (r + s)^2 is one product of vectors extended by three terms, and single
+    precision is enough for it, given a margin.
+    """
+    r, s = left_radii[:, None], right_radii[:, None]
+    ours = np.hstack([left, r, r * r / 2, np.ones_like(r)], dtype=np.float32)
+    theirs = np.hstack([right, s, np.ones_like(s), s * s / 2], dtype=np.float32)
+    return ours @ theirs.T >= 1 - 4 * ours.shape[1] * np.finfo(np.float32).eps
+
+
 def _cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.vecdot(left, right) / np.sqrt(np.vecdot(left, left) * np.vecdot(right, right))
 
