@@ -51,13 +51,14 @@ def pack_documents(
     pieces = written_table(cut_pieces(documents, subwords, capacity), folder)
     lengths = pieces.select(*_PIECE_KEY, "length")
     places = snapshot(place_pieces(lengths, capacity, n_groups, int(small_share * capacity)))
-    return lookup(pieces, places, _PIECE_KEY)
+    return pieces.join(places, _PIECE_KEY)
 
 
 def cut_pieces(documents: DataFrame, subwords: Subwords, capacity: int) -> DataFrame:
-    """`doc_id`, `piece`, `start`, `length`, and `ids` as little-endian unsigned 32-bit numbers.
+    """`doc_id`, `piece`, `start`, `length`, `ids` and their checksum `ids_crc32`.
 
-    Only documents over `capacity` are cut. All their pieces but the first are full.
+    Ids are little-endian unsigned 32-bit numbers. Only documents over `capacity` are cut. All their
+    pieces but the first are full.
     """
 
     def cut(batch: pa.RecordBatch) -> Columns:
@@ -73,7 +74,7 @@ def cut_pieces(documents: DataFrame, subwords: Subwords, capacity: int) -> DataF
             "ids": ids.to_bytes(),
         }
 
-    return map_batches(texts_of(documents), cut, _PIECE)
+    return map_batches(texts_of(documents), cut, _PIECE).withColumn("ids_crc32", F.crc32("ids"))
 
 
 def place_pieces(pieces: DataFrame, capacity: int, n_groups: int, small_up_to: int) -> DataFrame:

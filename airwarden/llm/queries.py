@@ -68,12 +68,10 @@ def credential_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(documents: DataFrame) -> DataFrame:
-    """`pack_documents` with the usual tokenizer and end id, and a checksum of each piece."""
+    """`pack_documents` with the usual tokenizer and end id."""
     subwords = Subwords.load(documents.sparkSession, end_id=PACKING_END_ID)
     return pack_documents(documents, subwords).select(
-        *("doc_id", "piece", "start", "length"),
-        F.crc32("ids").alias("ids_crc32"),
-        *("sequence_id", "offset", "ids"),
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids"
     )
 
 
