@@ -58,7 +58,7 @@ def with_shuffled_start(
     """
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     draw = F.xxhash64(*identity, F.lit(seed))
-    block = F.shiftright(draw, 64 - (4 * tasks).bit_length())
+    block = F.shiftright(draw, 64 - tasks.bit_length())
     drawn = rows.withColumn("turn", F.struct(draw.alias("draw"), *identity))
     summed = with_running(drawn, keys, "turn", block, F.sum, begins=size.cast("bigint"))
     return summed.fillna({"begins": 0}).drop("turn")
