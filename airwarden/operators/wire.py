@@ -21,7 +21,7 @@ from airwarden.functions.json_fields import (
     text_field,
     time_field,
 )
-from airwarden.functions.times import DAY, period_number, second_text, to_instant
+from airwarden.functions.times import second_text, to_instant
 
 READINGS_TOPIC = "climate_readings"
 
@@ -90,6 +90,7 @@ def encode_readings(readings: DataFrame, topic: str = READINGS_TOPIC, *more: Col
         F.lit(topic).alias("topic"),
         F.uuid().cast("binary").alias("record_key"),
         F.to_json(body).cast("binary").alias("payload"),
+        F.col("ts").alias("event_at"),
         *more,
     )
 
@@ -109,7 +110,6 @@ def encode_alerts(
 
     Null fields are left out. `emitted_at` defaults to now, which on a stream is the start of
     the micro-batch. `headers` travel beside the payload, so consumers need not know of them.
-    `event_day`, the number of the window's day, lets readers of a folder skip other days' files.
     """
     emission = F.current_timestamp() if emitted_at is None else to_instant(emitted_at)
     bounds = F.struct(F.col("window_start").alias("start"), F.col("window_end").alias("end"))
@@ -120,7 +120,7 @@ def encode_alerts(
         F.col("topic"),
         F.lit(None).cast("binary").alias("record_key"),
         F.to_json(body, _ALERT_SPELLING).cast("binary").alias("payload"),
-        period_number("window_start", DAY).alias("event_day"),
+        F.col("window_start").alias("event_at"),
     ]
     if headers:
         entries = [

@@ -24,6 +24,7 @@ from airwarden.sources.topics import FileTopics
 
 _RECEIPT_FILE = "_receipt.json"
 _RANGE = ("topic", "partition_id", "task")
+_ORDER = ("topic", "partition_id", "appended_at", "event_at", "turn")
 _EARLIEST = -(2**63)
 
 # Spark sets this for each micro-batch. It stays the same for all runs on one checkpoint.
@@ -90,7 +91,8 @@ class NumberedTopics(FileTopics):
 
     A record's partition depends on its key alone, or on its payload if it has no key. Its append
     time is the `appended_at` that it brings, or else the present, but never before that of the
-    record ahead of it. Of two writers that race for a topic, the second fails.
+    record ahead of it. Records appended together go by their `event_at`. Of two writers that race
+    for a topic, the second fails.
     """
 
     n_partitions: int = 8
@@ -107,7 +109,7 @@ class NumberedTopics(FileTopics):
             raise ValueError(f"{self.path} holds records that were not published in loads")
         draft = f"{self.path}/_drafts/{uuid.uuid4().hex}"
         with storage.scratch_folder(spark, "load") as scratch:
-            queued = storage.written_table(self._queued(records), scratch)
+            queued = storage.written_table(self._filed(self._queued(records)), scratch)
             receipts, shifts = {}, []
             for name, ranges in groupby(_ranges(queued), attrgetter("topic")):
                 if not (log := self._log(spark, name)).has(load_id):
@@ -144,7 +146,7 @@ class NumberedTopics(FileTopics):
         # The input partition spreads even identical records, and is the same in a retried task.
         draw = F.xxhash64(key, "payload", F.spark_partition_id())
         drawn = records.withColumns({"partition_id": partition, "turn": draw})
-        order = ("topic", "partition_id", "appended_at", "turn")
+        order = [name for name in _ORDER if name in drawn.columns]
         turns = {"turn": F.monotonically_increasing_id(), "task": F.spark_partition_id()}
         return drawn.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(turns)
 

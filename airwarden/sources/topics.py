@@ -1,7 +1,8 @@
 """Topics of records, held by a Kafka cluster or by a folder of Parquet files.
 
 Both kinds give records the columns of `schemas.RECORD`, and both take `topic`, `record_key`,
-`payload`, and optionally `headers` and `event_day`. A job is therefore the same code over either.
+`payload` and optionally `headers`. A job is therefore the same code over either. A record may also
+bring `event_at`, the time that it is about, by whose day a folder's readers can skip files.
 """
 
 from collections.abc import Collection, Mapping, Sequence
@@ -14,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from airwarden import schemas
 from airwarden.functions.metrics import has
-from airwarden.functions.times import from_instant
+from airwarden.functions.times import DAY, from_instant, period_number
 from airwarden.sources import storage
 from airwarden.sources.tables import stream_parquet
 
@@ -32,7 +33,7 @@ class Topics(Protocol):
     ) -> DataFrame:
         """All records that the named topics hold now.
 
-        Given `days`, those that were published with another `event_day` may be left out.
+        Given `days`, those that were published with an `event_at` on another day may be left out.
         """
 
     def stream(self, spark: SparkSession, names: Sequence[str]) -> DataFrame:
@@ -77,14 +78,15 @@ class FileTopics:
 
     def publish(self, records: DataFrame) -> None:
         self._refuse_stream_output(records.sparkSession)
-        self._stamped(records).write.mode("append").partitionBy("topic").parquet(self.path)
+        writer = self._filed(self._stamped(records)).write
+        writer.mode("append").partitionBy("topic").parquet(self.path)
 
     def stream_writer(self, records: DataFrame) -> DataStreamWriter:
         spark = records.sparkSession
         if not self._is_stream_output(spark) and storage.list_names(spark, self.path):
             raise ValueError(f"{self.path} holds files that a stream's file log would hide")
-        writer = self._stamped(records).writeStream.format("parquet").outputMode("append")
-        return writer.partitionBy("topic").option("path", self.path)
+        writer = self._filed(self._stamped(records)).writeStream.format("parquet")
+        return writer.outputMode("append").partitionBy("topic").option("path", self.path)
 
     def _refuse_stream_output(self, spark: SparkSession) -> None:
         if self._is_stream_output(spark):
@@ -102,6 +104,12 @@ class FileTopics:
     def _stamped(records: DataFrame) -> DataFrame:
         return records.withColumn("appended_at", from_instant(F.current_timestamp()))
 
+    @staticmethod
+    def _filed(records: DataFrame) -> DataFrame:
+        if "event_at" not in records.columns:
+            return records
+        return records.withColumn("event_day", period_number("event_at", DAY)).drop("event_at")
+
 
 @dataclass(frozen=True)
 class KafkaTopics:
@@ -188,7 +196,7 @@ def from_kafka_columns(messages: DataFrame) -> DataFrame:
 def to_kafka_columns(records: DataFrame) -> DataFrame:
     """Records as rows for the Kafka connector, which sends each to the topic that it names."""
     renamed = records.withColumnsRenamed({"record_key": "key", "payload": "value"})
-    return renamed.drop("event_day", "appended_at")
+    return renamed.drop("event_at", "appended_at")
 
 
 def _quoted(text: str) -> str:

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from airwarden import schemas
 from airwarden.analytics.topic_audit import missing_offsets
+from airwarden.jobs.publishing import publish_readings
 from airwarden.jobs.retirement import flush_open_windows, open_windows
 from airwarden.operators.rules import default_rules
-from airwarden.operators.wire import decode_alerts
+from airwarden.operators.wire import decode_alerts, decode_readings
 from airwarden.sources import storage
 from airwarden.sources.numbered_topics import NumberedTopics
 from airwarden.sources.topics import FileTopics
@@ -24,7 +25,7 @@ from airwarden.streaming.backlog import run_limited, with_portion
 from airwarden.streaming.intake import landing_table
 from airwarden.streaming.live_rules import start_reloading_alert_job
 from airwarden.streaming.runs import StreamRun
-from tests.builders import at, reading_records, records, table
+from tests.builders import at, reading_records, readings, records, table
 from tests.comparison import assert_rows
 
 
@@ -62,6 +63,14 @@ def test_loads_continue_the_offsets_and_never_turn_time_back(spark, tmp_path):
     assert missing_offsets(held).isEmpty()
 
 
+def test_readings_published_together_are_numbered_in_order_of_their_time(spark, tmp_path):
+    topics, times = NumberedTopics(str(tmp_path), n_partitions=1), list(range(50))
+    random.Random(0).shuffle(times)
+    publish_readings(readings(spark, [(1, seconds, 30, 50) for seconds in times]), topics)
+    held = decode_readings(topics.read(spark)).select("record_offset", "ts")
+    assert_rows(held, [(seconds, at(seconds)) for seconds in times])
+
+
 def test_an_interrupted_load_is_completed_and_doubles_nothing(spark, tmp_path, monkeypatch):
     topics, move, moved = NumberedTopics(str(tmp_path)), storage.move, []
     load = messages(spark, range(30), "a").union(messages(spark, range(30), "b"))

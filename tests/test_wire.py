@@ -167,8 +167,7 @@ def test_an_alert_is_spelled_exactly(spark):
         b'{"window":{"start":"2024-01-01T00:01:30","end":"2024-01-01T00:02:30"},"h_avg":36.0,'
         b'"code":"101","message":"It\'s too dry","timestamp":"2024-01-02T00:00:00.000Z"}'
     )
-    day = (at(0) - datetime(1970, 1, 1)).days
-    expected = [("temperature_alerts", None, hot, day), ("humidity_alerts", None, dry, day)]
+    expected = [("temperature_alerts", None, hot, at(30)), ("humidity_alerts", None, dry, at(90))]
     assert_rows(encoded, expected)
 
 
