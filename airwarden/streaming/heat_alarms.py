@@ -96,16 +96,15 @@ def start_heat_alarms(
     def step(carried: DataFrame, new_points: DataFrame) -> DataFrame:
         old_points = carried.where(has("ts")).select(*_POINT, F.lit(True).alias("is_carried"))
         both = old_points.union(new_points.select(*_POINT, F.lit(False)))
-        judged = _with_age(both, limits.lateness_s)
         pooled = (
-            judged.where(~F.col("refused"))
-            .groupBy("sensor_id", "ts", "weight", "is_final")
-            .agg(F.max("temperature").alias("temperature"))
+            _with_age(both, limits.lateness_s)
+            .groupBy("sensor_id", "ts", "weight", "refused", "is_final")
+            .agg(F.max("temperature").alias("temperature"), F.max("trusted_ts").alias("trusted_ts"))
         )
-        set_aside = judged.where(F.col("refused") | ~F.col("is_final"))
-        points = set_aside.select(*_POINT, "refused", F.col("refused").alias("settled")).distinct()
-        alarms = _alarms(with_block(pooled, both, ["sensor_id"], "ts"), limits)
-        return alarms.unionByName(points, allowMissingColumns=True)
+        refused = F.col("refused")
+        kept = pooled.where(refused | ~F.col("is_final")).withColumn("settled", refused)
+        alarms = _alarms(with_block(pooled.where(~refused), both, ["sensor_id"], "ts"), limits)
+        return alarms.unionByName(kept, allowMissingColumns=True)
 
     usable = readings.where(has("sensor_id", "ts") & is_valid("temperature"))
     needed = usable.select("sensor_id", "ts", "temperature", arrival)
