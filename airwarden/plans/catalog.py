@@ -4,6 +4,7 @@ import inspect
 import re
 from collections.abc import Callable
 from importlib import import_module, resources
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,8 +34,7 @@ def statement_of(query: Query) -> str | None:
     The relations that a file lists after `-- Uses:` are taken from `common` and put in front.
     The statements are in the source tree only, and are not installed.
     """
-    package = query.__module__.rpartition(".")[0]
-    file = resources.files(package) / f"{query.__name__}.sql"
+    file = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
     if not file.is_file():
         return None
     statement = file.read_text(encoding="utf-8")
