@@ -1,16 +1,21 @@
 """From raw documents to packed training sequences, in five stages.
 
+    spark-submit corpus_pipeline.py DATA_DIR OUTPUT
+
 Every stage takes (spark, docs, sf_dir). All but the last return the columns that they were given,
 extra ones included. In each, a null text counts as empty, rows that share a `doc_id` count once,
 rows without one are left out, and an empty table gives an empty result.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airwarden.llm.corpus import one_per_id, read_corpus_table, whole_text
 from airwarden.llm.credentials import redact_credentials
 from airwarden.llm.mixing import mix_sources
+from airwarden.llm.packing import assemble_sequences
 from airwarden.llm.quality import ACCEPT_FROM
 from airwarden.llm.queries import packed_pieces, quality_model
 from airwarden.llm.simhash import near_duplicates
@@ -74,3 +79,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = written_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Turn a folder of documents into a Parquet table of packed training sequences."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new Parquet table for the sequences")
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    assemble_sequences(run(spark, args.data_dir)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
