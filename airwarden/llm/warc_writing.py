@@ -92,5 +92,5 @@ def _record_of(
     }
     if original is None:
         return fields, _HTTP_HEADER % len(payload) + payload
-    reference = {"WARC-Profile": _REVISIT_PROFILE, "WARC-Refers-To": _record_id(original, date)}
-    return fields | reference, _HTTP_HEADER % len(payload)
+    pointer = {"WARC-Profile": _REVISIT_PROFILE, "WARC-Refers-To": _record_id(original, date)}
+    return fields | pointer, _HTTP_HEADER % len(payload)
