@@ -17,6 +17,9 @@ import numpy as np
 _SCORE_LIMIT = 50.0
 _INITIAL_SQUARES = 1.0
 
+# A batch is fastest if its number of windows is a multiple of this.
+WINDOWS_PER_PANEL = 8
+
 
 @dataclass(frozen=True)
 class Shape:
@@ -100,18 +103,21 @@ class Network:
         """The rows of weights that a batch touches, and the slope of its summed loss along them."""
         trace = self._forward(inputs)
         # The slope along the logits is `errors` times `scale`, which is applied to narrower arrays.
-        errors, scale = trace.odds, (counted / trace.totals)[..., None]
+        errors = trace.odds
+        scale = np.repeat(counted / trace.totals, self.shape.width).reshape(trace.hidden.shape)
         errors.reshape(-1)[self._cells(classes)] -= trace.totals
-        d_mixed = errors @ self.output
-        d_mixed *= scale * (1 - trace.hidden * trace.hidden)
+        d_mixed = _times(errors, self.output)
+        weighted = trace.hidden * scale
+        scale -= weighted * trace.hidden
+        d_mixed *= scale
 
-        d_attended = d_mixed @ _transposed(self.value)
+        d_attended = _times(d_mixed, _transposed(self.value))
         per_doubling = d_attended * math.log(2)
         d_scores = per_doubling @ trace.keys
         d_scores -= _row_sums(per_doubling * trace.attended)[..., None]
         d_scores *= trace.attention
         d_queries = d_scores @ trace.embedded
-        d_embedded = d_queries @ _transposed(self.query)
+        d_embedded = _times(d_queries, _transposed(self.query))
         d_embedded += d_scores.mT @ trace.queries
         d_embedded += trace.attention.mT @ d_attended
         d_embedded += d_mixed
@@ -119,9 +125,9 @@ class Network:
         subwords, d_embedding = _sum_by_key(inputs.ravel(), _flat(d_embedded), len(self.embedding))
         slopes = [
             d_embedded.sum(axis=0),
-            _flat(trace.embedded).T @ _flat(d_queries),
-            _flat(trace.attended).T @ _flat(d_mixed),
-            ((trace.hidden * scale).mT @ errors).sum(axis=0).T,
+            _outer_sum(trace.embedded, d_queries),
+            _outer_sum(trace.attended, d_mixed),
+            _outer_sum(weighted, errors).T,
             d_embedding,
         ]
         n_dense = sum(self.shape.dense_rows)
@@ -137,11 +143,11 @@ class Network:
         attention *= self._causal_mask[first:]
         attention *= (1 / _row_sums(attention))[..., None]
         attended = attention @ embedded
-        hidden = attended @ self.value
+        hidden = _times(attended, self.value)
         hidden += embedded[:, first:]
         np.tanh(hidden, out=hidden)
         hidden[..., -1] = 1
-        odds = hidden @ _transposed(self.output)
+        odds = _times(hidden, _transposed(self.output))
         np.exp2(odds, out=odds)
         return _Trace(embedded, queries, keys, attention, attended, hidden, odds, _row_sums(odds))
 
@@ -159,6 +165,20 @@ def _flat(stack: np.ndarray) -> np.ndarray:
     return stack.reshape(-1, stack.shape[-1])
 
 
+def _in_panels(stack: np.ndarray) -> np.ndarray:
+    """Several windows as one matrix, of about the size that BLAS multiplies fastest."""
+    return stack.reshape(len(stack) // math.gcd(len(stack), WINDOWS_PER_PANEL), -1, stack.shape[-1])
+
+
+def _times(stack: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    return (_in_panels(stack) @ matrix).reshape(*stack.shape[:-1], -1)
+
+
+def _outer_sum(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The outer products of the two vectors at each position, summed over all positions."""
+    return (_in_panels(left).mT @ _in_panels(right)).sum(axis=0)
+
+
 def _transposed(matrices: np.ndarray) -> np.ndarray:
     """A transposed copy, by which small matrices are multiplied faster than by a view."""
     return np.ascontiguousarray(matrices.mT)
@@ -172,6 +192,7 @@ def _row_sums(stack: np.ndarray) -> np.ndarray:
 def _sum_by_key(keys: np.ndarray, rows: np.ndarray, n_keys: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct `keys`, which lie below `n_keys`, and the sum of the `rows` of each."""
     present, places = np.zeros(n_keys, bool), np.empty(n_keys, np.int32)
+    keys = keys.astype(np.intp)
     present[keys] = True
     distinct, width = np.flatnonzero(present), rows.shape[1]
     places[distinct] = np.arange(len(distinct))

@@ -19,15 +19,15 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airwarden.llm.attention import Network, Shape
+from airwarden.llm.attention import WINDOWS_PER_PANEL, Network, Shape
 from airwarden.llm.corpus import texts_of
 from airwarden.llm.ragged import Ragged, enumerate_repeats
 from airwarden.llm.subwords import Subwords
 from airwarden.llm.tasks import Columns, map_batches, map_groups, map_partitions
 from airwarden.sources.storage import scratch_folder, snapshot, written_table
 
-# So many tokens at a time keep the network's working arrays within a core's cache.
-_BATCH_TOKENS = 4096
+# So many windows at a time keep the network's working arrays within a core's cache.
+_BATCH_WINDOWS = 10 * WINDOWS_PER_PANEL
 
 # Added to every subword's count, so that one that was never seen is unlikely but possible.
 _SMOOTHING = 0.1
@@ -108,13 +108,15 @@ def windows_of(tokens: Ragged, shape: Shape, end_id: int, overlapping: bool) ->
     rows, nth = enumerate_repeats(-(-(ends - window + stride) // stride))
     padded = np.insert(tokens.values, np.repeat(tokens.bounds[:-1], lead), end_id)
     spans = sliding_window_view(np.pad(padded, (1, window), constant_values=end_id), window + 1)
-    n_batches = -(-len(rows) * window // _BATCH_TOKENS)
-    for batch in range(min(n_batches, len(rows))):
-        # Taking every so-manyth window mixes documents, which steadies the steps of training.
-        owners, starts = rows[batch::n_batches], nth[batch::n_batches] * stride
-        ids = spans[tokens.bounds[owners] + owners * lead + starts]
-        counted = (places >= (lead - starts)[:, None]) & (places < (ends[owners] - starts)[:, None])
-        yield Windows(owners, ids[:, :-1], ids[:, -stride:], counted)
+    # Batches take every so-manyth window. That mixes documents, which steadies training.
+    n_batches = -(-len(rows) // _BATCH_WINDOWS)
+    mixed = np.argsort(np.arange(len(rows)) % max(n_batches, 1), kind="stable")
+    rows, starts = rows[mixed], nth[mixed] * stride
+    ids = spans[tokens.bounds[rows] + rows * lead + starts]
+    counted = (places >= (lead - starts)[:, None]) & (places < (ends[rows] - starts)[:, None])
+    for first in range(0, len(rows), _BATCH_WINDOWS):
+        batch = slice(first, first + _BATCH_WINDOWS)
+        yield Windows(rows[batch], ids[batch, :-1], ids[batch, -stride:], counted[batch])
 
 
 def train_model(
