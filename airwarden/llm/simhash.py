@@ -45,7 +45,7 @@ def near_duplicates(
     prints = snapshot(fingerprints(documents, shingle_words))
     prints = with_original(prints, "fingerprint", "doc_id")
     distinct = prints.where(F.col("doc_id") == F.col("original")).drop("original")
-    roots = lowest_relatives(close_pairs(snapshot(distinct), max_distance, bucket_rows))
+    roots = lowest_relatives(close_pairs(distinct, max_distance, bucket_rows))
     return with_component(prints, "original", roots).drop("original")
 
 
@@ -101,7 +101,8 @@ def close_pairs(prints: DataFrame, max_distance: int = 2, bucket_rows: int = 256
         raise ValueError("max_distance must be between 0 and 16")
     # No more fingerprints than this can share a key that cannot be refined.
     limit = max(bucket_rows, 2**max_distance)
-    entries, crowded_choices, pairs = prints.withColumn("choice", F.lit(0)), {0: _Choice(0, ())}, []
+    entries = snapshot(prints.withColumn("choice", F.lit(0)))
+    crowded_choices, pairs = {0: _Choice(0, ())}, []
     while crowded_choices:
         entries, choices = _refine(entries, crowded_choices, max_distance)
         sizes = entries.groupBy(*_BUCKET).count()
