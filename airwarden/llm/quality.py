@@ -24,6 +24,9 @@ from airwarden.sources.storage import snapshot
 # A text that scores at least this much is accepted.
 ACCEPT_FROM = 0.7
 
+# The n-grams of a text take some thirty times its size.
+_TEXT_BYTES_AT_ONCE = 2**20
+
 # The odd number nearest to 2^64 divided by the golden ratio; multiplying by it mixes bits well.
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -156,7 +159,7 @@ class QualityModel:
 
         @F.arrow_udf("double")
         def quality_score(texts: pa.Array) -> pa.Array:
-            parts = bounded_slices(texts.fill_null(""))
+            parts = bounded_slices(texts.fill_null(""), _TEXT_BYTES_AT_ONCE)
             margins = [self.features.dot(part, self.weights.value) for part in parts]
             return pa.array(_probability(np.concatenate([[], *margins])))
 
@@ -205,7 +208,7 @@ def _learn_in_shards(
 
     def learn(shard: pa.Table) -> Columns:
         shard, own = shard.sort_by("draw"), start.value.copy()
-        parts = bounded_slices(shard["text"].combine_chunks())
+        parts = bounded_slices(shard["text"].combine_chunks(), _TEXT_BYTES_AT_ONCE)
         vectors = [vector for part in parts for vector in features.vectors(part)]
         for _ in range(passes):
             for vector, label in zip(vectors, shard["label"].to_pylist()):

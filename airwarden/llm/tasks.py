@@ -5,7 +5,9 @@ import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import cache
+from importlib.util import find_spec
 from pathlib import Path
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -17,16 +19,21 @@ from airwarden.sources import storage
 # Result rows, as an array or list for each column name.
 Columns = Mapping[str, Iterable]
 
+_Rows = TypeVar("_Rows", pa.RecordBatch, pa.Array)
+
 # Working arrays are several times the size of the batch that they are made from.
 BATCH_BYTES = 8 * 2**20
 
 
 @cache
 def ship_package(spark: SparkSession) -> None:
-    """Send the library's source to the executors, so that it need not be installed there."""
+    """Send the library's source to the executors, unless they can import it already."""
     package = Path(__file__).resolve().parents[1]
-    if not package.is_dir():
-        # It was imported from an archive, which spark-submit has distributed already.
+
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch for batch in batches if find_spec(package.name))
+
+    if spark.range(1, numPartitions=1).mapInArrow(probe, "id bigint").collect():
         return
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
@@ -37,11 +44,11 @@ def ship_package(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(path)
 
 
-def bounded_slices(batch: pa.RecordBatch | pa.Array) -> Iterator[pa.RecordBatch | pa.Array]:
-    """Halve a batch or array until each part has at most `BATCH_BYTES`, or only one row."""
-    if len(batch) > 1 and batch.nbytes > BATCH_BYTES:
-        yield from bounded_slices(batch.slice(0, len(batch) // 2))
-        yield from bounded_slices(batch.slice(len(batch) // 2))
+def bounded_slices(batch: _Rows, max_bytes: int = BATCH_BYTES) -> Iterator[_Rows]:
+    """Halve a batch or array until each part has at most `max_bytes`, or only one row."""
+    if len(batch) > 1 and batch.nbytes > max_bytes:
+        yield from bounded_slices(batch.slice(0, len(batch) // 2), max_bytes)
+        yield from bounded_slices(batch.slice(len(batch) // 2), max_bytes)
     elif len(batch):
         yield batch
 
@@ -56,6 +63,8 @@ def map_partitions(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(part for batch in batches for part in bounded_slices(batch)):
             yield pa.RecordBatch.from_pydict(columns, schema=arrow_schema)
+        # The worker lives on, and its next task may need the memory for something else.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
