@@ -185,8 +185,8 @@ def snapshot(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def written_table(rows: DataFrame, folder: str) -> DataFrame:
-    """Like `snapshot`, as compressed Parquet in `folder`: for bulky rows read column by column."""
+def written_table(rows: DataFrame, folder: str, compression: str = "zstd") -> DataFrame:
+    """Like `snapshot`, as Parquet in `folder`: for bulky rows that are read column by column."""
     path = f"{folder}/table-{uuid.uuid4().hex}"
-    rows.write.parquet(path, compression="zstd")
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
