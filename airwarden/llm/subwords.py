@@ -27,6 +27,9 @@ _PLAIN_WORD_BYTES = 64
 _FIRST_WIDE_LEAD_BYTE = 0xE0
 _SEPARATOR = "\uffff"
 
+# A worker remembers the ids of repeated words until these take up this much.
+_REMEMBERED_BYTES = 5 * 2**20
+
 _TEXTS_PER_CALL = 4096
 _ID_LISTS = pa.large_list(pa.uint32())
 
@@ -74,7 +77,8 @@ class _Encoder:
     """Gives exactly the tokenizer's ids, and for ordinary byte-level BPE gives them faster.
 
     Such a tokenizer never merges across the end of a word, so each distinct word of a batch is
-    encoded only once. Plain words go to tiktoken, which applies the same merges.
+    encoded only once, and a frequent one is remembered for later batches. Plain words go to
+    tiktoken, which applies the same merges.
     """
 
     def __init__(self, definition: str):
@@ -85,6 +89,8 @@ class _Encoder:
         self.tokenizer.no_padding()
         settings = json.loads(self.tokenizer.to_str())
         self._added = [token["content"] for token in settings["added_tokens"]]
+        self._known_words = pa.array([], pa.large_binary())
+        self._known_ids = pa.array([], _ID_LISTS)
         self._separator_id = self.tokenizer.get_vocab_size()
         ranks = _byte_level_ranks(settings)
         self._merger = ranks and tiktoken.Encoding(
@@ -102,15 +108,29 @@ class _Encoder:
         is_cut[content.bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = Ragged(content.values, cuts).to_bytes().dictionary_encode()
-
-        distinct = words.dictionary
-        plain = self._is_plain(distinct)
-        lists = self._merge(distinct.filter(plain)), self._ask(distinct.filter(~plain))
-        places = np.where(plain, np.cumsum(plain), plain.sum() + np.cumsum(~plain)) - 1
-        ids = pa.concat_arrays(lists).take(places[words.indices.to_numpy()])
+        codes = words.indices.to_numpy()
+        lists, places = self._ids_of(words.dictionary, codes)
+        ids = lists.take(places.take(codes))
         bounds = ids.offsets.to_numpy()[np.searchsorted(cuts, content.bounds)]
         return Ragged(ids.values.to_numpy(), bounds)
 
+    def _ids_of(self, words: pa.Array, codes: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+        """Lists of ids, and which of them is that of each distinct word."""
+        found_at = pc.index_in(self._known_words, words)
+        known = found_at.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), known)
+        is_plain = self._is_plain(words.take(new))
+        plain, others = new[is_plain], new[~is_plain]
+        fresh = self._merge(words.take(plain)), self._ask(words.take(others))
+        lists = pa.concat_arrays([self._known_ids.filter(found_at.is_valid()), *fresh])
+        places = np.empty(len(words), np.int32)
+        places[np.concatenate([known, plain, others])] = np.arange(len(words))
+        if self._known_words.nbytes < _REMEMBERED_BYTES:
+            repeated = new[np.bincount(codes)[new] > 1]
+            self._known_words = pa.concat_arrays([self._known_words, words.take(repeated)])
+            self._known_ids = pa.concat_arrays([self._known_ids, lists.take(places[repeated])])
+        return lists, places
+
     def _is_plain(self, words: pa.Array) -> np.ndarray:
         if not self._merger:
             return np.zeros(len(words), bool)
