@@ -78,7 +78,8 @@ def score_documents(
     """
     tokens = tokenize(texts_of(documents, learn_from.alias("learn")), subwords)
     with scratch_folder(documents.sparkSession, "subwords") as folder:
-        tokens = written_table(tokens, folder)
+        # The ids are smaller than their text already, and are read too often to unpack each time.
+        tokens = written_table(tokens, folder, compression="none")
         model = train_model(tokens.where("learn"), subwords, shape, schedule)
         return snapshot(score_tokens(tokens, model))
 
