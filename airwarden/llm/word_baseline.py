@@ -48,8 +48,10 @@ def word_baseline(
     )
     tallies = snapshot(tallies)
     rare = tallies.select("doc_id", F.explode("rare").alias("word"))
+    # Sorting for the join is faster by a number first than by words that begin alike.
+    rare, counts = (side.withColumn("hash", F.hash("word")) for side in (rare, counts))
     # The tally took rare words for unknown, so each known one corrects it.
-    corrections = rare.join(counts, "word").select(
+    corrections = rare.join(counts, ["hash", "word"]).select(
         "doc_id",
         F.lit(0).alias("n_tokens"),
         F.lit(1).alias("n_known"),
