@@ -16,6 +16,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -81,8 +82,7 @@ def near_duplicate_vectors(
 
 def _matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Equally long vectors, each scaled exactly, by a power of two, so that squares stay finite."""
-    cells = pa.chunked_array([embeddings]).combine_chunks()
-    vectors = cells.flatten().to_numpy().reshape(len(cells), -1)
+    vectors = pc.list_flatten(embeddings).to_numpy().reshape(len(embeddings), -1)
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
@@ -182,10 +182,11 @@ def _traverse(trees: DataFrame, threshold: float) -> DataFrame:
         wholes.append(_credit_blocks(near.where("certain"), height))
         pairs = near.where(~F.col("certain")).select("a.node", "b.node").toDF("left", "right")
 
-    by_block = reduce(DataFrame.union, wholes).groupBy("node")
-    credited = by_block.agg(F.sum("n_links").alias("n_links"), F.min("relative").alias("relative"))
-    members = credited.join(trees.select("node", "ids"), "node")
-    bridges = reduce(DataFrame.union, wholes).join(levels[0], "node")
+    # A block's members are tied to one of its relatives, and only its lowest one to them all.
+    gains = reduce(DataFrame.union, wholes)
+    totals = F.sum("n_links").alias("n_links"), F.min("relative").alias("relative")
+    members = gains.groupBy("node").agg(*totals).join(trees.select("node", "ids"), "node")
+    bridges = gains.join(levels[0], "node")
     return (
         _traverse_blocks(pairs, trees, threshold)
         .union(members.select(F.explode("ids"), "n_links", "relative"))
