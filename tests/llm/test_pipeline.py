@@ -50,8 +50,9 @@ def test_every_stage_leaves_its_mark_on_the_packed_tokens(pieces):
     assert texts.pop(400) == LEAK[400].replace("made-up-value", "[REDACTED]")
     assert texts.pop(300) == COPIES[300]
     assert texts.items() <= CLEAN.items()
-    # The crawl is damped to 22 blocks, and gets three more before another source is due again.
-    n_fitting = 25 * 4096 / fmean(len(text) + 1 for text in CLEAN.values())
+    # The crawl has 148,000 characters and the mean source 48,000, so it is damped to 21 blocks in a
+    # cycle of 34. It also gets the two slots of the next cycle that come before any other source's.
+    n_fitting = 23 * 4096 / fmean(len(text) + 1 for text in CLEAN.values())
     from_the_crawl = Counter(doc_id < 170 for doc_id in texts)
     assert from_the_crawl == {True: pytest.approx(n_fitting, abs=5), False: 30}
 
