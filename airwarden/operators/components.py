@@ -1,12 +1,14 @@
 """Connected components by alternating large-star and small-star steps.
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
-It needs a number of passes that grows only with the logarithm of the longest chain.
+It needs a number of passes that grows only with the logarithm of the longest chain. The centre of
+a large component ends up on all of its edges, so every join treats it as a hot key.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airwarden.operators.joins import lookup
 from airwarden.sources.storage import snapshot
 
 
@@ -31,12 +33,12 @@ def _is_settled(edges: DataFrame) -> bool:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's higher neighbours on to its lowest neighbour."""
     lowest = edges.groupBy("node").agg(F.min("root").alias("lowest"))
-    joined = edges.join(lowest.withColumnRenamed("node", "root"), "root", "left")
+    joined = lookup(edges, lowest.withColumnRenamed("node", "root"), ["root"], "left")
     return joined.select("node", F.coalesce("lowest", "root").alias("root")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node, and all its lower neighbours, to the lowest of them."""
     lowest = edges.groupBy("node").agg(F.min("root").alias("lowest"))
-    others = edges.join(lowest, "node").where(F.col("root") > F.col("lowest"))
+    others = lookup(edges, lowest, ["node"], condition=F.col("root") > F.col("lowest"))
     return lowest.union(others.select("root", "lowest")).toDF("node", "root").distinct()

@@ -6,7 +6,14 @@ from operator import add, and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
+from pyspark.sql.types import (
+    AtomicType,
+    BinaryType,
+    DatetimeType,
+    IntegralType,
+    StringType,
+    StructField,
+)
 
 from airwarden.settings import BROADCAST_LIMIT, ROWS_PER_SALT, STREAM_SALTS
 
@@ -78,14 +85,27 @@ def _salted(facts: DataFrame, side: DataFrame, keys: list[str]) -> tuple[DataFra
             return rows.withColumn("n_salts", F.lit(STREAM_SALTS.of(spark)))
         return rows.join(F.broadcast(hot), keys, "left").fillna({"n_salts": 1})
 
-    # The input partition spreads even identical rows, and is the same when a task is retried.
-    one_salt, all_salts = F.spark_partition_id() % n_salts, F.sequence(F.lit(0), n_salts - 1)
+    one_salt, all_salts = F.pmod(_draw(facts), n_salts), F.sequence(F.lit(0), n_salts - 1)
     return (
         with_salt_count(facts).select(*facts.columns, one_salt.alias("salt")),
         with_salt_count(side).select(*side.columns, F.explode(all_salts).alias("salt")),
     )
 
 
+def _draw(facts: DataFrame) -> Column:
+    """A number that varies among the facts of a key, and is the same when a task is retried.
+
+    Ids and times tell the rows of one input partition apart, and the partition spreads even
+    identical rows. Fractions are left out, as a sum may round otherwise when it is recomputed.
+    """
+    exact = [
+        field.name
+        for field in facts.schema
+        if isinstance(field.dataType, (IntegralType, DatetimeType))
+    ]
+    return F.hash(F.lit(0), *exact).cast("bigint") + F.spark_partition_id()
+
+
 def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
     """The hottest keys and their `n_salts`, fixed so that both sides of a join agree on them."""
     spark = facts.sparkSession

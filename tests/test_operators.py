@@ -163,6 +163,13 @@ def test_components_are_followed_along_chains_of_any_length(spark):
     assert_rows(link_to_lowest(edges), expected)
 
 
+@pytest.mark.usefixtures("either_join")
+def test_a_hub_passes_all_its_neighbours_on_to_the_lowest(spark):
+    spokes = [(max(node, 50), min(node, 50)) for node in range(100) if node != 50]
+    edges = table(spark, "node bigint, root bigint", spokes)
+    assert_rows(link_to_lowest(edges), [(node, 0) for node in range(1, 100)])
+
+
 def test_a_side_is_measured_by_its_content(spark):
     session = spark.newSession()
     session.conf.set(BROADCAST_LIMIT.key, "1000")
@@ -187,3 +194,16 @@ def test_a_hot_key_is_spread_when_the_side_is_too_large_to_broadcast(spark):
     tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.max("id"))
     sizes = [task.n for task in tasks.collect()]
     assert max(sizes) < sum(sizes) / 2
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+@pytest.mark.parametrize(("partitions", "row"), [(1, "id"), (32, "0")], ids=["together", "copies"])
+def test_a_hot_key_is_spread_from_one_partition_and_from_identical_rows(spark, partitions, row):
+    facts = spark.range(0, 3200, numPartitions=partitions).selectExpr(f"{row} AS id", "1 AS key")
+    joined = lookup(facts, table(spark, "key int, name string", [(1, "hot")]), ["key"])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sizes = Counter(joined.select(F.spark_partition_id()).collect())
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sizes.total() == 3200 and max(sizes.values()) < 1600
