@@ -18,7 +18,7 @@ from airwarden.llm.spot_signatures import (
     pruned_jaccard,
 )
 from airwarden.operators.components import link_to_lowest
-from airwarden.operators.joins import lookup
+from airwarden.operators.joins import fits_broadcast, lookup
 from airwarden.sources.storage import scratch_folder, snapshot, written_table
 
 _LIST = ["signature", "length_class"]
@@ -121,25 +121,40 @@ def _leader_pairs(entries: DataFrame, threshold: float) -> DataFrame:
     return _promising(lookup(entries, leaders, _LIST), threshold)
 
 
+def _with_group(entries: DataFrame, roots: DataFrame) -> DataFrame:
+    """Add each entry's `group`, which sorts by its number of members and then by its lowest id."""
+    owned = with_component(entries.withColumn("doc_id", F.col("entry.doc_id")), "doc_id", roots)
+    followers = roots.groupBy(F.col("root").alias("component_id")).count()
+    group = F.struct(F.coalesce("count", F.lit(0)).alias("followers"), "component_id")
+    counted = lookup(owned, followers, ["component_id"], "left")
+    return counted.select(*entries.columns, group.alias("group"))
+
+
 def _pairs_across_groups(entries: DataFrame, roots: DataFrame, threshold: float) -> DataFrame:
-    """Pair the entries that share a list but not a group, by way of the groups on that list."""
-    owned = entries.withColumn("doc_id", F.col("entry.doc_id"))
-    grouped = snapshot(with_component(owned, "doc_id", roots).drop("doc_id"))
-    rivals = grouped.withColumnsRenamed({"component_id": "rival", "entry": "other"})
+    """Pair the entries that share a list but not a group, by way of the groups on that list.
+
+    The larger of two groups challenges the smaller, so it is on the side that the joins split.
+    """
+    grouped = snapshot(_with_group(entries, roots))
+    rivals = grouped.withColumnsRenamed({"group": "rival", "entry": "other"})
     groups = rivals.groupBy(*_LIST, "rival").agg(
         F.max("other.rest").alias("most_rest"), F.min("other.size").alias("least_size")
     )
     at_most = F.least("entry.rest", "most_rest")
     union = F.col("entry.size") + F.col("least_size") - at_most
-    challenges = grouped.join(groups, _LIST).where(
-        (F.col("component_id") > F.col("rival")) & (at_most >= threshold * union - ROUNDING)
-    )
-    meetings = challenges.join(rivals, [*_LIST, "rival"])
+    may_win = (F.col("group") > F.col("rival")) & (at_most >= threshold * union - ROUNDING)
+    # There are no more groups on the lists than entries, so one measurement bounds both sides.
+    small = fits_broadcast(rivals)
+    challenges = lookup(grouped, groups, _LIST, condition=may_win, small=small)
+    meetings = lookup(challenges, rivals, [*_LIST, "rival"], small=small)
     return _promising(meetings.where(F.col("entry.guest") + F.col("other.guest") < 2), threshold)
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The pairs whose sets reach `threshold`. A leader is a hot key at either end of them."""
     ours, theirs = sets.toDF("node", "ours"), sets.toDF("root", "theirs")
     similarity = pruned_jaccard(F.col("ours"), F.col("theirs"), threshold)
-    compared = pairs.join(ours, "node").join(theirs, "root")
+    small = fits_broadcast(sets)
+    halves = lookup(snapshot(pairs), ours, ["node"], small=small)
+    compared = lookup(halves, theirs, ["root"], small=small)
     return compared.where(similarity >= threshold).select("node", "root")
