@@ -3,14 +3,13 @@
 Vectors that lie close together are put into the same block, and each block gets a cover tree of
 its own. The blocks' roots are the leaves of further levels of balls, which live in DataFrames.
 Joins descend those levels in pairs and prune by covering radii. The pairs of blocks that are left
-go to tasks, which carry the traversal on down to single vectors.
+go to tasks in square tiles, where the traversal is carried on down to single vectors.
 
 How much is pruned depends on the data. Vectors that are spread evenly over many dimensions form no
 balls that are apart, and then the work, though spread over bounded tasks, is quadratic.
 """
 
 import pickle
-from collections.abc import Iterator
 from functools import reduce
 from itertools import accumulate
 
@@ -32,13 +31,17 @@ from airwarden.llm.cover_tree import (
     halving_radii,
     unit_vectors,
 )
-from airwarden.llm.tasks import Columns, map_batches, map_groups, map_partitions, small_table
+from airwarden.llm.tasks import Columns, map_batches, map_groups, small_table
 from airwarden.sources.storage import snapshot
 from airwarden.sources.tables import empty_table
 
 # A node above the blocks has up to 2 ** _FAN_OUT_BITS children.
 _FAN_OUT_BITS = 4
 
+# A tile's side has at most so many blocks, and fewer if their trees would take more bytes than this.
+_TILE_BLOCKS = 8
+_TILE_SIDE_BYTES = 16 * 2**20
+
 _CREDIT = "vec_id bigint, n_links bigint, relative bigint"
 _NODE = "node bigint, centre array<double>, radius double, size bigint, lowest bigint"
 
@@ -207,16 +210,25 @@ def _credit_blocks(certain: DataFrame, height: int) -> DataFrame:
 
 
 def _traverse_blocks(pairs: DataFrame, trees: DataFrame, threshold: float) -> DataFrame:
-    def traverse(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for pair in (pair for batch in batches for pair in batch.to_pylist()):
-            left = pickle.loads(pair["left_tree"])
-            right = left if pair["left"] == pair["right"] else pickle.loads(pair["right_tree"])
-            ids, n_links, relatives = count_links(left, right, threshold)
-            linked = n_links > 0
-            yield {"vec_id": ids[linked], "n_links": n_links[linked], "relative": relatives[linked]}
-
-    stored = trees.select("node", "tree").hint("shuffle_hash")
-    loaded = pairs.join(stored.toDF("left", "left_tree"), "left").join(
-        stored.toDF("right", "right_tree"), "right"
-    )
-    return map_partitions(loaded, traverse, _CREDIT)
+    """Traverse pairs of blocks tile by tile; a tree travels once for all its pairs in a tile."""
+
+    def traverse(tile: pa.Table) -> Columns:
+        nodes = tile["node"].to_pylist()
+        tree_of = {node: pickle.loads(tree.as_buffer()) for node, tree in zip(nodes, tile["tree"])}
+        credits = [
+            count_links(tree_of[left], tree_of[right], threshold)
+            for left, rights in zip(nodes, tile["rights"].to_pylist())
+            for right in rights
+        ]
+        ids, n_links, relatives = map(np.concatenate, zip(*credits))
+        linked = n_links > 0
+        return {"vec_id": ids[linked], "n_links": n_links[linked], "relative": relatives[linked]}
+
+    tree_bytes = trees.agg(F.max(F.octet_length("tree"))).first()[0]
+    side = min(max(_TILE_SIDE_BYTES // tree_bytes, 1), _TILE_BLOCKS)
+    tile = F.array(*(F.floor(F.col(end) / side) for end in ("left", "right"))).alias("tile")
+    ends = pairs.select(tile, "right", F.posexplode(F.array("left", "right")).alias("end", "node"))
+    rights = F.collect_list(F.when(F.col("end") == 0, F.col("right"))).alias("rights")
+    needed = ends.groupBy("tile", "node").agg(rights)
+    loaded = needed.join(trees.select("node", "tree").hint("shuffle_hash"), "node")
+    return map_groups(loaded, "tile", traverse, _CREDIT)
