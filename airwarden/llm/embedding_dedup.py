@@ -38,7 +38,7 @@ from airwarden.sources.tables import empty_table
 # A node above the blocks has up to 2 ** _FAN_OUT_BITS children.
 _FAN_OUT_BITS = 4
 
-# A tile's side has at most so many blocks, and fewer if their trees would take more bytes than this.
+# A tile's side has at most so many blocks, and fewer if their trees would exceed these bytes.
 _TILE_BLOCKS = 8
 _TILE_SIDE_BYTES = 16 * 2**20
 
