@@ -56,9 +56,10 @@ def mix_sources(
     be short.
 
     The mix ends when a source would need more than `max_epochs` passes; what the others have left
-    by then is not in it. Weights are rounded down to whole parts of `resolution`, and those of
-    absent sources are shared out. Without `targets`, a source weighs as much as its text, except
-    that one above the mean size is damped to the geometric mean of the two.
+    by then is not in it. Weights are rounded down to whole parts of `resolution`; one that would
+    get no part is an error. Those of absent sources are shared out. Without `targets`, a source
+    weighs as much as its text, except that one above the mean size is damped to the geometric mean
+    of the two. Sources too small for a part of their own then share one weight.
 
     A null source is a source like any other. Repeated ids count once and rows without an id not at
     all.
@@ -89,9 +90,10 @@ def whole_shares(weights: Mapping[int, float], resolution: int) -> dict[int, int
     exact = {lane: Fraction(str(weight)) for lane, weight in weights.items() if weight}
     total = sum(exact.values())
     parts = min(math.lcm(*((weight / total).denominator for weight in exact.values())), resolution)
-    shares = {lane: share for lane in exact if (share := exact[lane] * parts // total)}
-    if exact and not shares:
-        raise ValueError("the resolution is too low for so many sources")
+    shares = {lane: weight * parts // total for lane, weight in exact.items()}
+    if not all(shares.values()):
+        needed = math.ceil(total / min(exact.values()))
+        raise ValueError(f"the smallest weight needs a resolution of at least {needed}")
     return shares
 
 
@@ -125,6 +127,9 @@ def _damped_targets(sized: DataFrame, block_chars: int) -> Targets:
     named = sources.where(F.col("size") >= total * _NAMED_FROM).collect()
     sizes = dict(sorted(named, key=lambda row: (row.source is None, row.source)))
     rest = total - sum(sizes.values())
+    if 0 < rest < total * _NAMED_FROM:
+        # So little could not get a part of the cycle, so it goes with the smallest named source.
+        rest += sizes.pop(min(sizes, key=sizes.get))
     mean = total / max(len(sizes) + bool(rest), 1)
 
     def damped(size: int) -> int:

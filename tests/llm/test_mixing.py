@@ -48,6 +48,12 @@ def test_shares_are_exact_where_they_can_be_and_rounded_down_otherwise():
     assert whole_shares({0: 1000, 1: 2001}, 100) == {0: 33, 1: 66}
 
 
+def test_a_weight_is_never_rounded_to_nothing():
+    with pytest.raises(ValueError, match="at least 1001"):
+        whole_shares({0: 1000, 1: 1}, 1000)
+    assert whole_shares({0: 1000, 1: 1}, 1001) == {0: 1000, 1: 1}
+
+
 def test_the_mix_keeps_its_weights_until_a_source_runs_out(documents):
     weights = {"web": 13, "books": 5, "code": 1, None: 1}
     rows = mix_sources(documents, Targets(weights | {"absent": 9}), BLOCK).collect()
@@ -90,6 +96,14 @@ def test_a_source_for_every_document_loses_none(spark):
     assert mix_sources(documents).select("doc_id").distinct().count() == 3000
 
 
+def test_a_source_of_less_than_one_part_of_the_cycle_is_kept(spark):
+    sources = Counter({"web": 300, "books": 100}).elements()
+    rows = [(doc_id, "x" * 99, source) for doc_id, source in enumerate(sources)]
+    mix = mix_sources(table(spark, [*rows, (400, "", None)], SCHEMA), block_chars=1)
+    kept = dict(mix.where("start = 0").groupBy("source").count().collect())
+    assert kept == {"web": pytest.approx(245, abs=2), "books": 100, None: 1}
+
+
 def test_odd_documents_are_scheduled_whole(odd_documents):
     scheduled = Counter()
     for row in mix_sources(odd_documents, Targets({}, others=1)).collect():
