@@ -9,6 +9,8 @@ from contextlib import contextmanager, suppress
 from typing import BinaryIO
 from urllib.parse import quote
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
@@ -57,3 +59,13 @@ def open_reader(path: str) -> BinaryIO:
     """Open a file for buffered reads at any position."""
     system, source = _locate(path)
     return io.BufferedReader(system.open_input_file(source), _BUFFER_BYTES)
+
+
+def parquet_batches(folder: str) -> Iterator[pa.RecordBatch]:
+    """Stream the rows of all Parquet files below `folder`; none if it does not exist."""
+    system, source = _locate(folder)
+    below = fs.FileSelector(source, allow_not_found=True, recursive=True)
+    for entry in system.get_file_info(below):
+        if entry.extension == "parquet":
+            with pq.ParquetFile(entry.path, filesystem=system) as file:
+                yield from file.iter_batches(use_threads=False)

@@ -20,9 +20,9 @@ from airwarden.llm.corpus import texts_of, with_shuffled_start
 from airwarden.llm.feistel import Permutation
 from airwarden.llm.files import absolute, atomic_writer, claim_folder, open_reader
 from airwarden.llm.ragged import Ragged, enumerate_repeats
+from airwarden.llm.side_table import HOME, SideTable, homes_of
 from airwarden.llm.subwords import Subwords
 from airwarden.llm.tasks import BATCH_BYTES, Columns, as_columns, map_batches, map_partitions
-from airwarden.operators.joins import lookup
 from airwarden.sources import storage
 
 MANIFEST = "manifest.json"
@@ -82,9 +82,9 @@ def write_shards(
     `key` gives the same sequences in another order, and partitioning changes no byte. A shard
     appears whole or not at all, and a second attempt at it writes the same bytes.
 
-    The texts are tokenized twice, to count and to write, so that the only copy of the ids besides
-    the shards is in one shuffle. A null or empty text is the end id alone. Repeated ids count once
-    and rows without an id not at all.
+    The texts are tokenized twice, to count and to write, and are never shuffled. The only copy of
+    the ids besides the shards is thus in one shuffle. A null or empty text is the end id alone.
+    Repeated ids count once and rows without an id not at all.
     """
     if sequence_length < 1 or shard_sequences < 1:
         raise ValueError("sequence_length and shard_sequences must be positive")
@@ -92,26 +92,31 @@ def write_shards(
     folder = claim_folder(spark, folder)
 
     def count(batch: pa.RecordBatch) -> Columns:
-        return {"doc_id": batch["doc_id"], "n": subwords.encode(batch["text"]).lengths}
+        lengths = subwords.encode(batch["text"]).lengths
+        return {"doc_id": batch["doc_id"], "n": lengths, HOME: homes_of(batch)}
 
-    sizes = storage.snapshot(map_batches(texts, count, "doc_id bigint, n bigint"))
+    sizes = storage.snapshot(map_batches(texts, count, f"doc_id bigint, n bigint, {HOME} int"))
     n_tokens = sizes.agg(F.sum("n")).first()[0] or 0
     layout = Layout(
         n_tokens, sequence_length, shard_sequences, subwords.dtype.str, subwords.end_id, key
     )
-    starts = storage.snapshot(with_shuffled_start(sizes, [], ["doc_id"], F.col("n")).drop("n"))
-    fragments = _fragments(lookup(texts, starts, ["doc_id"]), subwords, layout)
-    # The ranges are known, so they need not be sampled, which would tokenize a third time.
-    ranged = fragments.repartitionById(max(layout.n_shards, 1), F.col("shard"))
-    ordered = ranged.sortWithinPartitions("slot", "offset")
-    index = map_partitions(ordered, lambda batches: _write(batches, folder, layout), _INDEX)
-    index.write.parquet(f"{folder}/index")
+    placed = with_shuffled_start(sizes, [], ["doc_id"], F.col("n")).drop("n")
+    with storage.scratch_folder(spark, "starts") as scratch:
+        starts = SideTable.write(placed, "doc_id", f"{scratch}/table")
+        fragments = _fragments(texts, starts, subwords, layout)
+        # The ranges are known, so they need not be sampled, which would tokenize a third time.
+        ranged = fragments.repartitionById(max(layout.n_shards, 1), F.col("shard"))
+        ordered = ranged.sortWithinPartitions("slot", "offset")
+        index = map_partitions(ordered, lambda batches: _write(batches, folder, layout), _INDEX)
+        index.write.parquet(f"{folder}/index")
     storage.write_text(spark, f"{folder}/{MANIFEST}", json.dumps(asdict(layout), indent=2))
     return layout
 
 
-def _fragments(texts: DataFrame, subwords: Subwords, layout: Layout) -> DataFrame:
-    """Cut each document, which `begins` at a known token, at the borders of the sequences."""
+def _fragments(
+    texts: DataFrame, starts: SideTable, subwords: Subwords, layout: Layout
+) -> DataFrame:
+    """Cut each document, which `begins` where `starts` says, at the borders of the sequences."""
     length, permutation = layout.sequence_length, Permutation(layout.n_sequences, layout.key)
 
     def cut(batch: pa.RecordBatch) -> Columns:
@@ -133,7 +138,8 @@ def _fragments(texts: DataFrame, subwords: Subwords, layout: Layout) -> DataFram
             "ids": ids.to_bytes(),
         }
 
-    return map_batches(texts, cut, f"{_INDEX}, shard int, ids binary")
+    schema = f"{_INDEX}, shard int, ids binary"
+    return map_partitions(texts, lambda batches: map(cut, starts.attach(batches)), schema)
 
 
 def _write(batches: Iterator[pa.RecordBatch], folder: str, layout: Layout) -> Iterator[Columns]:
