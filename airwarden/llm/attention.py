@@ -3,7 +3,7 @@
 One layer reads a batch of equally long windows. Each position adds what it attends to, at or
 before itself, to its own embedding, and predicts the class of the next subword from that. With a
 single head, the query and key projections multiply into one matrix, so the embeddings are the keys.
-Both softmaxes use powers of two, which numpy computes fastest, and so the loss is in bits.
+Both softmaxes use powers of two, and so the loss is in bits.
 """
 
 import math
@@ -12,6 +12,7 @@ from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.introspect import opt_func_info
 
 # Attention scores are held within this bound, so that their powers stay finite.
 _SCORE_LIMIT = 50.0
@@ -20,6 +21,11 @@ _INITIAL_SQUARES = 1.0
 # A batch is fastest if its number of windows is a multiple of this.
 WINDOWS_PER_PANEL = 8
 
+# With AVX-512, numpy's exp2 and tanh are faster than its exp. Without, they are far slower.
+_HAS_AVX512 = any(
+    "AVX512" in loop["current"] for loop in opt_func_info("^exp2$").get("exp2", {}).values()
+)
+
 
 @dataclass(frozen=True)
 class Shape:
@@ -139,16 +145,16 @@ class Network:
         embedded += self.position
         queries, keys = embedded[:, first:] @ self.query, _transposed(embedded)
         attention = queries @ keys
-        np.exp2(attention.clip(-_SCORE_LIMIT, _SCORE_LIMIT, out=attention), out=attention)
+        _exp2_in_place(attention.clip(-_SCORE_LIMIT, _SCORE_LIMIT, out=attention))
         attention *= self._causal_mask[first:]
         attention *= (1 / _row_sums(attention))[..., None]
         attended = attention @ embedded
         hidden = _times(attended, self.value)
         hidden += embedded[:, first:]
-        np.tanh(hidden, out=hidden)
+        _tanh_in_place(hidden)
         hidden[..., -1] = 1
         odds = _times(hidden, _transposed(self.output))
-        np.exp2(odds, out=odds)
+        _exp2_in_place(odds)
         return _Trace(embedded, queries, keys, attention, attended, hidden, odds, _row_sums(odds))
 
     @cached_property
@@ -161,6 +167,23 @@ class Network:
         return np.arange(0, classes.size * n_classes, n_classes).reshape(classes.shape) + classes
 
 
+def _exp2_in_place(values: np.ndarray) -> np.ndarray:
+    if _HAS_AVX512:
+        return np.exp2(values, out=values)
+    values *= math.log(2)
+    return np.exp(values, out=values)
+
+
+def _tanh_in_place(values: np.ndarray) -> np.ndarray:
+    if _HAS_AVX512:
+        return np.tanh(values, out=values)
+    values *= 2
+    with np.errstate(over="ignore"):
+        np.exp(values, out=values)
+    values += 1
+    return np.subtract(1, np.divide(2, values, out=values), out=values)
+
+
 def _flat(stack: np.ndarray) -> np.ndarray:
     return stack.reshape(-1, stack.shape[-1])
 

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from airwarden.llm import attention
 from airwarden.llm.attention import Network, Shape
 from airwarden.llm.corpus import texts_of
 from airwarden.llm.language_model import (
@@ -65,6 +66,20 @@ def test_gradients_match_finite_differences(tiny_network):
     assert analytic == pytest.approx(numeric, abs=1e-6)
 
 
+@pytest.mark.filterwarnings("error")
+@pytest.mark.parametrize("magnified", [1, 1000])
+def test_every_processor_gives_the_same_probabilities(tiny_network, monkeypatch, magnified):
+    network, draw = Network(TINY, tiny_network.state.astype("f4")), np.random.default_rng(3)
+    network.embedding *= magnified
+    inputs, classes = draw.integers(9, size=(30, 5)), draw.integers(4, size=(30, 5))
+
+    def logs(has_avx512):
+        monkeypatch.setattr(attention, "_HAS_AVX512", has_avx512)
+        return network.log_probabilities(inputs, classes)
+
+    assert logs(False) == pytest.approx(logs(True), abs=1e-5)
+
+
 def test_no_position_sees_a_later_one(tiny_network):
     inputs, classes = np.array([[1, 2, 3, 4, 5], [1, 2, 3, 8, 5]]), np.zeros((2, 5), int)
     first, second = tiny_network.log_probabilities(inputs, classes)
