@@ -5,11 +5,9 @@ proportionate-fair scheduling (Baruah et al., "Proportionate progress", 1996), b
 of weight w is released at slot floor(k / w) and due before ceil((k + 1) / w). Always taking the
 released block that is due first keeps every source less than one block from its share.
 
-With weights in whole shares, that order repeats after as many slots as there are shares. One such
-cycle is worked out, and Spark gives every block its slot by a join to it.
+That order is worked out in ranges of slots, and every block gets its slot by a join to it.
 """
 
-import heapq
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -19,7 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airwarden.llm.corpus import texts_of, with_shuffled_start
+from airwarden.llm.fair_order import Tiers, fair_slots
 from airwarden.llm.tasks import small_table
+from airwarden.operators.joins import lookup
 from airwarden.sources.storage import snapshot
 
 # Derived targets name only the sources with at least this share, so never more than its inverse.
@@ -44,7 +44,7 @@ def mix_sources(
     targets: Targets | None = None,
     block_chars: int = 4096,
     max_epochs: int = 1,
-    resolution: int = 10_000,
+    resolution: int | None = None,
     seed: int = 0,
 ) -> DataFrame:
     """Schedule the documents' text, one row for each stretch of a document within one block.
@@ -56,40 +56,40 @@ def mix_sources(
     be short.
 
     The mix ends when a source would need more than `max_epochs` passes; what the others have left
-    by then is not in it. Weights are rounded down to whole parts of `resolution`; one that would
-    get no part is an error. Those of absent sources are shared out. Without `targets`, a source
-    weighs as much as its text, except that one above the mean size is damped to the geometric mean
-    of the two. Sources too small for a part of their own then share one weight.
+    by then is not in it. Given weights are exact, unless a `resolution` asks to round them down to
+    whole parts of it; one that would get no part is an error. Those of absent sources are shared
+    out. Without `targets`, a source weighs as many blocks as it has and is kept whole, except that
+    one above the mean size is damped to the geometric mean of the two. Sources with less than a
+    thousandth of the text then share one weight.
 
     A null source is a source like any other. Repeated ids count once and rows without an id not at
     all.
     """
-    if min(block_chars, max_epochs, resolution) < 1:
+    if min(block_chars, max_epochs) < 1 or (resolution is not None and resolution < 1):
         raise ValueError("block_chars, max_epochs and resolution must be positive")
     texts = texts_of(documents, F.col("source").cast("string"))
     sized = snapshot(texts.select("doc_id", "source", (F.length("text") + 1).alias("size")))
-    targets = targets or _damped_targets(sized, block_chars)
+    if targets is None:
+        targets, resolution = _damped_targets(sized, block_chars), None
     laned = _with_lane(sized, targets)
-
-    n_blocks = dict(laned.groupBy("lane").agg(_blocks_in(F.sum("size"), block_chars)).collect())
-    weights = dict(enumerate(targets.named.values())) | {_OTHERS_LANE: targets.others}
-    shares = whole_shares({lane: weights[lane] for lane in sorted(n_blocks)}, resolution)
+    lanes, tiers = _given_lanes(laned, targets, block_chars, resolution)
 
     queued = with_shuffled_start(laned, ["lane"], ["doc_id"], F.col("size"), seed)
-    return _with_slots(_stretches(queued, block_chars), shares, n_blocks, max_epochs).select(
+    return _with_slots(_stretches(queued, block_chars), lanes, tiers, max_epochs).select(
         *("doc_id", "source", "start", "length", "offset", "block"),
         *("epoch", "weight", "release", "deadline", "slot"),
     )
 
 
-def whole_shares(weights: Mapping[int, float], resolution: int) -> dict[int, int]:
+def whole_shares(weights: Mapping[int, float], resolution: int | None) -> dict[int, int]:
     """Positive whole numbers in the proportions of `weights` that add up to at most `resolution`.
 
-    They are exact if that is possible, and rounded down otherwise.
+    They are exact if that is possible or there is no `resolution`, and rounded down otherwise.
     """
     exact = {lane: Fraction(str(weight)) for lane, weight in weights.items() if weight}
     total = sum(exact.values())
-    parts = min(math.lcm(*((weight / total).denominator for weight in exact.values())), resolution)
+    parts = math.lcm(*((weight / total).denominator for weight in exact.values()))
+    parts = min(parts, resolution or parts)
     shares = {lane: weight * parts // total for lane, weight in exact.items()}
     if not all(shares.values()):
         needed = math.ceil(total / min(exact.values()))
@@ -99,17 +99,9 @@ def whole_shares(weights: Mapping[int, float], resolution: int) -> dict[int, int
 
 def fair_cycle(shares: Mapping[int, int]) -> dict[int, list[int]]:
     """The slots that each lane gets in one cycle, by earliest deadline and then by lowest lane."""
-    period = sum(shares.values())
-    slots = {lane: [] for lane in shares}
-    waiting, released = sorted((0, lane) for lane in shares), []
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            _, lane = heapq.heappop(waiting)
-            deadline = -(-(len(slots[lane]) + 1) * period // shares[lane])
-            heapq.heappush(released, (deadline, lane))
-        _, lane = heapq.heappop(released)
+    tiers, slots = Tiers(shares, dict.fromkeys(shares, 1)), {lane: [] for lane in shares}
+    for lane, *_, slot in tiers.turns(0, tiers.period, dict.fromkeys(shares, 0)):
         slots[lane].append(slot)
-        heapq.heappush(waiting, (len(slots[lane]) * period // shares[lane], lane))
     return slots
 
 
@@ -146,6 +138,21 @@ def _with_lane(sized: DataFrame, targets: Targets) -> DataFrame:
     return joined.drop("name").fillna({"lane": _OTHERS_LANE})
 
 
+def _given_lanes(
+    laned: DataFrame, targets: Targets, block_chars: int, resolution: int | None
+) -> tuple[DataFrame, Tiers]:
+    """Each `lane` that has text and a weight, with its `n_blocks`, as the `member` of a `tier`."""
+    n_blocks = dict(laned.groupBy("lane").agg(_blocks_in(F.sum("size"), block_chars)).collect())
+    weights = dict(enumerate(targets.named.values())) | {_OTHERS_LANE: targets.others}
+    shares = whole_shares({lane: weights[lane] for lane in sorted(n_blocks)}, resolution)
+    lanes = small_table(
+        laned.sparkSession,
+        [(lane, n_blocks[lane], lane, 0) for lane in shares],
+        "lane int, n_blocks bigint, tier bigint, member bigint",
+    )
+    return lanes, Tiers(shares, dict.fromkeys(shares, 1))
+
+
 def _stretches(queued: DataFrame, block_chars: int) -> DataFrame:
     """Cut each document at the borders of its lane's blocks."""
     begins, ends = F.col("begins"), F.col("begins") + F.col("size")
@@ -157,41 +164,26 @@ def _stretches(queued: DataFrame, block_chars: int) -> DataFrame:
     )
 
 
-def _with_slots(
-    stretches: DataFrame, shares: Mapping[int, int], n_blocks: Mapping[int, int], max_epochs: int
-) -> DataFrame:
+def _with_slots(stretches: DataFrame, lanes: DataFrame, tiers: Tiers, max_epochs: int) -> DataFrame:
     """Repeat the blocks for each epoch, and keep those whose slot comes before the mix ends."""
-    spark, cycle, period = stretches.sparkSession, fair_cycle(shares), sum(shares.values())
-
-    def slot_of(lane: int, block: int) -> int:
-        return block // shares[lane] * period + cycle[lane][block % shares[lane]]
-
-    end = min((slot_of(lane, n_blocks[lane] * max_epochs) for lane in shares), default=0)
-    lanes = small_table(
-        spark,
-        [
-            (lane, share, share / period, n_blocks[lane], end * share // period // n_blocks[lane])
-            for lane, share in shares.items()
-        ],
-        "lane int, share bigint, weight double, n_blocks bigint, last_epoch int",
-    )
-    turns = small_table(
+    spark, turn, n_blocks = stretches.sparkSession, ["tier", "member", "block"], F.col("n_blocks")
+    lacking = lanes.select("tier", "member", (n_blocks * max_epochs).alias("block"))
+    first_lacking = lacking.groupBy("tier").agg(F.min("block")).collect()
+    n_slots = min((tiers.deadline(tier, block) for tier, block in first_lacking), default=0)
+    slots, period = snapshot(fair_slots(spark, tiers, n_slots)), tiers.period
+    end = lookup(slots, lacking, turn, "left_semi").agg(F.min("slot")).first()[0] or 0
+    weights = small_table(
         spark,
-        [(lane, turn, slot) for lane, slots in cycle.items() for turn, slot in enumerate(slots)],
-        "lane int, turn bigint, slot bigint",
+        [(tier, share / period, end * share // period) for tier, share in tiers.shares.items()],
+        "tier bigint, weight double, last_block bigint",
     )
-    block, share = F.col("block"), F.col("share")
-    times = {
-        "release": _quotient(block * period, share),
-        "deadline": _quotient((block + 1) * period + share - 1, share),
-        "slot": _quotient(block, share) * period + F.col("slot"),
-    }
+    last_epoch = _quotient(F.col("last_block"), n_blocks).cast("int")
     return (
-        stretches.join(F.broadcast(lanes), "lane")
-        .withColumn("epoch", F.explode(F.sequence(F.lit(0), "last_epoch")))
-        .withColumn("block", F.col("epoch") * F.col("n_blocks") + block)
-        .withColumn("turn", block % share)
-        .join(F.broadcast(turns), ["lane", "turn"])
-        .withColumns(times)
+        lookup(stretches, lanes, ["lane"])
+        .join(F.broadcast(weights), "tier")
+        .withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch)))
+        .withColumn("block", F.col("epoch") * n_blocks + F.col("block"))
+        # The slots grow with the text, and no block has more stretches than characters.
+        .join(slots.hint("merge"), turn)
         .where(F.col("slot") < end)
     )

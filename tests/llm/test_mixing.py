@@ -104,6 +104,23 @@ def test_a_source_of_less_than_one_part_of_the_cycle_is_kept(spark):
     assert kept == {"web": pytest.approx(245, abs=2), "books": 100, None: 1}
 
 
+def test_no_undamped_source_loses_text_in_a_mix_of_many_blocks(spark):
+    sizes = Counter({"hot": 1500} | {f"s{number}": 40 + number % 11 for number in range(60)})
+    rows = [(doc_id, "x" * 18, source) for doc_id, source in enumerate(sizes.elements())]
+    mix = mix_sources(table(spark, rows, SCHEMA), block_chars=1).collect()
+    assert len(mix) > 50_000
+    assert sorted(row.slot for row in mix) == list(range(len(mix)))
+    assert all(row.release <= row.slot < row.deadline for row in mix)
+    kept = Counter(row.source for row in mix if row.source != "hot")
+    assert kept == {source: 19 * size for source, size in sizes.items() if source != "hot"}
+
+
+def test_given_weights_are_not_rounded(documents):
+    rows = mix_sources(documents, Targets({"web": 2 / 3, "books": 1 / 7}), BLOCK).collect()
+    weights = {row.source: row.weight for row in rows}
+    assert weights == pytest.approx({"web": 14 / 17, "books": 3 / 17}, rel=1e-12)
+
+
 def test_odd_documents_are_scheduled_whole(odd_documents):
     scheduled = Counter()
     for row in mix_sources(odd_documents, Targets({}, others=1)).collect():
