@@ -22,8 +22,6 @@ from airwarden.llm.tasks import small_table
 from airwarden.operators.joins import lookup
 from airwarden.sources.storage import snapshot
 
-# Derived targets name only the sources with at least this share, so never more than its inverse.
-_NAMED_FROM = 0.001
 _OTHERS_LANE = -1
 
 
@@ -59,8 +57,8 @@ def mix_sources(
     by then is not in it. Given weights are exact, unless a `resolution` asks to round them down to
     whole parts of it; one that would get no part is an error. Those of absent sources are shared
     out. Without `targets`, a source weighs as many blocks as it has and is kept whole, except that
-    one above the mean size is damped to the geometric mean of the two. Sources with less than a
-    thousandth of the text then share one weight.
+    one above the mean size is damped to the geometric mean of the two. Every source, however
+    small, then counts towards the mean and has its own blocks, release times and deadlines.
 
     A null source is a source like any other. Repeated ids count once and rows without an id not at
     all.
@@ -70,9 +68,12 @@ def mix_sources(
     texts = texts_of(documents, F.col("source").cast("string"))
     sized = snapshot(texts.select("doc_id", "source", (F.length("text") + 1).alias("size")))
     if targets is None:
-        targets, resolution = _damped_targets(sized, block_chars), None
-    laned = _with_lane(sized, targets)
-    lanes, tiers = _given_lanes(laned, targets, block_chars, resolution)
+        # The prefix tells a null source from every name, and lets it match in a join.
+        laned = sized.withColumn("lane", F.concat_ws("=", F.lit(""), "source"))
+        lanes, tiers = _damped_lanes(laned, block_chars, seed)
+    else:
+        laned = _with_lane(sized, targets)
+        lanes, tiers = _given_lanes(laned, targets, block_chars, resolution)
 
     queued = with_shuffled_start(laned, ["lane"], ["doc_id"], F.col("size"), seed)
     return _with_slots(_stretches(queued, block_chars), lanes, tiers, max_epochs).select(
@@ -113,22 +114,21 @@ def _blocks_in(size: Column, block_chars: int) -> Column:
     return _quotient(size + block_chars - 1, block_chars)
 
 
-def _damped_targets(sized: DataFrame, block_chars: int) -> Targets:
-    sources = snapshot(sized.groupBy("source").agg(F.sum("size").alias("size")))
-    total = sources.agg(F.sum("size")).first()[0] or 0
-    named = sources.where(F.col("size") >= total * _NAMED_FROM).collect()
-    sizes = dict(sorted(named, key=lambda row: (row.source is None, row.source)))
-    rest = total - sum(sizes.values())
-    if 0 < rest < total * _NAMED_FROM:
-        # So little could not get a part of the cycle, so it goes with the smallest named source.
-        rest += sizes.pop(min(sizes, key=sizes.get))
-    mean = total / max(len(sizes) + bool(rest), 1)
+def _damped_lanes(laned: DataFrame, block_chars: int, seed: int) -> tuple[DataFrame, Tiers]:
+    """Each `lane` with its `n_blocks`, as a `member` of the `tier` that its damped share names.
 
-    def damped(size: int) -> int:
-        return math.ceil(min(size, math.sqrt(size * mean)) / block_chars)
-
-    weights = {source: damped(size) for source, size in sizes.items()}
-    return Targets(weights, others=-(-rest // block_chars))
+    Only the histogram of shares is collected: n blocks have fewer than sqrt(2n) different ones.
+    """
+    size = F.col("size")
+    sources = snapshot(laned.groupBy("lane").agg(F.sum(size).alias("size")))
+    mean = sources.agg(F.avg(size)).first()[0] or 0.0
+    n_blocks = _blocks_in(size, block_chars)
+    share = F.least(n_blocks, F.ceil(F.sqrt(size * mean) / block_chars))
+    weighed = sources.select("lane", n_blocks.alias("n_blocks"), share.alias("tier"))
+    sizes = dict(weighed.groupBy("tier").count().collect())
+    numbered = with_shuffled_start(weighed, ["tier"], ["lane"], F.lit(1), seed)
+    lanes = snapshot(numbered.withColumnRenamed("begins", "member"))
+    return lanes, Tiers({tier: tier for tier in sizes}, sizes)
 
 
 def _with_lane(sized: DataFrame, targets: Targets) -> DataFrame:

@@ -101,7 +101,8 @@ def test_a_source_of_less_than_one_part_of_the_cycle_is_kept(spark):
     rows = [(doc_id, "x" * 99, source) for doc_id, source in enumerate(sources)]
     mix = mix_sources(table(spark, [*rows, (400, "", None)], SCHEMA), block_chars=1)
     kept = dict(mix.where("start = 0").groupBy("source").count().collect())
-    assert kept == {"web": pytest.approx(245, abs=2), "books": 100, None: 1}
+    # The mean of the three sources is 13,333.67, so the web's 30,000 blocks are damped to 20,001.
+    assert kept == {"web": 201, "books": 100, None: 1}
 
 
 def test_no_undamped_source_loses_text_in_a_mix_of_many_blocks(spark):
@@ -115,6 +116,18 @@ def test_no_undamped_source_loses_text_in_a_mix_of_many_blocks(spark):
     assert kept == {source: 19 * size for source, size in sizes.items() if source != "hot"}
 
 
+def test_each_of_many_small_sources_has_its_own_blocks_and_counts_in_the_mean(spark, either_join):
+    small = [None, "", *(f"s{number}" for number in range(698))]
+    rows = [(doc_id, "x" * 199, source) for doc_id, source in enumerate(["hot"] * 350 + small)]
+    mix = mix_sources(table(spark, rows, SCHEMA), block_chars=BLOCK).collect()
+    # The hot source has 700 blocks and the mean source just under 3, which makes 46.
+    weights = {"hot": 46} | dict.fromkeys(small, 2)
+    assert {row.source: row.weight for row in mix} == {s: w / 1446 for s, w in weights.items()}
+    assert Counter(row.source for row in mix) == weights | {"hot": pytest.approx(46, abs=1)}
+    assert all(row.release <= row.slot < row.deadline for row in mix)
+    assert_never_a_block_off(sources_by_slot(mix), weights)
+
+
 def test_given_weights_are_not_rounded(documents):
     rows = mix_sources(documents, Targets({"web": 2 / 3, "books": 1 / 7}), BLOCK).collect()
     weights = {row.source: row.weight for row in rows}
