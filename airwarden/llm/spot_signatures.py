@@ -34,8 +34,10 @@ class Spotting:
     """A signature is an anchor and `chain_length` content words after it, `distance` apart.
 
     Chains skip the `anchors`, and stop short at the end of the text. The start of the text is an
-    anchor too. Once `max_gap` words have gone by without any, as in lists, code and other
-    languages, each word serves as one, so that no part of a text goes unseen.
+    anchor too. If none of the `anchors` is followed by a content word, as in lists, code and other
+    languages, a chain starts at every word. In other texts the signatures are sparse: the words
+    between one chain's end and the next anchor enter none, until `max_gap` words have gone by
+    without an anchor. From there on each word serves as one.
     """
 
     anchors: frozenset[str] = frozenset(" ".join(COMMON_WORDS.values()).split())
@@ -63,12 +65,15 @@ class Spotting:
             return F.when(~word.isin(sorted(self.anchors)), place)
 
         def chains(content: Column) -> Column:
+            last = F.size(content) - 1
+            unanchored = F.get(content, last) == last
+
             def chain(place: Column, nth: Column) -> Column:
                 after_anchor = ~F.get(content, nth - 1).eqNullSafe(place - 1)
                 in_gap = F.get(content, nth - self.max_gap) == place - self.max_gap
                 links = (F.get(content, nth + k * self.distance) for k in range(self.chain_length))
                 parts = [F.get(words, link) for link in (place - 1, *links)]
-                return F.when(after_anchor | in_gap, F.xxhash64(*parts))
+                return F.when(after_anchor | in_gap | unanchored, F.xxhash64(*parts))
 
             return F.array_compact(F.transform(content, chain))
 

@@ -14,10 +14,11 @@ from tests.llm.corpora import ODD_TEXTS, components, documents_of, edited, prose
 def plain_signatures(text, spotting=Spotting()):
     words = regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
     content = [place for place, word in enumerate(words) if word not in spotting.anchors]
+    anchored = any(place and words[place - 1] in spotting.anchors for place in content)
     found, run = set(), 0
     for nth, place in enumerate(content):
         run = run + 1 if nth and content[nth - 1] == place - 1 else 0
-        if run == 0 or run >= spotting.max_gap:
+        if run == 0 or run >= spotting.max_gap or not anchored:
             span = spotting.chain_length * spotting.distance
             links = content[nth : nth + span : spotting.distance]
             found.add(tuple(words[at] for at in (place - 1, *links) if at >= 0))
@@ -65,6 +66,15 @@ def test_similarities_match_the_plain_version(spark, spotting):
     assert [row[0] for row in compared(spark, pairs, spotting)] == pytest.approx(expected)
 
 
+def test_every_word_of_a_text_without_anchors_enters_its_fingerprint(spark):
+    pairs = []
+    for length, ending in [(4, ""), (24, ""), (40, ""), (10, " of the")]:
+        words = [f"item{number:02}" for number in range(length)]
+        text = " ".join(words) + ending
+        pairs += [(text, text.replace(word, "other")) for word in words]
+    assert all(similarity < 1 and not same for similarity, same in compared(spark, pairs))
+
+
 def test_only_pairs_whose_sizes_rule_the_threshold_out_are_pruned(spark):
     pairs = [(prose(1, 400), prose(1, 360)), (prose(1, 400), prose(1, 200))]
     exact, pruned = compared(spark, pairs), compared(spark, pairs, threshold=0.8)
