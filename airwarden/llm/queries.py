@@ -40,7 +40,10 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def credential_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's findings as `spans`, with counts and a digest of the conclusive ones."""
+    """Each document's findings as `spans`, with counts and a digest of the conclusive ones.
+
+    A conclusive finding spans its whole match, so an assignment begins at its name.
+    """
 
     def listed(spans: Column) -> Column:
         parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
@@ -53,7 +56,9 @@ def credential_report(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}")
 
     documents = read_corpus_table(spark, data_dir, "documents")
-    found = spans_by_document(find_credentials(documents))
+    is_conclusive = F.col("kind").isin(*CONCLUSIVE_KINDS)
+    start = F.when(is_conclusive, F.col("match_start")).otherwise(F.col("start"))
+    found = spans_by_document(find_credentials(documents).withColumn("start", start))
     everyone = documents.select("doc_id").dropna().distinct()
     return (
         everyone.join(found, "doc_id", "left")

@@ -1,5 +1,6 @@
 """Secret scans. Every key, password and address here is made up for the tests."""
 
+import hashlib
 import random
 import re
 
@@ -11,6 +12,7 @@ from airwarden.llm.credentials import (
     find_credentials,
     redact_credentials,
 )
+from airwarden.llm.queries import credential_report
 from tests.llm.corpora import ODD_TEXTS, by_id, documents_of, table
 
 ACCESS = "AKIA" + "EXAMPLE234567890"
@@ -87,6 +89,21 @@ def test_conclusive_findings_match_plain_patterns(spark):
         assert {span for span in found[doc_id] if span[0] in CONCLUSIVE_KINDS} == expected
 
 
+def test_the_report_spans_an_assignment_from_its_name(spark, tmp_path):
+    cases = {
+        "😀 PassWord : 'hunter22'": (1, 0, 0, "assign:2:22"),
+        f"token={HEX}": (1, 0, 1, "assign:0:38,hex:6:38"),
+        f"{HEX}api_key={ACCESS}": (1, 1, 1, "hex:0:33,assign:32:60,access:40:60"),
+        "secret=token: abcdefgh": (0, 0, 0, ""),
+        None: (0, 0, 0, ""),
+    }
+    documents_of(spark, dict(enumerate(cases))).write.parquet(f"{tmp_path}/documents.parquet")
+    assert sorted(credential_report(spark, str(tmp_path)).collect()) == [
+        (doc_id, *counts, hashlib.sha256(spans.encode()).hexdigest(), spans)
+        for doc_id, (*counts, spans) in enumerate(cases.values())
+    ]
+
+
 def test_a_dump_of_credentials_is_reported_whole_and_once(spark):
     dump = "".join(f"user=u{line} pin={line:04d}\n" for line in range(5000))
     assert len(findings_in(spark, {1: dump})[1]) == 10_000
