@@ -18,8 +18,13 @@ _LATENCY_BUCKET_MS = 1024
 _GRAINS = {"day_code": ["window_day", "code"], "day": ["window_day"], "code": ["code"], "all": []}
 
 
-def episodes(alerts: DataFrame, windowing: Windowing = STANDARD_WINDOWS) -> DataFrame:
-    """Fold each topic's and code's alerts on consecutive windows into one row with extremes."""
+def episodes(
+    alerts: DataFrame, windowing: Windowing = STANDARD_WINDOWS, n_alerts: int | None = None
+) -> DataFrame:
+    """Fold each topic's and code's alerts on consecutive windows into one row with extremes.
+
+    `n_alerts`, if it is known, saves the pass that sizes the tasks.
+    """
     extremes = {"t_min": F.min, "t_max": F.max, "h_min": F.min, "h_max": F.max}
     key = ["topic", "code"]
     windows = alerts.where(has("window_start", "code")).groupBy(*key, "window_start")
@@ -33,7 +38,9 @@ def episodes(alerts: DataFrame, windowing: Windowing = STANDARD_WINDOWS) -> Data
         F.max(finite("h_avg")).alias("h_max"),
     )
     measures = {"n_windows": F.sum, "n_records": F.sum, **extremes}
-    runs = collapse_runs(points, key, "window_start", measures, max_gap_s=windowing.slide_s)
+    runs = collapse_runs(
+        points, key, "window_start", measures, max_gap_s=windowing.slide_s, n_rows=n_alerts
+    )
     return runs.select(
         *key,
         F.col("run_start").alias("episode_start"),

@@ -99,6 +99,7 @@ def frozen_stretches(readings: DataFrame, min_points: int = 10) -> DataFrame:
         {"n_points": F.sum},
         constant=METRICS,
         keep=F.col("n_points") >= min_points,
+        n_rows=readings.count(),
     )
     named = runs.withColumnsRenamed({"run_start": "stuck_from", "run_end": "stuck_until"})
     return named.select("sensor_id", "stuck_from", "stuck_until", "n_points", *METRICS)

@@ -21,7 +21,7 @@ from airwarden.functions.times import (
     whole_quotient,
 )
 from airwarden.operators.joins import lookup
-from airwarden.settings import BLOCK_ROWS
+from airwarden.settings import BLOCK_ROWS, tasks_for
 
 Aggregate = Callable[[str], Column]
 
@@ -132,6 +132,7 @@ def collapse_runs(
     constant: Sequence[str] = (),
     max_gap_s: int | None = None,
     keep: Column | None = None,
+    n_rows: int | None = None,
 ) -> DataFrame:
     """Fold each key's points, which have distinct `time`s and a `block`, into maximal runs.
 
@@ -141,8 +142,12 @@ def collapse_runs(
 
     Runs are first found within blocks. Only each block's first and last run can continue
     across a border, so only those two meet the other blocks of their key.
+
+    The tasks grow in number with the points. Counting evaluates them, so pass an upper bound as
+    `n_rows` if one is cheaper to get.
     """
     wanted = F.lit(True) if keep is None else keep
+    tasks = tasks_for(points.sparkSession, points.count() if n_rows is None else n_rows)
 
     def fold(pieces: DataFrame, lane: str, across_blocks: bool) -> DataFrame:
         in_order = Window.partitionBy(*keys, lane).orderBy("run_start")
@@ -157,9 +162,14 @@ def collapse_runs(
         if max_gap_s is not None:
             joins &= F.col("run_start") <= previous("run_end") + seconds(max_gap_s)
         at_border = previous("block").isNull() | F.lead("block").over(in_order).isNull()
-        marked = pieces.withColumns({"opens": ~joins.eqNullSafe(True), "at_border": at_border})
-        numbered = marked.withColumn("run_no", F.sum(F.col("opens").cast("int")).over(in_order))
-        return numbered.groupBy(*keys, lane, "run_no", *constant).agg(
+        spread = pieces.repartition(tasks, *keys, lane)
+        marked = spread.withColumns({"opens": ~joins.eqNullSafe(True), "at_border": at_border})
+        run_no = F.sum(F.col("opens").cast("int")).over(in_order)
+        is_alone = F.col("opens") & F.lead("opens", default=True).over(in_order)
+        numbered = marked.withColumns({"run_no": run_no, "is_alone": is_alone})
+        # A piece that is a whole run can be judged at once, and need not be held as a group.
+        candidates = numbered.where(~F.col("is_alone") | F.col("at_border") | wanted)
+        return candidates.groupBy(*keys, lane, "run_no", *constant).agg(
             F.min("run_start").alias("run_start"),
             F.max("run_end").alias("run_end"),
             F.max("at_border").alias("at_border"),

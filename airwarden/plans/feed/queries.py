@@ -90,7 +90,8 @@ def stream_compound_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that repeat every 30 seconds, folded into episodes."""
-    return alert_history.episodes(_decoded(spark, data_dir))
+    n_alerts = read_table(spark, data_dir, "alert_records").count()
+    return alert_history.episodes(_decoded(spark, data_dir), n_alerts=n_alerts)
 
 
 def alert_latency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The Spark settings that tune how work is spread. None of them changes a result."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -28,3 +29,11 @@ STREAM_SALTS = Setting("spark.airwarden.streamSalts", 32)
 
 # A block of one sensor's history is cut finer if it has more sub-second times than this.
 BLOCK_ROWS = Setting("spark.airwarden.blockRows", 100_000)
+
+# A step that holds its rows in memory gets one task for this many of them.
+ROWS_PER_TASK = Setting("spark.airwarden.rowsPerTask", 1_000_000)
+
+
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """Enough tasks to give each no more than `ROWS_PER_TASK` on average, and to use every core."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / ROWS_PER_TASK.of(spark)))

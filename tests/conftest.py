@@ -8,7 +8,7 @@ import pytest
 from hypothesis import HealthCheck, Phase, settings
 from pyspark.sql import SparkSession
 
-from airwarden.settings import BLOCK_ROWS, BROADCAST_LIMIT, ROWS_PER_SALT
+from airwarden.settings import BLOCK_ROWS, BROADCAST_LIMIT, ROWS_PER_SALT, ROWS_PER_TASK
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
 from tests.builders import Rig
 
@@ -83,6 +83,14 @@ def small_blocks(spark: SparkSession) -> Iterator[None]:
     spark.conf.unset(BLOCK_ROWS.key)
 
 
+@pytest.fixture
+def small_tasks(spark: SparkSession) -> Iterator[None]:
+    """Make two rows enough to fill a task."""
+    spark.conf.set(ROWS_PER_TASK.key, "2")
+    yield
+    spark.conf.unset(ROWS_PER_TASK.key)
+
+
 @pytest.fixture(params=["broadcast", "salted"])
 def either_join(request: pytest.FixtureRequest) -> None:
     """Run a test once with small sides broadcast, and once as if they were large."""

@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from airwarden.analytics.sensor_faults import frozen_stretches
 from airwarden.plans.catalog import all_queries, statement_of
-from tests.comparison import assert_matches_sql
+from tests.builders import at, readings
+from tests.comparison import assert_matches_sql, assert_rows
 
 QUERIES = all_queries()
 
@@ -67,6 +69,17 @@ def test_results_are_the_same_when_crowded_blocks_are_cut_finer(spark, data_dir,
     assert_matches_sql(query(spark, folder), statement_of(query), folder)
 
 
+@pytest.mark.usefixtures("small_tasks")
+def test_more_readings_are_searched_for_stretches_by_more_tasks(spark):
+    tasks = 3 * spark.sparkContext.defaultParallelism
+    # The stretch has a single point on either side of the border between two blocks.
+    frozen = [(1, -1, 20, 50), (1, 0, 20, 50)]
+    changing = [(1, second, 20 + second, 50) for second in range(1, 2 * tasks - 1)]
+    found = frozen_stretches(readings(spark, frozen + changing), min_points=2)
+    assert_rows(found, [(1, at(-1), at(0), 2, 20.0, 50.0)])
+    assert found.rdd.getNumPartitions() == tasks
+
+
 def test_sizing_the_watermark_joins_counts_to_one_row_per_pane(plan_of):
     plan = plan_of("watermark_sizing")
     assert re.search(r"Scan ExistingRDD\[appended_at#\w+,time_s#\w+,count#\w+\]", plan)
