@@ -188,7 +188,8 @@ def stream_sensor_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     sink = FileTopics(space.output)
     readings = decode_readings(stream_table(spark, data_dir, "reading_records"))
     rules = read_table(spark, data_dir, "alert_rules")
-    wait_for(alerts.start_sensor_alerts(readings, rules, sink, space.catch_up()))
+    run = space.catch_up(backlog=read_table(spark, data_dir, "reading_records").count())
+    wait_for(alerts.start_sensor_alerts(readings, rules, sink, run))
     sensor_id = header("sensor_id").cast("int").alias("sensor_id")
     published = decode_alerts(sink.read(spark))
     return published.select(sensor_id, "window_start", "code", "topic", "t_avg", "h_avg")
@@ -200,7 +201,8 @@ def stream_building_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = stream_table(spark, data_dir, "readings")
     sensors = read_table(spark, data_dir, "sensors")
     rules = read_table(spark, data_dir, "alert_rules")
-    wait_for(alerts.start_building_alerts(readings, sensors, rules, space.output, space.catch_up()))
+    run = space.catch_up(backlog=read_table(spark, data_dir, "readings").count())
+    wait_for(alerts.start_building_alerts(readings, sensors, rules, space.output, run))
     return space.read_output(alerts.BUILDING_ALERT)
 
 

@@ -31,9 +31,9 @@ class Workspace:
         """A path inside the workspace."""
         return f"{self.folder}/{name}"
 
-    def catch_up(self, checkpoint: str = "checkpoint") -> StreamRun:
-        """A run that takes all that is available and then ends."""
-        return StreamRun(self.path(checkpoint), catch_up=True)
+    def catch_up(self, checkpoint: str = "checkpoint", backlog: int = 0) -> StreamRun:
+        """A run that takes all that is available, `backlog` rows if known, and then ends."""
+        return StreamRun(self.path(checkpoint), catch_up=True, backlog=backlog)
 
     def read_output(self, schema: str) -> DataFrame:
         """The Parquet table that a job has written to `output`."""

@@ -84,7 +84,8 @@ def stream_compound_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sites and times at which temperature and humidity went wrong together."""
     space = Workspace(spark, "compound-alerts")
     alerts = decode_alerts(stream_table(spark, data_dir, "alert_records"))
-    wait_for(feed.start_compound_alerts(alerts, space.output, space.catch_up()))
+    run = space.catch_up(backlog=read_table(spark, data_dir, "alert_records").count())
+    wait_for(feed.start_compound_alerts(alerts, space.output, run))
     return space.read_output(feed.COMPOUND_ALERT)
 
 

@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airwarden.sources import storage
@@ -27,12 +28,16 @@ ONLY_BATCHES_WITH_DATA = {"spark.sql.streaming.noDataMicroBatches.enabled": "fal
 
 @dataclass
 class Replay:
-    """A staged table whose slices have yet to be delivered. Made by `replaying`."""
+    """A staged table whose slices have yet to be delivered. Made by `replaying`.
+
+    `backlog` is the number of rows in its largest slice.
+    """
 
     spark: SparkSession
     folder: str
     schema: str
     pending: list[int]
+    backlog: int
 
     def stream(self) -> DataFrame:
         """The delivered rows, as a stream."""
@@ -54,7 +59,7 @@ class Replay:
 
         A last, empty micro-batch then emits the windows that the last slice has closed.
         """
-        query = start(StreamRun(checkpoint, settings=ONLY_BATCHES_WITH_DATA))
+        query = start(StreamRun(checkpoint, settings=ONLY_BATCHES_WITH_DATA, backlog=self.backlog))
         with running(query):
             for slice_no in list(self.pending):
                 self.deliver_to(query, slice_no)
@@ -65,7 +70,7 @@ class Replay:
         """Give each pending slice to a run of its own, which resumes from the checkpoint."""
         for slice_no in list(self.pending) or [0]:
             self.deliver(slice_no)
-            wait_for(start(StreamRun(checkpoint, catch_up=True)))
+            wait_for(start(StreamRun(checkpoint, catch_up=True, backlog=self.backlog)))
 
     def deliver_to(self, query: StreamingQuery, slice_no: int) -> None:
         """Deliver one slice and wait until the running `query` has taken it."""
@@ -88,4 +93,6 @@ def replaying(
         sliced.write.partitionBy("slice_no").parquet(f"{folder}/staged")
         storage.make_folder(spark, f"{folder}/inbox")
         pending = numbers_in(spark, f"{folder}/staged")
-        yield Replay(spark, folder, sliced.drop("slice_no").schema.toDDL(), pending)
+        staged = spark.read.schema("slice_no bigint").parquet(f"{folder}/staged")
+        backlog = staged.groupBy("slice_no").count().agg(F.max("count")).first()[0] or 0
+        yield Replay(spark, folder, sliced.drop("slice_no").schema.toDDL(), pending, backlog)

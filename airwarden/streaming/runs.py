@@ -9,22 +9,27 @@ from enum import Enum, auto
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from airwarden.settings import tasks_for
 from airwarden.sources import storage
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _STREAMING = "spark.sql.streaming"
 _PROVIDER = f"{_STREAMING}.stateStore.providerClass"
+_CHANGELOG = f"{_STREAMING}.stateStore.rocksdb.changelogCheckpointing.enabled"
 _ENGINE = "org.apache.spark.sql.execution.streaming"
 
 _STATE_ON_DISK = {
     _PROVIDER: f"{_ENGINE}.state.RocksDBStateStoreProvider",
-    f"{_STREAMING}.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    _CHANGELOG: "true",
     # Counting the rows of state would cost a lookup before every write.
     f"{_STREAMING}.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # A join then keeps one database per partition instead of four.
     f"{_STREAMING}.join.stateFormatVersion": "3",
 }
 
+# With a changelog, every store would keep its latest writes in memory after its task has ended.
+_BULK_BATCHES = {_CHANGELOG: "false"}
+
 # On a mounted file system the default manager starts a process for every rename.
 _MOUNTED_CHECKPOINTS = {
     f"{_STREAMING}.checkpointFileManagerClass": (
@@ -44,7 +49,7 @@ class State(Enum):
     SMALL = auto()
     """A few rows per open window, whatever the traffic: kept in memory, in few partitions."""
     LARGE = auto()
-    """Grows with the sensors or records: kept on disk, in as many partitions as a shuffle."""
+    """Grows with the sensors or records: kept on disk, in a shuffle's partitions or more."""
 
 
 @dataclass(frozen=True)
@@ -54,12 +59,16 @@ class StreamRun:
     With `catch_up` the run takes what is available and then ends; otherwise it goes on until
     it is stopped, starting a micro-batch every `interval` or as soon as it can. `settings`
     are Spark settings for this run alone, and override what the job would choose.
+
+    `backlog` is the number of input rows that the largest micro-batch is expected to take. Large
+    state gets enough partitions for it. Their number is fixed by the first run on a checkpoint.
     """
 
     checkpoint: str
     catch_up: bool = False
     interval: str = "0 seconds"
     settings: Mapping[str, str] = field(default_factory=dict)
+    backlog: int = 0
 
     def start(
         self,
@@ -69,15 +78,20 @@ class StreamRun:
         preferred: Mapping[str, str] | None = None,
     ) -> StreamingQuery:
         """Start `writer`. `preferred` settings apply where the session has not set its own."""
-        defaults = {_PARTITIONS: str(spark.sparkContext.defaultParallelism), **(preferred or {})}
+        cores, needed = spark.sparkContext.defaultParallelism, tasks_for(spark, self.backlog)
+        is_bulk = state is State.LARGE and needed > cores
+        defaults = {_PARTITIONS: str(cores), **(preferred or {})}
         if state is State.LARGE and spark.conf.get(_PROVIDER, None) is None:
             defaults |= _STATE_ON_DISK
+        if is_bulk:
+            defaults |= _BULK_BATCHES
         if storage.is_mounted(spark, self.checkpoint):
             defaults |= _MOUNTED_CHECKPOINTS
         settings = {key: spark.conf.get(key, None) or value for key, value in defaults.items()}
         if state is State.SMALL:
-            stores = spark.sparkContext.defaultParallelism // _CORES_PER_SMALL_STORE
-            settings[_PARTITIONS] = str(max(2, stores))
+            settings[_PARTITIONS] = str(max(2, cores // _CORES_PER_SMALL_STORE))
+        elif is_bulk:
+            settings[_PARTITIONS] = str(max(needed, int(settings[_PARTITIONS])))
         trigger = {"availableNow": True} if self.catch_up else {"processingTime": self.interval}
         # A query copies the session's settings as it starts, so they can be put back at once.
         with _temporary_settings(spark, {**settings, **self.settings}):

@@ -11,7 +11,7 @@ from airwarden.sources.topics import FileTopics
 from airwarden.streaming import alerts
 from airwarden.streaming.feed import FEED_ALERT, start_alert_feed
 from airwarden.streaming.live_rules import RuleFolder, start_reloading_alert_job
-from airwarden.streaming.runs import StreamRun, drain, running
+from airwarden.streaming.runs import StreamRun, drain, running, wait_for
 from tests.builders import RULE_HEADER, at, reading_records, readings, records, table
 from tests.comparison import assert_rows
 
@@ -184,3 +184,19 @@ def test_a_sensor_without_a_building_closes_no_windows(spark, rig):
     rows = [(1, 0, 50, 50), (2, 0, 32, None), (2, 40, 50, 50), (3, 900, 99, 99), (4, 900, 9, 9)]
     rig.run(start, readings(spark, rows))
     assert_rows(rig.read(alerts.BUILDING_ALERT), [(7, at(-30), "104", 2, 41.0, 50.0)])
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_a_backlog_is_spread_over_more_stores_which_a_later_run_resumes(spark, rig):
+    fleet = range(spark.sparkContext.defaultParallelism + 9)
+    sensors = table(spark, schemas.SENSOR, [(n, n) for n in fleet])
+    rules = default_rules(spark)
+    start = partial(alerts.start_building_alerts, rig.stream(), sensors, rules, rig.output)
+    rows = [(n, seconds, 50, 50) for n in fleet for seconds in (0, 1)]
+    rig.send(readings(spark, rows))
+    query = start(StreamRun(str(rig.checkpoint), catch_up=True, backlog=len(rows)))
+    wait_for(query)
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == len(fleet)
+    rig.run(start, readings(spark, [(0, 900, 35, 50)]))
+    expected = [(n, at(seconds), "104", 2, 50.0, 50.0) for n in fleet for seconds in (-30, 0)]
+    assert_rows(rig.read(alerts.BUILDING_ALERT), expected)
