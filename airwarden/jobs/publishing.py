@@ -8,7 +8,13 @@ from airwarden.functions.times import DAY, from_instant, period_number
 from airwarden.operators.joins import lookup
 from airwarden.operators.rules import STANDARD_ROUTES, Routes, route, routed_alerts
 from airwarden.operators.windows import STANDARD_WINDOWS, Windowing, window_means
-from airwarden.operators.wire import READINGS_TOPIC, decode_alerts, encode_alerts, encode_readings
+from airwarden.operators.wire import (
+    READINGS_TOPIC,
+    decode_alerts,
+    encode_alerts,
+    encode_readings,
+    pack_readings,
+)
 from airwarden.sources.numbered_topics import NumberedTopics
 from airwarden.sources.storage import snapshot
 from airwarden.sources.topics import Topics
@@ -27,7 +33,8 @@ def publish_load(
 ) -> None:
     """Publish archived readings once under `load_id`, as if each were appended when it arrived."""
     arrival = F.coalesce("received_at", from_instant(F.current_timestamp())).alias("appended_at")
-    sink.publish(encode_readings(readings, topic, arrival), load_id)
+    records, spelling = pack_readings(readings, topic, arrival)
+    sink.publish(records, load_id, **spelling)
 
 
 def unpublished(alerts: DataFrame, sink: Topics, routes: Routes = STANDARD_ROUTES) -> DataFrame:

@@ -1,12 +1,13 @@
 """The wire formats: reading JSON and alert JSON, to and from topic records.
 
-Everything here is a projection, and works alike on tables and streams. Decoders keep the
-record's own columns, and Spark prunes those that are not used.
+Everything here is a projection, and all but `pack_readings` works alike on tables and streams.
+Decoders keep the record's own columns, and Spark prunes those that are not used.
 
 Decoding is most of what the alert job costs. A payload in the plain layout that healthy
 senders use is therefore cut apart in generated code, and only the others are parsed.
 """
 
+import uuid
 from collections.abc import Callable, Mapping
 from functools import cache
 
@@ -83,18 +84,63 @@ def encode_readings(readings: DataFrame, topic: str = READINGS_TOPIC, *more: Col
 
     Random keys spread even the busiest sensor over all partitions of the topic.
     """
-    body = F.struct(
-        "sensor_id", second_text(F.col("ts")).alias("timestamp"), "temperature", "humidity"
-    )
+    key, payload = F.uuid().cast("binary"), _reading_json(F.col)
+    return _reading_records(readings, topic, key, payload, *more)
+
+
+def pack_readings(
+    readings: DataFrame, topic: str = READINGS_TOPIC, *more: Column
+) -> tuple[DataFrame, _Fields]:
+    """`encode_readings` in two steps, for a table whose records are shuffled in between.
+
+    The records have a serial number for a key and a struct for a payload. With them come the
+    expressions that spell out these two columns: as JSON, and as the serial number's name-based
+    UUID in a fresh random namespace.
+    """
+    values = F.struct("sensor_id", "ts", "temperature", "humidity")
+    packed = _reading_records(readings, topic, F.monotonically_increasing_id(), values, *more)
+    return packed, {
+        "record_key": _named_uuid(uuid.uuid4(), F.col("record_key").cast("string")).cast("binary"),
+        "payload": _reading_json(F.col("payload").getField),
+    }
+
+
+def _reading_records(
+    readings: DataFrame, topic: str, key: Column, payload: Column, *more: Column
+) -> DataFrame:
     return readings.select(
         F.lit(topic).alias("topic"),
-        F.uuid().cast("binary").alias("record_key"),
-        F.to_json(body).cast("binary").alias("payload"),
+        key.alias("record_key"),
+        payload.alias("payload"),
         F.col("ts").alias("event_at"),
         *more,
     )
 
 
+def _reading_json(value_of: Callable[[str], Column]) -> Column:
+    body = F.struct(
+        value_of("sensor_id").alias("sensor_id"),
+        second_text(value_of("ts")).alias("timestamp"),
+        value_of("temperature").alias("temperature"),
+        value_of("humidity").alias("humidity"),
+    )
+    return F.to_json(body).cast("binary")
+
+
+def _named_uuid(namespace: uuid.UUID, name: Column) -> Column:
+    """The text of `uuid.uuid3(namespace, name)`."""
+    digits = F.md5(F.concat(F.lit(namespace.bytes), name.cast("binary")))
+    variant = F.translate(digits.substr(17, 1), "0123456789abcdef", "89ab" * 4)
+    return F.concat_ws(
+        "-",
+        digits.substr(1, 8),
+        digits.substr(9, 4),
+        F.concat(F.lit("3"), digits.substr(14, 3)),
+        F.concat(variant, digits.substr(18, 3)),
+        digits.substr(21, 12),
+    )
+
+
 def decode_alerts(records: DataFrame) -> DataFrame:
     """Add the seven fields of alert JSON to alert records, null where they cannot be read.
 

@@ -13,7 +13,7 @@ from operator import attrgetter
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -27,6 +27,9 @@ _RANGE = ("topic", "partition_id", "task")
 _ORDER = ("topic", "partition_id", "appended_at", "event_at", "turn")
 _EARLIEST = -(2**63)
 
+# Enough to spread simultaneous records over all tasks. More would only swell the shuffle.
+_DRAW_BITS = 24
+
 # Spark sets this for each micro-batch. It stays the same for all runs on one checkpoint.
 _QUERY_ID = "sql.streaming.queryId"
 
@@ -101,22 +104,28 @@ class NumberedTopics(FileTopics):
         if self.n_partitions < 1:
             raise ValueError("a topic needs at least one partition")
 
-    def publish(self, records: DataFrame, load_id: str | None = None) -> None:
-        """Append `records` as one load. Topics that have a load of that id are left as they are."""
+    def publish(self, records: DataFrame, load_id: str | None = None, **spelling: Column) -> None:
+        """Append `records` as one load. Topics that have a load of that id are left as they are.
+
+        `record_key` and `payload` may come in a more compact form, with an expression in `spelling`
+        that gives their bytes. They are then sorted as they came, and spelled out when stored.
+        """
         spark, load_id = records.sparkSession, load_id or uuid.uuid4().hex
         self._refuse_stream_output(spark)
         if not all(name.startswith("topic=") for name in storage.list_names(spark, self.path)):
             raise ValueError(f"{self.path} holds records that were not published in loads")
         draft = f"{self.path}/_drafts/{uuid.uuid4().hex}"
+        key = F.coalesce(*[spelling.get(name, name) for name in ("record_key", "payload")])
         with storage.scratch_folder(spark, "load") as scratch:
-            queued = storage.written_table(self._filed(self._queued(records)), scratch)
+            queued = storage.written_table(self._filed(self._queued(records, key)), scratch)
             receipts, shifts = {}, []
             for name, ranges in groupby(_ranges(queued), attrgetter("topic")):
                 if not (log := self._log(spark, name)).has(load_id):
                     receipts[name] = receipt = log.last_receipt().successor(load_id)
                     shifts += map(receipt.admit, ranges)
             if shifts:
-                _numbered(queued, shifts).write.partitionBy("topic").parquet(draft)
+                stored = _numbered(queued, shifts).withColumns(spelling)
+                stored.write.partitionBy("topic").parquet(draft, compression="zstd")
         for folder in storage.list_names(spark, draft):
             log = _Log(spark, f"{self.path}/{folder}")
             log.commit(f"{draft}/{folder}", receipts[_topic_in(folder)])
@@ -137,14 +146,13 @@ class NumberedTopics(FileTopics):
         folders = {_topic_in(folder): folder for folder in storage.list_names(spark, self.path)}
         return _Log(spark, f"{self.path}/{folders.get(name, '_new')}")
 
-    def _queued(self, records: DataFrame) -> DataFrame:
+    def _queued(self, records: DataFrame, key: Column) -> DataFrame:
         """The records in order, spread over tasks by range, with each task's `turn`s gapless."""
         if "appended_at" not in records.columns:
             records = self._stamped(records)
-        key = F.coalesce("record_key", "payload")
         partition = F.pmod(F.xxhash64(key), F.lit(self.n_partitions))
         # The input partition spreads even identical records, and is the same in a retried task.
-        draw = F.xxhash64(key, "payload", F.spark_partition_id())
+        draw = F.shiftright(F.xxhash64(key, "payload", F.spark_partition_id()), 64 - _DRAW_BITS)
         drawn = records.withColumns({"partition_id": partition, "turn": draw})
         order = [name for name in _ORDER if name in drawn.columns]
         turns = {"turn": F.monotonically_increasing_id(), "task": F.spark_partition_id()}

@@ -1,19 +1,21 @@
 """Topics whose records have positions: loads, the limit in records, and retiring a job."""
 
 import random
+import uuid
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from fractions import Fraction
 from functools import partial
 from threading import Event
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from airwarden import schemas
 from airwarden.analytics.topic_audit import missing_offsets
-from airwarden.jobs.publishing import publish_readings
+from airwarden.jobs.publishing import publish_load, publish_readings
 from airwarden.jobs.retirement import flush_open_windows, open_windows
 from airwarden.operators.rules import default_rules
 from airwarden.operators.wire import decode_alerts, decode_readings
@@ -25,7 +27,7 @@ from airwarden.streaming.backlog import run_limited, with_portion
 from airwarden.streaming.intake import landing_table
 from airwarden.streaming.live_rules import start_reloading_alert_job
 from airwarden.streaming.runs import StreamRun
-from tests.builders import at, reading_records, readings, records, table
+from tests.builders import at, reading_json, reading_records, readings, records, table
 from tests.comparison import assert_rows
 
 
@@ -71,6 +73,30 @@ def test_readings_published_together_are_numbered_in_order_of_their_time(spark,
     assert_rows(held, [(seconds, at(seconds)) for seconds in times])
 
 
+def test_a_load_is_sorted_packed_and_stored_in_full(spark, tmp_path, monkeypatch):
+    topics, written_table, sorted_bytes = NumberedTopics(str(tmp_path)), storage.written_table, []
+
+    def measured(rows, folder):
+        queued = written_table(rows, folder)
+        sorted_bytes.append(queued.select("record_key", "payload").toArrow().nbytes)
+        return queued
+
+    monkeypatch.setattr(storage, "written_table", measured)
+    publish_load(readings(spark, [(n, n, 20.5, 50.0) for n in range(200)]), topics, "monday")
+    held = topics.read(spark)
+    assert sum(sorted_bytes) < held.select("record_key", "payload").toArrow().nbytes / 2
+    files = [pq.read_metadata(file) for file in tmp_path.rglob("*.parquet")]
+    assert {file.row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+    sent = [reading_json(n, at(n), 20.5, 50.0) for n in range(200)]
+    compact = [[text.replace(", ", ",").replace(": ", ":")] for text in sent]
+    assert_rows(held.select(F.col("payload").cast("string")), compact)
+    keys = [row.record_key.decode() for row in held.collect()]
+    assert sorted(keys) == sorted({str(uuid.UUID(key, version=3)) for key in keys})
+    assert held.where("partition_id != pmod(xxhash64(record_key), 8)").isEmpty()
+    assert_gapless(held)
+
+
 def test_an_interrupted_load_is_completed_and_doubles_nothing(spark, tmp_path, monkeypatch):
     topics, move, moved = NumberedTopics(str(tmp_path)), storage.move, []
     load = messages(spark, range(30), "a").union(messages(spark, range(30), "b"))
